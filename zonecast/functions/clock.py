@@ -15,6 +15,7 @@ SLOTS_PER_WEEK = 7 * SLOTS_PER_DAY
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 
 _FIRST_MONDAY = datetime(1, 1, 1)
+_SECONDS_BEFORE_1970 = (datetime(1970, 1, 1) - _FIRST_MONDAY) // timedelta(seconds=1)
 
 
 def wall_clock(moment: datetime | None) -> Column:
@@ -22,10 +23,19 @@ def wall_clock(moment: datetime | None) -> Column:
     return F.lit(moment.isoformat(sep=" ") if moment else None).cast("timestamp_ntz")
 
 
+def _elapsed(ts: str, unit: timedelta) -> Column:
+    """Whole units since the first Monday. This is plain arithmetic, several times faster than a calendar."""
+    return F.floor((F.unix_timestamp(F.col(ts).cast("timestamp_ntz")) + _SECONDS_BEFORE_1970) / unit.total_seconds())
+
+
 def slot_of(ts: str) -> Column:
     """The slot that contains the timestamp column ``ts``."""
-    seconds = (F.col(ts) - wall_clock(_FIRST_MONDAY)).cast("long")
-    return F.floor(seconds / QUARTER_HOUR.seconds)
+    return _elapsed(ts, QUARTER_HOUR)
+
+
+def year_of_slot(slot: Column) -> Column:
+    """The calendar year that a slot lies in."""
+    return F.year(F.date_add(wall_clock(_FIRST_MONDAY), F.floor(slot / SLOTS_PER_DAY).cast("int")))
 
 
 def slot_at(moment: datetime) -> int:
@@ -60,11 +70,15 @@ def first_day_of(month: str) -> Column:
 
 def calendar_columns(ts: str) -> dict[str, Column]:
     """The calendar features of a timestamp column, by name. Monday is day 0."""
-    hour, minute, weekday = F.hour(ts), F.minute(ts), F.weekday(ts)
+
+    def cycling(unit: timedelta, length: int) -> Column:
+        return F.pmod(_elapsed(ts, unit), F.lit(length)).cast("int")
+
+    weekday = cycling(timedelta(days=1), 7)
     return {
-        "hour": hour,
-        "minute": minute,
+        "hour": cycling(timedelta(hours=1), 24),
+        "minute": cycling(timedelta(minutes=1), 60),
         "dayofweek": weekday,
         "is_weekend": (weekday >= 5).cast("int"),
-        "time_slot_of_day": hour * 4 + (minute / 15).cast("int"),
+        "time_slot_of_day": cycling(QUARTER_HOUR, SLOTS_PER_DAY),
     }

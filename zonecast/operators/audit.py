@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.metrics import non_negative
 from zonecast.functions.rounding import hundredths
-from zonecast.periods import ALL_TIME, Period
 
 HORIZON = "15min"
 OUTCOME_SCHEMA = (
@@ -19,22 +18,25 @@ RECORD_SCHEMA = (
 RECORD_COLUMNS = tuple(field.split()[0] for field in RECORD_SCHEMA.split(", "))
 
 
-def logged_forecasts(log: DataFrame, version: str | None = None, period: Period = ALL_TIME) -> DataFrame:
-    """Each logged forecast once, optionally of one version and period. Copies merge before the shuffle."""
-    rows = log.where(period.contains("prediction_timestamp"))
-    if version is not None:
-        rows = rows.where(F.col("model_version") == version)
-    return rows.select("model_version", "zone_id", "prediction_timestamp", "predicted_demand", "actual_demand").distinct()
+def logged_forecasts(log: DataFrame, version: str | None = None) -> DataFrame:
+    """Each logged forecast once, optionally of one version only. Copies merge before the shuffle."""
+    rows = log.select("model_version", "zone_id", "prediction_timestamp", "predicted_demand", "actual_demand")
+    return (rows if version is None else rows.where(F.col("model_version") == version)).distinct()
 
 
-def scored_forecasts(log: DataFrame, version: str | None = None, period: Period = ALL_TIME) -> DataFrame:
+def scored_forecasts(log: DataFrame, version: str | None = None) -> DataFrame:
     """The :func:`logged_forecasts` whose actual demand is known."""
-    return logged_forecasts(log.where(F.col("actual_demand").isNotNull()), version, period)
+    return logged_forecasts(log.where(F.col("actual_demand").isNotNull()), version)
+
+
+def as_cells(audit: DataFrame) -> DataFrame:
+    """One model's logged forecasts and actuals under the grid's keys."""
+    return audit.select("zone_id", F.col("prediction_timestamp").alias("ts"), "predicted_demand", "actual_demand")
 
 
 def observed_demand(audit: DataFrame) -> DataFrame:
     """The actuals of one model's audit, in the shape of the demand grid."""
-    return audit.select("zone_id", F.col("prediction_timestamp").alias("ts"), F.col("actual_demand").alias("demand"))
+    return as_cells(audit).select("zone_id", "ts", F.col("actual_demand").alias("demand"))
 
 
 def error_columns(forecast: Column, actual: Column) -> dict[str, Column]:

@@ -62,8 +62,15 @@ def _errors_of_all_models(grid: DataFrame, trainings: list[Period], trials: list
     return scored.groupBy("zone_id", "round_no").agg(F.count("*").alias("n"), errors.alias("errors"))
 
 
-def _trials_trained_on(trials: list[Trial]) -> Column:
-    return F.array_compact(F.array(*(F.when(trial.training.contains("ts"), trial.number) for trial in trials)))
+def _high_zones_of_all_trials(grid: DataFrame, trials: list[Trial], policy: GatePolicy) -> DataFrame:
+    """The high-demand zones of each trial's training days, from one pass over the grid."""
+
+    def total(trial: Trial) -> Column:
+        demand = F.sum(F.when(trial.training.contains("ts"), F.col("demand")))
+        return F.struct(F.lit(trial.number).alias("round_no"), demand.alias("demand"))
+
+    totals = grid.groupBy("zone_id").agg(F.inline(F.array(*map(total, trials))))
+    return high_demand_zones(totals.where(F.col("demand").isNotNull()), policy, ["round_no"])
 
 
 def walk_forward(grid: DataFrame, first_training: Period, policy: GatePolicy) -> DataFrame:
@@ -72,7 +79,7 @@ def walk_forward(grid: DataFrame, first_training: Period, policy: GatePolicy) ->
     trainings = [first_training, *(trial.training for trial in trials)]
     grid = grid.where(Period(min(period.start for period in trainings), trials[-1].holdout.end).contains("ts"))
 
-    high_zones = high_demand_zones(grid.withColumn("round_no", F.explode(_trials_trained_on(trials))), policy, ["round_no"])
+    high_zones = _high_zones_of_all_trials(grid, trials, policy)
     per_zone = flag_high_demand(_errors_of_all_models(grid, trainings, trials), high_zones)
     earlier_models = F.posexplode(F.slice("errors", 1, F.col("round_no"))).alias("champion_round", "champion_error")
     matches = per_zone.select("*", F.get("errors", "round_no").alias("challenger_error"), earlier_models)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import calendar_columns
+from zonecast.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK, calendar_columns, slot_of
 from zonecast.settings import FeatureSpec
 
 BASELINES = ("naive", "moving_average", "seasonal")
@@ -37,18 +37,20 @@ def fit_seasonal(training: DataFrame) -> DataFrame:
 def add_seasonal(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the ``seasonal`` forecast of :func:`fit_seasonal`, and the ``seasonal_source`` it came from.
 
-    The lookup is read once per level, so pass one that is stored or checkpointed.
+    The times of the week that a zone lacks are filled with its mean first. The rows then need only
+    one join, which spreads a zone over 672 keys. Pass a lookup that is stored or checkpointed.
     """
-    by_slot = lookup.select(*_SEASON, "slot_mean")
-    by_zone = lookup.groupBy("zone_id").agg(F.max("zone_mean").alias("zone_mean"))
+    week_slot = (F.col("dayofweek") * SLOTS_PER_DAY + F.col("time_slot_of_day")).alias("week_slot")
+    by_slot = lookup.select("zone_id", week_slot, F.col("slot_mean").alias("mean"), F.lit("slot").alias("source"))
+    lacking = F.array_except(F.sequence(F.lit(0), F.lit(SLOTS_PER_WEEK - 1)), F.collect_list(week_slot))
+    by_zone = lookup.groupBy("zone_id").agg(F.explode(lacking), F.max("zone_mean"), F.lit("zone"))
     overall = lookup.agg(F.max("global_mean")).scalar()
 
-    matched = rows.withColumns(calendar_columns("ts")).join(by_slot, _SEASON, "left").join(by_zone, "zone_id", "left")
-    source = F.when(F.col("slot_mean").isNotNull(), "slot").when(F.col("zone_mean").isNotNull(), "zone")
-    return matched.select(
+    timed = rows.withColumn("week_slot", (slot_of("ts") % SLOTS_PER_WEEK).cast("int"))
+    return timed.join(by_slot.union(by_zone), ["zone_id", "week_slot"], "left").select(
         *rows.columns,
-        F.coalesce("slot_mean", "zone_mean", overall, F.lit(0.0)).alias("seasonal"),
-        source.otherwise("global").alias("seasonal_source"),
+        F.coalesce("mean", overall, F.lit(0.0)).alias("seasonal"),
+        F.coalesce("source", F.lit("global")).alias("seasonal_source"),
     )
 
 

@@ -17,10 +17,9 @@ from zonecast.functions import stability
 from zonecast.functions.clock import day_of
 from zonecast.functions.rounding import half_even
 from zonecast.operators import distributions
-from zonecast.operators.features import add_features
 from zonecast.periods import Period
 from zonecast.session import checkpointed, literal_rows
-from zonecast.settings import DriftPolicy, FeatureSpec
+from zonecast.settings import DriftPolicy
 
 SAMPLES = ("reference", "current")
 SCORE_DIGITS = 4
@@ -33,12 +32,6 @@ SCREENING_BITS = 12
 SCREENING_ERROR = 0.005
 
 
-def features_of_both(grid: DataFrame, spec: FeatureSpec, reference: Period, current: Period) -> DataFrame:
-    """The features of two periods, computed without the time between them."""
-    needed = reference.with_history(spec.reach).contains("ts") | current.with_history(spec.reach).contains("ts")
-    return add_features(grid.where(needed), spec)
-
-
 def feature_values(
     features: DataFrame, names: Sequence[str], reference: Period, current: Period, digits: int | None = None
 ) -> DataFrame:
@@ -145,7 +138,8 @@ def screen_features(values: DataFrame, names: Sequence[str], policy: DriftPolicy
     cumulated = checkpointed(_cumulate_small_groups(cells, "feature"))
 
     crowded = cumulated.where(F.col("blurred") & (F.col("reference") > SCREENING_ERROR * F.col("reference_rows")))
-    too_coarse = F.col("feature").isin(crowded_names := crowded.agg(F.collect_set("feature")).first()[0])
+    crowded_names = crowded.agg(F.collect_set("feature")).first()[0]
+    too_coarse = F.col("feature").isin(crowded_names)
     results = _compare_cumulated(cumulated.where(~too_coarse), policy)
     if crowded_names:
         results = results.unionByName(_compare_cumulated(_cumulate_features(values.where(too_coarse)), policy))

@@ -3,10 +3,11 @@
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import slot_of, wall_clock
+from zonecast.operators.series import Series
 
 DISTURBANCE = 1000
 CHANGE_TOLERANCE = 0.001
@@ -40,12 +41,14 @@ def leakage(
 
 def lag_alignment(grid: DataFrame, lags: Sequence[int]) -> DataFrame:
     """For each zone and lag, how often going back by rows would land on the wrong quarter-hour."""
-    in_time = Window.partitionBy("zone_id").orderBy("slot")
-    checks = {}
-    for steps in lags:
-        by_time = F.max("demand").over(in_time.rangeBetween(-steps, -steps))
-        checks[f"misaligned_{steps}"] = F.lag("slot", steps).over(in_time) != F.col("slot") - steps
-        checks[f"differs_{steps}"] = ~F.lag("demand", steps).over(in_time).eqNullSafe(by_time)
+
+    def checks(in_time: WindowSpec) -> dict[str, Column]:
+        by_slot, columns = in_time.orderBy("slot"), {}
+        for steps in lags:
+            due = F.max("demand").over(by_slot.rangeBetween(-steps, -steps))
+            columns[f"misaligned_{steps}"] = F.lag("slot", steps).over(by_slot) != F.col("slot") - steps
+            columns[f"differs_{steps}"] = ~F.lag("demand", steps).over(by_slot).eqNullSafe(due)
+        return columns
 
     def findings(steps: int) -> Column:
         misaligned = F.col(f"misaligned_{steps}")
@@ -56,5 +59,5 @@ def lag_alignment(grid: DataFrame, lags: Sequence[int]) -> DataFrame:
             F.count_if(misaligned & F.col(f"differs_{steps}")).alias("wrong_values"),
         )
 
-    checked = grid.select("zone_id", slot_of("ts").alias("slot"), "demand").withColumns(checks)
-    return checked.groupBy("zone_id").agg(F.inline(F.array(*map(findings, lags))))
+    series = Series.of(grid.withColumn("slot", slot_of("ts")), ["zone_id"], "ts")
+    return series.trailing(max(lags), checks).rows.groupBy("zone_id").agg(F.inline(F.array(*map(findings, lags))))

@@ -1,99 +1,108 @@
 """Leak-free calendar, lag and rolling features.
 
 Distances are counted in time, not in rows: where the grid has a gap, a lag is null and a rolling
-statistic covers the quarter-hours that are present. No feature reads demand at or after its ``ts``.
+statistic covers the quarter-hours that are present. No feature reads demand at or after its ts.
+Tables, requests and streams each look up past demand in their own way, and share everything after that.
 """
 
-from collections.abc import Callable
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import SLOTS_PER_WEEK, calendar_columns, slot_of
+from zonecast.functions.clock import calendar_columns, slot_of, year_of_slot
 from zonecast.periods import ALL_TIME, Period
-from zonecast.settings import TREND_FEATURE, FeatureSpec
+from zonecast.settings import CALENDAR_FEATURES, TREND_FEATURE, FeatureSpec
 
-# A series is processed in blocks of this many quarter-hours, however long its history is.
-BLOCK_SLOTS = 52 * SLOTS_PER_WEEK
+# Up to this distance it is cheaper to search the previous rows than to keep a window frame.
+_NEARBY = 8
 
 
-def _feature_columns(
-    spec: FeatureSpec, lag: Callable[[int], Column], mean_and_std: Callable[[int], tuple[Column, Column]]
-) -> dict[str, Column]:
-    """The features by name, given a way to look back in a series."""
-    columns = calendar_columns("ts") | {f"lag_{steps}": lag(steps) for steps in spec.lags}
-    if spec.has_trend:
-        columns[TREND_FEATURE] = lag(1) - lag(2)
-    for length in spec.rolling:
-        mean, std = mean_and_std(length)
-        columns[f"rolling_mean_{length}"] = mean
-        columns[f"rolling_std_{length}"] = F.coalesce(std, F.lit(0.0))
-    return columns
+def past_column(offset: int) -> str:
+    """The name of the column that holds the demand ``offset`` quarter-hours before ``ts``."""
+    return f"_past_{offset}"
 
 
-def add_features(
-    grid: DataFrame,
-    spec: FeatureSpec,
-    period: Period = ALL_TIME,
-    *,
-    series: str = "zone_id",
-    value: str = "demand",
-) -> DataFrame:
-    """The grid's rows in ``period`` with their features. Only the history that they need is read.
+def features_from_past(rows: DataFrame, spec: FeatureSpec, *, ddof: int = 1) -> DataFrame:
+    """Replace looked-up past demand, one :func:`past_column` per offset, by the features.
 
-    All features share one shuffle and one sort. The last rows of a block are also sent to the next
-    block, where they serve as history only, so a long series does not end up in one task.
+    Models are trained on the sample standard deviation; ``ddof=0`` gives the population's instead.
     """
-    rows = grid.where(period.with_history(spec.reach).contains("ts")).withColumn("_slot", slot_of("ts"))
-    own_block = F.floor(F.col("_slot") / BLOCK_SLOTS)
-    last_block_served = F.floor((F.col("_slot") + spec.reach) / BLOCK_SLOTS)
-    rows = rows.withColumn("_block", F.explode(F.sequence(own_block, last_block_served)))
+    past = {offset: F.col(past_column(offset)).cast("double") for offset in spec.offsets}
+    columns = calendar_columns("ts") | {f"lag_{lag}": past[lag] for lag in spec.lags}
+    if spec.has_trend:
+        columns[TREND_FEATURE] = past[1] - past[2]
 
-    in_time = Window.partitionBy(series, "_block").orderBy("_slot")
+    deviations = {}
+    for length in spec.rolling:
+        values = [past[offset] for offset in range(1, length + 1)]
+        present = _total([value.isNotNull().cast("int") for value in values])
+        columns[f"rolling_mean_{length}"] = F.try_divide(_total(values), present)
+        distances = [value - F.col(f"rolling_mean_{length}") for value in values]
+        variance = _total([distance * distance for distance in distances]) / (present - ddof)
+        deviations[f"rolling_std_{length}"] = F.when(present > 1, F.sqrt(variance)).otherwise(0.0)
 
-    def lag(steps: int) -> Column:
-        return F.max(value).over(in_time.rangeBetween(-steps, -steps)).cast("double")
+    kept = rows.drop(*map(past_column, spec.offsets)).columns
+    return rows.withColumns(columns).withColumns(deviations).select(*kept, *CALENDAR_FEATURES, *spec.history_names)
 
-    def mean_and_std(length: int) -> tuple[Column, Column]:
-        before = in_time.rangeBetween(-length, -1)
-        return F.avg(value).over(before), F.stddev_samp(value).over(before)
 
-    featured = rows.withColumns(_feature_columns(spec, lag, mean_and_std))
-    return featured.where((F.col("_block") == own_block) & period.contains("ts")).drop("_slot", "_block")
+def _total(values: list[Column]) -> Column:
+    """The sum of the values that are present, as an expression that stays shallow for long windows."""
+    if len(values) == 1:
+        return F.coalesce(values[0], F.lit(0))
+    return _total(values[: len(values) // 2]) + _total(values[len(values) // 2 :])
 
 
-def past_column(offset: int) -> str:
-    """The name of the column that holds the demand ``offset`` quarter-hours before ``ts``."""
-    return f"past_{offset}"
+def by_year(grid: DataFrame, reach: int) -> DataFrame:
+    """Give each row its ``_slot`` and the ``_year`` it is processed in, so that no group outgrows a year.
 
+    The last ``reach`` quarter-hours of a year are also sent to the next one, as history only.
+    """
+    slot = F.col("_slot")
+    years = F.sequence(year_of_slot(slot), year_of_slot(slot + reach))
+    return grid.withColumn("_slot", slot_of("ts")).withColumn("_year", F.explode(years))
+
+
+def in_own_year() -> Column:
+    """Whether a row of :func:`by_year` is the original, and not the copy that serves as history."""
+    return F.col("_year") == year_of_slot(F.col("_slot"))
 
-def features_from_past(rows: DataFrame, spec: FeatureSpec, *, ddof: int = 1) -> DataFrame:
-    """Turn looked-up past demand, one :func:`past_column` per offset, into the same features.
 
-    Requests and streams come this way. Models are trained on the sample standard deviation;
-    ``ddof=0`` gives the population's instead.
+def add_features(
+    grid: DataFrame, spec: FeatureSpec, period: Period = ALL_TIME, *, series: str = "zone_id", value: str = "demand"
+) -> DataFrame:
+    """The grid's rows in ``period`` with their features, from one shuffle and one sort.
+
+    Only the history that these rows need is read. A series must not have a quarter-hour twice.
     """
+    rows = by_year(grid.where(period.with_history(spec.reach).contains("ts")), spec.reach)
+    in_time = Window.partitionBy(series, "_year").orderBy("_slot")
 
-    def lag(steps: int) -> Column:
-        return F.col(past_column(steps)).cast("double")
+    nearby = [offset for offset in spec.offsets if offset <= _NEARBY]
+    looked_up = {
+        past_column(offset): F.max(value).over(in_time.rangeBetween(-offset, -offset))
+        for offset in spec.offsets
+        if offset > _NEARBY
+    }
+    for back in range(1, max(nearby, default=0) + 1):
+        looked_up[f"_age_{back}"] = F.col("_slot") - F.lag("_slot", back).over(in_time)
+        looked_up[f"_value_{back}"] = F.lag(value, back).over(in_time)
 
-    def mean_and_std(length: int) -> tuple[Column, Column]:
-        values = [lag(steps) for steps in range(1, length + 1)]
-        present = reduce(add, (value.isNotNull().cast("int") for value in values))
-        mean = F.try_divide(_sum_present(values), present)
-        # Measured from one of the values, the squares stay small and lose no digits.
-        origin = F.coalesce(*values)
-        distances = [value - origin for value in values]
-        squares = present * _sum_present([d * d for d in distances]) - F.pow(_sum_present(distances), 2)
-        return mean, F.sqrt(F.try_divide(F.greatest(squares, F.lit(0.0)), present * (present - ddof)))
+    def among_previous_rows(offset: int) -> Column:
+        backs = range(offset, 0, -1)
+        return F.coalesce(*(F.when(F.col(f"_age_{back}") == offset, F.col(f"_value_{back}")) for back in backs))
 
-    return rows.withColumns(_feature_columns(spec, lag, mean_and_std)).drop(*map(past_column, spec.offsets))
+    past = rows.withColumns(looked_up).where(in_own_year() & period.contains("ts"))
+    past = past.withColumns({past_column(offset): among_previous_rows(offset) for offset in nearby})
+    return features_from_past(past.select(*grid.columns, *map(past_column, spec.offsets)), spec)
 
 
-def _sum_present(values: list[Column]) -> Column:
-    return reduce(add, (F.coalesce(value, F.lit(0.0)) for value in values))
+def grid_with(grid: DataFrame, cells: DataFrame) -> DataFrame:
+    """The grid with the columns of other ``(zone_id, ts)`` rows, so that those get features too.
+
+    A cell that the grid lacks is added with unknown demand, and is therefore no history to any other.
+    """
+    both = grid.unionByName(cells, allowMissingColumns=True)
+    values = both.drop("zone_id", "ts").columns
+    return both.groupBy("zone_id", "ts").agg(*(F.max(column).alias(column) for column in values))
 
 
 def drop_burn_in(features: DataFrame, spec: FeatureSpec) -> DataFrame:

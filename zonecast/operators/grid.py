@@ -1,15 +1,15 @@
 """From trips to the demand grid ``(zone_id, ts, demand)``, and checks of a stored grid."""
 
 from collections.abc import Mapping
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import SLOTS_PER_DAY, first_day_of, month_of, slot_at, slot_of, slot_start
-from zonecast.periods import Period
+from zonecast.operators.series import Series
+from zonecast.operators.skew import BEFORE_HERE, Running
+from zonecast.periods import ALL_TIME, Period, in_any
 
 
 def requests_in(trips: DataFrame, period: Period) -> DataFrame:
@@ -27,7 +27,7 @@ def count_requests(requests: DataFrame, *by: str) -> DataFrame:
 
 def count_deliveries(trips: DataFrame) -> DataFrame:
     """Counts of the trips that were asked for in the month of their own delivery."""
-    counts = count_requests(requests_in(trips, Period()), "source_month")
+    counts = count_requests(requests_in(trips, ALL_TIME), "source_month")
     return counts.where(month_of("ts") == first_day_of("source_month")).drop("source_month")
 
 
@@ -99,13 +99,13 @@ def completeness(grid: DataFrame) -> DataFrame:
 
 def gaps(grid: DataFrame) -> DataFrame:
     """Every run of missing quarter-hours between a zone's first and last row."""
-    slots = grid.select("zone_id", slot_of("ts").alias("slot"))
-    steps = slots.withColumn("previous", F.lag("slot").over(Window.partitionBy("zone_id").orderBy("slot")))
-    missing = F.col("slot") - F.col("previous") - 1
-    return steps.where(missing > 0).select(
+    slot = slot_of("ts")
+    steps = Series.of(grid, ["zone_id"], "ts").running({"previous": Running(F.max, slot, BEFORE_HERE)})
+    missing = slot - F.col("previous") - 1
+    return steps.rows.where(missing > 0).select(
         "zone_id",
         slot_start(F.col("previous") + 1).alias("gap_start"),
-        slot_start(F.col("slot") - 1).alias("gap_end"),
+        slot_start(slot - 1).alias("gap_end"),
         missing.alias("missing_intervals"),
     )
 
@@ -114,6 +114,5 @@ def split_by_time(rows: DataFrame, splits: Mapping[str, Period]) -> DataFrame:
     """Label each row with the ``split`` whose period holds its ``ts``, and drop the other rows."""
     if not all(earlier.precedes(later) for earlier, later in pairwise(splits.values())):
         raise ValueError(f"splits {', '.join(splits)} must follow each other without overlapping")
-    inside = {name: period.contains("ts") for name, period in splits.items()}
-    label = F.coalesce(*(F.when(condition, name) for name, condition in inside.items()))
-    return rows.where(reduce(or_, inside.values())).withColumn("split", label)
+    label = F.coalesce(*(F.when(period.contains("ts"), name) for name, period in splits.items()))
+    return rows.where(in_any(splits.values(), "ts")).withColumn("split", label)

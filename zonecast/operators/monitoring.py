@@ -1,53 +1,59 @@
 """Rolling errors and the alerts raised on them.
 
-A *series* has one row per logged quarter-hour, either of a whole model (summed over its zones
-before any window runs) or of one zone. The calendar bounds it to 35,136 rows a year, however large
-or skewed the audit is, so a window over one series is safe. Windows count the quarter-hours that
-are present; an hour without any row neither dilutes them nor ends a streak.
+An error series has one row per logged quarter-hour, either of a whole model (summed over its zones
+before any window runs) or of one zone. Windows count the quarter-hours that are present: an hour
+without any row neither dilutes them nor ends a streak.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import replace
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import day_of
 from zonecast.functions.metrics import METRIC_DIGITS, error_sums, merged_error_sums, percent, rounded_metrics
 from zonecast.functions.rounding import NOISE, half_even, without_noise, zero_if_tiny
+from zonecast.operators import distributions
+from zonecast.operators.series import Series
+from zonecast.operators.skew import WHOLE_KEY, Running
 from zonecast.periods import Period
+from zonecast.session import checkpointed
 from zonecast.settings import AlertPolicy, Calendar
 
 TIME = "prediction_timestamp"
-PER_MODEL = ("model_version",)
-PER_ZONE = ("model_version", "zone_id")
-SERIES_SCHEMA = (
+INTERVAL = ("model_version", TIME)
+INTERVAL_SCHEMA = (
     "model_version string, prediction_timestamp timestamp_ntz, n bigint, abs_error_sum double, "
     "sq_error_sum double, error_sum double, total_actual bigint"
 )
 
 
 def interval_errors(audit: DataFrame) -> DataFrame:
-    """Each model's series: the error sums of every quarter-hour. Works on streams too."""
-    return audit.groupBy(*PER_MODEL, TIME).agg(*error_sums())
+    """The error sums of each model and quarter-hour. Works on streams too."""
+    return audit.groupBy(*INTERVAL).agg(*error_sums())
 
 
-def merge_series(parts: DataFrame) -> DataFrame:
-    """One series from the :func:`interval_errors` of several batches, which may share quarter-hours."""
-    return parts.groupBy(*PER_MODEL, TIME).agg(*merged_error_sums())
+def merge_intervals(parts: DataFrame) -> Series:
+    """Each model's series from :func:`interval_errors`, in which a quarter-hour may come in parts."""
+    return _stored_series(parts.groupBy(*INTERVAL).agg(*merged_error_sums()))
 
 
-def zone_errors(audit: DataFrame) -> DataFrame:
-    """Each zone's series, with the same columns as :func:`interval_errors`."""
+def model_series(audit: DataFrame) -> Series:
+    """Each model's error series."""
+    return _stored_series(interval_errors(audit))
+
+
+def _stored_series(intervals: DataFrame) -> Series:
+    return Series.of(checkpointed(intervals), ["model_version"], TIME)
+
+
+def zone_series(audit: DataFrame) -> Series:
+    """Each zone's error series in one model's audit, with the same sums as a model's series."""
     error = F.col("predicted_demand") - F.col("actual_demand")
-    return audit.select(
-        *PER_ZONE,
-        TIME,
-        F.lit(1).alias("n"),
-        F.abs(error).alias("abs_error_sum"),
-        (error * error).alias("sq_error_sum"),
-        error.alias("error_sum"),
-        F.col("actual_demand").alias("total_actual"),
-    )
+    sums = {"n": F.lit(1), "abs_error_sum": F.abs(error), "sq_error_sum": error * error, "error_sum": error}
+    return Series.of(audit.withColumns(sums).select("zone_id", TIME, *sums), ["zone_id"], TIME)
 
 
 def _interval_means() -> dict[str, Column]:
@@ -55,88 +61,80 @@ def _interval_means() -> dict[str, Column]:
     return {name: F.col(total) / F.col("n") for name, total in sums.items()}
 
 
-def _rolling(by: Sequence[str], length: int, policy: AlertPolicy) -> dict[str, Column]:
-    """MAE, RMSE and bias over the last ``length`` rows of a series; every row weighs the same."""
-    in_time = Window.partitionBy(*by).orderBy(TIME)
-    enough = F.row_number().over(in_time) >= policy.min_intervals
-    absolute, squared, signed = (
-        F.when(enough, F.avg(mean).over(in_time.rowsBetween(1 - length, 0))) for mean in _interval_means().values()
-    )
-    return {"mae": absolute, "rmse": F.sqrt(squared), "bias": signed}
+def _with_windows(series: Series, lengths: Mapping[str, int], policy: AlertPolicy) -> Series:
+    """Add MAE, RMSE and bias over windows in which every row weighs the same.
+
+    ``lengths`` maps a pattern for the three column names to the number of rows that they cover.
+    """
+    finishes = {"mae": lambda mean: mean, "rmse": F.sqrt, "bias": zero_if_tiny}
+    means, metrics = {}, {}
+    for pattern, length in lengths.items():
+        for (metric, finish), value in zip(finishes.items(), _interval_means().values(), strict=True):
+            name = pattern.format(metric)
+            means[name] = value, length
+            metrics[name] = F.when(F.col("position") >= policy.min_intervals, finish(F.col(name)))
+    return series.moving_means(means).with_columns(metrics)
 
 
-def rolling_errors(series: DataFrame, policy: AlertPolicy, by: Sequence[str] = PER_MODEL) -> DataFrame:
+def with_rolling_errors(series: Series, policy: AlertPolicy) -> Series:
     """Add each row's ``position`` in its series and its ``rolling_`` MAE, RMSE and bias."""
-    rolling = {f"rolling_{name}": value for name, value in _rolling(by, policy.window, policy).items()}
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(TIME))
-    rolled = series.withColumns({"position": position, **rolling})
-    return rolled.withColumn("rolling_bias", zero_if_tiny(F.col("rolling_bias")))
+    return _with_windows(series, {"rolling_{}": policy.window}, policy)
 
 
-def performance_series(series: DataFrame, policy: AlertPolicy) -> DataFrame:
+def performance_series(series: Series, policy: AlertPolicy) -> DataFrame:
     """Each quarter-hour's own errors beside those of the short (24h) and the long (3d) window."""
-    columns = _interval_means() | {"total_actual": F.col("total_actual")}
-    for suffix, length in (("24h", policy.window), ("3d", policy.long_window)):
-        columns |= {f"{name}_{suffix}": value for name, value in _rolling(PER_MODEL, length, policy).items()}
-    report = series.withColumns(columns).select(TIME, *columns)
-    return report.withColumns({name: zero_if_tiny(F.col(name)) for name in columns if "bias" in name})
+    lengths = {"{}_24h": policy.window, "{}_3d": policy.long_window}
+    own = [mean.alias(name) for name, mean in _interval_means().items()]
+    rolling = [pattern.format(metric) for pattern in lengths for metric in ("mae", "rmse", "bias")]
+    return _with_windows(series, lengths, policy).rows.select(TIME, *own, "total_actual", *rolling)
 
 
-def _with_limit(series: DataFrame, baseline: Column, policy: AlertPolicy) -> DataFrame:
-    based = series.withColumn("baseline_mae", baseline)
-    return based.withColumn("alert_limit", policy.limit_factor * F.col("baseline_mae"))
+def _with_limit(series: Series, baseline: Column, policy: AlertPolicy) -> Series:
+    return series.with_columns({"baseline_mae": baseline, "alert_limit": policy.limit_factor * baseline})
 
 
-def with_validation_limit(
-    series: DataFrame, validation: Period, policy: AlertPolicy, by: Sequence[str] = PER_MODEL
-) -> DataFrame:
+def with_validation_limit(series: Series, validation: Period, policy: AlertPolicy) -> Series:
     """Add the series' ``baseline_mae`` in the validation days and the ``alert_limit`` above it."""
+    totals = {
+        f"validation_{column}": Running(F.sum, F.when(validation.contains(TIME), F.col(column)), WHOLE_KEY)
+        for column in ("abs_error_sum", "n")
+    }
+    return _with_limit(series.running(totals), F.col("validation_abs_error_sum") / F.col("validation_n"), policy)
 
-    def validated(column: str) -> Column:
-        return F.sum(F.when(validation.contains(TIME), F.col(column))).over(Window.partitionBy(*by))
-
-    return _with_limit(series, validated("abs_error_sum") / validated("n"), policy)
 
-
-def with_median_limit(series: DataFrame, policy: AlertPolicy) -> DataFrame:
-    """Like :func:`with_validation_limit`, but based on the series' own typical quarter-hour."""
-    typical = F.median(_interval_means()["mean_abs_error"]).over(Window.partitionBy(*PER_MODEL))
-    return _with_limit(series, typical, policy)
-
-
-def with_fixed_limit(series: DataFrame, baseline_mae: float | None, policy: AlertPolicy) -> DataFrame:
+def with_fixed_limit(series: Series, baseline_mae: float | None, policy: AlertPolicy) -> Series:
     """Like :func:`with_validation_limit`, but based on an MAE that is already known."""
     return _with_limit(series, F.lit(baseline_mae).cast("double"), policy)
 
 
-def _exceeds_limit(mae: Column, limit: Column) -> Column:
+def with_median_limit(series: Series, policy: AlertPolicy) -> Series:
+    """Like :func:`with_validation_limit`, but based on one model's own typical quarter-hour."""
+    counts = distributions.value_counts(series.rows, _interval_means()["mean_abs_error"])
+    median = distributions.cumulate(counts).agg(distributions.quantile(Fraction(1, 2))).first()[0]
+    return with_fixed_limit(series, median, policy)
+
+
+def _exceeds(mae: Column, limit: Column) -> Column:
     return F.coalesce(mae > limit + NOISE, F.lit(False))
 
 
-def with_alerts(series: DataFrame, policy: AlertPolicy, by: Sequence[str] = PER_MODEL) -> DataFrame:
+def with_alerts(series: Series, policy: AlertPolicy) -> DataFrame:
     """Add rolling errors, the ``streak`` of rows above ``alert_limit``, and ``alert`` once it is long.
 
     The warm-up rows feed the rolling error but cannot breach the limit themselves.
     """
     position = F.col("position")
-    breach = (position > policy.warm_up) & _exceeds_limit(F.col("rolling_mae"), F.col("alert_limit"))
-    so_far = Window.partitionBy(*by).orderBy(TIME).rowsBetween(Window.unboundedPreceding, 0)
-    last_calm = F.max(F.when(~breach, position).otherwise(0)).over(so_far)
-    streaks = rolling_errors(series, policy, by).withColumn("streak", (position - last_calm).cast("long"))
-    return streaks.withColumn("alert", F.col("streak") >= policy.consecutive)
+    breach = (position > policy.warm_up) & _exceeds(F.col("rolling_mae"), F.col("alert_limit"))
+    last_calm = Running(F.max, F.when(~breach, position).otherwise(0))
+    streak = position - F.col("last_calm")
+    rows = with_rolling_errors(series, policy).running({"last_calm": last_calm}).rows
+    return rows.withColumns({"streak": streak, "alert": streak >= policy.consecutive})
 
 
-def is_watched(calendar: Calendar) -> Column:
-    """Whether an audit row matters to :func:`watch_production`."""
-    return calendar.validation.contains(TIME) | calendar.production.onward().contains(TIME)
-
-
-def watch_production(
-    series: DataFrame, calendar: Calendar, policy: AlertPolicy, by: Sequence[str] = PER_MODEL
-) -> DataFrame:
+def watch_production(series: Series, calendar: Calendar, policy: AlertPolicy) -> DataFrame:
     """The production part of a series, with alerts against the limit from its validation part."""
-    limited = with_validation_limit(series, calendar.validation, policy, by)
-    return with_alerts(limited.where(calendar.production.onward().contains(TIME)), policy, by)
+    limited = with_validation_limit(series, calendar.validation, policy)
+    return with_alerts(limited.where(calendar.live.contains(TIME)), policy)
 
 
 def alert_series(watched: DataFrame) -> DataFrame:
@@ -164,8 +162,7 @@ def alert_summary(watched: DataFrame) -> DataFrame:
 
 def zone_episodes(watched: DataFrame, policy: AlertPolicy) -> DataFrame:
     """One row for each run of breaches in a zone that lasted long enough to raise an alert."""
-    streak = F.col("streak")
-    runs = watched.where(streak > 0).groupBy(*PER_ZONE, (F.col("position") - streak).alias("run"))
+    runs = watched.where(F.col("streak") > 0).groupBy("zone_id", "last_calm")
     episodes = runs.agg(
         F.min(TIME).alias("started_at"),
         F.min(F.when(F.col("alert"), F.col(TIME))).alias("alerted_at"),
@@ -174,20 +171,20 @@ def zone_episodes(watched: DataFrame, policy: AlertPolicy) -> DataFrame:
         F.max("rolling_mae").alias("peak_mae"),
         F.max("alert_limit").alias("alert_limit"),
     )
-    return episodes.where(F.col("intervals") >= policy.consecutive).drop("model_version", "run")
+    return episodes.where(F.col("intervals") >= policy.consecutive).drop("last_calm")
 
 
-def worst_window(series: DataFrame, calendar: Calendar, policy: AlertPolicy) -> DataFrame:
+def worst_window(series: Series, calendar: Calendar, policy: AlertPolicy) -> DataFrame:
     """One row on a model's highest rolling MAE in production, the earliest on ties."""
     limited = with_validation_limit(series, calendar.validation, policy)
-    staged = limited.withColumn("produced", calendar.production.onward().contains(TIME))
-    rolled = rolling_errors(staged, policy, [*PER_MODEL, "produced"])
+    # The rows before production stay as a series of their own, to carry the limit if there are no others.
+    staged = replace(limited.with_columns({"live": calendar.live.contains(TIME)}), by=[*series.by, "live"])
 
     mae = F.col("rolling_mae")
-    eligible = F.col("produced") & (F.col("position") > policy.warm_up) & mae.isNotNull()
+    eligible = F.col("live") & (F.col("position") > policy.warm_up) & mae.isNotNull()
     peak = F.min(F.when(eligible, F.struct(-without_noise(mae), TIME, mae)))
     baseline = F.max("baseline_mae")
-    return rolled.agg(
+    return with_rolling_errors(staged, policy).rows.agg(
         baseline.alias("baseline_mae"),
         F.max("alert_limit").alias("alert_limit"),
         peak["rolling_mae"].alias("peak_mae"),
@@ -201,25 +198,24 @@ def health_summary(audit: DataFrame, calendar: Calendar, policy: AlertPolicy) ->
 
     Unlike an alert, the status turns ``DEGRADED`` on a single rolling MAE above the limit.
     """
-    model = Window.partitionBy(*PER_MODEL)
-    produced = calendar.production.onward().contains(TIME)
-    series = with_validation_limit(interval_errors(audit), calendar.validation, policy).withColumns(
-        {"total_predictions": F.sum("n").over(model), "current": produced | ~F.max(produced).over(model)}
+    live = calendar.live.contains(TIME)
+    series = with_validation_limit(model_series(audit), calendar.validation, policy).running(
+        {"total_predictions": Running(F.sum, F.col("n"), WHOLE_KEY), "went_live": Running(F.max, live, WHOLE_KEY)}
     )
-    settled = (F.col("position") > policy.warm_up) | (F.count("*").over(model) <= policy.warm_up)
-    rolled = rolling_errors(series.where("current"), policy).withColumn("mae", F.when(settled, F.col("rolling_mae")))
-    totals = rolled.agg(
+    current = series.where(live | ~F.col("went_live")).running({"intervals": Running(F.sum, F.lit(1), WHOLE_KEY)})
+    settled = (F.col("position") > policy.warm_up) | (F.col("intervals") <= policy.warm_up)
+    totals = with_rolling_errors(current, policy).rows.agg(
         *merged_error_sums(),
         F.coalesce(F.max("total_predictions"), F.lit(0)).alias("total_predictions"),
         F.max(TIME).alias("latest_timestamp"),
-        F.max_by("mae", TIME).alias("latest_rolling_mae"),
-        F.max("mae").alias("peak_rolling_mae"),
+        F.max_by("rolling_mae", TIME).alias("latest_rolling_mae"),
+        F.max(F.when(settled, F.col("rolling_mae"))).alias("peak_rolling_mae"),
         F.max("alert_limit").alias("threshold_mae"),
     )
 
     last_seen = audit.groupBy("zone_id").agg(F.max(TIME).alias(TIME))
-    zones = last_seen.agg(F.when(F.count_if(produced) > 0, F.count_if(produced)).otherwise(F.count("*")))
-    degraded = _exceeds_limit(F.col("peak_rolling_mae"), F.col("threshold_mae"))
+    zones = last_seen.agg(F.when(F.count_if(live) > 0, F.count_if(live)).otherwise(F.count("*")))
+    degraded = _exceeds(F.col("peak_rolling_mae"), F.col("threshold_mae"))
     rolling = ("latest_rolling_mae", "peak_rolling_mae", "threshold_mae")
     return totals.select(
         "total_predictions",
@@ -231,11 +227,8 @@ def health_summary(audit: DataFrame, calendar: Calendar, policy: AlertPolicy) ->
     )
 
 
-def daily_errors(series: DataFrame, validation: Period, policy: AlertPolicy) -> DataFrame:
+def daily_errors(series: Series, validation: Period, policy: AlertPolicy) -> DataFrame:
     """Each day's MAE of a model's series, and whether it is ``degraded`` against the validation days."""
     mae = F.sum("abs_error_sum") / F.sum("n")
-    return (
-        with_validation_limit(series, validation, policy)
-        .groupBy(*PER_MODEL, day_of(TIME).alias("demand_date"))
-        .agg(mae.alias("mae"), _exceeds_limit(mae, F.max("alert_limit")).alias("degraded"))
-    )
+    days = with_validation_limit(series, validation, policy).rows.groupBy(*series.by, day_of(TIME).alias("demand_date"))
+    return days.agg(mae.alias("mae"), _exceeds(mae, F.max("alert_limit")).alias("degraded"))

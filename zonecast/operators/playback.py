@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from zonecast.functions.clock import wall_clock
 from zonecast.operators.audit import with_errors
 from zonecast.operators.ranking import zone_totals
+from zonecast.operators.skew import WHOLE_KEY, Running, scan
 
 _TIME = "prediction_timestamp"
 _SERIES = ("zone_id", _TIME, "predicted_demand", "actual_demand")
 
 
 def middle_timestamp(audit: DataFrame) -> datetime | None:
-    """The middle one of the audit's distinct quarter-hours, whose number the calendar bounds."""
-    times = F.sort_array(F.collect_list(_TIME))
-    return audit.select(_TIME).distinct().agg(F.get(times, (F.size(times) / 2).cast("int"))).first()[0]
+    """The middle one of the audit's distinct quarter-hours, the later of two."""
+    places = {"place": Running(F.sum, F.lit(1)), "places": Running(F.sum, F.lit(1), WHOLE_KEY)}
+    times = scan(audit.select(_TIME).distinct(), [], [_TIME], places)
+    middle = times.where(F.col("place") == F.floor(F.col("places") / 2) + 1).first()
+    return middle[_TIME] if middle else None
 
 
 def as_of(audit: DataFrame, clock: datetime | None, context: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import first_day_of, month_of, slot_of
 from zonecast.functions.metrics import percent
-from zonecast.operators.skew import salted_join
+from zonecast.operators.skew import WHOLE_KEY, Running, scan
 from zonecast.session import literal_rows
 
 OPERATIONAL_COLUMNS = (
@@ -80,9 +80,8 @@ def provider_shares(trips: DataFrame, providers: DataFrame) -> DataFrame:
     """Trips and market share of each provider code. Trips without a code count only in the total."""
     code = "hvfhs_license_num"
     counts = trips.groupBy("source_month", code).agg(F.count("*").alias("trip_count"))
-    totals = counts.groupBy("source_month").agg(F.sum("trip_count").alias("all_trips"))
     return (
-        salted_join(counts, totals, ["source_month"], spread_by=code)
+        scan(counts, ["source_month"], [code], {"all_trips": Running(F.sum, F.col("trip_count"), WHOLE_KEY)})
         .where(F.col(code).isNotNull())
         .join(providers, code, "left")
         .select(

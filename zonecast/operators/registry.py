@@ -12,17 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.operators.intervals import covering_values
-from zonecast.operators.skew import (
-    AFTER_HERE,
-    BEFORE_HERE,
-    BLOCK,
-    WHOLE_KEY,
-    Running,
-    ordered_blocks,
-    salted_join,
-    scan,
-    scan_blocks,
-)
+from zonecast.operators.skew import AFTER_HERE, BEFORE_HERE, BLOCK, WHOLE_KEY, OrderedBlocks, Running, salted_join, scan
 from zonecast.session import checkpointed
 
 REGISTER, PROMOTE = "register", "promote"
@@ -144,28 +134,28 @@ def integrity(events: DataFrame) -> DataFrame:
     return counts.select(*_REGISTRY, "versions", "champions", "replaced_entries", "refused_promotions", sound.alias("is_sound"))
 
 
-def _effective_steps(events: DataFrame) -> DataFrame:
+def _effective_steps(blocks: OrderedBlocks) -> DataFrame:
     """The events that change something, numbered by ``step`` within their registry.
 
     ``seniority`` is the step at which the event's version was first registered, and ``next_own``
     the step of that version's next event.
     """
-    changes = events.where(_is(REGISTER) | _is(PROMOTE)).select(*_VERSION, *_ORDER, "event_type", "status").distinct()
-    blocks = ordered_blocks(changes, *_REGISTRY, *_ORDER)
-    numbered = scan_blocks(blocks, _REGISTRY, _ORDER, {"step": Running(F.sum, F.lit(1))})
-    step = F.col("step")
-    per_version = {"seniority": Running(F.min, F.when(_is(REGISTER), step)), "next_own": Running(F.min, step, AFTER_HERE)}
-    return scan_blocks(numbered, _VERSION, _ORDER, per_version).where(F.col("seniority").isNotNull())
+    numbered = blocks.scan(blocks.rows, _REGISTRY, {"step": Running(F.sum, F.lit(1))})
+    per_version = {
+        "seniority": Running(F.min, F.when(_is(REGISTER), F.col("step"))),
+        "next_own": Running(F.min, F.col("step"), AFTER_HERE),
+    }
+    return blocks.scan(numbered, _VERSION, per_version).where(F.col("seniority").isNotNull())
 
 
-def _reigns(steps: DataFrame) -> DataFrame:
+def _reigns(blocks: OrderedBlocks, steps: DataFrame) -> DataFrame:
     """The steps during which a version has the status champion: until it is replaced or deposed."""
     step = F.col("step")
     ahead = {
         "next_promotion": Running(F.min, F.when(_is(PROMOTE), step), AFTER_HERE),
         "last_step": Running(F.max, step, WHOLE_KEY),
     }
-    crownings = scan_blocks(steps, _REGISTRY, _ORDER, ahead).where(_is(PROMOTE) | (F.col("status") == CHAMPION))
+    crownings = blocks.scan(steps, _REGISTRY, ahead).where(_is(PROMOTE) | (F.col("status") == CHAMPION))
     return crownings.select(
         *_REGISTRY,
         step.alias("start"),
@@ -193,11 +183,13 @@ def _handovers(steps: DataFrame, reigns: DataFrame) -> DataFrame:
 
 def champion_history(events: DataFrame) -> DataFrame:
     """Every stretch in which one version served, and whether it had ``served_before`` (a rollback)."""
-    steps = checkpointed(_effective_steps(events))
-    handovers = checkpointed(_handovers(steps, _reigns(steps)))
-    ended = scan_blocks(handovers, _REGISTRY, _ORDER, {"ended_at": Running(F.min, F.col("event_at"), AFTER_HERE)})
+    changes = events.where(_is(REGISTER) | _is(PROMOTE)).select(*_VERSION, *_ORDER, "event_type", "status").distinct()
+    blocks = OrderedBlocks(changes, _REGISTRY, _ORDER)
+    steps = checkpointed(_effective_steps(blocks))
+    handovers = checkpointed(_handovers(steps, _reigns(blocks, steps)))
+    ended = blocks.scan(handovers, _REGISTRY, {"ended_at": Running(F.min, F.col("event_at"), AFTER_HERE)})
     served = ended.where(F.col("model_version").isNotNull())
-    return scan_blocks(served, _VERSION, _ORDER, {"earlier": Running(F.sum, F.lit(1), BEFORE_HERE)}).select(
+    return blocks.scan(served, _VERSION, {"earlier": Running(F.sum, F.lit(1), BEFORE_HERE)}).select(
         *_REGISTRY,
         F.col("event_id").alias("start_event_id"),
         "model_version",

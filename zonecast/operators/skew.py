@@ -16,6 +16,8 @@ SALTS = 1024
 BLOCK = "_block"
 _SALT = "_salt"
 
+Order = Sequence[str | Column]
+
 
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
@@ -30,32 +32,22 @@ def salted_join(
     return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
-def ordered_blocks(rows: DataFrame, *order: str | Column) -> DataFrame:
-    """Cut the rows into evenly sized runs of a total ``order``, numbered in the column ``BLOCK``.
-
-    Spark finds the cuts by sampling. The checkpoint fixes them, so that every later reader and
-    every retried task sees the same blocks.
-    """
-    return checkpointed(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
-
-
 @dataclass(frozen=True)
 class Span:
-    """Which of its key's rows a row sees: some of its own block, and some whole other blocks."""
+    """Which of its key's rows a row sees: all from the first through the one at offset ``last``."""
 
-    own_rows: tuple[int, int] | None
-    blocks: tuple[int, int]
+    last: int
     backwards: bool = False
 
-    def ordered(self, window: WindowSpec, order: Sequence[str | Column]) -> WindowSpec:
-        return window.orderBy(*(map(F.desc, order) if self.backwards else order))
+    def window(self, keys: Sequence[str], order: Order) -> WindowSpec:
+        ordered = Window.partitionBy(*keys).orderBy(*(map(F.desc, order) if self.backwards else order))
+        return ordered.rowsBetween(Window.unboundedPreceding, self.last)
 
 
-_EARLIER = (Window.unboundedPreceding, -1)
-UP_TO_HERE = Span((Window.unboundedPreceding, Window.currentRow), _EARLIER)
-BEFORE_HERE = Span(_EARLIER, _EARLIER)
-AFTER_HERE = Span(_EARLIER, _EARLIER, backwards=True)
-WHOLE_KEY = Span(None, (Window.unboundedPreceding, Window.unboundedFollowing))
+UP_TO_HERE = Span(Window.currentRow)
+BEFORE_HERE = Span(-1)
+AFTER_HERE = Span(-1, backwards=True)
+WHOLE_KEY = Span(Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -66,40 +58,61 @@ class Running:
     value: Column
     span: Span = UP_TO_HERE
 
-    def merge(self, first: Column, second: Column) -> Column:
-        """Combine two partial results, either of which may be null."""
+    def over(self, keys: Sequence[str], order: Order) -> Column:
+        """The aggregate as a plain window."""
+        return self.aggregate(self.value).over(self.span.window(keys, order))
+
+    def from_other_blocks(self, subtotal: str, keys: Sequence[str]) -> Column:
+        """A window over one ``subtotal`` per key and block: what a block's rows cannot see for themselves."""
+        span = BEFORE_HERE if self.span == UP_TO_HERE else self.span
+        return Running(self.aggregate, F.col(subtotal), span).over(keys, [BLOCK])
+
+    def completed(self, carried: Column, keys: Sequence[str], order: Order) -> Column:
+        """The aggregate from a row's own block and what was ``carried`` in; either may be null."""
+        if self.span == WHOLE_KEY:
+            return carried
+        own = self.over([*keys, BLOCK], order)
         if self.aggregate is F.sum:
-            return F.coalesce(first + second, first, second)
-        return {F.min: F.least, F.max: F.greatest}[self.aggregate](first, second)
+            return F.coalesce(carried + own, carried, own)
+        return {F.min: F.least, F.max: F.greatest}[self.aggregate](carried, own)
 
 
-def scan_blocks(
-    blocks: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Mapping[str, Running]
-) -> DataFrame:
-    """Add running aggregates per key to the result of :func:`ordered_blocks`.
+class OrderedBlocks:
+    """``rows`` cut into evenly sized runs of ``keys`` and ``order``, numbered in the column ``BLOCK``.
 
-    Each block is scanned alone, and what the other blocks contribute comes from one subtotal per
-    key and block. Keys must not be null.
+    Spark finds the cuts by sampling. A checkpoint fixes them, so that every later reader and every
+    retried task sees the same blocks. Rows that Spark has already fitted into one task stay one block.
     """
-    subtotals, carried, results = [], [], {}
-    for name, running in columns.items():
-        carry, span = f"_carry_{name}", running.span
-        other_blocks = span.ordered(Window.partitionBy(*keys), [BLOCK]).rowsBetween(*span.blocks)
-        subtotals.append(running.aggregate(running.value).alias(carry))
-        carried.append(running.aggregate(carry).over(other_blocks).alias(carry))
-        results[name] = F.col(carry)
-        if span.own_rows:
-            own_rows = span.ordered(Window.partitionBy(*keys, BLOCK), order).rowsBetween(*span.own_rows)
-            results[name] = running.merge(F.col(carry), running.aggregate(running.value).over(own_rows))
-
-    carries = blocks.groupBy(*keys, BLOCK).agg(*subtotals).select(*keys, BLOCK, *carried)
-    return blocks.join(carries, [*keys, BLOCK]).select(
-        *blocks.columns, *(result.alias(name) for name, result in results.items())
-    )
-
-
-def scan(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], columns: Mapping[str, Running]
-) -> DataFrame:
-    """Add running aggregates per key, like a window but without putting a key into one task."""
-    return scan_blocks(ordered_blocks(rows, *keys, *order), keys, order, columns).drop(BLOCK)
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order) -> None:
+        self.order = order
+        rows = checkpointed(rows)
+        self._is_split = rows.rdd.getNumPartitions() > 1
+        if self._is_split:
+            self.rows = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+        else:
+            self.rows = rows.withColumn(BLOCK, F.spark_partition_id())
+
+    def scan(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+        """Add running aggregates per key to the blocks' rows, or to rows derived from them.
+
+        Each block is scanned alone, and what the other blocks contribute comes from one subtotal per
+        key and block. The keys may be finer than those of the blocks, and must not be null.
+        """
+        if not self._is_split:
+            return rows.withColumns({name: run.over([*keys, BLOCK], self.order) for name, run in columns.items()})
+
+        subtotals, carried, results = [], [], []
+        for name, run in columns.items():
+            carry = f"_carry_{name}"
+            subtotals.append(run.aggregate(run.value).alias(carry))
+            carried.append(run.from_other_blocks(carry, keys).alias(carry))
+            results.append(run.completed(F.col(carry), keys, self.order).alias(name))
+        carries = rows.groupBy(*keys, BLOCK).agg(*subtotals).select(*keys, BLOCK, *carried)
+        return rows.join(carries, [*keys, BLOCK]).select(*rows.columns, *results)
+
+
+def scan(rows: DataFrame, keys: Sequence[str], order: Order, columns: Mapping[str, Running]) -> DataFrame:
+    """Add running aggregates per key, like a window but without putting a large key into one task."""
+    blocks = OrderedBlocks(rows, keys, order)
+    return blocks.scan(blocks.rows, keys, columns).drop(BLOCK)

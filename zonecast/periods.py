@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -54,6 +57,10 @@ class Period:
         """The period together with that many quarter-hours before it."""
         return Period(self.start - slots * QUARTER_HOUR if self.start else None, self.end)
 
+    def from_month_start(self) -> Period:
+        """The period extended back to the beginning of its first month."""
+        return Period(datetime(self.start.year, self.start.month, 1) if self.start else None, self.end)
+
     def precedes(self, other: Period) -> bool:
         """Whether this period is over when the other begins."""
         return bool(self.end and other.start and self.end <= other.start)
@@ -67,3 +74,8 @@ class Period:
 
 
 ALL_TIME = Period()
+
+
+def in_any(periods: Iterable[Period], ts: str) -> Column:
+    """Whether the timestamp column ``ts`` lies in at least one of the periods."""
+    return reduce(or_, (period.contains(ts) for period in periods))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import accuracy
-from zonecast.operators.audit import logged_forecasts, scored_forecasts
+from zonecast.operators.audit import as_cells, logged_forecasts, scored_forecasts
 from zonecast.operators.baselines import BASELINE_FEATURES, BASELINES, add_baselines, fit_seasonal
-from zonecast.operators.features import add_features, drop_burn_in
+from zonecast.operators.features import add_features, drop_burn_in, grid_with
 from zonecast.operators.ranking import high_demand_zones
+from zonecast.plans.inputs import champion_audit
 from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
@@ -20,35 +21,31 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subgroup_metrics(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Break the champion's test accuracy down by busy and quiet zones and by peak and off-peak hours."""
-    calendar = settings.calendar
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), settings.versions.champion, calendar.test)
-    high_zones = high_demand_zones(ZONE_DEMAND.read(spark, data_dir).where(calendar.fit.contains("ts")), settings.gate)
+    audit = champion_audit(spark, data_dir, settings, settings.calendar.test)
+    high_zones = high_demand_zones(ZONE_DEMAND.read(spark, data_dir, settings.calendar.fit), settings.gate)
     return accuracy.subgroup_metrics(audit, high_zones, settings.gate).drop("total_demand")
 
 
 def zone_model_comparison(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show in which zones the champion beat the baselines on the test days, and by how much."""
-    calendar = settings.calendar
-    grid = ZONE_DEMAND.read(spark, data_dir)
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), settings.versions.champion, calendar.test)
-
-    # A logged quarter-hour need not be in the grid, so it joins the series as a row without demand.
-    series = audit.withColumnRenamed("prediction_timestamp", "ts").unionByName(grid, allowMissingColumns=True)
-    features = drop_burn_in(add_features(series, BASELINE_FEATURES, calendar.test), BASELINE_FEATURES)
-    lookup = checkpointed(fit_seasonal(grid.where(calendar.train.contains("ts"))))
+    test = settings.calendar.test
+    grid = ZONE_DEMAND.read(spark, data_dir, test.with_history(BASELINE_FEATURES.reach))
+    series = grid_with(grid, as_cells(champion_audit(spark, data_dir, settings, test)))
+    features = drop_burn_in(add_features(series, BASELINE_FEATURES), BASELINE_FEATURES)
+    lookup = checkpointed(fit_seasonal(ZONE_DEMAND.read(spark, data_dir, settings.calendar.train)))
     return accuracy.compare_zones(add_baselines(features.where(F.col("actual_demand").isNotNull()), lookup), BASELINES)
 
 
 def benchmark_vs_production(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Put the champion's validation accuracy next to its accuracy in production."""
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), settings.versions.champion)
-    return accuracy.validation_against_production(audit, settings.calendar.validation, settings.calendar.production)
+    periods = settings.calendar.validation, settings.calendar.production
+    return accuracy.validation_against_production(champion_audit(spark, data_dir, settings, *periods), *periods)
 
 
 def holdout_error_distribution(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the exact spread of every version's absolute errors on the production holdout days."""
-    log = PREDICTION_LOG.read(spark, data_dir)
-    return accuracy.error_spread(scored_forecasts(log, period=settings.calendar.production_holdout))
+    log = PREDICTION_LOG.read(spark, data_dir, settings.calendar.production_holdout)
+    return accuracy.error_spread(scored_forecasts(log))
 
 
 def approx_error_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from zonecast.operators.baselines import BASELINE_FEATURES, BASELINES, add_basel
 from zonecast.operators.features import add_features, drop_burn_in
 from zonecast.operators.grid import demand_grid, split_by_time
 from zonecast.periods import Period
+from zonecast.plans.inputs import features_of
 from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import DELIVERED_TRIPS, ZONE_DEMAND
@@ -18,26 +19,24 @@ def seasonal_lookup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit and store the seasonal baseline: mean demand by zone, weekday and time of day, with fallbacks."""
-    training = ZONE_DEMAND.read(spark, data_dir).where(settings.calendar.train.contains("ts"))
+    training = ZONE_DEMAND.read(spark, data_dir, settings.calendar.train)
     return Workspace(spark, output_dir).write("seasonal_lookup", fit_seasonal(training))
 
 
 def baseline_forecasts(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast every quarter-hour after the training days with the three baselines."""
-    grid = ZONE_DEMAND.read(spark, data_dir)
     train = settings.calendar.train
-    lookup = checkpointed(fit_seasonal(grid.where(train.contains("ts"))))
-    forecasts = add_baselines(add_features(grid, BASELINE_FEATURES, Period(train.end)), lookup)
-    return forecasts.select(*grid.columns, *BASELINES, "seasonal_source")
+    lookup = checkpointed(fit_seasonal(ZONE_DEMAND.read(spark, data_dir, train)))
+    forecasts = add_baselines(features_of(spark, data_dir, BASELINE_FEATURES, Period(train.end)), lookup)
+    return forecasts.select(*ZONE_DEMAND.types, *BASELINES, "seasonal_source")
 
 
 def baseline_benchmark(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare the three baselines on the validation and test days, on rows that all of them can forecast."""
     calendar = settings.calendar
-    grid = ZONE_DEMAND.read(spark, data_dir)
 
     def examples(period: Period) -> DataFrame:
-        return drop_burn_in(add_features(grid, BASELINE_FEATURES, period), BASELINE_FEATURES)
+        return drop_burn_in(features_of(spark, data_dir, BASELINE_FEATURES, period), BASELINE_FEATURES)
 
     lookup = checkpointed(fit_seasonal(examples(calendar.train)))
     unseen = split_by_time(examples(calendar.validation.through(calendar.test)), calendar.unseen_splits)

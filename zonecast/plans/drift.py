@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import drift, monitoring
-from zonecast.operators.audit import scored_forecasts
-from zonecast.operators.features import add_features
+from zonecast.plans.inputs import champion_audit, features_of
 from zonecast.settings import DEFAULTS, FeatureSpec, Settings
-from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
+from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
 
 
@@ -16,7 +15,7 @@ def drift_report(
 ) -> DataFrame:
     """Report and store how far each monitored feature has moved between training and production."""
     periods = settings.calendar.fit, settings.calendar.production
-    features = drift.features_of_both(ZONE_DEMAND.read(spark, data_dir), settings.features, *periods)
+    features = features_of(spark, data_dir, settings.features, *periods)
     report = drift.report(features, settings.drift.monitored, *periods, settings.drift)
     stored = Workspace(spark, output_dir).write("drift_report", report)
     return stored.select("feature", "psi", "psi_status", "ks_statistic", "ks_p_value")
@@ -28,14 +27,15 @@ def drift_summary(
     """Give one drift verdict for the production month, and store it beside the figures it rests on."""
     workspace = Workspace(spark, output_dir)
     drift_report(spark, data_dir, workspace.root, settings=settings)
-    grid, periods = ZONE_DEMAND.read(spark, data_dir), (settings.calendar.fit, settings.calendar.production)
+    periods = settings.calendar.fit, settings.calendar.production
+    grid = ZONE_DEMAND.read(spark, data_dir, *periods)
     verdict = drift.overall_verdict(workspace.read("drift_report"), grid, *periods, settings.drift)
     return workspace.write("drift_verdict", verdict).drop("reference_period", "current_period")
 
 
 def _history_values(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     periods = settings.calendar.fit, settings.calendar.production
-    features = drift.features_of_both(ZONE_DEMAND.read(spark, data_dir), settings.features, *periods)
+    features = features_of(spark, data_dir, settings.features, *periods)
     return drift.feature_values(features, settings.features.history_names, *periods, drift.VALUE_DIGITS)
 
 
@@ -57,27 +57,25 @@ def approx_drift_report(spark: SparkSession, data_dir: str, *, settings: Setting
 def psi_bins(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Show bin by bin where features shifted between the training and the test days."""
     periods, names = (settings.calendar.fit, settings.calendar.test), settings.drift.inspected
-    features = drift.features_of_both(ZONE_DEMAND.read(spark, data_dir), settings.features, *periods)
+    features = features_of(spark, data_dir, settings.features, *periods)
     values = drift.feature_values(features, names, *periods)
     return drift.bin_table(drift.compare_features(values, names, settings.drift))
 
 
 def zone_drift(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the zones whose own demand distribution moved between training and production."""
-    calendar = settings.calendar
-    return drift.compare_zones(ZONE_DEMAND.read(spark, data_dir), calendar.fit, calendar.production, settings.drift)
+    periods = settings.calendar.fit, settings.calendar.production
+    return drift.compare_zones(ZONE_DEMAND.read(spark, data_dir, *periods), *periods, settings.drift)
 
 
 def daily_drift_vs_error(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Tell input drift from loss of accuracy by putting both side by side for each production day."""
-    calendar = settings.calendar
-    grid, previous_demand = ZONE_DEMAND.read(spark, data_dir), FeatureSpec(lags=(1,), rolling=())
-    reference = drift.BinnedReference.fit(add_features(grid, previous_demand, calendar.fit), "lag_1", settings.drift)
-    days = reference.daily_psi(add_features(grid, previous_demand, calendar.production), "lag_1")
-
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), settings.versions.champion)
-    series = monitoring.interval_errors(audit.where(monitoring.is_watched(calendar)))
-    errors = monitoring.daily_errors(series, calendar.validation, settings.alerts)
+    calendar, spec = settings.calendar, FeatureSpec(lags=(1,), rolling=())
+    reference = drift.BinnedReference.fit(features_of(spark, data_dir, spec, calendar.fit), "lag_1", settings.drift)
+    days = reference.daily_psi(features_of(spark, data_dir, spec, calendar.production), "lag_1")
+
+    audit = champion_audit(spark, data_dir, settings, calendar.validation, calendar.production)
+    errors = monitoring.daily_errors(monitoring.model_series(audit), calendar.validation, settings.alerts)
     drifted = (F.col("psi") >= settings.drift.significant_psi).alias("data_drift")
     return days.join(errors, "demand_date", "left").select(
         "demand_date", "psi", "mae", drifted, F.coalesce("degraded", F.lit(False)).alias("degraded")

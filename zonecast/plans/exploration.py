@@ -40,8 +40,8 @@ def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare a holiday's hourly demand with that of a regular day."""
-    calendar = settings.calendar
-    return exploration.holiday_means(ZONE_DEMAND.read(spark, data_dir), calendar.holiday, calendar.regular_day)
+    days = settings.calendar.holiday, settings.calendar.regular_day
+    return exploration.holiday_means(ZONE_DEMAND.read(spark, data_dir, *days), *days)
 
 
 def top_zones(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
@@ -81,16 +81,17 @@ def demand_exploration_report(
 ) -> DataFrame:
     """Store all time and zone profiles of the grid, and return its headline figures."""
     grid = ZONE_DEMAND.read(spark, data_dir)
-    calendar = settings.calendar
     counts = checkpointed(exploration.demand_counts(grid))
     zones = ranking.rank_zones(exploration.zone_statistics(grid), settings.gate)
 
-    workspace = Workspace(spark, output_dir)
-    workspace.write("daily_demand", exploration.daily_totals(grid))
-    workspace.write("hourly_profile", exploration.hourly_means(grid))
-    workspace.write("weekday_profile", exploration.weekday_means(grid))
-    workspace.write("holiday_profile", exploration.holiday_means(grid, calendar.holiday, calendar.regular_day))
-    workspace.write("zone_pareto", _pareto(zones))
-    workspace.write("zone_dispersion", zones.select(*_DISPERSION))
-    workspace.write("demand_histogram", exploration.nonzero_histogram(counts))
-    return workspace.write("demand_headlines", exploration.headline_figures(counts, zones))
+    reports = Workspace(spark, output_dir).write_all(
+        demand_headlines=exploration.headline_figures(counts, zones),
+        daily_demand=exploration.daily_totals(grid),
+        hourly_profile=exploration.hourly_means(grid),
+        weekday_profile=exploration.weekday_means(grid),
+        holiday_profile=holiday_profile(spark, data_dir, settings=settings),
+        zone_pareto=_pareto(zones),
+        zone_dispersion=zones.select(*_DISPERSION),
+        demand_histogram=exploration.nonzero_histogram(counts),
+    )
+    return reports["demand_headlines"]

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import SLOTS_PER_DAY
 from zonecast.operators import exploration, playback
-from zonecast.operators.audit import logged_forecasts, observed_demand, scored_forecasts
+from zonecast.operators.audit import logged_forecasts, observed_demand
 from zonecast.operators.ranking import rank_zones
+from zonecast.plans.inputs import champion_audit
 from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
@@ -16,34 +17,35 @@ from zonecast.sources.workspace import Workspace
 
 
 def _production_log(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    log = PREDICTION_LOG.read(spark, data_dir)
-    return logged_forecasts(log, settings.versions.champion, settings.calendar.production.onward())
+    return logged_forecasts(PREDICTION_LOG.read(spark, data_dir, settings.calendar.live), settings.versions.champion)
 
 
 def explorer_zone_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, count: int = 15, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Rank all zones by audited demand, and store that with the top zones, time profiles and histogram."""
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), settings.versions.champion)
+    audit = champion_audit(spark, data_dir, settings)
     demand = checkpointed(observed_demand(audit))
     ranked = rank_zones(exploration.zone_statistics(demand), settings.gate).select(
         "zone_id", "intervals", F.col("total_demand").alias("total_actual"), "mean_demand", "max_demand", "volume_rank"
     )
 
     explorer = Workspace(spark, output_dir).folder("explorer")
-    summary = explorer.write("zones", ranked)
-    explorer.write("top_zones", summary.where(F.col("volume_rank") <= count))
-    explorer.write("by_hour", exploration.hourly_means(demand))
-    explorer.write("by_weekday", exploration.weekday_means(demand))
-    explorer.write("zone_mean_histogram", exploration.zone_mean_histogram(summary))
-    return summary
+    tables = explorer.write_all(
+        zones=ranked,
+        top_zones=ranked.where(F.col("volume_rank") <= count),
+        by_hour=exploration.hourly_means(demand),
+        by_weekday=exploration.weekday_means(demand),
+        zone_mean_histogram=exploration.zone_mean_histogram(ranked),
+    )
+    return tables["zones"]
 
 
 def zone_mean_histogram(
     spark: SparkSession, data_dir: str, *, bins: int = exploration.ZONE_MEAN_BINS, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Count the zones by their mean audited demand in equally wide bins."""
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), settings.versions.champion)
+    audit = champion_audit(spark, data_dir, settings)
     return exploration.zone_mean_histogram(exploration.zone_statistics(observed_demand(audit)), bins)
 
 

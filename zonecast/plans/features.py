@@ -7,6 +7,7 @@ from zonecast.operators.features import add_features, drop_burn_in
 from zonecast.operators.grid import split_by_time
 from zonecast.operators.profiling import missing_values
 from zonecast.periods import Period
+from zonecast.plans.inputs import features_of
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
@@ -14,7 +15,8 @@ from zonecast.sources.workspace import Workspace
 
 def chronological_split(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Split the grid by time into the calendar's training, validation and test sets."""
-    return split_by_time(ZONE_DEMAND.read(spark, data_dir), settings.calendar.splits)
+    splits = settings.calendar.splits
+    return split_by_time(ZONE_DEMAND.read(spark, data_dir, *splits.values()), splits)
 
 
 def feature_table(
@@ -36,7 +38,7 @@ def next_month_features(
     """Store a new month's features from it and the week before, with a report of their missing values."""
     month = month or settings.calendar.production_month
     workspace = Workspace(spark, output_dir)
-    features = add_features(ZONE_DEMAND.read(spark, data_dir), settings.features, Period.month(month))
+    features = features_of(spark, data_dir, settings.features, Period.month(month))
     stored = workspace.write(f"features/month={month}", features)
     workspace.write(f"missing_features/month={month}", missing_values(stored, settings.features.names))
     return stored

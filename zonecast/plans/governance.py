@@ -15,8 +15,8 @@ from zonecast.sources.workspace import Workspace
 def champion_challenger_gate(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Gate every logged challenger on the holdout forecasts that it shares with the champion."""
     calendar = settings.calendar
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), period=calendar.production_holdout)
-    training = ZONE_DEMAND.read(spark, data_dir).where(calendar.production_retrain.contains("ts"))
+    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir, calendar.production_holdout))
+    training = ZONE_DEMAND.read(spark, data_dir, calendar.production_retrain)
     pairs = gate.logged_pairs(audit, settings.versions.champion)
     return gate.judge(pairs, high_demand_zones(training, settings.gate), settings.gate).select(*gate.GATE_COLUMNS)
 

@@ -18,12 +18,14 @@ def raw_trip_profile(spark: SparkSession, data_dir: str, output_dir: str | None
     The files, the columns, the missing values and the provider shares are stored as reports.
     """
     trips = TRIPS.read_as_stored(spark, data_dir)
-    workspace = Workspace(spark, output_dir)
-    workspace.write("trip_files", profiling.file_profile(trips))
-    workspace.write("trip_columns", profiling.column_profile(trips))
-    workspace.write("trip_missing_values", trip_null_profile(spark, data_dir))
-    workspace.write("provider_shares", provider_share(spark, data_dir))
-    return workspace.write("trip_profile", profiling.delivery_profile(trips))
+    reports = Workspace(spark, output_dir).write_all(
+        trip_profile=profiling.delivery_profile(trips),
+        trip_files=profiling.file_profile(trips),
+        trip_columns=profiling.column_profile(trips),
+        trip_missing_values=trip_null_profile(spark, data_dir),
+        provider_shares=provider_share(spark, data_dir),
+    )
+    return reports["trip_profile"]
 
 
 def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

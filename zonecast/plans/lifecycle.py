@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from zonecast.operators import accuracy, drift, gate, monitoring, playback
 from zonecast.operators.audit import audit_records
+from zonecast.operators.series import Series
+from zonecast.plans.inputs import features_of
 from zonecast.plans.retraining import Challenge, challenge_with_longer_window
 from zonecast.plans.training import Development, registry_metrics
-from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, AlertPolicy, Settings
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.stores import AuditTable
@@ -24,7 +25,7 @@ def _deploy(development: Development, workspace: Workspace) -> None:
     AuditTable(workspace).replace(audit_records(forecasts, development.settings.versions.champion))
 
 
-def _report_alerts(series: DataFrame, entry: Row, policy: AlertPolicy, reports: Workspace) -> Row:
+def _report_alerts(series: Series, entry: Row, policy: AlertPolicy, reports: Workspace) -> Row:
     """Store rolling errors and alerts against a registered model's validation MAE; returns their summary."""
     limited = monitoring.with_fixed_limit(series, entry.validation_metrics.get("MAE"), policy)
     watched = reports.write("alert_series", monitoring.alert_series(monitoring.with_alerts(limited, policy)))
@@ -45,10 +46,12 @@ def run_experiment(
     models, audit = ModelRegistry(workspace), AuditTable(workspace).records()
 
     reports, periods = workspace.folder("experiment"), (settings.calendar.fit, settings.calendar.test)
-    reports.write("model_comparison", development.against_baselines())
-    reports.write("subgroup_metrics", development.by_subgroup())
-    _report_alerts(monitoring.interval_errors(audit), models.champion(), replace(settings.alerts, warm_up=0), reports)
-    reports.write("drift_report", drift.report(development.examples, settings.drift.tested, *periods, settings.drift))
+    reports.write_all(
+        model_comparison=development.against_baselines(),
+        subgroup_metrics=development.by_subgroup(),
+        drift_report=drift.report(development.examples, settings.drift.tested, *periods, settings.drift),
+    )
+    _report_alerts(monitoring.model_series(audit), models.champion(), replace(settings.alerts, warm_up=0), reports)
 
     challenge_with_longer_window(development.grid, development.champion, models, settings)
     return audit
@@ -56,9 +59,11 @@ def run_experiment(
 
 def _monitor_month(audit: DataFrame, entry: Row, models: ModelRegistry, reports: Workspace, settings: Settings) -> None:
     """Store the month's errors and alerts. Without an alert, record that the champion stays."""
-    series = checkpointed(monitoring.interval_errors(audit))
-    reports.write("metrics", accuracy.audit_metrics(audit))
-    reports.write("rolling_performance", monitoring.performance_series(series, settings.alerts))
+    series = monitoring.model_series(audit)
+    reports.write_all(
+        metrics=accuracy.audit_metrics(audit),
+        rolling_performance=monitoring.performance_series(series, settings.alerts),
+    )
     if not _report_alerts(series, entry, settings.alerts, reports).degraded:
         reason = f"no sustained degradation in {settings.calendar.production_month}: {gate.RETAIN}"
         models.note_review(entry.model_version, reason, registry_metrics(audit))
@@ -89,17 +94,16 @@ def run_production_month(
     inside it. Without an output folder this is a trial run that deploys a model of its own first.
     """
     calendar, version = settings.calendar, settings.versions.champion
-    grid = ZONE_DEMAND.read(spark, data_dir)
     workspace = Workspace(spark, output_dir)
     if output_dir is None:
-        _deploy(Development(grid, settings), workspace)
+        _deploy(Development(ZONE_DEMAND.read(spark, data_dir), settings), workspace)
 
     models = ModelRegistry(workspace)
     entry = models.entry(version)
     model = models.load(entry)
 
     periods = calendar.fit, calendar.production
-    features = Workspace(spark).write("features", drift.features_of_both(grid, settings.features, *periods))
+    features = Workspace(spark).write("features", features_of(spark, data_dir, settings.features, *periods))
     month = features.where(calendar.production.contains("ts"))
     table = AuditTable(workspace)
     table.replace_from(calendar.production_month, audit_records(model.forecast(month), version, horizon=None))
@@ -107,7 +111,9 @@ def run_production_month(
 
     reports = workspace.folder(f"production/{calendar.production_month}")
     _monitor_month(audit, entry, models, reports, settings)
-    reports.write("drift_report", drift.report(features, settings.drift.monitored, *periods, settings.drift))
-    reports.write("busiest_zone", playback.busiest_zone_series(audit, month))
+    reports.write_all(
+        drift_report=drift.report(features, settings.drift.monitored, *periods, settings.drift),
+        busiest_zone=playback.busiest_zone_series(audit, month),
+    )
     _challenge_mid_month(month, models, reports, settings)
     return audit

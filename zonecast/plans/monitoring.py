@@ -5,56 +5,50 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.operators import monitoring
-from zonecast.operators.audit import scored_forecasts
-from zonecast.periods import ALL_TIME, Period
+from zonecast.plans.inputs import champion_audit
 from zonecast.settings import DEFAULTS, Settings
-from zonecast.sources.tables import PREDICTION_LOG
 from zonecast.sources.workspace import Workspace
 
 
-def _champion_audit(spark: SparkSession, data_dir: str, settings: Settings, period: Period = ALL_TIME) -> DataFrame:
-    return scored_forecasts(PREDICTION_LOG.read(spark, data_dir), settings.versions.champion, period)
-
-
 def _validation_and_production(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return _champion_audit(spark, data_dir, settings).where(monitoring.is_watched(settings.calendar))
+    return champion_audit(spark, data_dir, settings, settings.calendar.validation, settings.calendar.live)
 
 
 def rolling_performance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Track the champion's system-wide error through production, over the last 24 hours and 3 days."""
-    audit = _champion_audit(spark, data_dir, settings, settings.calendar.production.onward())
-    return monitoring.performance_series(monitoring.interval_errors(audit), settings.alerts)
+    series = monitoring.model_series(champion_audit(spark, data_dir, settings, settings.calendar.live))
+    return monitoring.performance_series(series, settings.alerts)
 
 
 def zone_rolling_performance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Track the champion's rolling 24-hour error through production, separately for every zone."""
-    audit = _champion_audit(spark, data_dir, settings, settings.calendar.production.onward())
-    rolled = monitoring.rolling_errors(monitoring.zone_errors(audit), settings.alerts, monitoring.PER_ZONE)
-    return rolled.select("zone_id", "prediction_timestamp", "rolling_mae", "rolling_rmse", "rolling_bias")
+    series = monitoring.zone_series(champion_audit(spark, data_dir, settings, settings.calendar.live))
+    rolled = monitoring.with_rolling_errors(series, settings.alerts)
+    return rolled.rows.select("zone_id", "prediction_timestamp", "rolling_mae", "rolling_rmse", "rolling_bias")
 
 
 def sustained_degradation(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """List the times at which the rolling error has been too high for long enough to trigger retraining."""
-    series = monitoring.interval_errors(_validation_and_production(spark, data_dir, settings))
+    series = monitoring.model_series(_validation_and_production(spark, data_dir, settings))
     return monitoring.alerts_only(monitoring.watch_production(series, settings.calendar, settings.alerts))
 
 
 def peak_rolling_error(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the champion's worst 24 hours in production and compare them with the alert limit."""
-    series = monitoring.interval_errors(_validation_and_production(spark, data_dir, settings))
+    series = monitoring.model_series(_validation_and_production(spark, data_dir, settings))
     return monitoring.worst_window(series, settings.calendar, settings.alerts)
 
 
 def zone_degradation_episodes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Find, zone by zone, the stretches in which the error stayed well above the zone's validation error."""
-    series = monitoring.zone_errors(_validation_and_production(spark, data_dir, settings))
-    watched = monitoring.watch_production(series, settings.calendar, settings.alerts, monitoring.PER_ZONE)
+    series = monitoring.zone_series(_validation_and_production(spark, data_dir, settings))
+    watched = monitoring.watch_production(series, settings.calendar, settings.alerts)
     return monitoring.zone_episodes(watched, settings.alerts)
 
 
 def monitoring_summary(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give one health record for the champion: accuracy, latest and peak rolling error, and status."""
-    return monitoring.health_summary(_champion_audit(spark, data_dir, settings), settings.calendar, settings.alerts)
+    return monitoring.health_summary(champion_audit(spark, data_dir, settings), settings.calendar, settings.alerts)
 
 
 def performance_review(
@@ -65,7 +59,7 @@ def performance_review(
     This needs no validation period and skips no warm-up. The rolling series is stored.
     """
     policy = replace(settings.alerts, warm_up=0)
-    series = monitoring.interval_errors(_champion_audit(spark, data_dir, settings))
+    series = monitoring.model_series(champion_audit(spark, data_dir, settings))
     watched = monitoring.with_alerts(monitoring.with_median_limit(series, policy), policy)
     stored = Workspace(spark, output_dir).write("review_series", monitoring.alert_series(watched))
     return monitoring.alert_summary(stored)

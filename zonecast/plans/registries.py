@@ -11,9 +11,9 @@ from zonecast.sources.workspace import Workspace
 def registry_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all events to get every version's current entry; store these and the refused promotions."""
     events = REGISTRY_EVENTS.read(spark, data_dir)
-    workspace = Workspace(spark, output_dir)
-    entries = workspace.write("registry_entries", registry.current_entries(events))
-    workspace.write("refused_promotions", registry.refused_promotions(events))
+    entries = Workspace(spark, output_dir).write_all(
+        registry_entries=registry.current_entries(events), refused_promotions=registry.refused_promotions(events)
+    )["registry_entries"]
     details = "status", "model_type", "val_mae", "reason", "registered_at", "promoted_at"
     return registry.with_flat_details(entries).select("registry_id", "model_version", "entry_no", *details)
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.operators import gate, registry
-from zonecast.operators.audit import scored_forecasts
-from zonecast.operators.features import add_features, drop_burn_in
+from zonecast.operators.audit import as_cells
+from zonecast.operators.features import add_features, drop_burn_in, grid_with
 from zonecast.operators.model import DemandModel, Trainer
 from zonecast.operators.ranking import high_demand_zones
 from zonecast.periods import Period
+from zonecast.plans.inputs import champion_audit
 from zonecast.plans.monitoring import sustained_degradation
 from zonecast.plans.training import registry_metrics, workspace_with_champion
 from zonecast.session import literal_rows
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.model_registry import ModelRegistry
-from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
+from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
 
 _TRIGGER_OUTCOME = (
@@ -95,17 +96,15 @@ def _answer_trigger(
 ) -> Row:
     """Train a challenger on the days before the trigger and gate it against the logged forecasts after it."""
     training, holdout = gate.windows_around(trigger, settings.gate)
-    logged = audit.where(holdout.contains("prediction_timestamp"))
-    logged = logged.withColumnsRenamed({"prediction_timestamp": "ts", "predicted_demand": "champion"})
-    # A logged quarter-hour need not be in the grid, so it joins the series as a row without demand.
-    series = grid.unionByName(logged, allowMissingColumns=True)
+    series = grid_with(grid, as_cells(audit).where(holdout.contains("ts")))
     features = add_features(series, settings.features, training.through(holdout))
     features = Workspace(grid.sparkSession).write("features", features)
 
     version = settings.versions.after_trigger(trigger)
     models.reinstate_rival_of(version)
     challenge = Challenge(version, features, grid, training, settings)
-    tested = features.where(F.col("champion").isNotNull()).withColumn("demand", F.col("actual_demand"))
+    logged = features.where(F.col("actual_demand").isNotNull())
+    tested = logged.withColumns({"champion": F.col("predicted_demand"), "demand": F.col("actual_demand")})
     occasion = f"triggered at {trigger} and tested on {holdout}"
     return challenge.settle(challenge.model.forecast(tested, "challenger"), models, occasion).first()
 
@@ -119,7 +118,7 @@ def triggered_retraining(
     named after the trigger, which makes a rerun replace its entry instead of adding one.
     """
     champion, calendar = settings.versions.champion, settings.calendar
-    audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir), champion)
+    audit = champion_audit(spark, data_dir, settings)
     models = ModelRegistry(Workspace(spark, output_dir))
     if models.events().isEmpty():
         metrics = registry_metrics(audit.where(calendar.validation.contains("prediction_timestamp")))

@@ -20,10 +20,8 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sort_out(validated: DataFrame, workspace: Workspace) -> tuple[DataFrame, DataFrame]:
     """Store the accepted and the quarantined requests, the latter with their text and the reason."""
     validated, good = checkpointed(validated), F.col("verdict") == requests.OK
-    return (
-        workspace.write("accepted_requests", validated.where(good)),
-        workspace.write("rejected_requests", validated.where(~good)),
-    )
+    stored = workspace.write_all(accepted_requests=validated.where(good), rejected_requests=validated.where(~good))
+    return stored["accepted_requests"], stored["rejected_requests"]
 
 
 def _published(forecasts: DataFrame, version: str, *columns: str) -> DataFrame:

@@ -47,6 +47,11 @@ class Calendar:
     def production(self) -> Period:
         return Period.month(self.production_month)
 
+    @property
+    def live(self) -> Period:
+        """Everything since the model went into production."""
+        return self.production.onward()
+
     @property
     def all_months(self) -> Period:
         return Period.month(self.first_month).through(self.production)

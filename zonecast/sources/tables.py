@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import MissingInputError
+from zonecast.functions.clock import first_day_of
+from zonecast.periods import Period, in_any
 from zonecast.sources import folders
 
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its name and the type of each column."""
+    """An input table: its name, the type of each column, and the column that says when a row happened."""
 
     name: str
     types: Mapping[str, str]
+    time: str | None = None
 
     @property
     def schema(self) -> str:
@@ -27,7 +30,7 @@ class Table:
 
     def only(self, *columns: str) -> "Table":
         """The same table for a job that needs just these columns."""
-        return Table(self.name, {column: self.types[column] for column in columns})
+        return Table(self.name, {column: self.types[column] for column in columns}, self.time)
 
     def path(self, data_dir: str) -> str:
         return f"{str(data_dir).rstrip('/')}/{self.name}.parquet"
@@ -46,9 +49,18 @@ class Table:
             raise MissingInputError(f"table {self.name} at {path} lacks {', '.join(sorted(missing))}")
         return stored
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table with exactly its declared columns and types."""
-        return self._declared(self.read_as_stored(spark, data_dir))
+    def read(self, spark: SparkSession, data_dir: str, *periods: Period) -> DataFrame:
+        """The table with exactly its declared columns and types, or only its rows in some ``periods``.
+
+        Of a table that is stored in ``month=YYYY-MM`` folders, only the months concerned are opened.
+        """
+        stored = self.read_as_stored(spark, data_dir)
+        if not periods:
+            return self._declared(stored)
+        if dict(stored.dtypes).get("month") == "string":
+            dated = stored.withColumn("month", first_day_of("month").cast("timestamp_ntz"))
+            stored = dated.where(F.isnull("month") | in_any(map(Period.from_month_start, periods), "month"))
+        return self._declared(stored).where(in_any(periods, self.time))
 
     def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
         """The table's files as a stream. ``options`` go to Spark's file source."""
@@ -80,7 +92,7 @@ RECEIVED_TRIPS = TRIPS.only("request_datetime", "pulocationid", "received_at")
 
 PROVIDERS = Table("providers", {"hvfhs_license_num": "string", "provider_name": "string"})
 
-ZONE_DEMAND = Table("zone_demand", {"zone_id": "bigint", "ts": "timestamp_ntz", "demand": "int"})
+ZONE_DEMAND = Table("zone_demand", {"zone_id": "bigint", "ts": "timestamp_ntz", "demand": "int"}, time="ts")
 
 PREDICTION_LOG = Table(
     "prediction_log",
@@ -92,11 +104,13 @@ PREDICTION_LOG = Table(
         "predicted_demand": "double",
         "actual_demand": "int",
     },
+    time="prediction_timestamp",
 )
 
 RERUN_FORECASTS = Table(
     "rerun_forecasts",
     {"zone_id": "bigint", "ts": "timestamp_ntz", "attempt": "int", "raw_prediction": "double"},
+    time="ts",
 )
 
 FORECAST_REQUESTS = Table(

@@ -1,7 +1,9 @@
 """The output folder of a job, and the Parquet tables in it."""
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,13 @@ class Workspace:
         parquet_writer(frame).save(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
+    def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
+        """Store independent tables side by side, so that the tail of one job leaves no executor idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            in_this_session = inheritable_thread_target(self.spark)
+            pending = {name: pool.submit(in_this_session(self.write), name, frame) for name, frame in tables.items()}
+        return {name: stored.result() for name, stored in pending.items()}
+
     def read(self, name: str) -> DataFrame:
         """A table that an earlier job must have written."""
         if not self.has(name):

@@ -54,13 +54,13 @@ class ContinualLearning(StreamJob):
     def __init__(self, workspace: Workspace, settings: Settings) -> None:
         super().__init__(workspace, "continual_learning")
         self.settings = settings
-        self.production = settings.calendar.production.onward()
+        self.production = settings.calendar.live
         self.models = ModelRegistry(workspace)
         columns = [f"{name} int" for name in CALENDAR_FEATURES]
         columns += [f"{name} double" for name in settings.features.history_names]
         self.features = BatchTable(self.home, "features", ", ".join([ZONE_DEMAND.schema, *columns]))
         self.audit = BatchTable(self.home, "audit", RECORD_SCHEMA)
-        self._errors = BatchTable(self.home, "errors", monitoring.SERIES_SCHEMA)
+        self._errors = BatchTable(self.home, "errors", monitoring.INTERVAL_SCHEMA)
         self._states = BatchTable(self.home, "states", LoopState.SCHEMA)
         self._loaded: dict[str, DemandModel] = {}
         if not self._states.is_complete(self._BEFORE_FIRST_BATCH):
@@ -97,8 +97,8 @@ class ContinualLearning(StreamJob):
             state = self._decide(state, training, holdout, known_until)
 
     def _first_alert(self, state: LoopState) -> datetime | None:
-        parts = self._errors.read().where(Period(state.watched_from).contains(monitoring.TIME))
-        limited = monitoring.with_fixed_limit(monitoring.merge_series(parts), state.baseline_mae, self.settings.alerts)
+        series = monitoring.merge_intervals(self._errors.read()).where(Period(state.watched_from).contains(monitoring.TIME))
+        limited = monitoring.with_fixed_limit(series, state.baseline_mae, self.settings.alerts)
         return monitoring.alert_summary(monitoring.with_alerts(limited, self.settings.alerts)).first().first_alert
 
     def _decide(self, state: LoopState, training: Period, holdout: Period, known_until: datetime) -> LoopState:

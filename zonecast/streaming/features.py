@@ -11,7 +11,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from zonecast.functions.clock import slot_of, slot_start
 from zonecast.operators.audit import audit_records
-from zonecast.operators.features import drop_burn_in, features_from_past, past_column
+from zonecast.operators.features import by_year, drop_burn_in, features_from_past, in_own_year, past_column
 from zonecast.periods import ALL_TIME, Period
 from zonecast.settings import FeatureSpec
 from zonecast.sources.model_registry import ModelRegistry
@@ -23,17 +23,17 @@ def add_stream_features(grid: DataFrame, spec: FeatureSpec, period: Period = ALL
     """The stream's rows in ``period`` with the same features that a batch job would give them.
 
     A zone's state is only the demand that the longest lag can still reach. Python just looks up past
-    values in it; the features are then computed by the expressions that batch jobs use. A row that is
-    not newer than its zone's last one has been published already, or could only revise what has been,
-    and is skipped.
+    values in it; the features are then computed by the expressions that batch jobs use. As there, a
+    backlog of several years is split by year. A row that is not newer than its zone's last one has
+    been published already, or could only revise what has been, and is skipped.
     """
     offsets = {past_column(offset): offset for offset in spec.offsets}
     reach = spec.reach
 
-    def look_back(key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def look_back(key: tuple[int, int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         kept_slots, kept_demand = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(2, -1)
         arrived = pd.concat(chunks)
-        new_slots, first_rows = np.unique(arrived["slot"].to_numpy(), return_index=True)
+        new_slots, first_rows = np.unique(arrived["_slot"].to_numpy(), return_index=True)
         fresh = slice(np.searchsorted(new_slots, kept_slots[-1], side="right") if len(kept_slots) else 0, None)
         new_slots, new_demand = new_slots[fresh], arrived["demand"].to_numpy()[first_rows[fresh]]
 
@@ -41,22 +41,23 @@ def add_stream_features(grid: DataFrame, spec: FeatureSpec, period: Period = ALL
         reachable = slots > slots[-1] - reach
         state.update((np.stack([slots[reachable], demand[reachable]]).tobytes(),))
 
-        rows = {"zone_id": key[0], "slot": new_slots, "demand": new_demand}
+        rows = {"zone_id": key[0], "_year": key[1], "_slot": new_slots, "demand": new_demand}
         for name, offset in offsets.items():
             at = np.searchsorted(slots, new_slots - offset)
             rows[name] = np.where(slots[at] == new_slots - offset, demand[at], np.nan)
         yield pd.DataFrame(rows)
 
-    needed = grid.where(period.with_history(reach).contains("ts"))
-    zones = needed.select("zone_id", slot_of("ts").alias("slot"), "demand").groupBy("zone_id")
-    past = zones.applyInPandasWithState(
+    needed = by_year(grid.where(period.with_history(reach).contains("ts")), reach)
+    groups = needed.select("zone_id", "_year", "_slot", "demand").groupBy("zone_id", "_year")
+    columns = ["zone_id bigint", "_year int", "_slot bigint", "demand int", *(f"{name} double" for name in offsets)]
+    past = groups.applyInPandasWithState(
         look_back,
-        outputStructType=", ".join(["zone_id bigint, slot bigint, demand int", *map("{} double".format, offsets)]),
+        outputStructType=", ".join(columns),
         stateStructType="history binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    timed = past.select("zone_id", slot_start(F.col("slot")).alias("ts"), "demand", *offsets)
+    timed = past.where(in_own_year()).select("zone_id", slot_start(F.col("_slot")).alias("ts"), "demand", *offsets)
     return features_from_past(timed.where(period.contains("ts")), spec)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from zonecast.operators import audit, drift, monitoring, registry
 from zonecast.operators.skew import salted_join
-from zonecast.periods import Period
+from zonecast.periods import Period, in_any
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import DriftPolicy, Settings
 from zonecast.sources.tables import REGISTRY_EVENTS
@@ -40,7 +40,7 @@ class DegradationMonitor(StreamJob):
 
     The stream's state drops repeated rows and sums the errors per quarter-hour. A late row can move
     the limit and every later window, so each batch derives the alerts anew from those sums, of which
-    there are only 96 a day.
+    there are only 96 a day, and stores the rows that have changed.
     """
 
     def __init__(self, workspace: Workspace, settings: Settings) -> None:
@@ -49,16 +49,20 @@ class DegradationMonitor(StreamJob):
         self.monitor = BatchTable(
             self.home, "monitor", "prediction_timestamp timestamp_ntz, zones bigint, rolling_mae double, alert boolean"
         )
+        self._errors = BatchTable(self.home, "errors", monitoring.INTERVAL_SCHEMA)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        watched = stream.where(monitoring.is_watched(self.settings.calendar))
-        series = monitoring.interval_errors(audit.scored_forecasts(watched, self.settings.versions.champion))
-        return series.writeStream.outputMode("complete").foreachBatch(self._publish)
+        calendar = self.settings.calendar
+        watched = stream.where(in_any([calendar.validation, calendar.live], monitoring.TIME))
+        intervals = monitoring.interval_errors(audit.scored_forecasts(watched, self.settings.versions.champion))
+        return intervals.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         return self.monitor.latest(monitoring.TIME)
 
-    def _publish(self, series: DataFrame, batch_id: int) -> None:
+    def _publish(self, changed_intervals: DataFrame, batch_id: int) -> None:
+        self._errors.put(changed_intervals, batch_id)
+        series = monitoring.merge_intervals(self._errors.latest(*monitoring.INTERVAL))
         watched = monitoring.watch_production(series, self.settings.calendar, self.settings.alerts)
         current = watched.select(monitoring.TIME, F.col("n").alias("zones"), "rolling_mae", "alert")
         self.monitor.put(current.exceptAll(self.monitor.latest(monitoring.TIME, before=batch_id)), batch_id)

@@ -137,15 +137,15 @@ class MovingAverageAudit(StreamJob):
 
     @staticmethod
     def _grown_spans(new_counts: DataFrame, old_spans: DataFrame) -> DataFrame:
-        """Each zone's first and last counted slot, now and before this batch."""
+        """Each zone's first and last counted slot, now and before this batch. A new zone starts as one slot."""
         return (
             new_counts.unionByName(old_spans, allowMissingColumns=True)
             .groupBy("zone_id")
             .agg(
                 F.least(F.min("slot"), F.min("first")).alias("first"),
                 F.greatest(F.max("slot"), F.max("last")).alias("last"),
-                F.min("first").alias("old_first"),
-                F.max("last").alias("old_last"),
+                F.coalesce(F.min("first"), F.min("slot")).alias("old_first"),
+                F.coalesce(F.max("last"), F.min("slot")).alias("old_last"),
             )
         )
 
