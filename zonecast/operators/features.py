@@ -5,19 +5,21 @@ statistic covers the quarter-hours that are present. No feature reads demand at
 Tables, requests and streams each look up past demand in their own way, and share everything after that.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import calendar_columns, slot_of, year_of_slot
 from zonecast.periods import ALL_TIME, Period
-from zonecast.settings import CALENDAR_FEATURES, TREND_FEATURE, FeatureSpec
+from zonecast.settings import TREND_FEATURE, FeatureSpec
 
 # Up to this distance it is cheaper to search the previous rows than to keep a window frame.
 _NEARBY = 8
 
 
 def past_column(offset: int) -> str:
-    """The name of the column that holds the demand ``offset`` quarter-hours before ``ts``."""
+    """The name of the double column with the demand ``offset`` quarter-hours before ``ts``."""
     return f"_past_{offset}"
 
 
@@ -26,29 +28,31 @@ def features_from_past(rows: DataFrame, spec: FeatureSpec, *, ddof: int = 1) ->
 
     Models are trained on the sample standard deviation; ``ddof=0`` gives the population's instead.
     """
-    past = {offset: F.col(past_column(offset)).cast("double") for offset in spec.offsets}
+    past = {offset: F.col(past_column(offset)) for offset in spec.offsets}
     columns = calendar_columns("ts") | {f"lag_{lag}": past[lag] for lag in spec.lags}
     if spec.has_trend:
         columns[TREND_FEATURE] = past[1] - past[2]
 
-    deviations = {}
+    # Sums of values that cannot be null generate far less code, which keeps the stage JIT-compilable.
+    levels = {}
     for length in spec.rolling:
         values = [past[offset] for offset in range(1, length + 1)]
-        present = _total([value.isNotNull().cast("int") for value in values])
-        columns[f"rolling_mean_{length}"] = F.try_divide(_total(values), present)
-        distances = [value - F.col(f"rolling_mean_{length}") for value in values]
-        variance = _total([distance * distance for distance in distances]) / (present - ddof)
-        deviations[f"rolling_std_{length}"] = F.when(present > 1, F.sqrt(variance)).otherwise(0.0)
+        count = _total([value.isNotNull().cast("double") for value in values])
+        total = _total([F.coalesce(value, F.lit(0.0)) for value in values])
+        levels |= {f"_count_{length}": count, f"_mean_{length}": F.coalesce(F.try_divide(total, count), F.lit(0.0))}
+
+        present, mean = F.col(f"_count_{length}"), F.col(f"_mean_{length}")
+        squares = _total([F.pow(F.coalesce(value, mean) - mean, 2) for value in values])
+        columns[f"rolling_mean_{length}"] = F.when(present > 0, mean)
+        columns[f"rolling_std_{length}"] = F.when(present > 1, F.sqrt(squares / (present - ddof))).otherwise(0.0)
 
-    kept = rows.drop(*map(past_column, spec.offsets)).columns
-    return rows.withColumns(columns).withColumns(deviations).select(*kept, *CALENDAR_FEATURES, *spec.history_names)
+    return rows.withColumns(levels).withColumns(columns).drop(*levels, *map(past_column, spec.offsets))
 
 
 def _total(values: list[Column]) -> Column:
-    """The sum of the values that are present, as an expression that stays shallow for long windows."""
-    if len(values) == 1:
-        return F.coalesce(values[0], F.lit(0))
-    return _total(values[: len(values) // 2]) + _total(values[len(values) // 2 :])
+    """The sum of the values, as an expression that stays shallow for long windows."""
+    half = len(values) // 2
+    return _total(values[:half]) + _total(values[half:]) if half else values[0]
 
 
 def by_year(grid: DataFrame, reach: int) -> DataFrame:
@@ -78,17 +82,17 @@ def add_features(
 
     nearby = [offset for offset in spec.offsets if offset <= _NEARBY]
     looked_up = {
-        past_column(offset): F.max(value).over(in_time.rangeBetween(-offset, -offset))
+        past_column(offset): F.max(value).over(in_time.rangeBetween(-offset, -offset)).cast("double")
         for offset in spec.offsets
         if offset > _NEARBY
     }
     for back in range(1, max(nearby, default=0) + 1):
-        looked_up[f"_age_{back}"] = F.col("_slot") - F.lag("_slot", back).over(in_time)
-        looked_up[f"_value_{back}"] = F.lag(value, back).over(in_time)
+        looked_up[f"_age_{back}"] = F.coalesce(F.col("_slot") - F.lag("_slot", back).over(in_time), F.lit(0))
+        looked_up[f"_value_{back}"] = F.lag(value, back).over(in_time).cast("double")
 
     def among_previous_rows(offset: int) -> Column:
-        backs = range(offset, 0, -1)
-        return F.coalesce(*(F.when(F.col(f"_age_{back}") == offset, F.col(f"_value_{back}")) for back in backs))
+        first, *others = ((F.col(f"_age_{back}") == offset, F.col(f"_value_{back}")) for back in range(offset, 0, -1))
+        return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
 
     past = rows.withColumns(looked_up).where(in_own_year() & period.contains("ts"))
     past = past.withColumns({past_column(offset): among_previous_rows(offset) for offset in nearby})

@@ -20,7 +20,7 @@ def requests_in(trips: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def count_requests(requests: DataFrame, *by: str) -> DataFrame:
+def count_requests(requests: DataFrame, *by: str | Column) -> DataFrame:
     """The ``demand`` of each zone and quarter-hour that has any. Works on streams too."""
     return requests.groupBy(*by, "zone_id", "ts").agg(F.count("*").cast("int").alias("demand"))
 

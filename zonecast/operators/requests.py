@@ -36,7 +36,10 @@ def accepted(validated: DataFrame) -> DataFrame:
 
 def _past_columns(value: str, spec: FeatureSpec) -> list[Column]:
     """Aggregates that turn one row per ``offset`` into one column per offset."""
-    return [F.max(F.when(F.col("offset") == offset, F.col(value))).alias(past_column(offset)) for offset in spec.offsets]
+    return [
+        F.max(F.when(F.col("offset") == offset, F.col(value))).cast("double").alias(past_column(offset))
+        for offset in spec.offsets
+    ]
 
 
 def point_in_time(asked: DataFrame, grid: DataFrame, spec: FeatureSpec, *, ddof: int = 1) -> DataFrame:

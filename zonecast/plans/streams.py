@@ -17,7 +17,7 @@ from zonecast.sources.workspace import Workspace
 from zonecast.streaming.continual import ContinualLearning
 from zonecast.streaming.features import LiveFeatures, LiveForecastAudit
 from zonecast.streaming.monitors import DailyDrift, DegradationMonitor, DelayedActuals, ServingModels
-from zonecast.streaming.trips import ClosedGrid, LiveCounts, MovingAverageAudit
+from zonecast.streaming.trips import ClosedGrid, LiveCounts, MovingAverageAudit, SettledCounts
 
 
 def _cuts(period: Period, days: int) -> list[datetime]:
@@ -33,6 +33,14 @@ def stream_demand_counts(
     return job.catch_up(RECEIVED_TRIPS.stream(spark, data_dir))
 
 
+def stream_settled_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Append each quarter-hour's final request counts once the feed has moved an hour past it."""
+    job = SettledCounts(Workspace(spark, output_dir), settings.calendar.all_months.onward())
+    return job.catch_up(RECEIVED_TRIPS.stream(spark, data_dir))
+
+
 def stream_closed_grid(
     spark: SparkSession,
     data_dir: str,
@@ -80,7 +88,7 @@ def stream_forecast_audit(
     """Forecast the test days from a stream with the champion stored in the output folder, and log them."""
     test, spec = settings.calendar.test, settings.features
     job = LiveForecastAudit(workspace_with_champion(spark, data_dir, output_dir, settings), spec, test)
-    history = ZONE_DEMAND.read(spark, data_dir).where(test.with_history(spec.reach).contains("ts"))
+    history = ZONE_DEMAND.read(spark, data_dir, test.with_history(spec.reach))
     return job.replay(history, "ts", _cuts(test, delivery_days))
 
 
@@ -102,8 +110,8 @@ def stream_daily_drift(
 ) -> DataFrame:
     """Score each production day of incoming demand against the fixed training distribution."""
     calendar = settings.calendar
-    training = ZONE_DEMAND.read(spark, data_dir).where(calendar.fit.contains("ts"))
-    job = DailyDrift(Workspace(spark, output_dir), training, calendar.production.onward(), settings.drift)
+    training = ZONE_DEMAND.read(spark, data_dir, calendar.fit)
+    job = DailyDrift(Workspace(spark, output_dir), training, calendar.live, settings.drift)
     return job.catch_up(ZONE_DEMAND.stream(spark, data_dir))
 
 

@@ -20,6 +20,15 @@ _REQUESTS = f"""(
 
 STREAM_DEMAND_COUNTS = f"SELECT zone_id, ts, CAST(count(*) AS INTEGER) AS demand FROM {_REQUESTS} GROUP BY ALL"
 
+STREAM_SETTLED_COUNTS = f"""
+SELECT pulocationid AS zone_id, {quarter_hour("request_datetime")} AS ts, CAST(count(*) AS INTEGER) AS demand
+FROM trips
+WHERE pulocationid IS NOT NULL AND request_datetime >= '2025-01-01'
+      AND date_diff('second', received_at, request_datetime) <= 3600
+GROUP BY zone_id, ts
+QUALIFY ts + INTERVAL 75 MINUTE <= max(max(request_datetime)) OVER ()
+"""
+
 STREAM_CLOSED_GRID = f"""
 WITH on_time AS (SELECT * FROM {_REQUESTS} WHERE received_at <= ts + INTERVAL 75 MINUTE)
 SELECT zone_id, ts, CAST(count(received_at) AS INTEGER) AS demand

@@ -36,11 +36,37 @@ class LiveCounts(StreamJob):
         return self.counts.latest("zone_id", "ts")
 
 
+class SettledCounts(StreamJob):
+    """Final request counts from a feed without end, with state that a watermark keeps small.
+
+    A quarter-hour is appended once a request ``delay`` past its end has been seen; trips that come
+    after that are dropped. A request cannot be made after it was received, and one that claims so by
+    more than the delay is left out, because it would push the watermark past all honest ones.
+    """
+
+    def __init__(self, workspace: Workspace, period: Period, delay: timedelta = timedelta(hours=1)) -> None:
+        super().__init__(workspace, "settled_counts")
+        self.period = period
+        self.delay = delay
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        asked, received = F.unix_timestamp("request_datetime"), F.unix_timestamp("received_at")
+        seconds = int(self.delay.total_seconds())
+        plausible = requests_in(stream.where(asked <= received + seconds), self.period)
+        # A watermark needs instants. Reading the wall clock as UTC gives them without daylight-saving jumps.
+        timed = plausible.withColumn("instant", F.timestamp_seconds(asked)).withWatermark("instant", f"{seconds} seconds")
+        counts = count_requests(timed, F.window("instant", "15 minutes")).drop("window")
+        return counts.writeStream.format("parquet").option("path", self.home.path("counts"))
+
+    def result(self) -> DataFrame:
+        return self.home.read_or_empty("counts", ZONE_DEMAND.schema)
+
+
 class ClosedGrid(StreamJob):
     """The grid with its zeros, each quarter-hour published once when its grace time is over.
 
     The feed must come in order of ``received_at``, which is the job's clock. The *frontier* is the
-    first quarter-hour that is still open. Each batch hands on the counts from the frontier on, and
+    first quarter-hour that is still open. Each batch takes over the counts from the frontier on, and
     a row at the frontier for every zone seen before it, so that silent zones get their zeros.
     """
 
@@ -53,7 +79,7 @@ class ClosedGrid(StreamJob):
         self.open_for = QUARTER_HOUR + grace
         self.grid = BatchTable(self.home, "grid", ZONE_DEMAND.schema)
         self.late_trips = BatchTable(self.home, "late_trips", RECEIVED_TRIPS.schema)
-        self._open_counts = BatchTable(self.home, "open_counts", ZONE_DEMAND.schema)
+        self._counts = BatchTable(self.home, "counts", ZONE_DEMAND.schema)
         self._frontiers = BatchTable(self.home, "frontiers", "frontier timestamp_ntz")
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -64,36 +90,36 @@ class ClosedGrid(StreamJob):
 
     def close(self) -> DataFrame:
         """Publish the rest of the period once the input has ended. Any trip after that is late."""
-        batch_ids = self._frontiers.batch_ids()
-        if batch_ids and not self._is_closed():
-            self.grid.put(fill_grid(self._open_counts.get(batch_ids[-1]), Period(end=self.period.end)), self._CLOSING)
+        if not self._is_closed():
+            _, open_counts = self._left_open_by(max(self._frontiers.batch_ids(), default=0))
+            self.grid.put(fill_grid(_summed(open_counts), Period(end=self.period.end)), self._CLOSING)
         return self.result()
 
     def _is_closed(self) -> bool:
         return self.grid.is_complete(self._CLOSING)
 
-    def _frontier_before(self, batch_id: int) -> datetime:
-        stored = self._frontiers.get(batch_id - 1).first()
-        return stored.frontier if stored else self.period.start
+    def _left_open_by(self, batch_id: int) -> tuple[datetime, DataFrame]:
+        """The frontier after a batch, and the counts that the next one starts from."""
+        stored = self._frontiers.get(batch_id).first()
+        frontier = stored.frontier if stored else self.period.start
+        edge = wall_clock(frontier)
+        moved = {"ts": F.greatest("ts", edge), "demand": F.when(F.col("ts") >= edge, F.col("demand")).otherwise(0)}
+        return frontier, self._counts.get(batch_id).withColumns(moved)
 
     def _advance(self, requests: DataFrame, batch_id: int) -> None:
         if self._is_closed():
             self.late_trips.put(requests.select(*RECEIVED_TRIPS.types), batch_id)
             return
 
-        published = self._frontier_before(batch_id)
+        published, open_counts = self._left_open_by(batch_id - 1)
         clock = requests.agg(F.max("received_at")).first()[0] or published
         frontier = round_up(min(max(clock, published + self.open_for) - self.open_for, self.period.end))
 
         # The second test matters only if the feed is out of order; it keeps such a trip from vanishing.
         late = (F.col("received_at") > F.col("ts") + F.lit(self.open_for)) | (F.col("ts") < wall_clock(published))
         self.late_trips.put(requests.where(late).select(*RECEIVED_TRIPS.types), batch_id)
-
-        counts = _summed(count_requests(requests.where(~late)).unionByName(self._open_counts.get(batch_id - 1)))
+        counts = self._counts.put(_summed(count_requests(requests.where(~late)).unionByName(open_counts)), batch_id)
         self.grid.put(fill_grid(counts, Period(end=frontier)), batch_id)
-        still_open = F.when(F.col("ts") >= wall_clock(frontier), F.col("demand")).otherwise(0)
-        carried = counts.withColumns({"ts": F.greatest("ts", wall_clock(frontier)), "demand": still_open})
-        self._open_counts.put(_summed(carried), batch_id)
         self._frontiers.put(literal_rows(self.spark, [{"frontier": frontier}], self._frontiers.schema), batch_id)
 
 
@@ -153,7 +179,8 @@ class MovingAverageAudit(StreamJob):
         """For each slot that the batch affects, its ``demand`` and the sum of the ``previous`` counts."""
 
         def added(start: str, end: str) -> Column:
-            return F.when(F.col(start) < F.col(end), F.sequence(start, end)).otherwise(F.array())
+            """New slots, and those just after them, whose average now has more values to cover."""
+            return F.when(F.col(start) < F.col(end), F.sequence(start, F.col(end) + self.length)).otherwise(F.array())
 
         ahead = F.col("ahead")
         new_slots = F.concat(added("first", "old_first"), added("old_last", "last"))
