@@ -11,7 +11,7 @@ from tests.helpers import at, deliver, rows_of, series
 from zonecast.errors import MissingInputError
 from zonecast.functions.rounding import hundredths
 from zonecast.operators.audit import audit_records
-from zonecast.operators.model import stopping_point
+from zonecast.operators.model import Trainer, stopping_point
 from zonecast.plans import baselines_sql, serving, streams, training
 from zonecast.plans.features import feature_table
 from zonecast.settings import DEFAULTS
@@ -103,13 +103,22 @@ def test_the_curve_shows_the_error_of_the_first_trees(spark, sample_dir):
     assert [row.trees for row in curve] == list(range(1, min(best.trees + 20, 250) + 1))
     assert best == min(curve, key=lambda row: row.val_mae)
 
-    development = training.Development(ZONE_DEMAND.read(spark, sample_dir), DEFAULTS)
-    three_trees = development.trainer.fit(replace(DEFAULTS.boosting, max_trees=3), stop_early=False)
+    development = training.Development(spark, sample_dir, DEFAULTS)
+    three_trees = development.trainer.grow(replace(DEFAULTS.boosting, max_trees=3))
     raw = three_trees.pipeline.transform(development.examples_of(DEFAULTS.calendar.validation))
     mae, rows = raw.agg(F.expr("avg(abs(_level + _unit * _correction - demand))"), F.count("*")).first()
     assert (curve[2].val_mae, curve[2].val_rows) == (pytest.approx(mae), rows)
 
 
+def test_trees_that_have_run_out_of_splits_would_not_change_the_forecasts(spark, sample_dir):
+    examples = feature_table(spark, sample_dir)
+    trainer = Trainer(examples, DEFAULTS.features, DEFAULTS.calendar.retrain)
+    short, full = trainer.fit(DEFAULTS.boosting), trainer.grow(DEFAULTS.boosting)
+    assert short.trees.getNumTrees < full.trees.getNumTrees == 250
+    both = full.forecast(short.forecast(examples, "short"), "full")
+    assert both.agg(F.max(F.abs(F.col("short") - F.col("full")))).first()[0] < 0.01
+
+
 def test_tuning_stores_the_depth_with_the_lowest_validation_error(spark, awkward_dir, tmp_path):
     trials = training.tune_champion(spark, awkward_dir, tmp_path).collect()
     best = min(trials, key=lambda trial: (trial.val_mae, trial.max_depth))

@@ -60,6 +60,17 @@ def test_a_delivery_without_usable_trips_empties_its_month(spark, awkward_dir, t
     assert ingest.build_demand_grid(spark, useless, tmp_path / "out").isEmpty()
 
 
+def test_a_table_of_someone_else_is_not_written_into(spark, awkward_dir):
+    with pytest.raises(FileExistsError, match="not stored by month"):
+        ingest.build_demand_grid(spark, awkward_dir, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["", ".", "models/..", "../beside", "/root"])
+def test_names_cannot_leave_the_workspace(spark, tmp_path, name):
+    with pytest.raises(ValueError, match="not a name inside"):
+        Workspace(spark, tmp_path).path(name)
+
+
 def test_a_failed_write_keeps_the_old_month(spark, tmp_path):
     table, rows = stored_grid(Workspace(spark, tmp_path)), frame(spark, ZONE_DEMAND, [(1, at("2025-01-05"), 3)])
     table.replace_months(rows)

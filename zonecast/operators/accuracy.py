@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import day_of
@@ -42,9 +42,11 @@ def compare_models(
     """
     forecasts = rows.unpivot([*by, "demand"], list(models), "model", "forecast")
     sums = forecasts.groupBy(*by, "model").agg(*error_sums("forecast", "demand"))
-    yardstick_mae = F.max(F.when(F.col("model") == yardstick, F.col("mae"))).over(Window.partitionBy(*by))
-    gain = half_even(percent(yardstick_mae - F.col("mae"), yardstick_mae), 2)
-    return sums.select(*by, "model", "n", *rounded_metrics()).withColumn("gain_pct", gain)
+    scores = sums.select(*by, F.struct("model", "n", *rounded_metrics()).alias("score"))
+    to_beat = F.max(F.when(F.col("score.model") == yardstick, F.col("score.mae")))
+    compared = scores.groupBy(*by).agg(F.inline(F.collect_list("score")), to_beat.alias("to_beat"))
+    gain = half_even(percent(F.col("to_beat") - F.col("mae"), F.col("to_beat")), 2)
+    return compared.withColumn("gain_pct", gain).drop("to_beat")
 
 
 def compare_zones(audit: DataFrame, rivals: Sequence[str]) -> DataFrame:

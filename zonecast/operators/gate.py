@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.clock import QUARTER_HOUR
 from zonecast.functions.metrics import METRIC_DIGITS, non_negative, percent
 from zonecast.functions.rounding import half_even, without_noise
-from zonecast.operators.ranking import flag_high_demand, high_demand_zones
+from zonecast.operators.ranking import flag_high_demand, high_demand_zones, zone_totals_before
 from zonecast.operators.skew import salted_join
 from zonecast.periods import Period
 from zonecast.session import checkpointed
@@ -134,8 +134,8 @@ def judge_each_in_its_time(pairs: DataFrame, grid: DataFrame, policy: GatePolicy
         F.min("first_ts").alias("holdout_start"), F.max("last_ts").alias("holdout_end")
     )
     # Holdouts start on quarter-hours, so the calendar bounds this list.
-    starts = grid.withColumn("starts", holdouts.agg(F.collect_set("holdout_start")).scalar())
-    known_before = starts.withColumn("holdout_start", F.explode("starts")).where(F.col("ts") < F.col("holdout_start"))
+    starts = holdouts.agg(F.collect_set("holdout_start")).first()[0]
+    known_before = zone_totals_before(grid, starts).withColumnRenamed("cutoff", "holdout_start")
     high_zones = high_demand_zones(known_before, policy, ["holdout_start"])
 
     dated = salted_join(per_zone, holdouts, ["challenger_version"], spread_by="zone_id")

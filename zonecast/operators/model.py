@@ -10,6 +10,7 @@ part of the stored pipeline, which takes the plain features.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
@@ -31,6 +32,8 @@ UNIT_DEVIATIONS = 3
 MIN_GAIN_TIMES_ROWS = 40
 # Early stopping: a tree must lower the validation error by at least this fraction.
 MIN_VALIDATION_GAIN = 1e-5
+# A fit of this share of the trees is tried first. If this many at its end found no split, more are futile.
+SHORT_FIT_SHARE, SPLITLESS_TREES = 0.3, 10
 # Every tree level is a Spark job, so a task should be neither trivial nor too large to cache.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 2_000_000
 
@@ -121,8 +124,29 @@ class Trainer:
         if not self.validation_rows:
             raise MissingInputError("no validation examples to measure the error on")
 
-    def fit(self, boosting: Boosting, *, stop_early: bool = True) -> DemandModel:
-        """Fit the trees. Given validation rows, stop at the first tree that does not lower their error."""
+    def fit(self, boosting: Boosting) -> DemandModel:
+        """Fit the model. Given validation rows, stop at the first tree that does not lower their error.
+
+        Without them all trees are grown, unless a short fit shows that they have run out of splits.
+        """
+        if self.validation_rows:
+            stopping = {"validationIndicatorCol": "_held_out", "validationTol": MIN_VALIDATION_GAIN}
+            return self._fitted(self._rows, boosting, **stopping)
+        for model in self._short_then_full(boosting):
+            if all(tree.depth == 0 for tree in model.trees.trees[-SPLITLESS_TREES:]):
+                break
+        return model
+
+    def grow(self, boosting: Boosting) -> DemandModel:
+        """Exactly ``max_trees`` trees on the fitting rows."""
+        return self._fitted(self._rows.where(~F.col("_held_out")), boosting)
+
+    def _short_then_full(self, boosting: Boosting) -> Iterator[DemandModel]:
+        """Spark cannot add trees to a fitted model, but a longer fit begins with the same trees."""
+        for count in sorted({math.ceil(boosting.max_trees * SHORT_FIT_SHARE), boosting.max_trees}):
+            yield self.grow(replace(boosting, max_trees=count))
+
+    def _fitted(self, rows: DataFrame, boosting: Boosting, **stopping: str | float) -> DemandModel:
         learner = GBTRegressor(
             featuresCol="_inputs",
             labelCol="_target",
@@ -137,26 +161,17 @@ class Trainer:
             minWeightFractionPerNode=1 / boosting.max_leaves,
             minInfoGain=MIN_GAIN_TIMES_ROWS / self.train_rows,
             seed=boosting.seed,
+            **stopping,
         )
-        rows = self._rows
-        if stop_early and self.validation_rows:
-            learner.setParams(validationIndicatorCol="_held_out", validationTol=MIN_VALIDATION_GAIN)
-        else:
-            rows = rows.where(~F.col("_held_out"))
         return DemandModel(PipelineModel([*self._rescaling.stages, learner.fit(rows)]))
 
     def validation_curve(self, boosting: Boosting) -> DataFrame:
-        """The validation MAE after each tree, until ``patience`` trees in a row bring no new lowest.
-
-        Spark cannot add trees to a fitted model, but a longer fit begins with the same trees. A short
-        fit is therefore tried first, and the full one only if the error is still falling.
-        """
+        """The validation MAE after each tree, until ``patience`` trees in a row bring no new lowest."""
         self.require_validation()
         held_out = self._rows.where("_held_out")
         mean_unit = held_out.agg(F.avg("_unit")).first()[0]
-        for budget in sorted({min(3 * boosting.patience, boosting.max_trees), boosting.max_trees}):
-            trees = self.fit(replace(boosting, max_trees=budget), stop_early=False).trees
-            errors = [loss * mean_unit for loss in trees.evaluateEachIteration(held_out, "absolute")]
+        for model in self._short_then_full(boosting):
+            errors = [loss * mean_unit for loss in model.trees.evaluateEachIteration(held_out, "absolute")]
             best, last = stopping_point(errors, boosting.patience)
             if last - best == boosting.patience:
                 break

@@ -33,7 +33,7 @@ class Period:
     @classmethod
     def month(cls, name: str) -> Period:
         """The calendar month given as ``YYYY-MM``."""
-        start = datetime.strptime(name, "%Y-%m")
+        start = datetime.fromisoformat(f"{name}-01T00:00")
         return cls(start, (start + timedelta(days=31)).replace(day=1))
 
     def contains(self, ts: str) -> Column:

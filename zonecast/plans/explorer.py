@@ -10,10 +10,9 @@ from zonecast.operators import exploration, playback
 from zonecast.operators.audit import logged_forecasts, observed_demand
 from zonecast.operators.ranking import rank_zones
 from zonecast.plans.inputs import champion_audit
-from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
-from zonecast.sources.workspace import Workspace
+from zonecast.sources.workspace import Workspace, staged
 
 
 def _production_log(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -25,7 +24,7 @@ def explorer_zone_summary(
 ) -> DataFrame:
     """Rank all zones by audited demand, and store that with the top zones, time profiles and histogram."""
     audit = champion_audit(spark, data_dir, settings)
-    demand = checkpointed(observed_demand(audit))
+    demand = staged(observed_demand(audit))
     ranked = rank_zones(exploration.zone_statistics(demand), settings.gate).select(
         "zone_id", "intervals", F.col("total_demand").alias("total_actual"), "mean_demand", "max_demand", "volume_rank"
     )
@@ -62,5 +61,5 @@ def replay_step(
 
 def top_zone_series(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow actual against predicted demand through production for the month's busiest zone."""
-    grid = ZONE_DEMAND.read(spark, data_dir).where(settings.calendar.production.contains("ts"))
+    grid = ZONE_DEMAND.read(spark, data_dir, settings.calendar.production)
     return playback.busiest_zone_series(_production_log(spark, data_dir, settings), grid)

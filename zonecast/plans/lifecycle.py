@@ -14,8 +14,7 @@ from zonecast.plans.training import Development, registry_metrics
 from zonecast.settings import DEFAULTS, AlertPolicy, Settings
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.stores import AuditTable
-from zonecast.sources.tables import ZONE_DEMAND
-from zonecast.sources.workspace import Workspace
+from zonecast.sources.workspace import Workspace, staged
 
 
 def _deploy(development: Development, workspace: Workspace) -> None:
@@ -40,7 +39,7 @@ def run_experiment(
     Models, registry, lineage and audit go to the output folder, and the reports on baselines,
     subgroups, rolling errors and drift to ``experiment`` inside it.
     """
-    development = Development(ZONE_DEMAND.read(spark, data_dir), settings)
+    development = Development(spark, data_dir, settings)
     workspace = Workspace(spark, output_dir)
     _deploy(development, workspace)
     models, audit = ModelRegistry(workspace), AuditTable(workspace).records()
@@ -53,7 +52,7 @@ def run_experiment(
     )
     _report_alerts(monitoring.model_series(audit), models.champion(), replace(settings.alerts, warm_up=0), reports)
 
-    challenge_with_longer_window(development.grid, development.champion, models, settings)
+    challenge_with_longer_window(development, development.champion, models)
     return audit
 
 
@@ -96,14 +95,14 @@ def run_production_month(
     calendar, version = settings.calendar, settings.versions.champion
     workspace = Workspace(spark, output_dir)
     if output_dir is None:
-        _deploy(Development(ZONE_DEMAND.read(spark, data_dir), settings), workspace)
+        _deploy(Development(spark, data_dir, settings), workspace)
 
     models = ModelRegistry(workspace)
     entry = models.entry(version)
     model = models.load(entry)
 
     periods = calendar.fit, calendar.production
-    features = Workspace(spark).write("features", features_of(spark, data_dir, settings.features, *periods))
+    features = staged(features_of(spark, data_dir, settings.features, *periods))
     month = features.where(calendar.production.contains("ts"))
     table = AuditTable(workspace)
     table.replace_from(calendar.production_month, audit_records(model.forecast(month), version, horizon=None))

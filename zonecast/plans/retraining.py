@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from zonecast.operators import gate, registry
 from zonecast.operators.audit import as_cells
-from zonecast.operators.features import add_features, drop_burn_in, grid_with
+from zonecast.operators.features import add_features, grid_with
 from zonecast.operators.model import DemandModel, Trainer
 from zonecast.operators.ranking import high_demand_zones
 from zonecast.periods import Period
 from zonecast.plans.inputs import champion_audit
 from zonecast.plans.monitoring import sustained_degradation
-from zonecast.plans.training import registry_metrics, workspace_with_champion
+from zonecast.plans.training import Development, registry_metrics, workspace_with_champion
 from zonecast.session import literal_rows
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.tables import ZONE_DEMAND
-from zonecast.sources.workspace import Workspace
+from zonecast.sources.workspace import Workspace, staged
 
 _TRIGGER_OUTCOME = (
     "trigger_at timestamp_ntz, train_rows bigint, holdout_rows bigint, champion_mae double, "
@@ -59,15 +59,12 @@ class Challenge:
         return stored
 
 
-def challenge_with_longer_window(
-    grid: DataFrame, champion: DemandModel, models: ModelRegistry, settings: Settings
-) -> DataFrame:
+def challenge_with_longer_window(development: Development, champion: DemandModel, models: ModelRegistry) -> DataFrame:
     """Let a model that has seen the validation days too challenge the champion; returns the verdict."""
+    settings = development.settings
     training, holdout = settings.calendar.retrain, settings.calendar.retrain_holdout
-    features = add_features(grid, settings.features, training.through(holdout))
-    examples = Workspace(grid.sparkSession).write("examples", drop_burn_in(features, settings.features))
-    challenge = Challenge(settings.versions.challenger, examples, grid, training, settings)
-    forecasts = challenge.beside(champion, examples.where(holdout.contains("ts")))
+    challenge = Challenge(settings.versions.challenger, development.examples, development.grid, training, settings)
+    forecasts = challenge.beside(champion, development.examples_of(holdout))
     return challenge.settle(forecasts, models, f"retrained on a longer window and tested on {holdout}")
 
 
@@ -77,7 +74,7 @@ def retrain_and_gate(
     """Retrain on a longer window, and gate that against the champion stored in the output folder."""
     models = ModelRegistry(workspace_with_champion(spark, data_dir, output_dir, settings))
     champion = models.load(models.reinstate_rival_of(settings.versions.challenger))
-    return challenge_with_longer_window(ZONE_DEMAND.read(spark, data_dir), champion, models, settings).select(
+    return challenge_with_longer_window(Development(spark, data_dir, settings), champion, models).select(
         "train_rows",
         "holdout_rows",
         "high_zones",
@@ -92,13 +89,14 @@ def retrain_and_gate(
 
 
 def _answer_trigger(
-    grid: DataFrame, audit: DataFrame, trigger: datetime, models: ModelRegistry, settings: Settings
+    spark: SparkSession, data_dir: str, trigger: datetime, models: ModelRegistry, settings: Settings
 ) -> Row:
     """Train a challenger on the days before the trigger and gate it against the logged forecasts after it."""
     training, holdout = gate.windows_around(trigger, settings.gate)
-    series = grid_with(grid, as_cells(audit).where(holdout.contains("ts")))
-    features = add_features(series, settings.features, training.through(holdout))
-    features = Workspace(grid.sparkSession).write("features", features)
+    both = training.through(holdout)
+    grid = ZONE_DEMAND.read(spark, data_dir, both.with_history(settings.features.reach))
+    series = grid_with(grid, as_cells(champion_audit(spark, data_dir, settings, holdout)))
+    features = staged(add_features(series, settings.features, both))
 
     version = settings.versions.after_trigger(trigger)
     models.reinstate_rival_of(version)
@@ -118,10 +116,9 @@ def triggered_retraining(
     named after the trigger, which makes a rerun replace its entry instead of adding one.
     """
     champion, calendar = settings.versions.champion, settings.calendar
-    audit = champion_audit(spark, data_dir, settings)
     models = ModelRegistry(Workspace(spark, output_dir))
     if models.events().isEmpty():
-        metrics = registry_metrics(audit.where(calendar.validation.contains("prediction_timestamp")))
+        metrics = registry_metrics(champion_audit(spark, data_dir, settings, calendar.validation))
         models.register(champion, None, calendar.fit, metrics, registry.CHAMPION, "deployed; known from its audit")
 
     trigger = sustained_degradation(spark, data_dir, settings=settings).agg(F.min("prediction_timestamp")).first()[0]
@@ -130,5 +127,5 @@ def triggered_retraining(
         models.write_lineage()
         outcome = {"decision": gate.RETAIN}
     else:
-        outcome = _answer_trigger(ZONE_DEMAND.read(spark, data_dir), audit, trigger, models, settings).asDict()
+        outcome = _answer_trigger(spark, data_dir, trigger, models, settings).asDict()
     return literal_rows(spark, [outcome | {"trigger_at": trigger}], _TRIGGER_OUTCOME)

@@ -10,16 +10,17 @@ from zonecast.functions.metrics import METRIC_LABELS
 from zonecast.operators import accuracy, registry
 from zonecast.operators.audit import unrounded_records
 from zonecast.operators.baselines import BASELINES, add_baselines, fit_seasonal
-from zonecast.operators.features import add_features, drop_burn_in
+from zonecast.operators.features import drop_burn_in
 from zonecast.operators.grid import split_by_time
 from zonecast.operators.model import DemandModel, Trainer
 from zonecast.operators.ranking import high_demand_zones
 from zonecast.periods import Period
+from zonecast.plans.inputs import features_of
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.tables import ZONE_DEMAND
-from zonecast.sources.workspace import Workspace
+from zonecast.sources.workspace import Workspace, staged
 
 TOP_FEATURES = 10
 
@@ -33,17 +34,17 @@ def registry_metrics(audit: DataFrame) -> dict[str, float | None]:
 class Development:
     """The steps of developing a champion on the first month. Each runs at most once, when it is needed."""
 
-    def __init__(self, grid: DataFrame, settings: Settings) -> None:
-        self.grid = grid
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
         self.settings = settings
-        self.calendar = settings.calendar
+        self.calendar = calendar = settings.calendar
+        periods = calendar.fit, calendar.validation, calendar.test, calendar.retrain, calendar.retrain_holdout
+        self.grid = ZONE_DEMAND.read(spark, data_dir, *periods)
+        self._features = features_of(spark, data_dir, settings.features, *periods)
 
     @cached_property
     def examples(self) -> DataFrame:
-        """The rows from the fitting through the test days that have a week of history, with features."""
-        spec = self.settings.features
-        features = add_features(self.grid, spec, self.calendar.fit.through(self.calendar.test))
-        return Workspace(self.grid.sparkSession).write("examples", drop_burn_in(features, spec))
+        """The rows of all development periods that have a week of history, with their features."""
+        return staged(drop_burn_in(self._features, self.settings.features))
 
     def examples_of(self, period: Period) -> DataFrame:
         return self.examples.where(period.contains("ts"))
@@ -85,7 +86,7 @@ def train_champion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Train, store and register the champion, and forecast the validation and test days with it."""
-    development = Development(ZONE_DEMAND.read(spark, data_dir), settings)
+    development = Development(spark, data_dir, settings)
     development.crown(development.champion, ModelRegistry(Workspace(spark, output_dir)))
     unseen = split_by_time(development.examples, settings.calendar.unseen_splits)
     forecasts = development.champion.forecast(unseen, "predicted_demand")
@@ -108,17 +109,17 @@ def workspace_with_champion(
 
 def model_vs_baselines(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Train a champion and see whether it beats the three baselines on the same test rows."""
-    return Development(ZONE_DEMAND.read(spark, data_dir), settings).against_baselines()
+    return Development(spark, data_dir, settings).against_baselines()
 
 
 def model_subgroup_metrics(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Train a champion and check it in busy and quiet zones and in peak and off-peak hours."""
-    return Development(ZONE_DEMAND.read(spark, data_dir), settings).by_subgroup()
+    return Development(spark, data_dir, settings).by_subgroup()
 
 
 def feature_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Train a champion and rank the features by their share of the gain of its splits."""
-    shares = Development(ZONE_DEMAND.read(spark, data_dir), settings).champion.importances()
+    shares = Development(spark, data_dir, settings).champion.importances()
     ranking = [
         {"feature": feature, "importance": share, "importance_rank": rank, "top_ten": rank <= TOP_FEATURES}
         for rank, (feature, share) in enumerate(shares, start=1)
@@ -128,14 +129,14 @@ def feature_importance(spark: SparkSession, data_dir: str, *, settings: Settings
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow the validation error tree by tree and find where training should stop."""
-    return Development(ZONE_DEMAND.read(spark, data_dir), settings).trainer.validation_curve(settings.boosting)
+    return Development(spark, data_dir, settings).trainer.validation_curve(settings.boosting)
 
 
 def tune_champion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Choose the tree depth on the validation days alone, and store the chosen model as the champion."""
-    development = Development(ZONE_DEMAND.read(spark, data_dir), settings)
+    development = Development(spark, data_dir, settings)
     trainer, depths = development.trainer, sorted(settings.boosting.candidate_depths)
     trainer.require_validation()
     candidates = {depth: trainer.fit(replace(settings.boosting, max_depth=depth)) for depth in depths}

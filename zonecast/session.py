@@ -9,14 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint once nothing refers to it, which matters to a stream that runs for weeks.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM does not compile larger methods, which long custom feature lists would otherwise produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def get_session(master: str | None = None, config: Mapping[str, Any] | None = None) -> SparkSession:
     """A session for the library's jobs. Sizing and storage are left to the cluster's own settings."""
-    builder = SparkSession.builder.appName("zonecast").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("zonecast")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(config or {})).getOrCreate()
+    return builder.config(map={**_SESSION_DEFAULTS, **(config or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -62,12 +62,12 @@ class Table:
             stored = dated.where(F.isnull("month") | in_any(map(Period.from_month_start, periods), "month"))
         return self._declared(stored).where(in_any(periods, self.time))
 
-    def stream(self, spark: SparkSession, data_dir: str, **options: str) -> DataFrame:
-        """The table's files as a stream. ``options`` go to Spark's file source."""
+    def stream(self, spark: SparkSession, data_dir: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
+        """The table's files as a stream. A backlog is cut into batches, so that a stop loses little work."""
         stored = self.read_as_stored(spark, data_dir)
         # The file source wants a folder or a pattern. As a pattern, a single file will do too.
         folder = re.sub(r"([\\{}\[\]*?])", r"\\\1", str(data_dir).rstrip("/"))
-        reader = spark.readStream.schema(stored.schema).options(**options)
+        reader = spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes)
         return self._declared(reader.parquet(f"{folder}/{{{self.name}.parquet}}"))
 
     def _declared(self, stored: DataFrame) -> DataFrame:

@@ -29,6 +29,9 @@ class Workspace:
         self.root = str(root or f"{shared_folder(spark)}/zonecast-{uuid.uuid4().hex}").rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table lies. A name can never point at the workspace itself, or out of it."""
+        if {"", ".", ".."} & set(name.split("/")):
+            raise ValueError(f"{name!r} is not a name inside the workspace")
         return f"{self.root}/{name}"
 
     def folder(self, name: str) -> "Workspace":
@@ -73,6 +76,11 @@ class Workspace:
         return [entry.removeprefix(prefix) for entry in entries if entry.startswith(prefix)]
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Compute a large frame once into the shared folder. Unlike a checkpoint, Parquet is compact and prunable."""
+    return Workspace(frame.sparkSession).write("staged", frame)
+
+
 class MonthlyTable:
     """A table partitioned by the month of ``time_column``, so a month is read or replaced alone."""
 
@@ -100,14 +108,16 @@ class MonthlyTable:
         Spark swaps a month in only when the whole write has succeeded. A failed run therefore
         leaves the old rows in place, and ``rows`` may be computed from the table itself.
         """
-        spark = self.workspace.spark
-        due = [self.workspace.path(f"{self.name}/month={month}") for month in self.months() if month in at_least]
+        spark, path = self.workspace.spark, self.workspace.path(self.name)
+        if not all(entry.startswith(("month=", "_", ".")) for entry in folders.names_in(spark, path)):
+            raise FileExistsError(f"{path} holds a table that is not stored by month; choose another output folder")
+        due = [f"{path}/month={month}" for month in self.months() if month in at_least]
         old_files = {folder: folders.any_file_in(spark, folder) for folder in due}
 
         no_rows = literal_rows(spark, [], self.schema)
         month = F.substring(day_of(self.time_column).cast("string"), 1, len("YYYY-MM"))
         writer = parquet_writer(rows.to(no_rows.schema).withColumn("month", month)).partitionBy("month")
-        writer.option("partitionOverwriteMode", "dynamic").save(self.workspace.path(self.name))
+        writer.option("partitionOverwriteMode", "dynamic").save(path)
 
         for folder, old_file in old_files.items():
             if old_file and folders.exists(spark, old_file):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from zonecast.functions.clock import QUARTER_HOUR, round_up, slot_of, slot_start, wall_clock
+from zonecast.functions.clock import QUARTER_HOUR, SLOTS_PER_DAY, round_up, slot_of, slot_start, wall_clock
 from zonecast.operators.audit import OUTCOME_SCHEMA, outcomes
 from zonecast.operators.baselines import MOVING_AVERAGE_LENGTH
 from zonecast.operators.grid import count_requests, fill_grid, requests_in
@@ -156,7 +156,7 @@ class MovingAverageAudit(StreamJob):
         spans = self._spans.put(self._grown_spans(new_counts, self._spans.get(batch_id - 1)), batch_id)
 
         slot, first = F.col("slot"), F.col("first")
-        affected = self._affected_sums(spans, batch_id).join(spans, "zone_id")
+        affected = self._affected_sums(new_counts, spans, batch_id).join(spans, "zone_id")
         affected = affected.where((slot > first) & (slot <= F.col("last")))
         forecast = F.col("previous") / F.least(slot - first, F.lit(self.length))
         self.audit.put(outcomes(affected.withColumns({"ts": slot_start(slot), "forecast": forecast})), batch_id)
@@ -175,21 +175,34 @@ class MovingAverageAudit(StreamJob):
             )
         )
 
-    def _affected_sums(self, spans: DataFrame, batch_id: int) -> DataFrame:
+    def _earlier_counts_near(self, anchors: DataFrame, batch_id: int) -> DataFrame:
+        """The counts of earlier batches in the zones and days around the given slots."""
+
+        def day(offset: int) -> Column:
+            return F.floor((F.col("slot") + offset) / SLOTS_PER_DAY)
+
+        days = anchors.select("zone_id", F.explode(F.sequence(day(-self.length), day(self.length))).alias("day"))
+        recent = F.col("slot") >= anchors.agg(F.min("slot") - self.length).scalar()
+        earlier = self._counts.read_with_batch().where((F.col("batch_id") < batch_id) & recent)
+        return earlier.withColumn("day", day(0)).join(days.distinct(), ["zone_id", "day"], "left_semi")
+
+    def _affected_sums(self, new_counts: DataFrame, spans: DataFrame, batch_id: int) -> DataFrame:
         """For each slot that the batch affects, its ``demand`` and the sum of the ``previous`` counts."""
 
         def added(start: str, end: str) -> Column:
             """New slots, and those just after them, whose average now has more values to cover."""
             return F.when(F.col(start) < F.col(end), F.sequence(start, F.col(end) + self.length)).otherwise(F.array())
 
-        ahead = F.col("ahead")
         new_slots = F.concat(added("first", "old_first"), added("old_last", "last"))
-        grown = spans.select("zone_id", F.explode(new_slots).alias("slot"), F.lit(batch_id).alias("batch_id"))
-        reached = self._counts.read_with_batch().withColumn("ahead", F.explode(F.lit(list(range(self.length + 1)))))
-        rows = reached.withColumn("slot", F.col("slot") + ahead).unionByName(grown, allowMissingColumns=True)
-        sums = rows.groupBy("zone_id", "slot").agg(
+        grown = spans.select("zone_id", F.explode(new_slots).alias("slot"))
+        changes = new_counts.unionByName(grown, allowMissingColumns=True).withColumn("changed", F.lit(True))
+        rows = changes.unionByName(self._earlier_counts_near(changes, batch_id), allowMissingColumns=True)
+
+        ahead, reach = F.col("ahead"), F.when(F.isnull("demand"), 0).otherwise(self.length)
+        reached = rows.withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
+        sums = reached.groupBy("zone_id", (F.col("slot") + ahead).alias("slot")).agg(
             F.sum(F.when(ahead == 0, F.col("demand")).otherwise(0)).cast("int").alias("demand"),
             F.sum(F.when(ahead > 0, F.col("demand")).otherwise(0)).alias("previous"),
-            F.max("batch_id").alias("changed_in"),
+            F.max("changed").alias("changed"),
         )
-        return sums.where(F.col("changed_in") == batch_id)
+        return sums.where("changed")
