@@ -194,11 +194,11 @@ class MovingAverageAudit(StreamJob):
             return F.when(F.col(start) < F.col(end), F.sequence(start, F.col(end) + self.length)).otherwise(F.array())
 
         new_slots = F.concat(added("first", "old_first"), added("old_last", "last"))
-        grown = spans.select("zone_id", F.explode(new_slots).alias("slot"))
-        changes = new_counts.unionByName(grown, allowMissingColumns=True).withColumn("changed", F.lit(True))
+        grown = spans.select("zone_id", F.explode(new_slots).alias("slot"), F.lit(0).alias("demand"))
+        changes = new_counts.unionByName(grown).withColumn("changed", F.lit(True))
         rows = changes.unionByName(self._earlier_counts_near(changes, batch_id), allowMissingColumns=True)
 
-        ahead, reach = F.col("ahead"), F.when(F.isnull("demand"), 0).otherwise(self.length)
+        ahead, reach = F.col("ahead"), F.when(F.col("demand") > 0, self.length).otherwise(0)
         reached = rows.withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
         sums = reached.groupBy("zone_id", (F.col("slot") + ahead).alias("slot")).agg(
             F.sum(F.when(ahead == 0, F.col("demand")).otherwise(0)).cast("int").alias("demand"),
