@@ -7,21 +7,13 @@ from pyspark.sql import SparkSession
 
 from tests import made_up
 from tests.helpers import configured
-from zonecast.session import get_session
+from zonecast.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     # A zone with daylight saving shows up any place where wall-clock time is converted.
-    session = get_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.session.timeZone": "America/New_York",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = local_session(cores=8, config={"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

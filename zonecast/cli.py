@@ -1,4 +1,4 @@
-"""The command line: ``python -m zonecast JOB DATA_DIR [options]``."""
+"""The command line: ``zonecast JOB DATA_DIR [options]``, and ``zonecast promote OUTPUT_DIR VERSION``."""
 
 import argparse
 import importlib
@@ -7,15 +7,17 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from typing import get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from zonecast import plans
 from zonecast.errors import MissingInputError
-from zonecast.session import get_session
+from zonecast.session import get_session, local_session
 from zonecast.settings import Settings
+from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.workspace import Workspace
 
 Job = Callable[..., DataFrame]
@@ -67,35 +69,53 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, type=_converter(kind), default=parameter.default, help=hint)
 
 
+def _run_job(job: Job, spark: SparkSession, data_dir: str, output: str | None, **options: object) -> DataFrame:
+    """A job that keeps no tables of its own has its result stored under its name in the output folder."""
+    if "output_dir" in inspect.signature(job).parameters:
+        return job(spark, data_dir, output, **options)
+    result = job(spark, data_dir, **options)
+    return Workspace(spark, output).write(job.__name__, result) if output else result
+
+
+def _promote(spark: SparkSession, output_dir: str, version: str, reason: str) -> DataFrame:
+    """Make a registered version the only champion, without a gate. Naming an archived one is a rollback."""
+    models = ModelRegistry(Workspace(spark, output_dir))
+    models.promote(version, reason)
+    return models.write_lineage()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zonecast", description="Demand forecasting and model monitoring on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
-        purpose = inspect.getdoc(job)
+
+    def add_command(name: str, purpose: str, run: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
-        command.set_defaults(job=job)
+        command.set_defaults(run=run)
+        command.add_argument("--show", type=int, default=20, help="how many result rows to print")
+        command.add_argument("--local", type=int, metavar="CORES", help="run on this machine, sized for small tables")
+        return command
+
+    for name, job in jobs().items():
+        command = add_command(name, inspect.getdoc(job), partial(_run_job, job))
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--output", help="the folder for the job's tables, models and checkpoints")
-        command.add_argument("--show", type=int, default=20, help="how many result rows to print")
         _add_options(command, job)
+
+    command = add_command("promote", inspect.getdoc(_promote), _promote)
+    command.add_argument("output_dir", help="the folder that holds the models and their registry")
+    command.add_argument("version", help="the version that is to serve")
+    command.add_argument("--reason", default="promoted by hand", help="what the lineage says about it")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job. If it keeps no tables of its own, its result is stored under its name in the output folder."""
+    """Run one command and print the first rows of its result."""
     options = vars(_parser().parse_args(arguments))
-    job, data_dir, output, shown = (options.pop(name) for name in ("job", "data_dir", "output", "show"))
-    keeps_tables = "output_dir" in inspect.signature(job).parameters
-    if keeps_tables:
-        options["output_dir"] = output
-
-    spark = get_session()
+    run, cores, shown = (options.pop(name) for name in ("run", "local", "show"))
     try:
-        result = job(spark, data_dir, **options)
+        result = run(local_session(cores) if cores else get_session(), **options)
     except MissingInputError as error:
         print(f"zonecast: {error}", file=sys.stderr)
         return 1
-    if output and not keeps_tables:
-        result = Workspace(spark, output).write(job.__name__, result)
     result.show(shown, truncate=40)
     return 0

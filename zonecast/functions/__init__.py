@@ -1 +1,5 @@
-"""Column expressions. Everything here runs inside the JVM and starts no Spark job."""
+"""Column expressions. Everything here runs inside the JVM and starts no Spark job.
+
+Long formulas are written as SQL text: every ``Column`` operation is a dozen calls from Python to the
+JVM, which for hundreds of terms takes longer than planning the query.
+"""

@@ -13,24 +13,31 @@ QUARTER_HOUR = timedelta(minutes=15)
 SLOTS_PER_DAY = 96
 SLOTS_PER_WEEK = 7 * SLOTS_PER_DAY
 DAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+SATURDAY = DAY_NAMES.index("Sat")
 
 _FIRST_MONDAY = datetime(1, 1, 1)
 _SECONDS_BEFORE_1970 = (datetime(1970, 1, 1) - _FIRST_MONDAY) // timedelta(seconds=1)
 
 
+def wall_clock_sql(moment: datetime | None) -> str:
+    """A timestamp literal as SQL text."""
+    return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'" if moment else "CAST(NULL AS timestamp_ntz)"
+
+
 def wall_clock(moment: datetime | None) -> Column:
-    """A timestamp literal; ``F.lit`` alone would tie it to the machine's time zone."""
-    return F.lit(moment.isoformat(sep=" ") if moment else None).cast("timestamp_ntz")
+    """A timestamp literal; ``F.lit`` would tie it to the machine's time zone."""
+    return F.expr(wall_clock_sql(moment))
 
 
-def _elapsed(ts: str, unit: timedelta) -> Column:
+def _elapsed(ts: str, unit: timedelta) -> str:
     """Whole units since the first Monday. This is plain arithmetic, several times faster than a calendar."""
-    return F.floor((F.unix_timestamp(F.col(ts).cast("timestamp_ntz")) + _SECONDS_BEFORE_1970) / unit.total_seconds())
+    seconds = f"unix_timestamp(CAST(`{ts}` AS timestamp_ntz)) + {_SECONDS_BEFORE_1970}"
+    return f"floor(({seconds}) / {unit.total_seconds()}D)"
 
 
 def slot_of(ts: str) -> Column:
     """The slot that contains the timestamp column ``ts``."""
-    return _elapsed(ts, QUARTER_HOUR)
+    return F.expr(_elapsed(ts, QUARTER_HOUR))
 
 
 def year_of_slot(slot: Column) -> Column:
@@ -71,14 +78,15 @@ def first_day_of(month: str) -> Column:
 def calendar_columns(ts: str) -> dict[str, Column]:
     """The calendar features of a timestamp column, by name. Monday is day 0."""
 
-    def cycling(unit: timedelta, length: int) -> Column:
-        return F.pmod(_elapsed(ts, unit), F.lit(length)).cast("int")
+    def cycling(unit: timedelta, length: int) -> str:
+        return f"int(pmod({_elapsed(ts, unit)}, {length}))"
 
     weekday = cycling(timedelta(days=1), 7)
-    return {
+    formulas = {
         "hour": cycling(timedelta(hours=1), 24),
         "minute": cycling(timedelta(minutes=1), 60),
         "dayofweek": weekday,
-        "is_weekend": (weekday >= 5).cast("int"),
+        "is_weekend": f"int({weekday} >= {SATURDAY})",
         "time_slot_of_day": cycling(QUARTER_HOUR, SLOTS_PER_DAY),
     }
+    return {name: F.expr(formula) for name, formula in formulas.items()}

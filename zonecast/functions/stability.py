@@ -11,48 +11,42 @@ _CERTAIN_BELOW = 0.2
 _SERIES_TERMS = 32
 
 
-def _total(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0D, (so_far, x) -> so_far + x)"
 
 
-def _shares(weights: Column) -> Column:
-    return F.aggregate(
-        weights,
-        F.lit(0.0),
-        lambda so_far, weight: so_far + weight,
-        lambda whole: F.transform(weights, lambda weight: F.try_divide(weight, whole)),
-    )
+def _shares(weights: str) -> str:
+    divided = f"transform({weights}, x -> try_divide(x, whole))"
+    return f"aggregate({weights}, 0D, (so_far, x) -> so_far + x, whole -> {divided})"
 
 
-def _smoothed_shares(counts: Column) -> Column:
-    return _shares(F.transform(_shares(counts), lambda share: F.greatest(share, F.lit(SMALLEST_SHARE))))
+def _smoothed_shares(counts: str) -> str:
+    return _shares(f"transform({_shares(counts)}, share -> greatest(share, {SMALLEST_SHARE}D))")
 
 
-def bin_of(value: Column, cuts: Column, bins: int) -> Column:
-    """The bin of a value among fewer than ``bins`` ascending cuts. A value on a cut goes above it."""
-    return sum((F.when(value >= F.get(cuts, index), 1).otherwise(0) for index in range(bins - 1)), F.lit(0))
+def _terms(reference_counts: str, current_counts: str) -> str:
+    shares = f"{_smoothed_shares(reference_counts)}, {_smoothed_shares(current_counts)}"
+    return f"zip_with({shares}, (earlier, later) -> (later - earlier) * ln(later / earlier))"
 
 
-def psi_terms(reference_counts: Column, current_counts: Column) -> Column:
-    """Each bin's contribution to the population stability index, from two arrays of bin counts."""
-    return F.zip_with(
-        _smoothed_shares(reference_counts),
-        _smoothed_shares(current_counts),
-        lambda before, now: (now - before) * F.log(now / before),
-    )
+def bin_of(value: str, cuts: str, bins: int) -> Column:
+    """The bin of a value among an array of fewer than ``bins`` ascending cuts. A value on a cut goes above it."""
+    return F.expr(" + ".join(["0", *(f"if(`{value}` >= get({cuts}, {index}), 1, 0)" for index in range(bins - 1))]))
 
 
-def psi(reference_counts: Column, current_counts: Column) -> Column:
+def psi_terms(reference_counts: str, current_counts: str) -> Column:
+    """Each bin's contribution to the population stability index, from two array columns of bin counts."""
+    return F.expr(_terms(reference_counts, current_counts))
+
+
+def psi(reference_counts: str, current_counts: str) -> Column:
     """The population stability index; zero where either sample is empty or missing."""
-    comparable = (_total(reference_counts) > 0) & (_total(current_counts) > 0)
-    return F.when(comparable, _total(psi_terms(reference_counts, current_counts))).otherwise(0.0)
+    comparable = f"{_total(reference_counts)} > 0 AND {_total(current_counts)} > 0"
+    return F.expr(f"if({comparable}, {_total(_terms(reference_counts, current_counts))}, 0D)")
 
 
-def ks_p_value(distance: Column, n: Column, m: Column) -> Column:
+def ks_p_value(distance: str, n: str, m: str) -> Column:
     """Upper tail of the limiting Kolmogorov distribution for samples of ``n`` and ``m`` values."""
-    x = distance * F.sqrt(F.try_divide(n.cast("double") * m, n + m))
-    terms = F.transform(
-        F.sequence(F.lit(1), F.lit(_SERIES_TERMS)),
-        lambda k: F.when(k % 2 == 1, 2.0).otherwise(-2.0) * F.exp(-2.0 * k * k * x * x),
-    )
-    return F.when(x < _CERTAIN_BELOW, 1.0).when(x.isNotNull(), F.least(_total(terms), F.lit(1.0)))
+    x = f"({distance} * sqrt(try_divide(double({n}) * {m}, {n} + {m})))"
+    terms = f"transform(sequence(1, {_SERIES_TERMS}), k -> if(k % 2 = 1, 2, -2) * exp(-2 * pow(k * {x}, 2)))"
+    return F.expr(f"CASE WHEN {x} < {_CERTAIN_BELOW}D THEN 1D WHEN {x} IS NOT NULL THEN least({_total(terms)}, 1D) END")

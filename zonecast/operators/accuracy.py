@@ -81,7 +81,8 @@ def subgroup_metrics(audit: DataFrame, high_zones: DataFrame, policy: GatePolicy
     names = literal_rows(audit.sparkSession, [{"subgroup": name} for name in SUBGROUPS], "subgroup string")
     members = per_zone.withColumn("subgroup", F.explode(memberships)).unionByName(names, allowMissingColumns=True)
     total_demand = F.coalesce("total_actual", F.lit(0)).alias("total_demand")
-    return members.groupBy("subgroup").agg(*merged_error_sums()).select("subgroup", "n", total_demand, *rounded_metrics())
+    sums = members.groupBy("subgroup").agg(*merged_error_sums())
+    return sums.select("subgroup", "n", total_demand, *rounded_metrics())
 
 
 def validation_against_production(audit: DataFrame, validation: Period, production: Period) -> DataFrame:

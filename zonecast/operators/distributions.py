@@ -36,11 +36,11 @@ def quantile(level: Fraction, sample: str = "count") -> Column:
     move it across a value.
     """
     steps = level.denominator
-    position = level.numerator * (F.col(f"{sample}_rows") - 1)
-    last_place = steps * (F.col(f"{sample}_so_far") - 1)
-    below = F.min(F.when((F.col(sample) > 0) & (last_place + steps > position), F.col("value")))
-    above = F.min(F.when((F.col(sample) > 0) & (last_place >= position), F.col("value")))
-    return below + (above - below) * F.max(position % steps) / steps
+    position = f"{level.numerator} * ({sample}_rows - 1)"
+    last_place = f"{steps} * ({sample}_so_far - 1)"
+    below = f"min(if(`{sample}` > 0 AND {last_place} + {steps} > {position}, value, NULL))"
+    above = f"min(if(`{sample}` > 0 AND {last_place} >= {position}, value, NULL))"
+    return F.expr(f"{below} + ({above} - {below}) * max({position} % {steps}) / {steps}")
 
 
 def sketched_quantiles(value: Column, levels: Mapping[str, Fraction], rank_error: float) -> list[Column]:

@@ -36,10 +36,9 @@ def feature_values(
     features: DataFrame, names: Sequence[str], reference: Period, current: Period, digits: int | None = None
 ) -> DataFrame:
     """One row per present ``value`` of each named ``feature``, with the samples that it belongs to."""
-    values = [F.col(name).cast("double") for name in names]
-    if digits is not None:
-        values = [F.rint(value * 10.0**digits) / 10.0**digits for value in values]
-    wide = _in_samples(features, reference, current).select(*SAMPLES, *map(Column.alias, values, names))
+    value = "double(`{}`)" if digits is None else f"rint(double(`{{}}`) * 1e{digits}) / 1e{digits}"
+    values = [f"{value.format(name)} AS `{name}`" for name in names]
+    wide = _in_samples(features, reference, current).selectExpr(*SAMPLES, *values)
     long = wide.unpivot(list(SAMPLES), list(names), "feature", "value")
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
@@ -69,9 +68,9 @@ def _cuts(sample: str, bins: int) -> Column:
     return F.array_except(F.array(*edges[1:-1]), F.array(edges[0], edges[-1]))
 
 
-def _bin_counts(weight: Column, bins: int) -> Column:
+def _bin_counts(weight: str, bins: int) -> Column:
     """An aggregate over rows with a ``bin``: the array of each bin's summed weight."""
-    return F.array(*(F.sum(F.when(F.col("bin") == index, weight).otherwise(0)) for index in range(bins)))
+    return F.array(*(F.expr(f"sum(if(bin = {index}, `{weight}`, 0))") for index in range(bins)))
 
 
 def _distances(cumulated: DataFrame, by: str, policy: DriftPolicy) -> DataFrame:
@@ -88,12 +87,12 @@ def _distances(cumulated: DataFrame, by: str, policy: DriftPolicy) -> DataFrame:
 def _with_bins(counts: DataFrame, distances: DataFrame, by: str, policy: DriftPolicy) -> DataFrame:
     """Add to :func:`_distances` both samples' counts per bin, and the ``psi`` that follows."""
     binned = counts.select(by, "value", *SAMPLES).join(distances, by)
-    binned = binned.withColumn("bin", stability.bin_of(F.col("value"), F.col("cuts"), policy.bins))
+    binned = binned.withColumn("bin", stability.bin_of("value", "cuts", policy.bins))
     used = F.size("cuts") + 1
     totals = binned.groupBy(*distances.columns).agg(
-        *(F.slice(_bin_counts(F.col(sample), policy.bins), 1, used).alias(f"{sample}_bins") for sample in SAMPLES)
+        *(F.slice(_bin_counts(sample, policy.bins), 1, used).alias(f"{sample}_bins") for sample in SAMPLES)
     )
-    return totals.withColumn("psi", stability.psi(F.col("reference_bins"), F.col("current_bins")))
+    return totals.withColumn("psi", stability.psi("reference_bins", "current_bins"))
 
 
 def _for_every_feature(results: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -172,7 +171,7 @@ def with_psi_verdict(scores: DataFrame, policy: DriftPolicy) -> DataFrame:
 def with_ks_verdict(scores: DataFrame, policy: DriftPolicy) -> DataFrame:
     """Add ``p_value`` and ``is_drift``, and round for publication. Drift must be both sure and large."""
     distance, p_value = F.col("ks_statistic"), F.col("p_value")
-    tested = scores.withColumn("p_value", stability.ks_p_value(distance, F.col("reference_rows"), F.col("current_rows")))
+    tested = scores.withColumn("p_value", stability.ks_p_value("ks_statistic", "reference_rows", "current_rows"))
     return tested.withColumns(
         {
             "ks_statistic": half_even(distance, SCORE_DIGITS),
@@ -218,7 +217,7 @@ def overall_verdict(
 def bin_table(scores: DataFrame) -> DataFrame:
     """One row per feature and bin of :func:`compare_features`, with the bin's part of the PSI."""
     comparable = scores.where((F.col("reference_rows") > 0) & (F.col("current_rows") > 0))
-    terms = F.posexplode(stability.psi_terms(F.col("reference_bins"), F.col("current_bins")))
+    terms = F.posexplode(stability.psi_terms("reference_bins", "current_bins"))
     return comparable.select("*", terms.alias("bin", "psi_term")).select(
         "feature",
         "bin",
@@ -242,16 +241,20 @@ class BinnedReference:
     def fit(cls, rows: DataFrame, column: str, policy: DriftPolicy) -> BinnedReference:
         cumulated = distributions.cumulate(distributions.value_counts(rows, F.col(column)))
         cuts = cumulated.agg(_cuts("count", policy.bins)).first()[0]
-        binned = cumulated.withColumn("bin", cls(cuts, [])._bin_of("value"))
-        counts = binned.agg(_bin_counts(F.col("count"), len(cuts) + 1)).first()[0]
+        counts = _binned(cumulated, "value", cuts).agg(_bin_counts("count", len(cuts) + 1)).first()[0]
         return cls(cuts, [count / sum(counts) for count in counts] if any(counts) else [0.0])
 
-    def _bin_of(self, column: str) -> Column:
-        return stability.bin_of(F.col(column), F.lit(self.cuts), len(self.cuts) + 1)
-
     def daily_psi(self, rows: DataFrame, column: str) -> DataFrame:
         """Each day's number of values and their unrounded ``psi``. Works on streams too."""
-        present = F.col(column).isNotNull().cast("int")
-        days = rows.withColumn("bin", self._bin_of(column)).groupBy(day_of("ts").alias("demand_date"))
-        counts = days.agg(F.count(column).alias("current_rows"), _bin_counts(present, len(self.shares)).alias("bins"))
-        return counts.withColumn("psi", stability.psi(F.lit(self.shares), F.col("bins"))).drop("bins")
+        binned = _binned(rows, column, self.cuts).withColumn("present", F.col(column).isNotNull().cast("int"))
+        days = binned.groupBy(day_of("ts").alias("demand_date")).agg(
+            F.count(column).alias("current_rows"),
+            F.lit(self.shares).alias("shares"),
+            _bin_counts("present", len(self.shares)).alias("bins"),
+        )
+        return days.select("demand_date", "current_rows", stability.psi("shares", "bins").alias("psi"))
+
+
+def _binned(rows: DataFrame, column: str, cuts: list[float]) -> DataFrame:
+    with_cuts = rows.withColumn("cuts", F.lit(cuts).cast("array<double>"))
+    return with_cuts.withColumn("bin", stability.bin_of(column, "cuts", len(cuts) + 1))

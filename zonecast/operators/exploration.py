@@ -8,10 +8,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import DAY_NAMES, calendar_columns, day_of
+from zonecast.functions.clock import DAY_NAMES, SATURDAY, calendar_columns, day_of
 from zonecast.functions.metrics import percent
 from zonecast.operators import distributions
-from zonecast.periods import Period
+from zonecast.periods import Period, in_any
 from zonecast.session import checkpointed
 
 PERCENTILES = {"p50": Fraction(50, 100), "p90": Fraction(90, 100), "p99": Fraction(99, 100)}
@@ -20,45 +20,65 @@ DEMAND_BINS = 100
 ZONE_MEAN_BINS = 40
 
 
-def _mean_demand(only: Column) -> Column:
-    return F.avg(F.when(only, F.col("demand")))
+def hourly_totals(grid: DataFrame, *by: str | Column) -> DataFrame:
+    """Rows, total and peak demand per hour of the week. Every time profile can be read off this one pass."""
+    calendar = calendar_columns("ts")
+    return grid.groupBy(*by, *(calendar[name].alias(name) for name in ("dayofweek", "hour"))).agg(
+        F.count("*").alias("intervals"), F.sum("demand").alias("total_demand"), F.max("demand").alias("max_demand")
+    )
+
+
+def dated_totals(grid: DataFrame) -> DataFrame:
+    """The :func:`hourly_totals` of each ``demand_date``."""
+    return hourly_totals(grid, day_of("ts").alias("demand_date"))
+
+
+def _mean_demand(only: str = "true") -> Column:
+    """An aggregate over :func:`hourly_totals`, in which every grid row weighs the same."""
+    return F.expr(f"sum(total_demand) FILTER (WHERE {only}) / sum(intervals) FILTER (WHERE {only})")
 
 
-def daily_totals(grid: DataFrame) -> DataFrame:
-    """Total demand of each day from the first to the last, with 0 for a day without rows."""
-    totals = checkpointed(grid.groupBy(day_of("ts").alias("demand_date")).agg(F.sum("demand").alias("total_demand")))
+def daily_totals(hours: DataFrame) -> DataFrame:
+    """From :func:`dated_totals`, the demand of each day from the first to the last; 0 for a day without rows."""
+    totals = checkpointed(hours.groupBy("demand_date").agg(F.sum("total_demand").alias("total_demand")))
     days = totals.agg(F.explode(F.sequence(F.min("demand_date"), F.max("demand_date"))).alias("demand_date"))
     return days.join(totals, "demand_date", "left").fillna({"total_demand": 0})
 
 
-def hourly_means(grid: DataFrame) -> DataFrame:
-    """Mean demand by hour of the day: overall, on weekdays and on weekends."""
-    weekend = calendar_columns("ts")["is_weekend"] == 1
-    return grid.groupBy(F.hour("ts").alias("hour")).agg(
-        F.avg("demand").alias("mean_demand"),
-        _mean_demand(~weekend).alias("weekday_mean"),
-        _mean_demand(weekend).alias("weekend_mean"),
+def hourly_means(hours: DataFrame) -> DataFrame:
+    """From :func:`hourly_totals`, mean demand by hour of the day: overall, on weekdays and on weekends."""
+    return hours.groupBy("hour").agg(
+        _mean_demand().alias("mean_demand"),
+        _mean_demand(f"dayofweek < {SATURDAY}").alias("weekday_mean"),
+        _mean_demand(f"dayofweek >= {SATURDAY}").alias("weekend_mean"),
     )
 
 
-def weekday_means(grid: DataFrame) -> DataFrame:
-    """Mean demand by day of the week."""
-    means = grid.groupBy(F.weekday("ts").alias("dayofweek")).agg(F.avg("demand").alias("mean_demand"))
-    return means.select("dayofweek", F.get(F.lit(list(DAY_NAMES)), "dayofweek").alias("day_name"), "mean_demand")
+def weekday_means(hours: DataFrame) -> DataFrame:
+    """From :func:`hourly_totals`, mean demand by day of the week."""
+    day_name = F.get(F.lit(list(DAY_NAMES)), "dayofweek").alias("day_name")
+    return hours.groupBy("dayofweek").agg(day_name, _mean_demand().alias("mean_demand"))
+
+
+def zone_volumes(hours: DataFrame) -> DataFrame:
+    """From :func:`hourly_totals` by zone, each zone's volume, level and peak."""
+    return hours.groupBy("zone_id").agg(
+        F.sum("intervals").alias("intervals"),
+        F.sum("total_demand").alias("total_demand"),
+        _mean_demand().alias("mean_demand"),
+        F.max("max_demand").alias("max_demand"),
+    )
 
 
 def holiday_means(grid: DataFrame, holiday: Period, regular_day: Period) -> DataFrame:
     """Mean demand by hour on a holiday and on a regular day."""
-    special, regular = holiday.contains("ts"), regular_day.contains("ts")
-    return (
-        grid.where(special | regular)
-        .groupBy(F.hour("ts").alias("hour"))
-        .agg(_mean_demand(special).alias("holiday_mean"), _mean_demand(regular).alias("regular_mean"))
-    )
+    days = {"holiday_mean": holiday, "regular_mean": regular_day}
+    means = (F.avg(F.when(day.contains("ts"), F.col("demand"))).alias(name) for name, day in days.items())
+    return grid.where(in_any(days.values(), "ts")).groupBy(F.hour("ts").alias("hour")).agg(*means)
 
 
 def zone_statistics(grid: DataFrame) -> DataFrame:
-    """Volume, level, peak and dispersion of each zone.
+    """Volume, level, dispersion and time span of each zone.
 
     ``vmr`` is the variance over the mean, 1 for purely random arrivals; ``cv`` is the standard
     deviation over the mean.
@@ -68,7 +88,6 @@ def zone_statistics(grid: DataFrame) -> DataFrame:
         F.count("*").alias("intervals"),
         F.sum("demand").alias("total_demand"),
         mean.alias("mean_demand"),
-        F.max("demand").alias("max_demand"),
         F.sqrt(variance).alias("std_demand"),
         F.try_divide(variance, mean).alias("vmr"),
         F.try_divide(F.sqrt(variance), mean).alias("cv"),
@@ -89,7 +108,7 @@ def nonzero_histogram(counts: DataFrame, bins: int = DEMAND_BINS) -> DataFrame:
 
 
 def zone_mean_histogram(zones: DataFrame, bins: int = ZONE_MEAN_BINS) -> DataFrame:
-    """The distribution of zones by their mean demand, from :func:`zone_statistics`."""
+    """The distribution of zones by their ``mean_demand``, from one row per zone."""
     counts = distributions.value_counts(zones, F.col("mean_demand"))
     return distributions.equal_width_histogram(counts, bins).withColumnRenamed("count", "zones")
 

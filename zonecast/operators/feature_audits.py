@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import slot_of, wall_clock
+from zonecast.functions.clock import slot_of, wall_clock, wall_clock_sql
 from zonecast.operators.series import Series
 
 DISTURBANCE = 1000
@@ -24,19 +24,21 @@ def leakage(
     disturbance = F.when(F.col("ts") >= wall_clock(cutoff), DISTURBANCE).otherwise(0)
     disturbed = grid.withColumn("demand", F.col("demand").cast("long") + disturbance)
     before = build(grid).select("zone_id", "ts", *features)
-    after = build(disturbed).select("zone_id", "ts", *(F.col(name).alias(f"new_{name}") for name in features))
-
-    def findings(feature: str) -> Column:
-        old, new = F.col(feature), F.col(f"new_{feature}")
-        changed = F.coalesce(F.abs(new - old) > CHANGE_TOLERANCE, old.isNull() != new.isNull())
-        return F.struct(
-            F.lit(feature).alias("feature"),
-            F.count_if(changed).alias("changed_rows"),
-            F.min(F.when(changed, F.col("ts"))).alias("first_changed"),
-            F.count_if(changed & (F.col("ts") <= wall_clock(cutoff))).alias("leaked_rows"),
+    after = build(disturbed).selectExpr("zone_id", "ts", *(f"{name} AS new_{name}" for name in features))
+    moved = [
+        f"coalesce(abs(new_{name} - {name}) > {CHANGE_TOLERANCE}D, NOT new_{name} <=> {name}) AS {name}"
+        for name in features
+    ]
+    changes = before.join(after, ["zone_id", "ts"]).selectExpr("ts", *moved)
+
+    def findings(changed: str) -> Column:
+        return F.expr(
+            f"struct('{changed}' AS feature, count_if({changed}) AS changed_rows, "
+            f"min(if({changed}, ts, NULL)) AS first_changed, "
+            f"count_if({changed} AND ts <= {wall_clock_sql(cutoff)}) AS leaked_rows)"
         )
 
-    return before.join(after, ["zone_id", "ts"]).agg(F.inline(F.array(*map(findings, features))))
+    return changes.agg(F.inline(F.array(*map(findings, features))))
 
 
 def lag_alignment(grid: DataFrame, lags: Sequence[int]) -> DataFrame:
@@ -51,12 +53,10 @@ def lag_alignment(grid: DataFrame, lags: Sequence[int]) -> DataFrame:
         return columns
 
     def findings(steps: int) -> Column:
-        misaligned = F.col(f"misaligned_{steps}")
-        return F.struct(
-            F.lit(steps).alias("lag_steps"),
-            F.count(misaligned).alias("checked_rows"),
-            F.count_if(misaligned).alias("misaligned_rows"),
-            F.count_if(misaligned & F.col(f"differs_{steps}")).alias("wrong_values"),
+        misaligned = f"misaligned_{steps}"
+        return F.expr(
+            f"struct({steps} AS lag_steps, count({misaligned}) AS checked_rows, "
+            f"count_if({misaligned}) AS misaligned_rows, count_if({misaligned} AND differs_{steps}) AS wrong_values)"
         )
 
     series = Series.of(grid.withColumn("slot", slot_of("ts")), ["zone_id"], "ts")

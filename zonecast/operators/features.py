@@ -5,9 +5,9 @@ statistic covers the quarter-hours that are present. No feature reads demand at
 Tables, requests and streams each look up past demand in their own way, and share everything after that.
 """
 
-from functools import reduce
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import calendar_columns, slot_of, year_of_slot
@@ -28,31 +28,35 @@ def features_from_past(rows: DataFrame, spec: FeatureSpec, *, ddof: int = 1) ->
 
     Models are trained on the sample standard deviation; ``ddof=0`` gives the population's instead.
     """
-    past = {offset: F.col(past_column(offset)) for offset in spec.offsets}
-    columns = calendar_columns("ts") | {f"lag_{lag}": past[lag] for lag in spec.lags}
+    formulas = {f"lag_{lag}": past_column(lag) for lag in spec.lags}
     if spec.has_trend:
-        columns[TREND_FEATURE] = past[1] - past[2]
+        formulas[TREND_FEATURE] = f"{past_column(1)} - {past_column(2)}"
 
     # Sums of values that cannot be null generate far less code, which keeps the stage JIT-compilable.
     levels = {}
     for length in spec.rolling:
-        values = [past[offset] for offset in range(1, length + 1)]
-        count = _total([value.isNotNull().cast("double") for value in values])
-        total = _total([F.coalesce(value, F.lit(0.0)) for value in values])
-        levels |= {f"_count_{length}": count, f"_mean_{length}": F.coalesce(F.try_divide(total, count), F.lit(0.0))}
+        values = [past_column(offset) for offset in range(1, length + 1)]
+        count, mean = f"_count_{length}", f"_mean_{length}"
+        total = _total([f"coalesce({value}, 0D)" for value in values])
+        levels[count] = _total([f"double({value} IS NOT NULL)" for value in values])
+        levels[mean] = f"coalesce(try_divide({total}, {levels[count]}), 0D)"
 
-        present, mean = F.col(f"_count_{length}"), F.col(f"_mean_{length}")
-        squares = _total([F.pow(F.coalesce(value, mean) - mean, 2) for value in values])
-        columns[f"rolling_mean_{length}"] = F.when(present > 0, mean)
-        columns[f"rolling_std_{length}"] = F.when(present > 1, F.sqrt(squares / (present - ddof))).otherwise(0.0)
+        squares = _total([f"pow(coalesce({value}, {mean}) - {mean}, 2)" for value in values])
+        formulas[f"rolling_mean_{length}"] = f"if({count} > 0, {mean}, NULL)"
+        formulas[f"rolling_std_{length}"] = f"if({count} > 1, sqrt({squares} / ({count} - {ddof})), 0D)"
 
-    return rows.withColumns(levels).withColumns(columns).drop(*levels, *map(past_column, spec.offsets))
+    features = rows.withColumns(_columns(levels)).withColumns(calendar_columns("ts") | _columns(formulas))
+    return features.drop(*levels, *map(past_column, spec.offsets))
 
 
-def _total(values: list[Column]) -> Column:
-    """The sum of the values, as an expression that stays shallow for long windows."""
-    half = len(values) // 2
-    return _total(values[:half]) + _total(values[half:]) if half else values[0]
+def _columns(formulas: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(formula) for name, formula in formulas.items()}
+
+
+def _total(terms: list[str]) -> str:
+    """The sum of the terms, as a formula that stays shallow for long windows."""
+    half = len(terms) // 2
+    return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else terms[0]
 
 
 def by_year(grid: DataFrame, reach: int) -> DataFrame:
@@ -78,25 +82,22 @@ def add_features(
     Only the history that these rows need is read. A series must not have a quarter-hour twice.
     """
     rows = by_year(grid.where(period.with_history(spec.reach).contains("ts")), spec.reach)
-    in_time = Window.partitionBy(series, "_year").orderBy("_slot")
-
-    nearby = [offset for offset in spec.offsets if offset <= _NEARBY]
-    looked_up = {
-        past_column(offset): F.max(value).over(in_time.rangeBetween(-offset, -offset)).cast("double")
-        for offset in spec.offsets
-        if offset > _NEARBY
-    }
-    for back in range(1, max(nearby, default=0) + 1):
-        looked_up[f"_age_{back}"] = F.coalesce(F.col("_slot") - F.lag("_slot", back).over(in_time), F.lit(0))
-        looked_up[f"_value_{back}"] = F.lag(value, back).over(in_time).cast("double")
-
-    def among_previous_rows(offset: int) -> Column:
-        first, *others = ((F.col(f"_age_{back}") == offset, F.col(f"_value_{back}")) for back in range(offset, 0, -1))
-        return reduce(lambda cases, case: cases.when(*case), others, F.when(*first))
-
-    past = rows.withColumns(looked_up).where(in_own_year() & period.contains("ts"))
-    past = past.withColumns({past_column(offset): among_previous_rows(offset) for offset in nearby})
-    return features_from_past(past.select(*grid.columns, *map(past_column, spec.offsets)), spec)
+    in_time = f"PARTITION BY `{series}`, _year ORDER BY _slot"
+
+    looked_up, past = {}, {}
+    for back in range(1, min(spec.reach, _NEARBY) + 1):
+        looked_up[f"_age_{back}"] = f"coalesce(_slot - lag(_slot, {back}) OVER ({in_time}), 0)"
+        looked_up[f"_value_{back}"] = f"double(lag(`{value}`, {back}) OVER ({in_time}))"
+    for offset in spec.offsets:
+        if offset <= _NEARBY:
+            cases = " ".join(f"WHEN _age_{back} = {offset} THEN _value_{back}" for back in range(offset, 0, -1))
+            past[past_column(offset)] = f"CASE {cases} END"
+        else:
+            frame = f"RANGE BETWEEN {offset} PRECEDING AND {offset} PRECEDING"
+            looked_up[past_column(offset)] = f"double(max(`{value}`) OVER ({in_time} {frame}))"
+
+    due = rows.withColumns(_columns(looked_up)).where(in_own_year() & period.contains("ts")).withColumns(_columns(past))
+    return features_from_past(due.select(*grid.columns, *map(past_column, spec.offsets)), spec)
 
 
 def grid_with(grid: DataFrame, cells: DataFrame) -> DataFrame:

@@ -51,7 +51,8 @@ def logged_pairs(audit: DataFrame, champion: str) -> DataFrame:
     challengers = audit.where(version != champion).select(
         version.alias("challenger_version"), *cell, error.alias("challenger_error")
     )
-    return challengers.join(audit.where(version == champion).select(*cell, error.alias("champion_error")), ["zone_id", "ts"])
+    incumbent = audit.where(version == champion).select(*cell, error.alias("champion_error"))
+    return challengers.join(incumbent, ["zone_id", "ts"])
 
 
 def fresh_pairs(holdout: DataFrame, challenger: str) -> DataFrame:
@@ -94,15 +95,11 @@ def with_verdict(maes: DataFrame, policy: GatePolicy) -> DataFrame:
         }
     )
     promoted = F.col("passed_overall") & F.col("passed_high_zones")
+    needed, allowed = f"at least {policy.min_improvement_pct:g}", f"at most {policy.max_high_regression_pct:g}"
     reason = F.concat_ws(
         "; ",
-        _finding("improvement_pct", "passed_overall", "overall MAE improvement", f"at least {policy.min_improvement_pct:g}"),
-        _finding(
-            "high_regression_pct",
-            "passed_high_zones",
-            "MAE increase in high-demand zones",
-            f"at most {policy.max_high_regression_pct:g}",
-        ),
+        _finding("improvement_pct", "passed_overall", "overall MAE improvement", needed),
+        _finding("high_regression_pct", "passed_high_zones", "MAE increase in high-demand zones", allowed),
     )
     return tested.withColumns(
         {"promoted": promoted, "decision": F.when(promoted, PROMOTE).otherwise(REJECT), "reason": reason}

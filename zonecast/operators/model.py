@@ -26,14 +26,19 @@ from zonecast.settings import Boosting, FeatureSpec
 
 MODEL_TYPE = "boosted trees"
 
-# A unit is this many standard deviations of a Poisson count at the current level.
-UNIT_DEVIATIONS = 3
+# A unit is this many standard deviations of a Poisson count at the current level. At the default
+# learning rate, a tree then closes a little over half of the gap that it finds.
+UNIT_DEVIATIONS = 9
+# Added to the level, so that an idle zone has a unit too, but one that barely moves its forecast.
+UNIT_FLOOR = 0.02
 # Pure noise gives the best of a few hundred splits a gain of about 12 / rows. A split must offer more.
 MIN_GAIN_TIMES_ROWS = 40
 # Early stopping: a tree must lower the validation error by at least this fraction.
 MIN_VALIDATION_GAIN = 1e-5
 # A fit of this share of the trees is tried first. If this many at its end found no split, more are futile.
 SHORT_FIT_SHARE, SPLITLESS_TREES = 0.3, 10
+# With more rows than this the trees go on finding splits, so a short fit would only be thrown away.
+SHORT_FIT_MAX_ROWS = 1_000_000
 # Every tree level is a Spark job, so a task should be neither trivial nor too large to cache.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 2_000_000
 
@@ -43,7 +48,7 @@ def _rescaling(spec: FeatureSpec) -> PipelineModel:
     demands = [f"rolling_mean_{length}" for length in sorted(spec.rolling)]
     demands += [f"lag_{lag}" for lag in sorted(spec.lags)]
     level = f"coalesce({', '.join(demands)}, 0D)"
-    unit = f"({UNIT_DEVIATIONS} * sqrt({level} + 1))"
+    unit = f"({UNIT_DEVIATIONS} * sqrt({level} + {UNIT_FLOOR}))"
 
     def rescaled(name: str) -> str:
         if name == demands[0]:
@@ -143,8 +148,10 @@ class Trainer:
 
     def _short_then_full(self, boosting: Boosting) -> Iterator[DemandModel]:
         """Spark cannot add trees to a fitted model, but a longer fit begins with the same trees."""
-        for count in sorted({math.ceil(boosting.max_trees * SHORT_FIT_SHARE), boosting.max_trees}):
-            yield self.grow(replace(boosting, max_trees=count))
+        short = math.ceil(boosting.max_trees * SHORT_FIT_SHARE)
+        if short < boosting.max_trees and self.train_rows <= SHORT_FIT_MAX_ROWS:
+            yield self.grow(replace(boosting, max_trees=short))
+        yield self.grow(boosting)
 
     def _fitted(self, rows: DataFrame, boosting: Boosting, **stopping: str | float) -> DemandModel:
         learner = GBTRegressor(

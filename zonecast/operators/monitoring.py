@@ -73,7 +73,8 @@ def _with_windows(series: Series, lengths: Mapping[str, int], policy: AlertPolic
             name = pattern.format(metric)
             means[name] = value, length
             metrics[name] = F.when(F.col("position") >= policy.min_intervals, finish(F.col(name)))
-    return series.moving_means(means).with_columns(metrics)
+    # Only the many series of all zones have enough rows to repay the longer plan.
+    return series.moving_means(means, in_stretches="zone_id" in series.by).with_columns(metrics)
 
 
 def with_rolling_errors(series: Series, policy: AlertPolicy) -> Series:

@@ -30,7 +30,11 @@ def as_of(audit: DataFrame, clock: datetime | None, context: int) -> DataFrame:
     return recent.withColumn("at_clock", F.col(_TIME) == wall_clock(clock))
 
 
-def busiest_zone_series(audit: DataFrame, grid: DataFrame) -> DataFrame:
-    """The audit rows of the zone with the largest total demand in the grid; the lower id wins a tie."""
-    busiest = zone_totals(grid).agg(F.min_by("zone_id", F.struct(-F.col("total_demand"), "zone_id"))).first()[0]
-    return audit.where(F.col("zone_id") == F.lit(busiest)).select(*_SERIES)
+def busiest_zone(grid: DataFrame) -> int | None:
+    """The zone with the largest total demand; the lower id wins a tie."""
+    return zone_totals(grid).agg(F.min_by("zone_id", F.struct(-F.col("total_demand"), "zone_id"))).first()[0]
+
+
+def zone_forecasts(audit: DataFrame, zone: int | None) -> DataFrame:
+    """One zone's forecasts and actuals. As a literal, the zone reaches the scan of the audit."""
+    return audit.where(F.col("zone_id") == F.lit(zone)).select(*_SERIES)

@@ -27,7 +27,8 @@ def zone_totals_before(grid: DataFrame, cutoffs: Sequence[datetime]) -> DataFram
     cutoffs = sorted(set(cutoffs))
     # The lowest split only pads the list to the three that a Bucketizer insists on.
     edges = [-math.inf, -1.0, *map(slot_at, cutoffs), math.inf]
-    placed = Bucketizer(splits=edges, inputCol="slot", outputCol="next").transform(grid.withColumn("slot", slot_of("ts")))
+    next_cutoff = Bucketizer(splits=edges, inputCol="slot", outputCol="next")
+    placed = next_cutoff.transform(grid.withColumn("slot", slot_of("ts")))
     stretches = zone_totals(placed.withColumn("next", F.greatest(F.col("next").cast("int"), F.lit(1))), ["next"])
 
     in_time = Window.partitionBy("zone_id").orderBy("next")

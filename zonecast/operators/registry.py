@@ -130,8 +130,8 @@ def integrity(events: DataFrame) -> DataFrame:
     crowned = current_entries(events).where(F.col("status") == CHAMPION)
     champions = crowned.groupBy(*_REGISTRY).agg(F.count("*").alias("champions"))
     counts = oddities.join(champions, _REGISTRY, "left").fillna({"champions": 0})
-    sound = (F.col("champions") == 1) & (F.col("refused_promotions") == 0)
-    return counts.select(*_REGISTRY, "versions", "champions", "replaced_entries", "refused_promotions", sound.alias("is_sound"))
+    sound = ((F.col("champions") == 1) & (F.col("refused_promotions") == 0)).alias("is_sound")
+    return counts.select(*_REGISTRY, "versions", "champions", "replaced_entries", "refused_promotions", sound)
 
 
 def _effective_steps(blocks: OrderedBlocks) -> DataFrame:

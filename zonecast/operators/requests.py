@@ -36,10 +36,7 @@ def accepted(validated: DataFrame) -> DataFrame:
 
 def _past_columns(value: str, spec: FeatureSpec) -> list[Column]:
     """Aggregates that turn one row per ``offset`` into one column per offset."""
-    return [
-        F.max(F.when(F.col("offset") == offset, F.col(value))).cast("double").alias(past_column(offset))
-        for offset in spec.offsets
-    ]
+    return [F.expr(f"double(max(if(offset = {back}, {value}, NULL))) AS {past_column(back)}") for back in spec.offsets]
 
 
 def point_in_time(asked: DataFrame, grid: DataFrame, spec: FeatureSpec, *, ddof: int = 1) -> DataFrame:
@@ -50,7 +47,8 @@ def point_in_time(asked: DataFrame, grid: DataFrame, spec: FeatureSpec, *, ddof:
     of the week, of which there are at most 53 a year, and read off a running mean.
     """
     cells = asked.select(*_CELL).distinct()
-    wanted = cells.withColumn("offset", F.explode(F.lit(spec.offsets))).withColumn("slot", slot_of("ts") - F.col("offset"))
+    wanted = cells.withColumn("offset", F.explode(F.lit(spec.offsets)))
+    wanted = wanted.withColumn("slot", slot_of("ts") - F.col("offset"))
     history = grid.select("zone_id", slot_of("ts").alias("slot"), "demand")
     merged = wanted.unionByName(history, allowMissingColumns=True)
 

@@ -61,13 +61,13 @@ class Series:
             rows = rows.withColumns(dict(layer(Window.partitionBy(*keys).orderBy(self.time))))
         return replace(self, rows=rows.where(F.col(BLOCK) == own_block).drop(BLOCK) if self.is_long else rows)
 
-    def moving_means(self, columns: Mapping[str, tuple[Column, int]]) -> Series:
+    def moving_means(self, columns: Mapping[str, tuple[Column, int]], *, in_stretches: bool = True) -> Series:
         """Add ``position`` and, for each name, the mean of a non-null value over that many last rows.
 
         Spark adds up a sliding frame anew for every row. Summing short stretches first and then those
         sums takes a fifth of the work, and unlike a difference of running totals it cancels no digits.
         """
-        stretch = {name: _stretch_length(length) for name, (_, length) in columns.items()}
+        stretch = {name: _stretch_length(length) if in_stretches else length for name, (_, length) in columns.items()}
 
         def stretch_sums(window: WindowSpec) -> dict[str, Column]:
             return {

@@ -11,7 +11,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import QUARTER_HOUR, wall_clock
+from zonecast.functions.clock import QUARTER_HOUR, wall_clock_sql
 
 
 @dataclass(frozen=True)
@@ -38,12 +38,9 @@ class Period:
 
     def contains(self, ts: str) -> Column:
         """Whether the timestamp column ``ts`` lies in the period, in a form that reaches the scan."""
-        inside = F.col(ts).isNotNull()
-        if self.start:
-            inside &= F.col(ts) >= wall_clock(self.start)
-        if self.end:
-            inside &= F.col(ts) < wall_clock(self.end)
-        return inside
+        bounds = [(">=", self.start), ("<", self.end)]
+        tests = [f"`{ts}` {relation} {wall_clock_sql(moment)}" for relation, moment in bounds if moment]
+        return F.expr(" AND ".join([f"`{ts}` IS NOT NULL", *tests]))
 
     def onward(self) -> Period:
         """Everything from the period's start on."""

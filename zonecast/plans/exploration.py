@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from zonecast.functions.clock import month_of
 from zonecast.operators import exploration, ranking
 from zonecast.operators.grid import completeness, gaps
-from zonecast.session import checkpointed
+from zonecast.session import checkpointed, side_by_side
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
@@ -25,17 +25,17 @@ def grid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the demand of all zones for each day."""
-    return exploration.daily_totals(ZONE_DEMAND.read(spark, data_dir))
+    return exploration.daily_totals(exploration.dated_totals(ZONE_DEMAND.read(spark, data_dir)))
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the daily rhythm: mean demand by hour, overall and on weekdays against weekends."""
-    return exploration.hourly_means(ZONE_DEMAND.read(spark, data_dir))
+    return exploration.hourly_means(exploration.hourly_totals(ZONE_DEMAND.read(spark, data_dir)))
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the weekly rhythm: mean demand by day of the week."""
-    return exploration.weekday_means(ZONE_DEMAND.read(spark, data_dir))
+    return exploration.weekday_means(exploration.hourly_totals(ZONE_DEMAND.read(spark, data_dir)))
 
 
 def holiday_profile(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -79,16 +79,23 @@ def approx_demand_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Store all time and zone profiles of the grid, and return its headline figures."""
+    """Store all time and zone profiles of the grid, and return its headline figures.
+
+    The grid is summed up by hour, by demand and by zone, and the reports are made from those sums.
+    """
     grid = ZONE_DEMAND.read(spark, data_dir)
-    counts = checkpointed(exploration.demand_counts(grid))
-    zones = ranking.rank_zones(exploration.zone_statistics(grid), settings.gate)
+    hours, counts, zones = side_by_side(
+        spark,
+        lambda: checkpointed(exploration.dated_totals(grid)),
+        lambda: checkpointed(exploration.demand_counts(grid)),
+        lambda: ranking.rank_zones(exploration.zone_statistics(grid), settings.gate),
+    )
 
     reports = Workspace(spark, output_dir).write_all(
         demand_headlines=exploration.headline_figures(counts, zones),
-        daily_demand=exploration.daily_totals(grid),
-        hourly_profile=exploration.hourly_means(grid),
-        weekday_profile=exploration.weekday_means(grid),
+        daily_demand=exploration.daily_totals(hours),
+        hourly_profile=exploration.hourly_means(hours),
+        weekday_profile=exploration.weekday_means(hours),
         holiday_profile=holiday_profile(spark, data_dir, settings=settings),
         zone_pareto=_pareto(zones),
         zone_dispersion=zones.select(*_DISPERSION),

@@ -10,9 +10,10 @@ from zonecast.operators import exploration, playback
 from zonecast.operators.audit import logged_forecasts, observed_demand
 from zonecast.operators.ranking import rank_zones
 from zonecast.plans.inputs import champion_audit
+from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
-from zonecast.sources.workspace import Workspace, staged
+from zonecast.sources.workspace import Workspace
 
 
 def _production_log(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -24,8 +25,8 @@ def explorer_zone_summary(
 ) -> DataFrame:
     """Rank all zones by audited demand, and store that with the top zones, time profiles and histogram."""
     audit = champion_audit(spark, data_dir, settings)
-    demand = staged(observed_demand(audit))
-    ranked = rank_zones(exploration.zone_statistics(demand), settings.gate).select(
+    hours = checkpointed(exploration.hourly_totals(observed_demand(audit), "zone_id"))
+    ranked = rank_zones(exploration.zone_volumes(hours), settings.gate).select(
         "zone_id", "intervals", F.col("total_demand").alias("total_actual"), "mean_demand", "max_demand", "volume_rank"
     )
 
@@ -33,8 +34,8 @@ def explorer_zone_summary(
     tables = explorer.write_all(
         zones=ranked,
         top_zones=ranked.where(F.col("volume_rank") <= count),
-        by_hour=exploration.hourly_means(demand),
-        by_weekday=exploration.weekday_means(demand),
+        by_hour=exploration.hourly_means(hours),
+        by_weekday=exploration.weekday_means(hours),
         zone_mean_histogram=exploration.zone_mean_histogram(ranked),
     )
     return tables["zones"]
@@ -59,7 +60,10 @@ def replay_step(
     return playback.as_of(audit, clock or playback.middle_timestamp(audit), context=SLOTS_PER_DAY)
 
 
-def top_zone_series(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Follow actual against predicted demand through production for the month's busiest zone."""
-    grid = ZONE_DEMAND.read(spark, data_dir, settings.calendar.production)
-    return playback.busiest_zone_series(_production_log(spark, data_dir, settings), grid)
+def top_zone_series(
+    spark: SparkSession, data_dir: str, *, zone: int | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Follow actual against predicted demand through production for a zone, by default the month's busiest."""
+    if zone is None:
+        zone = playback.busiest_zone(ZONE_DEMAND.read(spark, data_dir, settings.calendar.production))
+    return playback.zone_forecasts(_production_log(spark, data_dir, settings), zone)

@@ -17,7 +17,7 @@ def raw_trip_profile(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The files, the columns, the missing values and the provider shares are stored as reports.
     """
-    trips = TRIPS.read_as_stored(spark, data_dir)
+    trips = DELIVERED_TRIPS.read_as_stored(spark, data_dir)
     reports = Workspace(spark, output_dir).write_all(
         trip_profile=profiling.delivery_profile(trips),
         trip_files=profiling.file_profile(trips),

@@ -8,80 +8,109 @@ from pyspark.sql import functions as F
 from zonecast.operators import accuracy, drift, gate, monitoring, playback
 from zonecast.operators.audit import audit_records
 from zonecast.operators.series import Series
+from zonecast.plans.development import Challenge, Development, registry_metrics
 from zonecast.plans.inputs import features_of
-from zonecast.plans.retraining import Challenge, challenge_with_longer_window
-from zonecast.plans.training import Development, registry_metrics
+from zonecast.session import side_by_side
 from zonecast.settings import DEFAULTS, AlertPolicy, Settings
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.stores import AuditTable
 from zonecast.sources.workspace import Workspace, staged
 
 
-def _deploy(development: Development, workspace: Workspace) -> None:
-    """Store what production starts from: the champion, its registry entry and its audit of the test days."""
-    development.crown(development.champion, ModelRegistry(workspace))
+def _deploy(development: Development, workspace: Workspace) -> float | None:
+    """Store the champion, its registry entry and its audit of the test days; returns its validation MAE."""
+    metrics = development.crown(development.champion, ModelRegistry(workspace))
     forecasts = development.champion.forecast(development.examples_of(development.calendar.test))
     AuditTable(workspace).replace(audit_records(forecasts, development.settings.versions.champion))
+    return metrics["MAE"]
 
 
-def _report_alerts(series: Series, entry: Row, policy: AlertPolicy, reports: Workspace) -> Row:
-    """Store rolling errors and alerts against a registered model's validation MAE; returns their summary."""
-    limited = monitoring.with_fixed_limit(series, entry.validation_metrics.get("MAE"), policy)
+def _report_alerts(series: Series, validation_mae: float | None, policy: AlertPolicy, reports: Workspace) -> Row:
+    """Store rolling errors and alerts against a model's validation MAE; returns their summary."""
+    limited = monitoring.with_fixed_limit(series, validation_mae, policy)
     watched = reports.write("alert_series", monitoring.alert_series(monitoring.with_alerts(limited, policy)))
     return reports.write("degradation", monitoring.alert_summary(watched)).first()
 
 
-def run_experiment(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Do the whole development run, from the grid to a gated challenger, and return the test days' audit.
-
-    Models, registry, lineage and audit go to the output folder, and the reports on baselines,
-    subgroups, rolling errors and drift to ``experiment`` inside it.
-    """
-    development = Development(spark, data_dir, settings)
-    workspace = Workspace(spark, output_dir)
-    _deploy(development, workspace)
-    models, audit = ModelRegistry(workspace), AuditTable(workspace).records()
-
-    reports, periods = workspace.folder("experiment"), (settings.calendar.fit, settings.calendar.test)
+def _deploy_and_report(development: Development, workspace: Workspace) -> None:
+    settings, reports = development.settings, workspace.folder("experiment")
+    validation_mae = _deploy(development, workspace)
+    periods = settings.calendar.fit, settings.calendar.test
     reports.write_all(
         model_comparison=development.against_baselines(),
         subgroup_metrics=development.by_subgroup(),
         drift_report=drift.report(development.examples, settings.drift.tested, *periods, settings.drift),
     )
-    _report_alerts(monitoring.model_series(audit), models.champion(), replace(settings.alerts, warm_up=0), reports)
+    series = monitoring.model_series(AuditTable(workspace).records())
+    _report_alerts(series, validation_mae, replace(settings.alerts, warm_up=0), reports)
 
-    challenge_with_longer_window(development, development.champion, models)
-    return audit
 
+def run_experiment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Do the whole development run, from the grid to a gated challenger, and return the test days' audit.
 
-def _monitor_month(audit: DataFrame, entry: Row, models: ModelRegistry, reports: Workspace, settings: Settings) -> None:
-    """Store the month's errors and alerts. Without an alert, record that the champion stays."""
-    series = monitoring.model_series(audit)
-    reports.write_all(
-        metrics=accuracy.audit_metrics(audit),
-        rolling_performance=monitoring.performance_series(series, settings.alerts),
-    )
-    if not _report_alerts(series, entry, settings.alerts, reports).degraded:
-        reason = f"no sustained degradation in {settings.calendar.production_month}: {gate.RETAIN}"
-        models.note_review(entry.model_version, reason, registry_metrics(audit))
-
-
-def _challenge_mid_month(features: DataFrame, models: ModelRegistry, reports: Workspace, settings: Settings) -> None:
-    """Gate a challenger that has seen the month's first half against whichever model serves by now."""
-    version, holdout = settings.versions.production_challenger, settings.calendar.production_holdout
-    rival = models.reinstate_rival_of(version)
-    challenge = Challenge(version, features, features, settings.calendar.production_retrain, settings)
-    both = challenge.beside(models.load(rival), features.where(holdout.contains("ts")))
-    forecasts = reports.write("holdout_forecasts", both.select("zone_id", "ts", "demand", "champion", "challenger"))
-    challenge.settle(forecasts, models, f"retrained in production and tested on {holdout}")
-
-    champion, challenger = (
-        audit_records(forecasts.withColumn("forecast", F.col(role)), name)
-        for role, name in (("champion", rival.model_version), ("challenger", version))
-    )
-    reports.write("holdout_errors", accuracy.error_spread(champion.unionByName(challenger)))
+    Models, registry, lineage and audit go to the output folder, and the reports on baselines,
+    subgroups, rolling errors and drift to ``experiment`` inside it.
+    """
+    development, workspace = Development(spark, data_dir, settings), Workspace(spark, output_dir)
+    side_by_side(spark, lambda: _deploy_and_report(development, workspace), lambda: development.challenge)
+    development.gate_challenger(development.champion, ModelRegistry(workspace))
+    return AuditTable(workspace).records()
+
+
+class _ProductionMonth:
+    """The steps of running the stored model through the production month, on features that are built once."""
+
+    def __init__(self, workspace: Workspace, data_dir: str, settings: Settings) -> None:
+        self.settings = settings
+        self.calendar = calendar = settings.calendar
+        self.models = ModelRegistry(workspace)
+        self.entry = self.models.entry(settings.versions.champion)
+        self.model = self.models.load(self.entry)
+        self.audit = AuditTable(workspace)
+        self.reports = workspace.folder(f"production/{calendar.production_month}")
+        self.periods = calendar.fit, calendar.production
+        self.features = staged(features_of(workspace.spark, data_dir, settings.features, *self.periods))
+        self.month = self.features.where(calendar.production.contains("ts"))
+
+    def serve(self) -> DataFrame:
+        """Merge the month's forecasts into the audit, and return them as stored."""
+        records = audit_records(self.model.forecast(self.month), self.entry.model_version, horizon=None)
+        self.audit.replace_from(self.calendar.production_month, records)
+        return self.audit.records(self.calendar.production_month)
+
+    def monitor(self, audit: DataFrame) -> None:
+        """Store the month's errors, drift and alerts. Without an alert, record that the champion stays."""
+        settings, series = self.settings, monitoring.model_series(audit)
+        self.reports.write_all(
+            metrics=accuracy.audit_metrics(audit),
+            rolling_performance=monitoring.performance_series(series, settings.alerts),
+            drift_report=drift.report(self.features, settings.drift.monitored, *self.periods, settings.drift),
+            busiest_zone=playback.zone_forecasts(audit, playback.busiest_zone(self.month)),
+        )
+        alerts = _report_alerts(series, self.entry.validation_metrics.get("MAE"), settings.alerts, self.reports)
+        if not alerts.degraded:
+            reason = f"no sustained degradation in {self.calendar.production_month}: {gate.RETAIN}"
+            self.models.note_review(self.entry.model_version, reason, registry_metrics(audit))
+
+    def retrain(self) -> Challenge:
+        """Fit a challenger on the month's first half."""
+        version = self.settings.versions.production_challenger
+        return Challenge(version, self.month, self.month, self.calendar.production_retrain, self.settings)
+
+    def decide(self, challenge: Challenge) -> None:
+        """Gate the challenger against whichever model serves by now, and store both models' errors."""
+        holdout, rival = self.calendar.production_holdout, self.models.reinstate_rival_of(challenge.version)
+        both = challenge.beside(self.models.load(rival), self.month.where(holdout.contains("ts")))
+        versions = {"champion": rival.model_version, "challenger": challenge.version}
+        forecasts = self.reports.write("holdout_forecasts", both.select("zone_id", "ts", "demand", *versions))
+        challenge.settle(forecasts, self.models, f"retrained in production and tested on {holdout}")
+
+        champion, challenger = (
+            audit_records(forecasts.withColumn("forecast", F.col(role)), version) for role, version in versions.items()
+        )
+        self.reports.write("holdout_errors", accuracy.error_spread(champion.unionByName(challenger)))
 
 
 def run_production_month(
@@ -92,27 +121,12 @@ def run_production_month(
     The output folder must hold what :func:`run_experiment` stored; the reports go to ``production``
     inside it. Without an output folder this is a trial run that deploys a model of its own first.
     """
-    calendar, version = settings.calendar, settings.versions.champion
     workspace = Workspace(spark, output_dir)
     if output_dir is None:
         _deploy(Development(spark, data_dir, settings), workspace)
 
-    models = ModelRegistry(workspace)
-    entry = models.entry(version)
-    model = models.load(entry)
-
-    periods = calendar.fit, calendar.production
-    features = staged(features_of(spark, data_dir, settings.features, *periods))
-    month = features.where(calendar.production.contains("ts"))
-    table = AuditTable(workspace)
-    table.replace_from(calendar.production_month, audit_records(model.forecast(month), version, horizon=None))
-    audit = table.records(calendar.production_month)
-
-    reports = workspace.folder(f"production/{calendar.production_month}")
-    _monitor_month(audit, entry, models, reports, settings)
-    reports.write_all(
-        drift_report=drift.report(features, settings.drift.monitored, *periods, settings.drift),
-        busiest_zone=playback.busiest_zone_series(audit, month),
-    )
-    _challenge_mid_month(month, models, reports, settings)
+    month = _ProductionMonth(workspace, data_dir, settings)
+    audit = month.serve()
+    challenge, _ = side_by_side(spark, month.retrain, lambda: month.monitor(audit))
+    month.decide(challenge)
     return audit

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 from zonecast.operators import gate, registry
 from zonecast.operators.audit import as_cells
 from zonecast.operators.features import add_features, grid_with
-from zonecast.operators.model import DemandModel, Trainer
-from zonecast.operators.ranking import high_demand_zones
-from zonecast.periods import Period
+from zonecast.plans.development import Challenge, Development, registry_metrics
 from zonecast.plans.inputs import champion_audit
 from zonecast.plans.monitoring import sustained_degradation
-from zonecast.plans.training import Development, registry_metrics, workspace_with_champion
-from zonecast.session import literal_rows
+from zonecast.session import literal_rows, side_by_side
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.tables import ZONE_DEMAND
@@ -26,55 +23,18 @@ _TRIGGER_OUTCOME = (
 )
 
 
-class Challenge:
-    """A challenger that is fitted on the examples of a training period, without early stopping."""
-
-    def __init__(
-        self, version: str, examples: DataFrame, grid: DataFrame, training: Period, settings: Settings
-    ) -> None:
-        self.version = version
-        self.training = training
-        self.policy = settings.gate
-        trainer = Trainer(examples, settings.features, training)
-        self.train_rows = trainer.train_rows
-        self.model = trainer.fit(settings.boosting)
-        self.high_zones = high_demand_zones(grid.where(training.contains("ts")), self.policy)
-
-    def beside(self, champion: DemandModel, holdout: DataFrame) -> DataFrame:
-        """The holdout rows with a ``champion`` and a ``challenger`` forecast."""
-        return self.model.forecast(champion.forecast(holdout, "champion"), "challenger")
-
-    def settle(self, forecasts: DataFrame, models: ModelRegistry, occasion: str) -> DataFrame:
-        """Gate both models' forecasts, store the verdict, and enter it in the registry and its lineage."""
-        verdict = gate.judge_one(forecasts, self.version, self.high_zones, self.policy).withColumns(
-            {
-                "train_rows": F.lit(self.train_rows).cast("long"),
-                "holdout_rows": F.col("n"),
-                "high_zones": self.high_zones.agg(F.count("*")).scalar(),
-            }
-        )
-        stored = models.workspace.write(f"gate_verdicts/{self.version}", verdict.drop("n"))
-        models.record_verdict(stored.first(), self.model, self.training, occasion)
-        models.write_lineage()
-        return stored
-
-
-def challenge_with_longer_window(development: Development, champion: DemandModel, models: ModelRegistry) -> DataFrame:
-    """Let a model that has seen the validation days too challenge the champion; returns the verdict."""
-    settings = development.settings
-    training, holdout = settings.calendar.retrain, settings.calendar.retrain_holdout
-    challenge = Challenge(settings.versions.challenger, development.examples, development.grid, training, settings)
-    forecasts = challenge.beside(champion, development.examples_of(holdout))
-    return challenge.settle(forecasts, models, f"retrained on a longer window and tested on {holdout}")
-
-
 def retrain_and_gate(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Retrain on a longer window, and gate that against the champion stored in the output folder."""
-    models = ModelRegistry(workspace_with_champion(spark, data_dir, output_dir, settings))
+    """Retrain on a longer window, and gate that against the champion stored in the output folder.
+
+    Without an output folder this is a trial run that trains a champion of its own too.
+    """
+    models, development = ModelRegistry(Workspace(spark, output_dir)), Development(spark, data_dir, settings)
+    if output_dir is None:
+        side_by_side(spark, lambda: development.crown(development.champion, models), lambda: development.challenge)
     champion = models.load(models.reinstate_rival_of(settings.versions.challenger))
-    return challenge_with_longer_window(Development(spark, data_dir, settings), champion, models).select(
+    return development.gate_challenger(champion, models).select(
         "train_rows",
         "holdout_rows",
         "high_zones",

@@ -1,14 +1,18 @@
-"""Jobs that answer forecast requests in bulk."""
+"""Jobs that forecast in bulk: for a table of requests, for the coming quarter-hour, or for a whole month."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.functions.rounding import hundredths
 from zonecast.operators import requests
-from zonecast.plans.training import workspace_with_champion
+from zonecast.operators.audit import audit_records
+from zonecast.periods import Period
+from zonecast.plans.development import workspace_with_champion
+from zonecast.plans.inputs import features_of
 from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.model_registry import ModelRegistry
+from zonecast.sources.stores import AuditTable
 from zonecast.sources.tables import FORECAST_REQUESTS, ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
 
@@ -67,3 +71,24 @@ def forecast_next_interval(
     version, model = ModelRegistry(workspace).load_champion()
     forecasts = model.forecast(requests.next_interval(ZONE_DEMAND.read(spark, data_dir), settings.features))
     return workspace.write("next_forecasts", _published(forecasts, version, "zone_id", "ts", "last_demand"))
+
+
+def forecast_month(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    month: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Replay a month through the champion stored in the output folder, and make that the month's audit.
+
+    Every quarter-hour is forecast from the demand before it. Other months of the audit stay as they are.
+    """
+    month = month or settings.calendar.production_month
+    workspace = workspace_with_champion(spark, data_dir, output_dir, settings)
+    version, model = ModelRegistry(workspace).load_champion()
+    forecasts = model.forecast(features_of(spark, data_dir, settings.features, Period.month(month)))
+    table = AuditTable(workspace)
+    table.replace_month(month, audit_records(forecasts, version))
+    return table.records(month)

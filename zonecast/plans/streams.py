@@ -1,7 +1,8 @@
 """Jobs that run a stream over all input there is and return its table.
 
 Run again with the same output folder, a job goes on where it stopped. Streams that take rows in any
-order read the input table itself; those that need time order are fed a replay of it.
+order read the input table itself. Those that need time order are fed a replay of it, unless ``live``
+says that its files arrive in order; then each run takes the files that are new.
 """
 
 from datetime import datetime, timedelta
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zonecast.operators.audit import attempts_and_actuals
 from zonecast.periods import Period
-from zonecast.plans.training import workspace_with_champion
+from zonecast.plans.development import workspace_with_champion
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import PREDICTION_LOG, RECEIVED_TRIPS, REGISTRY_EVENTS, RERUN_FORECASTS, ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
@@ -46,12 +47,15 @@ def stream_closed_grid(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    live: bool = False,
     delivery_days: int = 20,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish each quarter-hour of the trip feed once, zeros included, and set aside trips that come too late."""
     months = settings.calendar.all_months
     job = ClosedGrid(Workspace(spark, output_dir), months)
+    if live:
+        return job.catch_up(RECEIVED_TRIPS.stream(spark, data_dir))
     job.replay(RECEIVED_TRIPS.read(spark, data_dir), "received_at", _cuts(months, delivery_days))
     return job.close()
 
@@ -69,11 +73,14 @@ def stream_features(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    live: bool = False,
     delivery_days: int = 20,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep a week of history per zone and append the model's features as each quarter-hour arrives."""
     job = LiveFeatures(Workspace(spark, output_dir), settings.features)
+    if live:
+        return job.catch_up(ZONE_DEMAND.stream(spark, data_dir))
     return job.replay(ZONE_DEMAND.read(spark, data_dir), "ts", _cuts(settings.calendar.all_months, delivery_days))
 
 
@@ -82,12 +89,15 @@ def stream_forecast_audit(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    live: bool = False,
     delivery_days: int = 3,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Forecast the test days from a stream with the champion stored in the output folder, and log them."""
     test, spec = settings.calendar.test, settings.features
     job = LiveForecastAudit(workspace_with_champion(spark, data_dir, output_dir, settings), spec, test)
+    if live:
+        return job.catch_up(ZONE_DEMAND.stream(spark, data_dir))
     history = ZONE_DEMAND.read(spark, data_dir, test.with_history(spec.reach))
     return job.replay(history, "ts", _cuts(test, delivery_days))
 
@@ -125,6 +135,7 @@ def continual_learning_loop(
     data_dir: str,
     output_dir: str | None = None,
     *,
+    live: bool = False,
     delivery_days: int = 7,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
@@ -134,6 +145,9 @@ def continual_learning_loop(
     served each quarter-hour; the registry and its lineage say why.
     """
     job = ContinualLearning(workspace_with_champion(spark, data_dir, output_dir, settings), settings)
-    audit = job.replay(ZONE_DEMAND.read(spark, data_dir), "ts", _cuts(settings.calendar.production, delivery_days))
+    if live:
+        job.catch_up(ZONE_DEMAND.stream(spark, data_dir))
+    else:
+        job.replay(ZONE_DEMAND.read(spark, data_dir), "ts", _cuts(settings.calendar.production, delivery_days))
     job.models.write_lineage()
-    return audit
+    return job.result()

@@ -1,87 +1,22 @@
 """Jobs that train the champion and examine it."""
 
 from dataclasses import replace
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.functions.metrics import METRIC_LABELS
-from zonecast.operators import accuracy, registry
-from zonecast.operators.audit import unrounded_records
-from zonecast.operators.baselines import BASELINES, add_baselines, fit_seasonal
-from zonecast.operators.features import drop_burn_in
+from zonecast.operators import accuracy
 from zonecast.operators.grid import split_by_time
-from zonecast.operators.model import DemandModel, Trainer
-from zonecast.operators.ranking import high_demand_zones
-from zonecast.periods import Period
-from zonecast.plans.inputs import features_of
-from zonecast.session import checkpointed, literal_rows
+from zonecast.plans.development import Development
+from zonecast.session import literal_rows, side_by_side
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.model_registry import ModelRegistry
-from zonecast.sources.tables import ZONE_DEMAND
-from zonecast.sources.workspace import Workspace, staged
+from zonecast.sources.workspace import Workspace
 
 TOP_FEATURES = 10
 
 
-def registry_metrics(audit: DataFrame) -> dict[str, float | None]:
-    """The overall metrics of audit rows, under the names that the registry keeps them by."""
-    metrics = accuracy.audit_metrics(audit).first()
-    return {label: metrics[name] for name, label in METRIC_LABELS.items()}
-
-
-class Development:
-    """The steps of developing a champion on the first month. Each runs at most once, when it is needed."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings) -> None:
-        self.settings = settings
-        self.calendar = calendar = settings.calendar
-        periods = calendar.fit, calendar.validation, calendar.test, calendar.retrain, calendar.retrain_holdout
-        self.grid = ZONE_DEMAND.read(spark, data_dir, *periods)
-        self._features = features_of(spark, data_dir, settings.features, *periods)
-
-    @cached_property
-    def examples(self) -> DataFrame:
-        """The rows of all development periods that have a week of history, with their features."""
-        return staged(drop_burn_in(self._features, self.settings.features))
-
-    def examples_of(self, period: Period) -> DataFrame:
-        return self.examples.where(period.contains("ts"))
-
-    @cached_property
-    def trainer(self) -> Trainer:
-        return Trainer(self.examples, self.settings.features, self.calendar.fit, self.calendar.validation)
-
-    @cached_property
-    def champion(self) -> DemandModel:
-        return self.trainer.fit(self.settings.boosting)
-
-    def evaluate(self, model: DemandModel, period: Period) -> DataFrame:
-        """A model's unrounded forecasts of a period's examples, beside what happened."""
-        return unrounded_records(model.forecast(self.examples_of(period)), self.settings.versions.champion)
-
-    def crown(self, model: DemandModel, models: ModelRegistry) -> None:
-        """Store a model and register it as the champion, with its validation metrics."""
-        fit, validation = self.calendar.fit, self.calendar.validation
-        metrics = registry_metrics(self.evaluate(model, validation))
-        reason = f"{model.trees.getNumTrees} trees of depth {model.trees.getMaxDepth()}, validated on {validation}"
-        models.register(self.settings.versions.champion, model, fit, metrics, registry.CHAMPION, reason)
-
-    def against_baselines(self) -> DataFrame:
-        """The champion and the baselines on the test examples that all of them can forecast."""
-        lookup = checkpointed(fit_seasonal(self.examples_of(self.calendar.fit)))
-        tested = self.examples_of(self.calendar.test).where(F.col("lag_1").isNotNull())
-        forecasts = add_baselines(self.champion.forecast(tested, "learned"), lookup)
-        return accuracy.compare_models(forecasts, [*BASELINES, "learned"])
-
-    def by_subgroup(self) -> DataFrame:
-        """The champion's test metrics per subgroup of zones and hours."""
-        policy = self.settings.gate
-        high_zones = high_demand_zones(self.grid.where(self.calendar.fit.contains("ts")), policy)
-        return accuracy.subgroup_metrics(self.evaluate(self.champion, self.calendar.test), high_zones, policy)
-
-
 def train_champion(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -93,20 +28,6 @@ def train_champion(
     return forecasts.select("zone_id", "ts", "split", "demand", "predicted_demand")
 
 
-def workspace_with_champion(
-    spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings
-) -> Workspace:
-    """The workspace for a job that needs a stored champion.
-
-    A given ``output_dir`` is taken as it is, and the job fails if it holds no champion. Without one
-    the job is a trial run, which gets a new workspace with a champion trained on the spot.
-    """
-    workspace = Workspace(spark, output_dir)
-    if output_dir is None:
-        train_champion(spark, data_dir, workspace.root, settings=settings)
-    return workspace
-
-
 def model_vs_baselines(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Train a champion and see whether it beats the three baselines on the same test rows."""
     return Development(spark, data_dir, settings).against_baselines()
@@ -139,7 +60,8 @@ def tune_champion(
     development = Development(spark, data_dir, settings)
     trainer, depths = development.trainer, sorted(settings.boosting.candidate_depths)
     trainer.require_validation()
-    candidates = {depth: trainer.fit(replace(settings.boosting, max_depth=depth)) for depth in depths}
+    fits = (partial(trainer.fit, replace(settings.boosting, max_depth=depth)) for depth in depths)
+    candidates = dict(zip(depths, side_by_side(spark, *fits), strict=True))
 
     forecasts = development.examples_of(settings.calendar.validation).withColumn("naive", F.col("lag_1"))
     for depth, model in candidates.items():

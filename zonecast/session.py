@@ -2,9 +2,11 @@
 
 import json
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,12 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM does not compile larger methods, which long custom feature lists would otherwise produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Recording the Python line of every column operation triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream runs the same few hundred generated classes in every batch; by default only 100 are kept.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:MetaspaceSize=512m"
 
 
 def get_session(master: str | None = None, config: Mapping[str, Any] | None = None) -> SparkSession:
@@ -26,6 +33,19 @@ def get_session(master: str | None = None, config: Mapping[str, Any] | None = No
     return builder.config(map={**_SESSION_DEFAULTS, **(config or {})}).getOrCreate()
 
 
+def local_session(cores: int, memory: str = "4g", config: Mapping[str, Any] | None = None) -> SparkSession:
+    """A session on one machine, sized for tables of megabytes where Spark's defaults expect terabytes."""
+    sizing = {
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
+        "spark.sql.shuffle.partitions": cores,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return get_session(f"local[{cores}]", {**sizing, **(config or {})})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -45,9 +65,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps, run at once so that the tail of one job leaves no executor idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
     """A handful of records, such as labels or decisions, as a frame that needs no Python worker."""
-    records = F.from_json(
-        F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>", {"mode": "FAILFAST"}
-    )
+    records = F.from_json(F.lit(json.dumps(list(rows), default=str)), f"array<struct<{schema}>>", {"mode": "FAILFAST"})
     return spark.range(0, 1, numPartitions=1).select(F.inline(records))

@@ -24,17 +24,18 @@ def parse(files: DataFrame) -> DataFrame:
     marker = F.xxhash64("body").cast("string")
     wrapped = F.concat(F.lit('{"parts":['), "body", F.lit(',{"'), marker, F.lit('":{}}]}'))
     # As the input of a generator, the text is parsed once however many expressions use the result.
-    parsed = files.select("registry_id", marker.alias("marker"), F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
-    complete = F.isnull("corrupt") & (F.array_size("parts") == 2) & F.map_contains_key(F.get("parts", 1), F.col("marker"))
+    envelope = F.inline(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
+    parsed = files.select("registry_id", marker.alias("marker"), envelope)
+    marker_is_second = (F.array_size("parts") == 2) & F.map_contains_key(F.get("parts", 1), F.col("marker"))
+    complete = F.isnull("corrupt") & marker_is_second
     return parsed.select("registry_id", F.when(complete, F.map_entries(F.get("parts", 0))).alias("entries"))
 
 
 def entries(files: DataFrame) -> DataFrame:
     """One row per entry of each readable registry, numbered from 1 by ``entry_no``."""
     exploded = parse(files).select("registry_id", F.posexplode("entries").alias("position", "entry"))
-    return exploded.select(
-        "registry_id", F.col("entry.key").alias("model_version"), (F.col("position") + 1).alias("entry_no"), "entry.value.*"
-    )
+    entry_no = (F.col("position") + 1).alias("entry_no")
+    return exploded.select("registry_id", F.col("entry.key").alias("model_version"), entry_no, "entry.value.*")
 
 
 def serving_models(files: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The input tables and their schemas.
 
-A data folder holds each table as ``<name>.parquet``, either one file or a folder of files.
+A data folder holds each table as ``<name>.parquet``, either one file or a folder of files. Files may
+have more columns than a job needs, spelled in any case and of any type that can be cast.
 """
 
 import re
@@ -15,6 +16,8 @@ from zonecast.functions.clock import first_day_of
 from zonecast.periods import Period, in_any
 from zonecast.sources import folders
 
+_MONTH_IN_FILE_NAME = r"([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet$"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -45,6 +48,10 @@ class Table:
             raise MissingInputError(f"table {self.name} not found at {path}")
         stored = spark.read.parquet(path)
         missing = set(self.types) - {column.lower() for column in stored.columns}
+        # Monthly deliveries may name their month in the file instead, like rides_2025-01.parquet.
+        if "source_month" in missing and all(re.search(_MONTH_IN_FILE_NAME, file) for file in stored.inputFiles()):
+            stored = stored.withColumn("source_month", F.regexp_extract("_metadata.file_name", _MONTH_IN_FILE_NAME, 1))
+            missing.remove("source_month")
         if missing:
             raise MissingInputError(f"table {self.name} at {path} lacks {', '.join(sorted(missing))}")
         return stored
@@ -71,7 +78,7 @@ class Table:
         return self._declared(reader.parquet(f"{folder}/{{{self.name}.parquet}}"))
 
     def _declared(self, stored: DataFrame) -> DataFrame:
-        return stored.select(*(F.col(column).cast(kind).alias(column) for column, kind in self.types.items()))
+        return stored.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in self.types.items()))
 
 
 TRIPS = Table(

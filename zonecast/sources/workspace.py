@@ -1,21 +1,22 @@
 """The output folder of a job, and the Parquet tables in it."""
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import MissingInputError
 from zonecast.functions.clock import day_of
-from zonecast.session import literal_rows, shared_folder
+from zonecast.session import literal_rows, shared_folder, side_by_side
 from zonecast.sources import folders
 
 
 def parquet_writer(frame: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
-    """A writer for the format of all stored tables: snappy Parquet."""
-    return frame.write.format("parquet").option("compression", "snappy").mode(mode)
+    """A writer for the format of all stored tables: snappy Parquet, with a marker once it is complete."""
+    writer = frame.write.format("parquet").option("compression", "snappy").mode(mode)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 class Workspace:
@@ -51,11 +52,9 @@ class Workspace:
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
-        """Store independent tables side by side, so that the tail of one job leaves no executor idle."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            in_this_session = inheritable_thread_target(self.spark)
-            pending = {name: pool.submit(in_this_session(self.write), name, frame) for name, frame in tables.items()}
-        return {name: stored.result() for name, stored in pending.items()}
+        """Store independent tables side by side, and return them as stored."""
+        writes = (partial(self.write, name, frame) for name, frame in tables.items())
+        return dict(zip(tables, side_by_side(self.spark, *writes), strict=True))
 
     def read(self, name: str) -> DataFrame:
         """A table that an earlier job must have written."""
@@ -156,16 +155,48 @@ class BatchTable:
         return self.workspace.read_or_empty(self.name, f"{self.schema}, batch_id bigint")
 
     def read(self) -> DataFrame:
-        """All rows, for a table that is only appended to."""
+        """The rows of all batches."""
         return self.read_with_batch().drop("batch_id")
 
-    def latest(self, *keys: str, before: int | None = None) -> DataFrame:
-        """The newest row of each key, for a table whose batches hold the rows that they changed."""
-        rows = self.read_with_batch()
-        if before is not None:
-            rows = rows.where(F.col("batch_id") < before)
-        values = [column for column in rows.columns if column not in (*keys, "batch_id")]
-        return rows.groupBy(*keys).agg(*(F.max_by(column, "batch_id").alias(column) for column in values))
-
     def _folder(self, batch_id: int) -> str:
         return f"{self.name}/batch_id={batch_id}"
+
+
+class ChangeTable(BatchTable):
+    """A table with one row per key, to which each batch writes only the rows that it changed.
+
+    Every ``FULL_EVERY``-th batch stores all rows instead. However long the stream has run, a reader
+    opens no more folders than that, and the folders before the last full one may be expired.
+    """
+
+    FULL_EVERY = 64
+
+    def __init__(self, workspace: Workspace, name: str, schema: str, keys: Sequence[str]) -> None:
+        super().__init__(workspace, name, schema)
+        self.keys = keys
+
+    def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id > 0 and batch_id % self.FULL_EVERY == 0:
+            changes = rows.withColumn("batch_id", F.lit(batch_id))
+            rows = self._newest(self._since_full(batch_id - 1).unionByName(changes))
+        return super().put(rows, batch_id)
+
+    def as_of(self, batch_id: int) -> DataFrame:
+        """The table after that batch; empty before the first."""
+        if batch_id < 0 or batch_id % self.FULL_EVERY == 0:
+            return self.get(batch_id)
+        return self._newest(self._since_full(batch_id))
+
+    def read(self) -> DataFrame:
+        """The table after the last batch that was written to the end."""
+        return self.as_of(next(filter(self.is_complete, reversed(self.batch_ids())), -1))
+
+    def _since_full(self, batch_id: int) -> DataFrame:
+        path, first = self.workspace.path, batch_id - batch_id % self.FULL_EVERY
+        reader = self.workspace.spark.read.schema(f"{self.schema}, batch_id bigint").option("basePath", path(self.name))
+        return reader.parquet(*(path(self._folder(number)) for number in range(first, batch_id + 1)))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        columns = changes.drop("batch_id").columns
+        values = (F.max_by(column, "batch_id").alias(column) for column in columns if column not in self.keys)
+        return changes.groupBy(*self.keys).agg(*values).select(*columns)

@@ -97,7 +97,8 @@ class ContinualLearning(StreamJob):
             state = self._decide(state, training, holdout, known_until)
 
     def _first_alert(self, state: LoopState) -> datetime | None:
-        series = monitoring.merge_intervals(self._errors.read()).where(Period(state.watched_from).contains(monitoring.TIME))
+        errors = self._errors.read().where(Period(state.watched_from).contains(monitoring.TIME))
+        series = monitoring.merge_intervals(errors)
         limited = monitoring.with_fixed_limit(series, state.baseline_mae, self.settings.alerts)
         return monitoring.alert_summary(monitoring.with_alerts(limited, self.settings.alerts)).first().first_alert
 

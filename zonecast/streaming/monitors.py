@@ -12,7 +12,7 @@ from zonecast.periods import Period, in_any
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import DriftPolicy, Settings
 from zonecast.sources.tables import REGISTRY_EVENTS
-from zonecast.sources.workspace import BatchTable, Workspace
+from zonecast.sources.workspace import BatchTable, ChangeTable, Workspace
 from zonecast.streaming.job import StreamJob
 
 
@@ -25,14 +25,14 @@ class DelayedActuals(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace, "delayed_actuals")
-        self.audit = BatchTable(self.home, "audit", audit.OUTCOME_SCHEMA)
+        self.audit = ChangeTable(self.home, "audit", audit.OUTCOME_SCHEMA, ["zone_id", "prediction_timestamp"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         records = audit.outcomes(audit.match_attempts(stream))
         return records.writeStream.outputMode("update").foreachBatch(self.audit.put)
 
     def result(self) -> DataFrame:
-        return self.audit.latest("zone_id", "prediction_timestamp")
+        return self.audit.read()
 
 
 class DegradationMonitor(StreamJob):
@@ -46,10 +46,9 @@ class DegradationMonitor(StreamJob):
     def __init__(self, workspace: Workspace, settings: Settings) -> None:
         super().__init__(workspace, "degradation_monitor")
         self.settings = settings
-        self.monitor = BatchTable(
-            self.home, "monitor", "prediction_timestamp timestamp_ntz, zones bigint, rolling_mae double, alert boolean"
-        )
-        self._errors = BatchTable(self.home, "errors", monitoring.INTERVAL_SCHEMA)
+        schema = "prediction_timestamp timestamp_ntz, zones bigint, rolling_mae double, alert boolean"
+        self.monitor = ChangeTable(self.home, "monitor", schema, [monitoring.TIME])
+        self._errors = ChangeTable(self.home, "errors", monitoring.INTERVAL_SCHEMA, monitoring.INTERVAL)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         calendar = self.settings.calendar
@@ -58,14 +57,14 @@ class DegradationMonitor(StreamJob):
         return intervals.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
-        return self.monitor.latest(monitoring.TIME)
+        return self.monitor.read()
 
     def _publish(self, changed_intervals: DataFrame, batch_id: int) -> None:
         self._errors.put(changed_intervals, batch_id)
-        series = monitoring.merge_intervals(self._errors.latest(*monitoring.INTERVAL))
+        series = monitoring.merge_intervals(self._errors.as_of(batch_id))
         watched = monitoring.watch_production(series, self.settings.calendar, self.settings.alerts)
         current = watched.select(monitoring.TIME, F.col("n").alias("zones"), "rolling_mae", "alert")
-        self.monitor.put(current.exceptAll(self.monitor.latest(monitoring.TIME, before=batch_id)), batch_id)
+        self.monitor.put(current.exceptAll(self.monitor.as_of(batch_id - 1)), batch_id)
 
 
 class DailyDrift(StreamJob):
@@ -75,9 +74,8 @@ class DailyDrift(StreamJob):
         super().__init__(workspace, "daily_drift")
         self.period = period
         self.policy = policy
-        self.scores = BatchTable(
-            self.home, "scores", "demand_date date, current_rows bigint, psi double, psi_status string"
-        )
+        schema = "demand_date date, current_rows bigint, psi double, psi_status string"
+        self.scores = ChangeTable(self.home, "scores", schema, ["demand_date"])
         if self.home.is_complete("reference"):
             self.reference = drift.BinnedReference(**self.home.read("reference").first().asDict())
         else:
@@ -89,7 +87,7 @@ class DailyDrift(StreamJob):
         return drift.with_psi_verdict(days, self.policy).writeStream.outputMode("update").foreachBatch(self.scores.put)
 
     def result(self) -> DataFrame:
-        return self.scores.latest("demand_date")
+        return self.scores.read()
 
 
 class ServingModels(StreamJob):
@@ -102,20 +100,21 @@ class ServingModels(StreamJob):
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace, "serving_models")
         self.events = BatchTable(self.home, "events", REGISTRY_EVENTS.schema)
-        self.champions = BatchTable(
+        self.champions = ChangeTable(
             self.home,
             "champions",
             "registry_id bigint, event_count bigint, last_event_at timestamp_ntz, "
             "champion_version string, artifact_path string",
+            ["registry_id"],
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._update)
 
     def result(self) -> DataFrame:
-        return self.champions.latest("registry_id")
+        return self.champions.read()
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.events.put(batch, batch_id).select("registry_id").distinct()
+        touched = self.events.put(batch.dropDuplicates(["event_id"]), batch_id).select("registry_id").distinct()
         history = salted_join(self.events.read(), touched, ["registry_id"], spread_by="event_id")
         self.champions.put(registry.serving_models(checkpointed(history)), batch_id)

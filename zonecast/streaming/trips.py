@@ -13,7 +13,7 @@ from zonecast.operators.grid import count_requests, fill_grid, requests_in
 from zonecast.periods import Period
 from zonecast.session import literal_rows
 from zonecast.sources.tables import RECEIVED_TRIPS, ZONE_DEMAND
-from zonecast.sources.workspace import BatchTable, Workspace
+from zonecast.sources.workspace import BatchTable, ChangeTable, Workspace
 from zonecast.streaming.job import StreamJob
 
 
@@ -26,14 +26,14 @@ class LiveCounts(StreamJob):
     def __init__(self, workspace: Workspace, period: Period) -> None:
         super().__init__(workspace, "live_counts")
         self.period = period
-        self.counts = BatchTable(self.home, "counts", ZONE_DEMAND.schema)
+        self.counts = ChangeTable(self.home, "counts", ZONE_DEMAND.schema, ["zone_id", "ts"])
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         counts = count_requests(requests_in(stream, self.period))
         return counts.writeStream.outputMode("update").foreachBatch(self.counts.put)
 
     def result(self) -> DataFrame:
-        return self.counts.latest("zone_id", "ts")
+        return self.counts.read()
 
 
 class SettledCounts(StreamJob):
@@ -54,9 +54,9 @@ class SettledCounts(StreamJob):
         seconds = int(self.delay.total_seconds())
         plausible = requests_in(stream.where(asked <= received + seconds), self.period)
         # A watermark needs instants. Reading the wall clock as UTC gives them without daylight-saving jumps.
-        timed = plausible.withColumn("instant", F.timestamp_seconds(asked)).withWatermark("instant", f"{seconds} seconds")
-        counts = count_requests(timed, F.window("instant", "15 minutes")).drop("window")
-        return counts.writeStream.format("parquet").option("path", self.home.path("counts"))
+        timed = plausible.withColumn("instant", F.timestamp_seconds(asked))
+        counts = count_requests(timed.withWatermark("instant", f"{seconds} seconds"), F.window("instant", "15 minutes"))
+        return counts.drop("window").writeStream.format("parquet").option("path", self.home.path("counts"))
 
     def result(self) -> DataFrame:
         return self.home.read_or_empty("counts", ZONE_DEMAND.schema)
@@ -138,7 +138,7 @@ class MovingAverageAudit(StreamJob):
         super().__init__(workspace, "moving_average_audit")
         self.period = period
         self.length = length
-        self.audit = BatchTable(self.home, "audit", OUTCOME_SCHEMA)
+        self.audit = ChangeTable(self.home, "audit", OUTCOME_SCHEMA, ["zone_id", "prediction_timestamp"])
         self._counts = BatchTable(self.home, "counts", "zone_id bigint, slot bigint, demand int")
         self._spans = BatchTable(
             self.home, "spans", "zone_id bigint, first bigint, last bigint, old_first bigint, old_last bigint"
@@ -148,7 +148,7 @@ class MovingAverageAudit(StreamJob):
         return requests_in(stream, self.period).writeStream.foreachBatch(self._revise)
 
     def result(self) -> DataFrame:
-        return self.audit.latest("zone_id", "prediction_timestamp")
+        return self.audit.read()
 
     def _revise(self, requests: DataFrame, batch_id: int) -> None:
         counts = count_requests(requests).select("zone_id", slot_of("ts").alias("slot"), "demand")
