@@ -37,13 +37,13 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Sequence]) -> DataFr
     return spark.createDataFrame(_arrow(table, rows), table.schema)
 
 
-def deliver(data_dir: Path, table: Table, rows: Iterable[Sequence]) -> str:
+def deliver(data_dir: Path, table: Table, rows: Iterable[Sequence], name: str | None = None) -> str:
     """Add one file of rows to a table of the data folder, and return that folder."""
     folder = Path(table.path(data_dir))
     folder.mkdir(parents=True, exist_ok=True)
     # A running stream overlooks names that start with an underscore, so it never sees half a file.
     pq.write_table(_arrow(table, rows), folder / "_arriving")
-    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    (folder / "_arriving").rename(folder / f"{name or uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

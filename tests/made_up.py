@@ -167,7 +167,12 @@ def registry_files() -> list[tuple]:
         "validation_metrics": {"MAE": 4, "RMSE": 7.25e0},
         "reason": " padded ",
     }
-    sparse = {"status": "champion", "training_period": ["2025-01-08"], "features": None, "validation_metrics": {"mae": 1}}
+    sparse = {
+        "status": "champion",
+        "training_period": ["2025-01-08"],
+        "features": None,
+        "validation_metrics": {"mae": 1},
+    }
     whole = json.dumps({"z": {"status": "archived"}, "b.c": full, "a": sparse})
     bodies = [
         *(whole, f" \n{whole}\t", json.dumps({"ü": sparse, "": full}, ensure_ascii=False), "{}", '{"v": {}}'),

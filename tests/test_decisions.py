@@ -21,7 +21,8 @@ def audit_with_errors(spark, *stretches):
 def test_rounding_goes_to_the_even_neighbour_despite_noise(spark):
     values = literal_rows(spark, [{"x": x} for x in (0.125, 0.375, -0.125, -0.001)], "x double")
     assert [str(row[0]) for row in values.select(hundredths(F.col("x"))).collect()] == ["0.12", "0.38", "-0.12", "0.0"]
-    assert values.select(half_even(F.lit(0.12505) + 1e-16, 4), half_even(F.lit(0.12515) - 1e-16, 4)).first() == (0.125, 0.1252)
+    noisy_ties = half_even(F.lit(0.12505) + 1e-16, 4), half_even(F.lit(0.12515) - 1e-16, 4)
+    assert values.select(*noisy_ties).first() == (0.125, 0.1252)
 
 
 def test_metrics_take_negative_forecasts_as_zero(spark):
@@ -79,7 +80,8 @@ def test_the_earliest_of_equal_windows_is_the_peak(spark):
 def test_the_gate_at_its_limits(spark, overall, in_high_zones, passed):
     names = ("champion_mae", "challenger_mae", "champion_high_mae", "challenger_high_mae")
     maes = dict(zip(names, (*overall, *in_high_zones), strict=True))
-    verdict = gate.with_verdict(literal_rows(spark, [maes], ", ".join(f"{name} double" for name in names)), GatePolicy()).first()
+    schema = ", ".join(f"{name} double" for name in names)
+    verdict = gate.with_verdict(literal_rows(spark, [maes], schema), GatePolicy()).first()
     assert (verdict.passed_overall, verdict.passed_high_zones, verdict.promoted) == (*passed, all(passed))
     assert verdict.reason.count("failed") == passed.count(False)
 

@@ -33,7 +33,8 @@ def assert_ranks_within(estimate, values, levels, rank_error):
     assert estimate.n == len(values)
     for name, level in levels.items():
         assert estimate[name] in values
-        assert np.sum(values < estimate[name]) - slack <= level * len(values) <= np.sum(values <= estimate[name]) + slack
+        below, at_or_below = np.sum(values < estimate[name]), np.sum(values <= estimate[name])
+        assert below - slack <= level * len(values) <= at_or_below + slack
 
 
 def test_trip_coverage(spark, data_dir):

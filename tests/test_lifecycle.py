@@ -28,7 +28,8 @@ def grid_rows(change_day: int) -> list[tuple]:
     def demand(zone: int, step: int) -> int:
         return 10 * zone + rng.randint(0, 6) + (30 if step >= change_day * DAY and step % 4 == 0 else 0)
 
-    return [row for zone in ZONES for row in series(zone, "2025-01-01", (demand(zone, step) for step in range(59 * DAY)))]
+    steps = range(59 * DAY)
+    return [row for zone in ZONES for row in series(zone, "2025-01-01", (demand(zone, step) for step in steps))]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,8 @@ def test_from_experiment_to_a_promotion_in_production(spark, changing_dir, tmp_p
 
     for _ in range(2):
         february = lifecycle.run_production_month(spark, changing_dir, tmp_path, settings=SETTINGS)
-        assert february.where("prediction_horizon IS NULL AND model_version = 'model_v1'").count() == len(ZONES) * 28 * DAY
+        logged = february.where("prediction_horizon IS NULL AND model_version = 'model_v1'")
+        assert logged.count() == len(ZONES) * 28 * DAY
         assert statuses(workspace) == {"model_v1": "archived", "model_v2": "rejected", "model_v3": "champion"}
     assert_same_rows(AuditTable(workspace).records("2025-01"), january)
 
@@ -80,7 +82,9 @@ def test_a_calm_month_records_that_the_champion_stays(spark, tmp_path):
 def test_a_longer_window_wins_if_demand_changed_in_it_and_wins_again_on_a_rerun(spark, tmp_path):
     data_dir, workspace = deliver(tmp_path / "in", ZONE_DEMAND, grid_rows(change_day=20)), Workspace(spark, tmp_path)
     training.train_champion(spark, data_dir, tmp_path, settings=SETTINGS)
-    first, second = (retraining.retrain_and_gate(spark, data_dir, tmp_path, settings=SETTINGS).first() for _ in range(2))
+    first, second = (
+        retraining.retrain_and_gate(spark, data_dir, tmp_path, settings=SETTINGS).first() for _ in range(2)
+    )
     assert first == second and first.promoted
     assert (first.train_rows, first.holdout_rows, first.high_zones) == (len(ZONES) * 18 * DAY, len(ZONES) * 3 * DAY, 1)
     assert statuses(workspace) == {"model_v1": "archived", "model_v2": "champion"}
@@ -88,7 +92,9 @@ def test_a_longer_window_wins_if_demand_changed_in_it_and_wins_again_on_a_rerun(
 
 
 def test_a_trigger_is_answered_by_one_entry_however_often_the_job_runs(spark, changing_dir, tmp_path):
-    first, second = (retraining.triggered_retraining(spark, changing_dir, tmp_path, settings=SETTINGS).first() for _ in range(2))
+    first, second = (
+        retraining.triggered_retraining(spark, changing_dir, tmp_path, settings=SETTINGS).first() for _ in range(2)
+    )
     alerts = sql_result(monitoring_sql.SUSTAINED_DEGRADATION, changing_dir)
     assert first == second and first.trigger_at == min(alerts["prediction_timestamp"].to_pylist())
     assert (first.train_rows, first.holdout_rows) == (len(ZONES) * 15 * DAY, len(ZONES) * 5 * DAY + 1)
@@ -103,7 +109,8 @@ def test_without_a_trigger_nothing_is_trained(spark, empty_dir, tmp_path):
 
 def test_the_loop_switches_to_a_better_model_and_a_stop_changes_nothing(spark, changing_dir, tmp_path):
     def run_loop(name: str):
-        return streams.continual_learning_loop(spark, changing_dir, tmp_path / name, delivery_days=14, settings=SETTINGS)
+        output = tmp_path / name
+        return streams.continual_learning_loop(spark, changing_dir, output, delivery_days=14, settings=SETTINGS)
 
     for name in ("calm", "stopped"):
         training.train_champion(spark, changing_dir, tmp_path / name, settings=SETTINGS)

@@ -10,12 +10,14 @@ from tests.comparing import assert_same_rows, sql_result
 from tests.helpers import at, deliver, rows_of, series
 from zonecast.errors import MissingInputError
 from zonecast.functions.rounding import hundredths
-from zonecast.operators.audit import audit_records
+from zonecast.operators.audit import as_cells, audit_records, observed_demand
 from zonecast.operators.model import Trainer, stopping_point
 from zonecast.plans import baselines_sql, serving, streams, training
+from zonecast.plans.development import Development
 from zonecast.plans.features import feature_table
 from zonecast.settings import DEFAULTS
 from zonecast.sources.model_registry import ModelRegistry
+from zonecast.sources.stores import AuditTable
 from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
 
@@ -103,7 +105,7 @@ def test_the_curve_shows_the_error_of_the_first_trees(spark, sample_dir):
     assert [row.trees for row in curve] == list(range(1, min(best.trees + 20, 250) + 1))
     assert best == min(curve, key=lambda row: row.val_mae)
 
-    development = training.Development(spark, sample_dir, DEFAULTS)
+    development = Development(spark, sample_dir, DEFAULTS)
     three_trees = development.trainer.grow(replace(DEFAULTS.boosting, max_trees=3))
     raw = three_trees.pipeline.transform(development.examples_of(DEFAULTS.calendar.validation))
     mae, rows = raw.agg(F.expr("avg(abs(_level + _unit * _correction - demand))"), F.count("*")).first()
@@ -146,17 +148,42 @@ def test_the_next_interval_is_forecast_for_known_and_unseen_zones(spark, sample_
     for data_dir in (sample_dir, awkward_dir):
         rows = serving.forecast_next_interval(spark, data_dir, workspace.root).collect()
         assert len(rows) == ZONE_DEMAND.read(spark, data_dir).select("zone_id").distinct().count()
-        assert sum(abs(row.predicted_demand - row.last_demand) for row in rows) < sum(row.last_demand for row in rows) / 3
+        change = sum(abs(row.predicted_demand - row.last_demand) for row in rows)
+        assert change < sum(row.last_demand for row in rows) / 3
+
+
+def test_an_unseen_month_is_forecast_well_and_replaces_only_itself(spark, sample_dir, trained):
+    workspace, _ = trained
+    february = serving.forecast_month(spark, sample_dir, workspace.root).toArrow()
+    for _ in range(2):
+        serving.forecast_month(spark, sample_dir, workspace.root, month="2025-01")
+    audit = AuditTable(workspace)
+    assert_same_rows(audit.records("2025-02"), february)
+    assert_same_rows(observed_demand(audit.records()), ZONE_DEMAND.read(spark, sample_dir))
+
+    previous = feature_table(spark, sample_dir, keep_burn_in=True).where("lag_1 IS NOT NULL")
+    both = as_cells(audit.records("2025-02")).join(previous, ["zone_id", "ts"])
+    learned, naive = both.selectExpr("avg(abs(predicted_demand - demand))", "avg(abs(lag_1 - demand))").first()
+    assert learned < 0.95 * naive
 
 
 def test_streamed_forecasts_equal_batch_forecasts(spark, sample_dir, trained):
     workspace, forecasts = trained
-    in_batch = audit_records(forecasts.where("split = 'test'").withColumnRenamed("predicted_demand", "forecast"), "model_v1")
+    tested = forecasts.where("split = 'test'").withColumnRenamed("predicted_demand", "forecast")
+    in_batch = audit_records(tested, "model_v1")
     for _ in range(2):
         assert_same_rows(streams.stream_forecast_audit(spark, sample_dir, workspace.root, delivery_days=2), in_batch)
 
 
-@pytest.mark.parametrize("job", [serving.serve_forecast_requests, serving.forecast_next_interval, streams.stream_forecast_audit])
+@pytest.mark.parametrize(
+    "job",
+    [
+        serving.serve_forecast_requests,
+        serving.forecast_next_interval,
+        serving.forecast_month,
+        streams.stream_forecast_audit,
+    ],
+)
 def test_serving_needs_a_stored_champion(spark, sample_dir, tmp_path, job):
     with pytest.raises(MissingInputError, match="names no champion"):
         job(spark, sample_dir, tmp_path)

@@ -44,7 +44,8 @@ def test_each_task_forwards_only_its_own_top_zones(spark, sample_dir, explain):
 
 
 @pytest.mark.parametrize(
-    "name", ["baseline_forecasts", "champion_challenger_gate", "monitoring_summary", "point_in_time_features", "zone_drift"]
+    "name",
+    ["baseline_forecasts", "champion_challenger_gate", "monitoring_summary", "point_in_time_features", "zone_drift"],
 )
 def test_no_nested_loops_python_or_forced_broadcasts(spark, spread_out, sample_dir, explain, name):
     assert not re.search("Cartesian|NestedLoop|Python|BroadcastExchange", explain(jobs()[name](spark, sample_dir)))

@@ -55,7 +55,8 @@ def test_the_state_job_stores_whole_entries_and_refusals(spark, awkward_dir, tmp
     first, second = (rows_of(registry_state(spark, awkward_dir, tmp_path)) for _ in range(2))
     stored = Workspace(spark, tmp_path)
     assert first == second
-    assert {"features", "validation_metrics", "training_period", "artifact_path"} < set(stored.read("registry_entries").columns)
+    details = {"features", "validation_metrics", "training_period", "artifact_path"}
+    assert details < set(stored.read("registry_entries").columns)
     assert stored.read("refused_promotions").count() > 0
 
 
@@ -79,7 +80,8 @@ def test_a_deployments_registry_has_one_champion_and_can_roll_back(spark, tmp_pa
     assert rows_of(models.entries(), "model_version", "status") == [("new", "champion"), ("old", "archived")]
 
     assert models.reinstate_rival_of("new").model_version == "old"
-    assert rows_of(models.write_lineage(), "entry_no", "status", "val_mae") == [(1, "champion", 4.0), (2, "archived", 3.0)]
+    lineage = rows_of(models.write_lineage(), "entry_no", "status", "val_mae")
+    assert lineage == [(1, "champion", 4.0), (2, "archived", 3.0)]
     history = rows_of(registry_champion_history(spark, tmp_path), "start_event_id", "model_version", "served_before")
     assert [run[1:] for run in history] == [("old", False), ("new", False), ("old", True)]
     with pytest.raises(MissingInputError, match="no stored model"):

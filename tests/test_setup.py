@@ -1,13 +1,16 @@
 """Settings, periods, the shared folder and the command line."""
 
+from threading import Barrier
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import at
+from tests.helpers import at, rows_of
 from zonecast import Period, Settings, cli
-from zonecast.session import shared_folder
+from zonecast.operators.registry import CHAMPION
+from zonecast.session import shared_folder, side_by_side
+from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.workspace import Workspace
 
 
@@ -48,6 +51,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(cluster)
 
 
+def test_independent_steps_run_at_once_and_a_failure_is_raised(spark):
+    meeting = Barrier(2, timeout=30)
+    assert sorted(side_by_side(spark, meeting.wait, meeting.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
+
+
 def test_the_command_line_passes_options_and_stores_the_result(spark, sample_dir, tmp_path, capsys):
     settings = tmp_path / "settings.toml"
     settings.write_text("[features]\nlags = [3]\nrolling = []")
@@ -63,6 +73,21 @@ def test_the_command_line_reports_a_missing_input_in_one_line(spark, sample_dir,
     assert "names no champion" in capsys.readouterr().err
 
 
+def test_the_command_line_shows_any_zones_series(spark, awkward_dir, tmp_path):
+    assert cli.main(["top_zone_series", awkward_dir, "--zone", "99", "--output", str(tmp_path)]) == 0
+    assert rows_of(Workspace(spark, tmp_path).read("top_zone_series")) == [(99, at("2025-02-17 10:00"), 4.5, None)]
+
+
+def test_the_command_line_rolls_back_to_a_registered_version_only(spark, tmp_path):
+    models = ModelRegistry(Workspace(spark, tmp_path))
+    for version in ("old", "new"):
+        models.register(version, None, Period.month("2025-01"), {}, CHAMPION, "trained")
+    assert cli.main(["promote", str(tmp_path), "unknown"]) == 1
+    assert cli.main(["promote", str(tmp_path), "old", "--reason", "rolled back"]) == 0
+    lineage = rows_of(models.workspace.read("lineage"), "model_version", "status", "reason")
+    assert lineage == [("new", "archived", "trained"), ("old", "champion", "rolled back")]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

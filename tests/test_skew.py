@@ -23,7 +23,8 @@ def hot_rows(spark):
     """Half of the rows have key 0, and a third of the values are null."""
     number = F.col("id")
     key = F.when(number % 2 == 0, 0).otherwise(number % 37)
-    return spark.range(6_000).select(number, key.alias("key"), F.when(number % 3 > 0, F.hash(number) % 100).alias("value"))
+    value = F.when(number % 3 > 0, F.hash(number) % 100)
+    return spark.range(6_000).select(number, key.alias("key"), value.alias("value"))
 
 
 def largest_task_share(rows) -> float:

@@ -8,11 +8,31 @@ from pyspark.sql import functions as F
 from tests.comparing import assert_same_rows, sql_result
 from tests.helpers import at, deliver, frame, rows_of
 from zonecast.errors import MissingInputError
+from zonecast.operators.profiling import OPERATIONAL_COLUMNS
 from zonecast.periods import Period
-from zonecast.plans import audit, audit_sql, drift, exploration, explorer, features, governance, ingest, ingest_sql
-from zonecast.plans import monitoring, serving
+from zonecast.plans import (
+    audit,
+    audit_sql,
+    drift,
+    exploration,
+    explorer,
+    features,
+    governance,
+    ingest,
+    ingest_sql,
+    monitoring,
+    serving,
+)
 from zonecast.sources.stores import AuditTable, stored_grid
-from zonecast.sources.tables import DELIVERED_TRIPS, PREDICTION_LOG, RERUN_FORECASTS, TRIPS, ZONE_DEMAND, Table
+from zonecast.sources.tables import (
+    DELIVERED_TRIPS,
+    PREDICTION_LOG,
+    PROVIDERS,
+    RERUN_FORECASTS,
+    TRIPS,
+    ZONE_DEMAND,
+    Table,
+)
 from zonecast.sources.workspace import Workspace
 
 
@@ -54,6 +74,21 @@ def test_raw_files_may_spell_and_type_the_zone_their_own_way(spark, tmp_path):
     assert rows_of(counts) == [(7, at("2025-01-02 10:00"), 1)]
 
 
+def test_monthly_files_may_name_their_month_instead_of_holding_it(spark, tmp_path):
+    raw = TRIPS.only(*OPERATIONAL_COLUMNS)
+    trips = [("HV1", at(day), at(day), 7, 1.5, 9.0) for day in ("2025-01-31", "2025-02-01", "2025-02-01")]
+    for month in ("2025-01", "2025-02"):
+        deliver(tmp_path, raw, trips, name=f"rides_{month}")
+    deliver(tmp_path, PROVIDERS, [])
+
+    assert rows_of(ingest.sparse_demand_counts(spark, tmp_path)) == [(7, at("2025-01-31"), 1), (7, at("2025-02-01"), 2)]
+    assert ingest.build_demand_grid(spark, tmp_path, month="2025-02").agg(F.sum("demand")).first()[0] == 2
+    profile = ingest.raw_trip_profile(spark, tmp_path)
+    assert rows_of(profile, "source_month", "outside_rows") == [("2025-01", 2), ("2025-02", 1)]
+    with pytest.raises(MissingInputError, match="lacks source_month"):
+        ingest.sparse_demand_counts(spark, deliver(tmp_path, raw, trips, name="undated"))
+
+
 def test_a_delivery_without_usable_trips_empties_its_month(spark, awkward_dir, tmp_path):
     ingest.build_demand_grid(spark, awkward_dir, tmp_path / "out")
     useless = deliver(tmp_path / "in", DELIVERED_TRIPS, [(None, 1, "2025-01")])
@@ -125,7 +160,9 @@ SIDE_TABLES = {
     features.next_month_features: "missing_features",
     monitoring.performance_review: "review_series",
     drift.drift_summary: "drift_report drift_verdict",
-    explorer.explorer_zone_summary: "explorer/top_zones explorer/by_hour explorer/by_weekday explorer/zone_mean_histogram",
+    explorer.explorer_zone_summary: (
+        "explorer/top_zones explorer/by_hour explorer/by_weekday explorer/zone_mean_histogram"
+    ),
     governance.governance_summary: "governance_decisions",
     governance.walk_forward_promotions: "backtest_lineage",
     serving.validate_forecast_requests: "accepted_requests rejected_requests",

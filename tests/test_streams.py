@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.comparing import assert_same_rows, sql_result
-from tests.helpers import at, deliver, failing_after_put, rows_of, series
+from tests.helpers import at, deliver, failing_after_put, frame, rows_of, series
 from zonecast.operators.grid import requests_in
 from zonecast.plans import streams, streams_sql
 from zonecast.settings import Calendar, FeatureSpec
@@ -22,8 +22,9 @@ from zonecast.sources.tables import (
     TRIPS,
     ZONE_DEMAND,
 )
-from zonecast.sources.workspace import Workspace
+from zonecast.sources.workspace import ChangeTable, Workspace
 from zonecast.streaming.features import LiveFeatures
+from zonecast.streaming.monitors import first_arrivals
 from zonecast.streaming.trips import ClosedGrid, LiveCounts
 
 MONTHS = Calendar().all_months
@@ -32,7 +33,10 @@ MONTHS = Calendar().all_months
 UNORDERED = {
     streams.stream_demand_counts: ([(TRIPS, made_up.trips)], "counts"),
     streams.stream_trips_to_forecasts: ([(TRIPS, made_up.trips)], "audit"),
-    streams.stream_delayed_actuals: ([(RERUN_FORECASTS, made_up.rerun_forecasts), (ZONE_DEMAND, made_up.zone_demand)], "audit"),
+    streams.stream_delayed_actuals: (
+        [(RERUN_FORECASTS, made_up.rerun_forecasts), (ZONE_DEMAND, made_up.zone_demand)],
+        "audit",
+    ),
     streams.stream_degradation_monitor: ([(PREDICTION_LOG, made_up.prediction_log)], "monitor"),
     streams.stream_registry_champions: ([(REGISTRY_EVENTS, made_up.registry_events)], "champions"),
 }
@@ -65,13 +69,15 @@ def test_daily_drift_keeps_its_reference_when_training_rows_change(spark, awkwar
     deliver(data_dir, ZONE_DEMAND, set(rows) - set(late))
     streams.stream_daily_drift(spark, data_dir, tmp_path)
     deliver(data_dir, ZONE_DEMAND, late + series(50, "2025-01-10", [9_999] * 900))
-    assert_same_rows(streams.stream_daily_drift(spark, data_dir, tmp_path), expected_of(streams.stream_daily_drift, awkward_dir))
+    scores = streams.stream_daily_drift(spark, data_dir, tmp_path)
+    assert_same_rows(scores, expected_of(streams.stream_daily_drift, awkward_dir))
 
 
 def test_a_running_query_picks_up_new_files(spark, tmp_path):
     trip = (at("2025-01-05 10:07"), 1, at("2025-01-05 10:08"))
     job = LiveCounts(Workspace(spark, tmp_path), MONTHS)
-    query = job.follow(RECEIVED_TRIPS.stream(spark, deliver(tmp_path, RECEIVED_TRIPS, [trip])), every="100 milliseconds")
+    deliver(tmp_path, RECEIVED_TRIPS, [trip])
+    query = job.follow(RECEIVED_TRIPS.stream(spark, tmp_path), every="100 milliseconds")
     try:
         query.processAllAvailable()
         deliver(tmp_path, RECEIVED_TRIPS, [trip, trip])
@@ -107,7 +113,8 @@ def test_a_quarter_hour_closes_just_after_its_grace_time_and_is_never_revised(sp
 
     def feed(asked: str, received: str):
         deliver(tmp_path, RECEIVED_TRIPS, [(at(f"2025-02-28 {asked}"), 1, at(f"2025-02-28 {received}"))])
-        return [demand for _, demand in rows_of(job.catch_up(RECEIVED_TRIPS.stream(spark, tmp_path)), "ts", "demand")]
+        published = job.catch_up(RECEIVED_TRIPS.stream(spark, tmp_path))
+        return [demand for _, demand in rows_of(published, "ts", "demand")]
 
     assert feed("22:01", "23:15") == []
     assert feed("22:02", "23:15") == []
@@ -120,7 +127,8 @@ def test_a_quarter_hour_closes_just_after_its_grace_time_and_is_never_revised(sp
 
 def test_features_do_not_depend_on_the_batches(spark, awkward_dir, tmp_path):
     cuts = [at("2024-12-31 23:45") + timedelta(minutes=15 * steps) for steps in (0, 1, 2, 672, 674, 3_000)]
-    features = LiveFeatures(Workspace(spark, tmp_path), FeatureSpec()).replay(ZONE_DEMAND.read(spark, awkward_dir), "ts", cuts)
+    job = LiveFeatures(Workspace(spark, tmp_path), FeatureSpec())
+    features = job.replay(ZONE_DEMAND.read(spark, awkward_dir), "ts", cuts)
     assert_same_rows(features, expected_of(streams.stream_features, awkward_dir))
 
 
@@ -132,3 +140,51 @@ def test_feature_state_holds_one_week_and_rows_that_come_again_are_skipped(spark
 
     state = spark.read.format("statestore").load(job.home.path("checkpoint")).select("value.groupState.history").first()
     assert np.frombuffer(state.history, np.int64).reshape(2, -1)[1].tolist() == list(range(2_000 - 672, 2_000))
+
+
+def test_a_live_feed_is_taken_up_where_the_last_run_left_it(spark, tmp_path):
+    rows = series(1, "2025-01-01", [3, None, 5, 8, 0, 2] * 40)
+    for part in (rows[:110], rows[110:]):
+        features = streams.stream_features(spark, deliver(tmp_path, ZONE_DEMAND, part), tmp_path, live=True)
+    assert_same_rows(features, expected_of(streams.stream_features, tmp_path))
+    assert not (tmp_path / "live_features" / "feed").exists()
+
+
+def test_a_live_grid_leaves_its_last_quarter_hours_open(spark, tmp_path):
+    trips = [(at(time), 1, at(time)) for time in ("2025-01-05 10:01", "2025-01-05 11:40")]
+    grid = streams.stream_closed_grid(spark, deliver(tmp_path, RECEIVED_TRIPS, trips), tmp_path, live=True)
+    assert rows_of(grid) == series(1, "2025-01-05 10:00", [1, 0])
+
+
+def test_copies_are_merged_before_the_shuffle_and_pass_only_once(spark, tmp_path, capsys):
+    first, second = series(1, "2025-01-01", [4, 7])
+    stream, batches = ZONE_DEMAND.stream(spark, deliver(tmp_path, ZONE_DEMAND, [first] * 500)), []
+    writer = first_arrivals(stream).writeStream.outputMode("update").option("checkpointLocation", f"{tmp_path}/state")
+    query = writer.foreachBatch(lambda batch, _: batches.append(list(map(tuple, batch.collect())))).start()
+    try:
+        query.processAllAvailable()
+        deliver(tmp_path, ZONE_DEMAND, [first, second, second])
+        query.processAllAvailable()
+        query.explain()
+    finally:
+        query.stop()
+    assert batches == [[first], [second]]
+    assert "partial_min" in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+def test_a_change_table_needs_only_the_batches_since_its_last_full_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "FULL_EVERY", 3)
+    table = ChangeTable(Workspace(spark, tmp_path), "latest", ZONE_DEMAND.schema, ["zone_id"])
+    assert table.read().isEmpty()
+
+    expected = {}
+    for batch_id, zones in enumerate([(1, 2), (2, 3), (), (3,), (1, 4)]):
+        changes = {zone: (zone, at("2025-01-01"), None if batch_id == 3 else batch_id) for zone in zones}
+        for _ in range(2):
+            table.put(frame(spark, ZONE_DEMAND, changes.values()), batch_id)
+        expected |= changes
+        assert rows_of(table.read()) == sorted(expected.values())
+
+    # A batch whose write has begun but not ended.
+    (tmp_path / "latest" / "batch_id=5").mkdir()
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch_id=3", "batch_id=4"}

@@ -16,12 +16,15 @@ RECORD_SCHEMA = (
     "actual_demand int, error double, absolute_error double, model_version string"
 )
 RECORD_COLUMNS = tuple(field.split()[0] for field in RECORD_SCHEMA.split(", "))
+FORECAST_COLUMNS = ("zone_id", "prediction_timestamp", "predicted_demand", "actual_demand")
 
 
 def logged_forecasts(log: DataFrame, version: str | None = None) -> DataFrame:
     """Each logged forecast once, optionally of one version only. Copies merge before the shuffle."""
-    rows = log.select("model_version", "zone_id", "prediction_timestamp", "predicted_demand", "actual_demand")
-    return (rows if version is None else rows.where(F.col("model_version") == version)).distinct()
+    if version is None:
+        return log.select("model_version", *FORECAST_COLUMNS).distinct()
+    rows = log.where(F.col("model_version") == version).select(*FORECAST_COLUMNS).distinct()
+    return rows.select(F.lit(version).alias("model_version"), *FORECAST_COLUMNS)
 
 
 def scored_forecasts(log: DataFrame, version: str | None = None) -> DataFrame:

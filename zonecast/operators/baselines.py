@@ -30,7 +30,7 @@ def fit_seasonal(training: DataFrame) -> DataFrame:
         "observations",
         (F.col("total") / F.col("observations")).alias("slot_mean"),
         (F.sum("total").over(zone) / F.sum("observations").over(zone)).alias("zone_mean"),
-        training.agg(F.avg("demand")).scalar().alias("global_mean"),
+        slots.agg(F.sum("total") / F.sum("observations")).scalar().alias("global_mean"),
     )
 
 

@@ -26,9 +26,11 @@ from zonecast.settings import Boosting, FeatureSpec
 
 MODEL_TYPE = "boosted trees"
 
-# A unit is this many standard deviations of a Poisson count at the current level. At the default
-# learning rate, a tree then closes a little over half of the gap that it finds.
-UNIT_DEVIATIONS = 9
+# A unit is between this many standard deviations of a Poisson count at the current level. At the default
+# learning rate, a tree then closes between a fifth and a little over half of the gap that it finds.
+MIN_UNIT_DEVIATIONS, MAX_UNIT_DEVIATIONS = 3.0, 9.0
+# Up to this many training rows, the unit is the smallest.
+FEW_ROWS = 10_000
 # Added to the level, so that an idle zone has a unit too, but one that barely moves its forecast.
 UNIT_FLOOR = 0.02
 # Pure noise gives the best of a few hundred splits a gain of about 12 / rows. A split must offer more.
@@ -43,12 +45,20 @@ SHORT_FIT_MAX_ROWS = 1_000_000
 MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 2_000_000
 
 
-def _rescaling(spec: FeatureSpec) -> PipelineModel:
+def unit_deviations(train_rows: int) -> float:
+    """The size of the unit. Larger steps need fewer passes over the data, but also carry more of a leaf's noise.
+
+    That noise falls with the root of the number of rows, so the unit may grow just as fast.
+    """
+    return min(MIN_UNIT_DEVIATIONS * math.sqrt(max(train_rows / FEW_ROWS, 1)), MAX_UNIT_DEVIATIONS)
+
+
+def _rescaling(spec: FeatureSpec, train_rows: int) -> PipelineModel:
     """The stages that turn features into the trees' input. A missing value sits at the level."""
     demands = [f"rolling_mean_{length}" for length in sorted(spec.rolling)]
     demands += [f"lag_{lag}" for lag in sorted(spec.lags)]
     level = f"coalesce({', '.join(demands)}, 0D)"
-    unit = f"({UNIT_DEVIATIONS} * sqrt({level} + {UNIT_FLOOR}))"
+    unit = f"({unit_deviations(train_rows)}D * sqrt({level} + {UNIT_FLOOR}D))"
 
     def rescaled(name: str) -> str:
         if name == demands[0]:
@@ -120,7 +130,7 @@ class Trainer:
         tasks = max(min(cores, math.ceil(total / MIN_TASK_ROWS)), math.ceil(total / MAX_TASK_ROWS))
         arranged = rows.repartition(tasks, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
 
-        self._rescaling = _rescaling(spec)
+        self._rescaling = _rescaling(spec, self.train_rows)
         target = (F.col("demand") - F.col("_level")) / F.col("_unit")
         columns = "_inputs", "_unit", target.alias("_target"), held_out.alias("_held_out")
         self._rows = checkpointed(self._rescaling.transform(arranged).select(*columns))

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import wall_clock
-from zonecast.operators.audit import with_errors
+from zonecast.operators.audit import FORECAST_COLUMNS, with_errors
 from zonecast.operators.ranking import zone_totals
 from zonecast.operators.skew import WHOLE_KEY, Running, scan
 
 _TIME = "prediction_timestamp"
-_SERIES = ("zone_id", _TIME, "predicted_demand", "actual_demand")
 
 
 def middle_timestamp(audit: DataFrame) -> datetime | None:
@@ -26,7 +25,7 @@ def as_of(audit: DataFrame, clock: datetime | None, context: int) -> DataFrame:
     """Each zone's latest ``context`` rows at or before the clock, with their errors."""
     latest_first = Window.partitionBy("zone_id").orderBy(F.desc(_TIME))
     known = audit.where(F.col(_TIME) <= wall_clock(clock)).withColumn("age", F.row_number().over(latest_first))
-    recent = with_errors(known.where(F.col("age") <= context).select(*_SERIES))
+    recent = with_errors(known.where(F.col("age") <= context).select(*FORECAST_COLUMNS))
     return recent.withColumn("at_clock", F.col(_TIME) == wall_clock(clock))
 
 
@@ -37,4 +36,4 @@ def busiest_zone(grid: DataFrame) -> int | None:
 
 def zone_forecasts(audit: DataFrame, zone: int | None) -> DataFrame:
     """One zone's forecasts and actuals. As a literal, the zone reaches the scan of the audit."""
-    return audit.where(F.col("zone_id") == F.lit(zone)).select(*_SERIES)
+    return audit.where(F.col("zone_id") == F.lit(zone)).select(*FORECAST_COLUMNS)

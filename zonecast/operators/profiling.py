@@ -19,8 +19,8 @@ OPERATIONAL_COLUMNS = (
     "base_passenger_fare",
 )
 
-# Relative standard error of the distinct-count sketches.
-SKETCH_ERROR = 0.01
+# A distinct-count sketch keeps two to this power hashes. It is exact up to that count, and then errs by about 0.8%.
+SKETCH_BITS = 14
 
 
 def delivery_profile(trips: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def estimated_coverage(trips: DataFrame) -> DataFrame:
     """Estimated numbers of zones and of occupied grid cells. Only fixed-size sketches are shuffled."""
     zone, slot = F.col("pulocationid"), slot_of("request_datetime")
     cell = F.when(zone.isNotNull() & F.col("request_datetime").isNotNull(), F.xxhash64(zone, slot))
-    return trips.groupBy("source_month").agg(
-        F.count("*").alias("trip_rows"),
-        F.approx_count_distinct(zone, SKETCH_ERROR).alias("zones"),
-        F.approx_count_distinct(cell, SKETCH_ERROR).alias("occupied_cells"),
+    estimates = (
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS)).alias(name)
+        for name, value in {"zones": zone, "occupied_cells": cell}.items()
     )
+    return trips.groupBy("source_month").agg(F.count("*").alias("trip_rows"), *estimates)

@@ -68,7 +68,9 @@ def grid_of(first: str, last: str) -> str:
 
 
 def psi_status(psi: str) -> str:
-    return f"CASE WHEN {psi} >= 0.25 THEN 'Significant Drift' WHEN {psi} >= 0.10 THEN 'Moderate Shift' ELSE 'Stable' END"
+    return f"""
+        CASE WHEN {psi} >= 0.25 THEN 'Significant Drift' WHEN {psi} >= 0.10 THEN 'Moderate Shift' ELSE 'Stable' END
+    """
 
 
 CALENDAR_COLUMNS = """CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute,

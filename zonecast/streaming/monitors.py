@@ -16,6 +16,17 @@ from zonecast.sources.workspace import BatchTable, ChangeTable, Workspace
 from zonecast.streaming.job import StreamJob
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. Write the result in update mode.
+
+    A stream's own ``distinct`` would send all copies of a row to one task, while an aggregate merges
+    them before the shuffle. A row is new as long as all its copies bear the time of the same batch.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    rows = stamped.groupBy(*stream.columns).agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return rows.where("is_new").drop("is_new")
+
+
 class DelayedActuals(StreamJob):
     """One audit from a stream of forecasts and a stream of actuals, whichever comes first.
 
@@ -38,9 +49,9 @@ class DelayedActuals(StreamJob):
 class DegradationMonitor(StreamJob):
     """The champion's rolling error and alerts, kept current from a stream of its audit.
 
-    The stream's state drops repeated rows and sums the errors per quarter-hour. A late row can move
-    the limit and every later window, so each batch derives the alerts anew from those sums, of which
-    there are only 96 a day, and stores the rows that have changed.
+    The stream's state drops repeated rows, and the others are added to stored sums per quarter-hour. A
+    late row can move the limit and every later window, so each batch derives the alerts anew from those
+    sums, of which there are only 96 a day, and stores the rows that have changed.
     """
 
     def __init__(self, workspace: Workspace, settings: Settings) -> None:
@@ -52,16 +63,20 @@ class DegradationMonitor(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         calendar = self.settings.calendar
-        watched = stream.where(in_any([calendar.validation, calendar.live], monitoring.TIME))
-        intervals = monitoring.interval_errors(audit.scored_forecasts(watched, self.settings.versions.champion))
-        return intervals.writeStream.outputMode("update").foreachBatch(self._publish)
+        scored = (F.col("model_version") == self.settings.versions.champion) & F.col("actual_demand").isNotNull()
+        watched = stream.where(scored & in_any([calendar.validation, calendar.live], monitoring.TIME))
+        new_rows = first_arrivals(watched.select(*audit.FORECAST_COLUMNS))
+        return new_rows.writeStream.outputMode("update").foreachBatch(self._publish)
 
     def result(self) -> DataFrame:
         return self.monitor.read()
 
-    def _publish(self, changed_intervals: DataFrame, batch_id: int) -> None:
-        self._errors.put(changed_intervals, batch_id)
-        series = monitoring.merge_intervals(self._errors.as_of(batch_id))
+    def _publish(self, new_rows: DataFrame, batch_id: int) -> None:
+        added = monitoring.interval_errors(new_rows.withColumn("model_version", F.lit(self.settings.versions.champion)))
+        known = self._errors.as_of(batch_id - 1)
+        series = monitoring.merge_intervals(added.unionByName(known))
+        self._errors.put(series.rows.exceptAll(known), batch_id)
+
         watched = monitoring.watch_production(series, self.settings.calendar, self.settings.alerts)
         current = watched.select(monitoring.TIME, F.col("n").alias("zones"), "rolling_mae", "alert")
         self.monitor.put(current.exceptAll(self.monitor.as_of(batch_id - 1)), batch_id)
