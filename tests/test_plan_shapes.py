@@ -5,7 +5,10 @@ import re
 import pytest
 
 from zonecast.cli import jobs
+from zonecast.operators.audit import scored_forecasts
+from zonecast.operators.gate import logged_pairs
 from zonecast.plans import accuracy, exploration, features, ingest
+from zonecast.sources.tables import PREDICTION_LOG
 
 # HotSpot interprets methods larger than this instead of compiling them, which is several times slower.
 JIT_LIMIT = 8000
@@ -49,3 +52,9 @@ def test_each_task_forwards_only_its_own_top_zones(spark, sample_dir, explain):
 )
 def test_no_nested_loops_python_or_forced_broadcasts(spark, spread_out, sample_dir, explain, name):
     assert not re.search("Cartesian|NestedLoop|Python|BroadcastExchange", explain(jobs()[name](spark, sample_dir)))
+
+
+def test_the_champions_log_is_shuffled_once_and_never_broadcast(spark, sample_dir, explain):
+    plan = explain(logged_pairs(scored_forecasts(PREDICTION_LOG.read(spark, sample_dir)), "model_v1"))
+    champion_side = plan.partition("FileScan")[2]
+    assert "Broadcast" not in plan and champion_side.count("Exchange ") == 1

@@ -63,6 +63,15 @@ def test_shuffled_deliveries_with_restarts_and_a_failure(spark, tmp_path, job):
     assert_same_rows(job(spark, data_dir, output), expected_of(job, data_dir))
 
 
+@pytest.mark.parametrize("job", [streams.stream_trips_to_forecasts, streams.stream_registry_champions])
+def test_a_stream_goes_on_from_its_full_batch(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(ChangeTable, "FULL_EVERY", 2)
+    [(table, make)], _ = UNORDERED[job]
+    for part in range(4):
+        result = job(spark, deliver(tmp_path, table, make()[part::4]), tmp_path)
+    assert_same_rows(result, expected_of(job, tmp_path))
+
+
 def test_daily_drift_keeps_its_reference_when_training_rows_change(spark, awkward_dir, tmp_path):
     rows, data_dir = made_up.zone_demand(), tmp_path / "in"
     late = [row for row in rows[::2] if row[1] >= at("2025-02-01")]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.metrics import non_negative
 from zonecast.functions.rounding import hundredths
+from zonecast.operators.skew import never_broadcast
 
 HORIZON = "15min"
 OUTCOME_SCHEMA = (
@@ -110,7 +111,7 @@ def fill_actuals(audit: DataFrame, grid: DataFrame) -> DataFrame:
     """Give waiting rows the grid's demand and mark them ``filled``. The other rows are not shuffled."""
     waiting = F.isnull("actual_demand")
     actuals = grid.select("zone_id", F.col("ts").alias("prediction_timestamp"), "demand")
-    looked_up = audit.where(waiting).join(actuals, ["zone_id", "prediction_timestamp"], "left")
+    looked_up = audit.where(waiting).join(never_broadcast(actuals), ["zone_id", "prediction_timestamp"], "left")
     state = F.when(F.isnull("demand"), "pending").otherwise("filled")
     filled = with_errors(looked_up.withColumns({"actual_demand": F.col("demand"), "actual_state": state}))
     return audit.where(~waiting).unionByName(filled.drop("demand"))

@@ -51,6 +51,7 @@ def _errors_of_all_models(grid: DataFrame, trainings: list[Period], trials: list
     same_zone = Window.partitionBy("zone_id")
     same_season = Window.partitionBy("zone_id", "week_slot")
 
+    # The schedule's days bound a zone's rows, so both windows can share one shuffle by zone.
     rows = grid.repartition("zone_id").withColumn("week_slot", slot_of("ts") % SLOTS_PER_WEEK)
     forecasts = {
         f"forecast_{model}": F.coalesce(mean.over(same_season), mean.over(same_zone), F.lit(overall[model] or 0.0))

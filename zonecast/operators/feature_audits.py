@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import slot_of, wall_clock, wall_clock_sql
 from zonecast.operators.series import Series
+from zonecast.operators.skew import never_broadcast
 
 DISTURBANCE = 1000
 CHANGE_TOLERANCE = 0.001
@@ -29,7 +30,7 @@ def leakage(
         f"coalesce(abs(new_{name} - {name}) > {CHANGE_TOLERANCE}D, NOT new_{name} <=> {name}) AS {name}"
         for name in features
     ]
-    changes = before.join(after, ["zone_id", "ts"]).selectExpr("ts", *moved)
+    changes = before.join(never_broadcast(after), ["zone_id", "ts"]).selectExpr("ts", *moved)
 
     def findings(changed: str) -> Column:
         return F.expr(

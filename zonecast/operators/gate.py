@@ -9,7 +9,7 @@ from zonecast.functions.clock import QUARTER_HOUR
 from zonecast.functions.metrics import METRIC_DIGITS, non_negative, percent
 from zonecast.functions.rounding import half_even, without_noise
 from zonecast.operators.ranking import flag_high_demand, high_demand_zones, zone_totals_before
-from zonecast.operators.skew import salted_join
+from zonecast.operators.skew import never_broadcast, salted_join
 from zonecast.periods import Period
 from zonecast.session import checkpointed
 from zonecast.settings import GatePolicy
@@ -51,8 +51,9 @@ def logged_pairs(audit: DataFrame, champion: str) -> DataFrame:
     challengers = audit.where(version != champion).select(
         version.alias("challenger_version"), *cell, error.alias("challenger_error")
     )
-    incumbent = audit.where(version == champion).select(*cell, error.alias("champion_error"))
-    return challengers.join(incumbent, ["zone_id", "ts"])
+    # Grouping by the join's keys lets one shuffle of the champion's rows both drop copies and serve the join.
+    incumbent = audit.where(version == champion).groupBy(*cell).agg(F.max(error).alias("champion_error"))
+    return challengers.join(never_broadcast(incumbent), ["zone_id", "ts"])
 
 
 def fresh_pairs(holdout: DataFrame, challenger: str) -> DataFrame:
@@ -112,20 +113,20 @@ def _finding(figure: str, passed: str, subject: str, requirement: str) -> Column
     return F.format_string(f"{subject} is %s and must be {requirement}%%: %s", value, outcome)
 
 
-def judge(pairs: DataFrame, high_zones: DataFrame, policy: GatePolicy) -> DataFrame:
+def decide(pairs: DataFrame, high_zones: DataFrame, policy: GatePolicy) -> DataFrame:
     """The gate's figures and verdict for every challenger that has pairs."""
     per_zone = flag_high_demand(errors_per_zone(pairs), high_zones)
     return with_verdict(per_zone.groupBy("challenger_version").agg(*holdout_maes()), policy)
 
 
-def judge_one(holdout: DataFrame, challenger: str, high_zones: DataFrame, policy: GatePolicy) -> DataFrame:
+def decide_one(holdout: DataFrame, challenger: str, high_zones: DataFrame, policy: GatePolicy) -> DataFrame:
     """Exactly one verdict on the rows of :func:`fresh_pairs`; without rows it is a rejection."""
     per_zone = flag_high_demand(errors_per_zone(fresh_pairs(holdout, challenger)), high_zones)
     return with_verdict(per_zone.agg(F.lit(challenger).alias("challenger_version"), *holdout_maes()), policy)
 
 
-def judge_each_in_its_time(pairs: DataFrame, grid: DataFrame, policy: GatePolicy) -> DataFrame:
-    """Like :func:`judge`, but a challenger's busy zones are those known before its holdout began."""
+def decide_each_in_its_time(pairs: DataFrame, grid: DataFrame, policy: GatePolicy) -> DataFrame:
+    """Like :func:`decide`, but a challenger's busy zones are those known before its holdout began."""
     per_zone = checkpointed(errors_per_zone(pairs))
     holdouts = per_zone.groupBy("challenger_version").agg(
         F.min("first_ts").alias("holdout_start"), F.max("last_ts").alias("holdout_end")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import QUARTER_HOUR, SLOTS_PER_WEEK, slot_of, slot_start
 from zonecast.operators.features import features_from_past, past_column
-from zonecast.operators.skew import salted_join
+from zonecast.operators.skew import never_broadcast, salted_join
 from zonecast.settings import FeatureSpec
 
 OK, BAD_ZONE, BAD_TIMESTAMP = "ok", "bad_zone", "bad_timestamp"
@@ -73,5 +73,5 @@ def next_interval(grid: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
     wanted = upcoming.withColumn("offset", F.explode(F.lit(spec.offsets)))
     wanted = wanted.withColumn("past_ts", F.col("ts") - F.lit(QUARTER_HOUR) * F.col("offset"))
-    found = wanted.join(grid.withColumnRenamed("ts", "past_ts"), ["zone_id", "past_ts"], "left")
+    found = wanted.join(never_broadcast(grid.withColumnRenamed("ts", "past_ts")), ["zone_id", "past_ts"], "left")
     return features_from_past(found.groupBy(*upcoming.columns).agg(*_past_columns("demand", spec)), spec)

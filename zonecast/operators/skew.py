@@ -19,6 +19,14 @@ _SALT = "_salt"
 Order = Sequence[str | Column]
 
 
+def never_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark a join side that has a row per zone and quarter-hour.
+
+    Spark judges it by its file size, and such tables compress so well that millions of rows look small.
+    """
+    return facts.hint("merge")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

@@ -47,7 +47,7 @@ class Challenge:
 
     def settle(self, forecasts: DataFrame, models: ModelRegistry, occasion: str) -> DataFrame:
         """Gate both models' forecasts, store the verdict, and enter it in the registry and its lineage."""
-        verdict = gate.judge_one(forecasts, self.version, self.high_zones, self.policy).withColumns(
+        verdict = gate.decide_one(forecasts, self.version, self.high_zones, self.policy).withColumns(
             {
                 "train_rows": F.lit(self.train_rows).cast("long"),
                 "holdout_rows": F.col("n"),

@@ -18,7 +18,7 @@ def champion_challenger_gate(spark: SparkSession, data_dir: str, *, settings: Se
     audit = scored_forecasts(PREDICTION_LOG.read(spark, data_dir, calendar.production_holdout))
     training = ZONE_DEMAND.read(spark, data_dir, calendar.production_retrain)
     pairs = gate.logged_pairs(audit, settings.versions.champion)
-    return gate.judge(pairs, high_demand_zones(training, settings.gate), settings.gate).select(*gate.GATE_COLUMNS)
+    return gate.decide(pairs, high_demand_zones(training, settings.gate), settings.gate).select(*gate.GATE_COLUMNS)
 
 
 def governance_summary(
@@ -26,7 +26,7 @@ def governance_summary(
 ) -> DataFrame:
     """Decide on every challenger that ever ran beside the champion, and store each decision's reason."""
     pairs = gate.logged_pairs(scored_forecasts(PREDICTION_LOG.read(spark, data_dir)), settings.versions.champion)
-    verdicts = gate.judge_each_in_its_time(pairs, ZONE_DEMAND.read(spark, data_dir), settings.gate)
+    verdicts = gate.decide_each_in_its_time(pairs, ZONE_DEMAND.read(spark, data_dir), settings.gate)
     stored = Workspace(spark, output_dir).write("governance_decisions", verdicts)
     return stored.select(
         "challenger_version",

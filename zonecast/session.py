@@ -22,7 +22,10 @@ _SESSION_DEFAULTS = {
     # A stream runs the same few hundred generated classes in every batch; by default only 100 are kept.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-_THROUGHPUT_JVM = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms2g -XX:MetaspaceSize=512m"
+# Huge pages exist on Linux only; the first option lets other systems pass over them.
+_THROUGHPUT_JVM = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages -XX:+UseParallelGC -XX:MetaspaceSize=512m"
+)
 
 
 def get_session(master: str | None = None, config: Mapping[str, Any] | None = None) -> SparkSession:
@@ -37,7 +40,7 @@ def local_session(cores: int, memory: str = "4g", config: Mapping[str, Any] | No
     """A session on one machine, sized for tables of megabytes where Spark's defaults expect terabytes."""
     sizing = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": _THROUGHPUT_JVM,
+        "spark.driver.extraJavaOptions": f"{_THROUGHPUT_JVM} -Xms{memory}",
         "spark.sql.shuffle.partitions": cores,
         "spark.sql.files.openCostInBytes": "256k",
         "spark.buffer.pageSize": "2m",

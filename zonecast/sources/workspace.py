@@ -1,15 +1,15 @@
 """The output folder of a job, and the Parquet tables in it."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import MissingInputError
 from zonecast.functions.clock import day_of
-from zonecast.session import literal_rows, shared_folder, side_by_side
+from zonecast.session import checkpointed, literal_rows, shared_folder, side_by_side
 from zonecast.sources import folders
 
 
@@ -150,53 +150,68 @@ class BatchTable:
         """The rows of one batch; none if there is no such batch."""
         return self.workspace.read_or_empty(self._folder(batch_id), self.schema)
 
-    def read_with_batch(self) -> DataFrame:
-        """All rows, with the ``batch_id`` that wrote each."""
-        return self.workspace.read_or_empty(self.name, f"{self.schema}, batch_id bigint")
-
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self.read_with_batch().drop("batch_id")
+        return self.workspace.read_or_empty(self.name, f"{self.schema}, batch_id bigint").drop("batch_id")
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.name}/batch_id={batch_id}"
 
 
+def _newest(column: str) -> Column:
+    return F.max_by(column, "batch_id")
+
+
 class ChangeTable(BatchTable):
-    """A table with one row per key, to which each batch writes only the rows that it changed.
+    """A table with one row per key, to which each batch writes only its changes.
 
-    Every ``FULL_EVERY``-th batch stores all rows instead. However long the stream has run, a reader
-    opens no more folders than that, and the folders before the last full one may be expired.
+    ``combine`` is the aggregate that makes one value of a key's changes; by default the newest wins.
+    Every ``FULL_EVERY``-th batch stores the whole table. However long the stream has run, a reader
+    opens no more folders than that, and the folders before the last full one are no longer read.
     """
 
     FULL_EVERY = 64
 
-    def __init__(self, workspace: Workspace, name: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        workspace: Workspace,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        combine: Callable[[str], Column] = _newest,
+    ) -> None:
         super().__init__(workspace, name, schema)
         self.keys = keys
+        self.combine = combine
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id > 0 and batch_id % self.FULL_EVERY == 0:
-            changes = rows.withColumn("batch_id", F.lit(batch_id))
-            rows = self._newest(self._since_full(batch_id - 1).unionByName(changes))
-        return super().put(rows, batch_id)
+        if batch_id == 0 or batch_id % self.FULL_EVERY:
+            return super().put(rows, batch_id)
+        rows = checkpointed(rows)
+        changes = self.changes_through(batch_id - 1).unionByName(rows.withColumn("batch_id", F.lit(batch_id)))
+        super().put(self._combined(changes), batch_id)
+        return rows
+
+    def changes_through(self, batch_id: int) -> DataFrame:
+        """The rows that make up the table after that batch, not yet combined, each with its ``batch_id``."""
+        spark, path, schema = self.workspace.spark, self.workspace.path, f"{self.schema}, batch_id bigint"
+        if batch_id < 0:
+            return literal_rows(spark, [], schema)
+        since_full = range(batch_id - batch_id % self.FULL_EVERY, batch_id + 1)
+        reader = spark.read.schema(schema).option("basePath", path(self.name))
+        return reader.parquet(*(path(self._folder(number)) for number in since_full))
 
     def as_of(self, batch_id: int) -> DataFrame:
         """The table after that batch; empty before the first."""
         if batch_id < 0 or batch_id % self.FULL_EVERY == 0:
             return self.get(batch_id)
-        return self._newest(self._since_full(batch_id))
+        return self._combined(self.changes_through(batch_id))
 
     def read(self) -> DataFrame:
         """The table after the last batch that was written to the end."""
         return self.as_of(next(filter(self.is_complete, reversed(self.batch_ids())), -1))
 
-    def _since_full(self, batch_id: int) -> DataFrame:
-        path, first = self.workspace.path, batch_id - batch_id % self.FULL_EVERY
-        reader = self.workspace.spark.read.schema(f"{self.schema}, batch_id bigint").option("basePath", path(self.name))
-        return reader.parquet(*(path(self._folder(number)) for number in range(first, batch_id + 1)))
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        columns = changes.drop("batch_id").columns
-        values = (F.max_by(column, "batch_id").alias(column) for column in columns if column not in self.keys)
-        return changes.groupBy(*self.keys).agg(*values).select(*columns)
+    def _combined(self, changes: DataFrame) -> DataFrame:
+        types = dict(changes.drop("batch_id").dtypes)
+        values = (self.combine(name).cast(kind).alias(name) for name, kind in types.items() if name not in self.keys)
+        return changes.groupBy(*self.keys).agg(*values).select(*types)

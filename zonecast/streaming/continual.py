@@ -12,6 +12,7 @@ from zonecast.operators import gate, monitoring
 from zonecast.operators.audit import RECORD_SCHEMA, audit_records
 from zonecast.operators.model import DemandModel, Trainer
 from zonecast.operators.ranking import high_demand_zones
+from zonecast.operators.series import Series
 from zonecast.periods import Period
 from zonecast.session import literal_rows
 from zonecast.settings import CALENDAR_FEATURES, Settings
@@ -20,6 +21,7 @@ from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import BatchTable, Workspace
 from zonecast.streaming.features import add_stream_features
 from zonecast.streaming.job import StreamJob
+from zonecast.streaming.monitors import ErrorTotals
 
 # The stream waits while a challenger is trained, so training stops early by the window's last day.
 STOPPING_DAYS = timedelta(days=1)
@@ -60,7 +62,7 @@ class ContinualLearning(StreamJob):
         columns += [f"{name} double" for name in settings.features.history_names]
         self.features = BatchTable(self.home, "features", ", ".join([ZONE_DEMAND.schema, *columns]))
         self.audit = BatchTable(self.home, "audit", RECORD_SCHEMA)
-        self._errors = BatchTable(self.home, "errors", monitoring.INTERVAL_SCHEMA)
+        self._errors = ErrorTotals(self.home)
         self._states = BatchTable(self.home, "states", LoopState.SCHEMA)
         self._loaded: dict[str, DemandModel] = {}
         if not self._states.is_complete(self._BEFORE_FIRST_BATCH):
@@ -78,17 +80,17 @@ class ContinualLearning(StreamJob):
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         state = LoopState(**self._states.get(batch_id - 1).first().asDict())
         due = self.features.put(batch, batch_id).where(self.production.contains("ts"))
+        logged = self.audit.put(audit_records(self._model(state.serving).forecast(due), state.serving), batch_id)
+        errors = self._errors.add(logged, batch_id)
         clock = due.agg(F.max("ts")).first()[0]
         if clock is not None:
-            logged = self.audit.put(audit_records(self._model(state.serving).forecast(due), state.serving), batch_id)
-            self._errors.put(monitoring.interval_errors(logged), batch_id)
-            state = self._react(state, known_until=clock + QUARTER_HOUR)
+            state = self._react(state, errors, known_until=clock + QUARTER_HOUR)
         self._store(state, batch_id)
 
-    def _react(self, state: LoopState, known_until: datetime) -> LoopState:
+    def _react(self, state: LoopState, errors: Series, known_until: datetime) -> LoopState:
         """Open a trial on an alert, and decide every trial whose holdout is complete."""
         while True:
-            state = replace(state, trigger=state.trigger or self._first_alert(state))
+            state = replace(state, trigger=state.trigger or self._first_alert(state, errors))
             if state.trigger is None:
                 return state
             training, holdout = gate.windows_around(state.trigger, self.settings.gate)
@@ -96,9 +98,8 @@ class ContinualLearning(StreamJob):
                 return state
             state = self._decide(state, training, holdout, known_until)
 
-    def _first_alert(self, state: LoopState) -> datetime | None:
-        errors = self._errors.read().where(Period(state.watched_from).contains(monitoring.TIME))
-        series = monitoring.merge_intervals(errors)
+    def _first_alert(self, state: LoopState, errors: Series) -> datetime | None:
+        series = errors.where(Period(state.watched_from).contains(monitoring.TIME))
         limited = monitoring.with_fixed_limit(series, state.baseline_mae, self.settings.alerts)
         return monitoring.alert_summary(monitoring.with_alerts(limited, self.settings.alerts)).first().first_alert
 
@@ -110,7 +111,7 @@ class ContinualLearning(StreamJob):
 
         tested = self._model(state.serving).forecast(features.where(holdout.contains("ts")), "champion")
         high_zones = high_demand_zones(features.where(training.contains("ts")), policy)
-        verdict = gate.judge_one(challenger.forecast(tested, "challenger"), version, high_zones, policy).first()
+        verdict = gate.decide_one(challenger.forecast(tested, "challenger"), version, high_zones, policy).first()
         occasion = f"triggered at {state.trigger} and tested on {holdout}"
         self.models.record_verdict(verdict, challenger, training, occasion)
         if not verdict.promoted:

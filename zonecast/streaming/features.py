@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from zonecast.functions.clock import slot_of, slot_start
+from zonecast.functions.clock import slot_start
 from zonecast.operators.audit import audit_records
 from zonecast.operators.features import by_year, drop_burn_in, features_from_past, in_own_year, past_column
 from zonecast.periods import ALL_TIME, Period

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from zonecast.operators import audit, drift, monitoring, registry
+from zonecast.operators.series import Series
 from zonecast.operators.skew import salted_join
 from zonecast.periods import Period, in_any
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import DriftPolicy, Settings
 from zonecast.sources.tables import REGISTRY_EVENTS
-from zonecast.sources.workspace import BatchTable, ChangeTable, Workspace
+from zonecast.sources.workspace import ChangeTable, Workspace
 from zonecast.streaming.job import StreamJob
 
 
@@ -27,6 +28,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     return rows.where("is_new").drop("is_new")
 
 
+class ErrorTotals(ChangeTable):
+    """The error sums of each model and quarter-hour, which a stream adds its audit rows to."""
+
+    def __init__(self, workspace: Workspace) -> None:
+        super().__init__(workspace, "errors", monitoring.INTERVAL_SCHEMA, monitoring.INTERVAL)
+
+    def add(self, records: DataFrame, batch_id: int) -> Series:
+        """Add a batch's rows, and return each model's whole error series."""
+        known = self.as_of(batch_id - 1)
+        series = monitoring.merge_intervals(monitoring.interval_errors(records).unionByName(known))
+        self.put(series.rows.exceptAll(known), batch_id)
+        return series
+
+
 class DelayedActuals(StreamJob):
     """One audit from a stream of forecasts and a stream of actuals, whichever comes first.
 
@@ -59,7 +74,7 @@ class DegradationMonitor(StreamJob):
         self.settings = settings
         schema = "prediction_timestamp timestamp_ntz, zones bigint, rolling_mae double, alert boolean"
         self.monitor = ChangeTable(self.home, "monitor", schema, [monitoring.TIME])
-        self._errors = ChangeTable(self.home, "errors", monitoring.INTERVAL_SCHEMA, monitoring.INTERVAL)
+        self._errors = ErrorTotals(self.home)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         calendar = self.settings.calendar
@@ -72,11 +87,8 @@ class DegradationMonitor(StreamJob):
         return self.monitor.read()
 
     def _publish(self, new_rows: DataFrame, batch_id: int) -> None:
-        added = monitoring.interval_errors(new_rows.withColumn("model_version", F.lit(self.settings.versions.champion)))
-        known = self._errors.as_of(batch_id - 1)
-        series = monitoring.merge_intervals(added.unionByName(known))
-        self._errors.put(series.rows.exceptAll(known), batch_id)
-
+        records = new_rows.withColumn("model_version", F.lit(self.settings.versions.champion))
+        series = self._errors.add(records, batch_id)
         watched = monitoring.watch_production(series, self.settings.calendar, self.settings.alerts)
         current = watched.select(monitoring.TIME, F.col("n").alias("zones"), "rolling_mae", "alert")
         self.monitor.put(current.exceptAll(self.monitor.as_of(batch_id - 1)), batch_id)
@@ -114,7 +126,7 @@ class ServingModels(StreamJob):
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace, "serving_models")
-        self.events = BatchTable(self.home, "events", REGISTRY_EVENTS.schema)
+        self.events = ChangeTable(self.home, "events", REGISTRY_EVENTS.schema, ["event_id"])
         self.champions = ChangeTable(
             self.home,
             "champions",
@@ -131,5 +143,5 @@ class ServingModels(StreamJob):
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.events.put(batch.dropDuplicates(["event_id"]), batch_id).select("registry_id").distinct()
-        history = salted_join(self.events.read(), touched, ["registry_id"], spread_by="event_id")
+        history = salted_join(self.events.changes_through(batch_id), touched, ["registry_id"], spread_by="event_id")
         self.champions.put(registry.serving_models(checkpointed(history)), batch_id)

@@ -139,7 +139,9 @@ class MovingAverageAudit(StreamJob):
         self.period = period
         self.length = length
         self.audit = ChangeTable(self.home, "audit", OUTCOME_SCHEMA, ["zone_id", "prediction_timestamp"])
-        self._counts = BatchTable(self.home, "counts", "zone_id bigint, slot bigint, demand int")
+        self._counts = ChangeTable(
+            self.home, "counts", "zone_id bigint, slot bigint, demand int", ["zone_id", "slot"], combine=F.sum
+        )
         self._spans = BatchTable(
             self.home, "spans", "zone_id bigint, first bigint, last bigint, old_first bigint, old_last bigint"
         )
@@ -183,7 +185,7 @@ class MovingAverageAudit(StreamJob):
 
         days = anchors.select("zone_id", F.explode(F.sequence(day(-self.length), day(self.length))).alias("day"))
         recent = F.col("slot") >= anchors.agg(F.min("slot") - self.length).scalar()
-        earlier = self._counts.read_with_batch().where((F.col("batch_id") < batch_id) & recent)
+        earlier = self._counts.changes_through(batch_id - 1).where(recent)
         return earlier.withColumn("day", day(0)).join(days.distinct(), ["zone_id", "day"], "left_semi")
 
     def _affected_sums(self, new_counts: DataFrame, spans: DataFrame, batch_id: int) -> DataFrame:
