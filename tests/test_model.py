@@ -1,5 +1,6 @@
 """The learned model, judged by held-out accuracy, exact round trips and what it must not depend on."""
 
+import random
 from dataclasses import replace
 
 import pytest
@@ -121,6 +122,15 @@ def test_trees_that_have_run_out_of_splits_would_not_change_the_forecasts(spark,
     assert both.agg(F.max(F.abs(F.col("short") - F.col("full")))).first()[0] < 0.01
 
 
+def test_the_forecast_of_mostly_idle_zones_settles_near_zero(spark, tmp_path):
+    rng = random.Random(0)
+    cells = [cell for zone in range(4) for cell in series(zone, "2025-01-01", rng.choices([0, 1], [19, 1], k=2_976))]
+    examples = feature_table(spark, deliver(tmp_path, ZONE_DEMAND, cells))
+    model = Trainer(examples, DEFAULTS.features, DEFAULTS.calendar.fit).grow(replace(DEFAULTS.boosting, max_trees=20))
+    assert [tree.depth for tree in model.trees.trees[-5:]] == [0] * 5
+    assert model.forecast(examples).agg(F.avg("forecast")).first()[0] < 0.01
+
+
 def test_tuning_stores_the_depth_with_the_lowest_validation_error(spark, awkward_dir, tmp_path):
     trials = training.tune_champion(spark, awkward_dir, tmp_path).collect()
     best = min(trials, key=lambda trial: (trial.val_mae, trial.max_depth))

@@ -5,6 +5,10 @@ with hundreds of requests and too much for an empty one. So the trees do not lea
 its distance from the recent ``level``, in a ``unit`` that grows like the noise of a count. Each row is
 weighted by its unit, which makes the loss the absolute error in requests again. The change of scale is
 part of the stored pipeline, which takes the plain features.
+
+In an idle zone most counts are zero, and the forecast would jump from one side of zero to the other with
+every tree and never settle. Training counts are therefore jittered there by a fraction of a step, after
+Machado and Santos Silva, "Quantiles for counts" (2005). Validation counts are left exact.
 """
 
 from __future__ import annotations
@@ -31,8 +35,12 @@ MODEL_TYPE = "boosted trees"
 MIN_UNIT_DEVIATIONS, MAX_UNIT_DEVIATIONS = 3.0, 9.0
 # Up to this many training rows, the unit is the smallest.
 FEW_ROWS = 10_000
-# Added to the level, so that an idle zone has a unit too, but one that barely moves its forecast.
-UNIT_FLOOR = 0.02
+# The unit at level zero, in requests. It does not grow with the data, as idle zones need no larger steps.
+IDLE_UNIT = 3
+# Below this level a zone counts as idle.
+IDLE_LEVEL = 1
+# The widest jitter, in steps of a tree. Anything above a half lets the forecast settle.
+JITTER_STEPS = 0.6
 # Pure noise gives the best of a few hundred splits a gain of about 12 / rows. A split must offer more.
 MIN_GAIN_TIMES_ROWS = 40
 # Early stopping: a tree must lower the validation error by at least this fraction.
@@ -58,7 +66,7 @@ def _rescaling(spec: FeatureSpec, train_rows: int) -> PipelineModel:
     demands = [f"rolling_mean_{length}" for length in sorted(spec.rolling)]
     demands += [f"lag_{lag}" for lag in sorted(spec.lags)]
     level = f"coalesce({', '.join(demands)}, 0D)"
-    unit = f"({unit_deviations(train_rows)}D * sqrt({level} + {UNIT_FLOOR}D))"
+    unit = f"sqrt({unit_deviations(train_rows) ** 2}D * {level} + {IDLE_UNIT**2})"
 
     def rescaled(name: str) -> str:
         if name == demands[0]:
@@ -132,7 +140,8 @@ class Trainer:
 
         self._rescaling = _rescaling(spec, self.train_rows)
         target = (F.col("demand") - F.col("_level")) / F.col("_unit")
-        columns = "_inputs", "_unit", target.alias("_target"), held_out.alias("_held_out")
+        noise = F.when(held_out | (F.col("_level") >= IDLE_LEVEL), 0.0).otherwise(F.xxhash64("zone_id", "ts") / 2.0**63)
+        columns = "_inputs", "_unit", target.alias("_target"), noise.alias("_noise"), held_out.alias("_held_out")
         self._rows = checkpointed(self._rescaling.transform(arranged).select(*columns))
 
     def require_validation(self) -> None:
@@ -180,7 +189,9 @@ class Trainer:
             seed=boosting.seed,
             **stopping,
         )
-        return DemandModel(PipelineModel([*self._rescaling.stages, learner.fit(rows)]))
+        jitter = JITTER_STEPS * boosting.learning_rate * F.col("_noise")
+        jittered = rows.withColumn("_target", F.col("_target") + jitter)
+        return DemandModel(PipelineModel([*self._rescaling.stages, learner.fit(jittered)]))
 
     def validation_curve(self, boosting: Boosting) -> DataFrame:
         """The validation MAE after each tree, until ``patience`` trees in a row bring no new lowest."""
