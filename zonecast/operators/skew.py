@@ -89,17 +89,13 @@ class OrderedBlocks:
     """``rows`` cut into evenly sized runs of ``keys`` and ``order``, numbered in the column ``BLOCK``.
 
     Spark finds the cuts by sampling. A checkpoint fixes them, so that every later reader and every
-    retried task sees the same blocks. Rows that Spark has already fitted into one task stay one block.
+    retried task sees the same blocks. Rows that Spark fits into one task are one block.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Order) -> None:
         self.order = order
-        rows = checkpointed(rows)
-        self._is_split = rows.rdd.getNumPartitions() > 1
-        if self._is_split:
-            self.rows = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
-        else:
-            self.rows = rows.withColumn(BLOCK, F.spark_partition_id())
+        self.rows = checkpointed(rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id()))
+        self._is_split = not self.rows.where(F.col(BLOCK) > 0).isEmpty()
 
     def scan(self, rows: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
         """Add running aggregates per key to the blocks' rows, or to rows derived from them.

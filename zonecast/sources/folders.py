@@ -1,4 +1,4 @@
-"""Looking at folders on whichever file system the session is set up for."""
+"""Files and folders on whichever file system the session is set up for."""
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +28,19 @@ def any_file_in(spark: SparkSession, path: str) -> str | None:
     file_system, location = _resolve(spark, path)
     files = file_system.listFiles(location, False)
     return files.next().getPath().toString() if files.hasNext() else None
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system spelled out, so that readers outside Spark find the same place."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file; it is an error if one is there already."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
