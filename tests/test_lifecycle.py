@@ -2,6 +2,9 @@
 
 import random
 from dataclasses import replace
+from datetime import date, timedelta
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,11 +12,23 @@ from pyspark.errors import StreamingQueryException
 from tests.comparing import assert_same_rows, sql_result
 from tests.helpers import at, deliver, failing_after_put, rows_of, series
 from zonecast.errors import MissingInputError
-from zonecast.plans import drift_sql, lifecycle, monitoring_sql, retraining, streams, training
+from zonecast.operators.audit import observed_demand
+from zonecast.plans import (
+    drift_sql,
+    ingest_sql,
+    lifecycle,
+    monitoring,
+    monitoring_sql,
+    retraining,
+    serving,
+    stored_models,
+    streams,
+    training,
+)
 from zonecast.settings import DEFAULTS, Boosting
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.stores import AuditTable
-from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
+from zonecast.sources.tables import PREDICTION_LOG, TRIPS, ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
 
 # These tests are about what the runs store and decide; a few trees learn the made-up rhythm.
@@ -90,6 +105,32 @@ def test_a_longer_window_wins_if_demand_changed_in_it_and_wins_again_on_a_rerun(
     assert statuses(workspace) == {"model_v1": "archived", "model_v2": "champion"}
     assert ModelRegistry(workspace).champion().validation_metrics == {"MAE": first.challenger_mae}
 
+    findings = stored_models.stored_model_audit(spark, data_dir, tmp_path).orderBy("model_version").collect()
+    mae = first.challenger_mae
+    assert findings[1] == ("model_v2", date(2025, 1, 8), date(2025, 1, 25), 4, first.holdout_rows, mae, mae, True)
+    assert (findings[0].eval_rows, findings[0].reproduced) == (len(ZONES) * 5 * DAY, True)
+
+
+def test_the_monitors_follow_a_promotion_and_a_rollback(spark, tmp_path):
+    data_dir = deliver(tmp_path / "in", ZONE_DEMAND, grid_rows(change_day=99))
+    models = ModelRegistry(Workspace(spark, tmp_path))
+    training.train_champion(spark, data_dir, tmp_path, settings=SETTINGS)
+    serving.forecast_month(spark, data_dir, tmp_path)
+    models.register("boastful", models.load_champion()[1], DEFAULTS.calendar.fit, {"MAE": 0.2}, "champion", "by hand")
+
+    def health():
+        summary = monitoring.monitoring_summary(spark, tmp_path, registry_dir=tmp_path).first()
+        return summary.total_predictions, summary.status
+
+    with pytest.raises(MissingInputError, match="boastful has logged no forecasts"):
+        health()
+    serving.forecast_month(spark, data_dir, tmp_path)
+    assert health() == (len(ZONES) * 28 * DAY, "DEGRADED")
+    models.promote("model_v1", "rolled back")
+    assert health() == (len(ZONES) * 28 * DAY, "HEALTHY")
+    logged = AuditTable(models.workspace).records().select("model_version", "prediction_horizon").distinct()
+    assert rows_of(logged) == [("boastful", None), ("model_v1", None)]
+
 
 def test_a_trigger_is_answered_by_one_entry_however_often_the_job_runs(spark, changing_dir, tmp_path):
     first, second = (
@@ -107,23 +148,79 @@ def test_without_a_trigger_nothing_is_trained(spark, empty_dir, tmp_path):
     assert statuses(Workspace(spark, tmp_path)) == {"model_v1": "champion"} and not (tmp_path / "models").exists()
 
 
-def test_the_loop_switches_to_a_better_model_and_a_stop_changes_nothing(spark, changing_dir, tmp_path):
+def test_a_trigger_after_a_promotion_challenges_the_model_that_serves(spark, changing_dir, tmp_path):
+    models, rows = ModelRegistry(Workspace(spark, tmp_path / "out")), grid_rows(change_day=33)
+    for version in ("model_v1", "model_v2"):
+        models.register(version, None, DEFAULTS.calendar.fit, {"MAE": 1.7}, "champion", "deployed")
+    with pytest.raises(MissingInputError, match="model_v2 has logged no forecasts"):
+        retraining.triggered_retraining(spark, changing_dir, models.workspace.root, settings=SETTINGS)
+    assert models.champion().model_version == "model_v2"
+
+    misses = {"model_v1": 50.0, "model_v2": 9.0}
+    log = [(ts, zone, version, None, demand + miss, demand) for zone, ts, demand in rows for version, miss in misses.items()]
+    deliver(tmp_path, PREDICTION_LOG, log)
+    data_dir = deliver(tmp_path, ZONE_DEMAND, rows)
+    outcome = retraining.triggered_retraining(spark, data_dir, models.workspace.root, settings=SETTINGS).first()
+    assert (outcome.trigger_at, outcome.champion_mae) == (at("2025-02-02 00:45"), 9.0)
+
+
+def test_a_stop_while_a_champion_is_replaced_leaves_the_old_one_whole(spark, changing_dir, tmp_path):
+    models = ModelRegistry(Workspace(spark, tmp_path))
+    training.train_champion(spark, changing_dir, tmp_path, settings=SETTINGS)
+    other = replace(SETTINGS, boosting=Boosting(max_trees=1, max_depth=1))
+    with patch.object(ModelRegistry, "_append", side_effect=RuntimeError), pytest.raises(RuntimeError):
+        training.train_champion(spark, changing_dir, tmp_path, settings=other)
+    assert models.load_champion()[1].trees.getMaxDepth() == SETTINGS.boosting.max_depth
+
+    # Deliberately corrupt the stored trees.
+    for file in Path(models.champion().artifact_path).rglob("*.parquet"):
+        file.write_bytes(b"cut off")
+    with pytest.raises(MissingInputError, match="model_v1 .* is unreadable"):
+        stored_models.stored_model_audit(spark, changing_dir, tmp_path)
+
+
+def test_from_raw_trips_to_a_monitored_model(spark, sample_dir, tmp_path):
+    one_month = deliver(tmp_path / "in", TRIPS, [("A", at("2025-01-02"), None, 1, 1.0, 1.0, "2025-01", at("2025-01-02"))])
+    with pytest.raises(MissingInputError, match="no delivery for 2025-02"):
+        lifecycle.trips_to_production(spark, one_month)
+
+    grids = f"FROM (({ingest_sql.BUILD_DEMAND_GRID}) UNION ALL ({ingest_sql.BUILD_NEXT_MONTH_GRID}))"
+    for _ in range(2):
+        audit = lifecycle.trips_to_production(spark, sample_dir, tmp_path, settings=SETTINGS)
+        assert_same_rows(observed_demand(audit), sql_result(f"{grids} WHERE ts >= '2025-01-26'", sample_dir))
+    horizons = audit.selectExpr("month(prediction_timestamp) AS month", "prediction_horizon").distinct()
+    assert rows_of(horizons) == [(1, "15min"), (2, None)]
+
+    workspace = Workspace(spark, tmp_path)
+    scores = {row.model: row for row in workspace.read("experiment/model_comparison").collect()}
+    own = scores["learned"]
+    wins = [own.mae < scores[rival].mae and own.rmse < scores[rival].rmse for rival in ("naive", "seasonal")]
+    assert wins[0] and rows_of(workspace.read("experiment/baseline_verdict")) == [(*wins, all(wins))]
+    rolling = workspace.read("production/2025-02/rolling_performance")
+    assert_same_rows(rolling, sql_result(monitoring_sql.ROLLING_PERFORMANCE, tmp_path))
+
+
+def test_the_loop_switches_to_a_better_model_whatever_the_batches_and_stops(spark, changing_dir, tmp_path):
+    feeds = {"calm": {"live": True}, "weekly": {"delivery_days": 7}, "stopped": {"delivery_days": 14}}
+
     def run_loop(name: str):
-        output = tmp_path / name
-        return streams.continual_learning_loop(spark, changing_dir, output, delivery_days=14, settings=SETTINGS)
+        return streams.continual_learning_loop(spark, changing_dir, tmp_path / name, settings=SETTINGS, **feeds[name])
 
-    for name in ("calm", "stopped"):
+    for name in feeds:
         training.train_champion(spark, changing_dir, tmp_path / name, settings=SETTINGS)
     with failing_after_put("states", batch_id=0), pytest.raises(StreamingQueryException):
         run_loop("stopped")
-    audit = run_loop("calm")
-    assert_same_rows(run_loop("stopped"), audit)
+    audit, lineage = run_loop("calm"), Workspace(spark, tmp_path / "calm").read("lineage")
+    for name in ("weekly", "stopped"):
+        assert_same_rows(run_loop(name), audit)
+        assert_same_rows(Workspace(spark, tmp_path / name).read("lineage"), lineage)
 
+    for first, last in rows_of(lineage.where("entry_no > 1"), "training_start", "training_end"):
+        assert at(last) - at(first) == timedelta(days=15, minutes=-15)
     entries = statuses(Workspace(spark, tmp_path / "calm"))
-    assert entries == statuses(Workspace(spark, tmp_path / "stopped"))
     assert entries["model_v1"] == "archived" and list(entries.values()).count("champion") == 1
     assert audit.count() == len(ZONES) * 28 * DAY
 
     errors = dict(rows_of(audit.groupBy("model_version").avg("absolute_error").toDF("version", "mae")))
-    [successor] = errors.keys() - {"model_v1"}
-    assert entries[successor] != "rejected" and errors[successor] < errors["model_v1"] / 2
+    [successor] = (version for version, status in entries.items() if status == "champion")
+    assert errors[successor] < errors["model_v1"] / 2 and all(entries[version] != "rejected" for version in errors)

@@ -1,7 +1,6 @@
 """The learned model, judged by held-out accuracy, exact round trips and what it must not depend on."""
 
 import random
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,35 +99,37 @@ def test_patience_counts_trees_without_a_new_lowest_error(errors, best_and_last)
     assert stopping_point(errors, patience=2) == best_and_last
 
 
-def test_the_curve_shows_the_error_of_the_first_trees(spark, sample_dir):
+def test_the_curve_shows_the_error_of_the_first_trees_and_where_the_champion_stopped(spark, sample_dir, trained):
     curve = training.early_stopping_curve(spark, sample_dir).orderBy("trees").collect()
     [best] = [row for row in curve if row.is_best]
     assert [row.trees for row in curve] == list(range(1, min(best.trees + 20, 250) + 1))
     assert best == min(curve, key=lambda row: row.val_mae)
+    assert ModelRegistry(trained[0]).load_champion()[1].trees.getNumTrees == best.trees
 
     development = Development(spark, sample_dir, DEFAULTS)
-    three_trees = development.trainer.grow(replace(DEFAULTS.boosting, max_trees=3))
+    three_trees = development.trainer.grow(max_trees=3)
     raw = three_trees.pipeline.transform(development.examples_of(DEFAULTS.calendar.validation))
     mae, rows = raw.agg(F.expr("avg(abs(_level + _unit * _correction - demand))"), F.count("*")).first()
     assert (curve[2].val_mae, curve[2].val_rows) == (pytest.approx(mae), rows)
 
 
-def test_trees_that_have_run_out_of_splits_would_not_change_the_forecasts(spark, sample_dir):
-    examples = feature_table(spark, sample_dir)
-    trainer = Trainer(examples, DEFAULTS.features, DEFAULTS.calendar.retrain)
-    short, full = trainer.fit(DEFAULTS.boosting), trainer.grow(DEFAULTS.boosting)
-    assert short.trees.getNumTrees < full.trees.getNumTrees == 250
-    both = full.forecast(short.forecast(examples, "short"), "full")
-    assert both.agg(F.max(F.abs(F.col("short") - F.col("full")))).first()[0] < 0.01
+def test_a_shortened_model_is_the_shorter_fit(spark, awkward_dir):
+    development = Development(spark, awkward_dir, DEFAULTS)
+    shortened, short = development.trainer.grow(max_trees=5).first_trees(3), development.trainer.grow(max_trees=3)
+    assert_same_rows(shortened.forecast(development.examples), short.forecast(development.examples))
 
 
 def test_the_forecast_of_mostly_idle_zones_settles_near_zero(spark, tmp_path):
     rng = random.Random(0)
     cells = [cell for zone in range(4) for cell in series(zone, "2025-01-01", rng.choices([0, 1], [19, 1], k=2_976))]
     examples = feature_table(spark, deliver(tmp_path, ZONE_DEMAND, cells))
-    model = Trainer(examples, DEFAULTS.features, DEFAULTS.calendar.fit).grow(replace(DEFAULTS.boosting, max_trees=20))
-    assert [tree.depth for tree in model.trees.trees[-5:]] == [0] * 5
-    assert model.forecast(examples).agg(F.avg("forecast")).first()[0] < 0.01
+    trainer = Trainer(examples, DEFAULTS, DEFAULTS.calendar.fit)
+    # On so few rows noise alone passes the default gain limit, and would hide that the trees have settled.
+    strict = trainer.grow(max_trees=20, min_split_gain=40 / trainer.train_rows)
+    assert [tree.depth for tree in strict.trees.trees[-5:]] == [0] * 5
+    assert strict.forecast(examples).agg(F.avg("forecast")).first()[0] < 0.01
+    usual = trainer.grow(max_trees=20).forecast(examples)
+    assert usual.agg(F.avg("forecast") / F.avg("demand")).first()[0] < 1 / 3
 
 
 def test_tuning_stores_the_depth_with_the_lowest_validation_error(spark, awkward_dir, tmp_path):

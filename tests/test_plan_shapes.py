@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from tests.helpers import at, frame
 from zonecast.cli import jobs
-from zonecast.operators.audit import scored_forecasts
+from zonecast.operators import requests
+from zonecast.operators.audit import fill_actuals, scored_forecasts, with_actual_state, with_errors
 from zonecast.operators.gate import logged_pairs
 from zonecast.plans import accuracy, exploration, features, ingest
-from zonecast.sources.tables import PREDICTION_LOG
+from zonecast.settings import FeatureSpec
+from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
 
 # HotSpot interprets methods larger than this instead of compiling them, which is several times slower.
 JIT_LIMIT = 8000
@@ -58,3 +61,17 @@ def test_the_champions_log_is_shuffled_once_and_never_broadcast(spark, sample_di
     plan = explain(logged_pairs(scored_forecasts(PREDICTION_LOG.read(spark, sample_dir)), "model_v1"))
     champion_side = plan.partition("FileScan")[2]
     assert "Broadcast" not in plan and champion_side.count("Exchange ") == 1
+
+
+def test_only_each_zones_last_week_is_shuffled_for_the_next_interval(spark, sample_dir, explain):
+    plan = explain(requests.next_interval(ZONE_DEMAND.read(spark, sample_dir), FeatureSpec()))
+    assert plan.count("FileScan") == plan.count("Exchange ") == 1
+    assert re.search(r"WindowGroupLimit .*672, Partial", plan.partition("Exchange ")[2])
+
+
+def test_lookups_thin_the_grid_before_they_shuffle_it(spark, sample_dir, explain):
+    grid, asked = ZONE_DEMAND.read(spark, sample_dir), frame(spark, ZONE_DEMAND, [(1, at("2025-01-20"), 0)])
+    audit = with_actual_state(with_errors(PREDICTION_LOG.read(spark, sample_dir)))
+    for result in (requests.point_in_time(asked, grid, FeatureSpec()), fill_actuals(audit, grid)):
+        above_the_scan = re.split(r"FileScan parquet \[zone_id#\w+,ts#\w+,demand", explain(result))[0]
+        assert re.search("BroadcastHashJoin .*LeftSemi", above_the_scan.rpartition("Exchange hash")[2])

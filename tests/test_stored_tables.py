@@ -1,5 +1,6 @@
 """Jobs that keep tables can be run again, fail clearly, and leave alone what is not theirs."""
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
@@ -14,14 +15,18 @@ from zonecast.plans import (
     audit,
     audit_sql,
     drift,
+    drift_sql,
     exploration,
+    exploration_sql,
     explorer,
+    explorer_sql,
     features,
     governance,
     ingest,
     ingest_sql,
     monitoring,
     serving,
+    serving_sql,
 )
 from zonecast.sources.stores import AuditTable, stored_grid
 from zonecast.sources.tables import (
@@ -84,7 +89,7 @@ def test_monthly_files_may_name_their_month_instead_of_holding_it(spark, tmp_pat
     assert rows_of(ingest.sparse_demand_counts(spark, tmp_path)) == [(7, at("2025-01-31"), 1), (7, at("2025-02-01"), 2)]
     assert ingest.build_demand_grid(spark, tmp_path, month="2025-02").agg(F.sum("demand")).first()[0] == 2
     profile = ingest.raw_trip_profile(spark, tmp_path)
-    assert rows_of(profile, "source_month", "outside_rows") == [("2025-01", 2), ("2025-02", 1)]
+    assert rows_of(profile, "source_month", "outside_rows", "column_count") == [("2025-01", 2, 6), ("2025-02", 1, 6)]
     with pytest.raises(MissingInputError, match="lacks source_month"):
         ingest.sparse_demand_counts(spark, deliver(tmp_path, raw, trips, name="undated"))
 
@@ -174,3 +179,56 @@ def test_reports_are_stored(spark, awkward_dir, tmp_path, job):
     job(spark, awkward_dir, tmp_path)
     for name in SIDE_TABLES[job].split():
         assert pq.read_table(tmp_path / name).num_rows > 0
+
+
+@pytest.mark.parametrize(
+    ("job", "reports"),
+    [
+        (
+            ingest.raw_trip_profile,
+            {"trip_missing_values": ingest_sql.TRIP_NULL_PROFILE, "provider_shares": ingest_sql.PROVIDER_SHARE},
+        ),
+        (
+            exploration.demand_exploration_report,
+            {
+                name: getattr(exploration_sql, name.upper())
+                for name in SIDE_TABLES[exploration.demand_exploration_report].split()
+            },
+        ),
+        (drift.drift_summary, {"drift_report": drift_sql.DRIFT_REPORT, "drift_verdict": drift_sql.DRIFT_SUMMARY}),
+        (explorer.explorer_zone_summary, {"explorer/zone_mean_histogram": explorer_sql.ZONE_MEAN_HISTOGRAM}),
+        (
+            serving.validate_forecast_requests,
+            {
+                "accepted_requests": f"FROM ({serving_sql.VALIDATE_FORECAST_REQUESTS}) WHERE verdict = 'ok'",
+                "rejected_requests": f"FROM ({serving_sql.VALIDATE_FORECAST_REQUESTS}) WHERE verdict != 'ok'",
+            },
+        ),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_stored_reports_hold_the_right_values(spark, awkward_dir, tmp_path, job, reports):
+    job(spark, awkward_dir, tmp_path)
+    for name, sql in reports.items():
+        expected = sql_result(sql, awkward_dir)
+        assert_same_rows(Workspace(spark, tmp_path).read(name).select(*expected.column_names), expected)
+
+
+def test_file_metadata_comes_from_the_footers_alone(spark, tmp_path):
+    folder = tmp_path / "raw files" / "day=1"
+    folder.mkdir(parents=True)
+    rows = pa.table({"PULocationID": pa.array(range(5), pa.int32()), "a b": [None, *"wxyz"]})
+    for name, count in (("rides_2025-01", 5), ("rides_2025-02", 2)):
+        pq.write_table(rows.slice(0, count), folder / f"{name}.parquet", row_group_size=2)
+    # Deliberately corrupt the first rows, which only a reader of rows would notice.
+    with (folder / "rides_2025-01.parquet").open("r+b") as file:
+        file.write(b"PAR1" + b"\xff" * 40)
+
+    assert rows_of(ingest.raw_file_metadata(spark, tmp_path, tmp_path, path=str(folder.parent))) == [
+        ("PULocationID", 1, "int", 2, 7, 2, 4),
+        ("a b", 2, "string", 2, 7, 2, 4),
+    ]
+    files = rows_of(Workspace(spark, tmp_path).read("raw_files"), "file_name", "file_rows", "row_groups")
+    assert files == [("rides_2025-01.parquet", 5, 3), ("rides_2025-02.parquet", 2, 1)]
+    with pytest.raises(MissingInputError, match="no file or folder"):
+        ingest.raw_file_metadata(spark, tmp_path)

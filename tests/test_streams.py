@@ -25,7 +25,7 @@ from zonecast.sources.tables import (
 from zonecast.sources.workspace import ChangeTable, Workspace
 from zonecast.streaming.features import LiveFeatures
 from zonecast.streaming.monitors import first_arrivals
-from zonecast.streaming.trips import ClosedGrid, LiveCounts
+from zonecast.streaming.trips import ClosedGrid, LiveCounts, SettledCounts
 
 MONTHS = Calendar().all_months
 
@@ -96,15 +96,30 @@ def test_a_running_query_picks_up_new_files(spark, tmp_path):
     assert rows_of(job.result()) == [(1, at("2025-01-05 10:00"), 3)]
 
 
-def test_the_watermark_drops_late_trips_and_ignores_impossible_ones(spark, tmp_path):
+def test_settled_counts_set_late_and_impossible_trips_aside(spark, tmp_path):
     def feed(received: str, *asked: str):
         deliver(tmp_path, RECEIVED_TRIPS, [(at(time), 1, at(received)) for time in asked])
-        return rows_of(streams.stream_settled_counts(spark, tmp_path, tmp_path), "ts", "demand")
+        return rows_of(streams.stream_settled_counts(spark, tmp_path, tmp_path, live=True), "ts", "demand")
 
     assert feed("2025-01-05 11:00", "2025-01-05 10:01", "2025-01-05 11:00", "2088-01-01 00:00") == []
-    settled = [(at("2025-01-05 10:00"), 2)]
-    assert feed("2025-01-05 11:20", "2025-01-05 10:02", "2025-01-05 11:15") == settled
-    assert feed("2025-01-05 11:30", "2025-01-05 10:03") == settled
+    assert feed("2025-01-05 11:15", "2025-01-05 10:02", "2025-01-05 11:15") == []
+    assert feed("2025-01-05 11:16", "2025-01-05 10:03") == [(at("2025-01-05 10:00"), 2)]
+    set_aside = SettledCounts(Workspace(spark, tmp_path), MONTHS).late_trips.read()
+    assert rows_of(set_aside, "request_datetime") == [(at("2025-01-05 10:03"),), (at("2088-01-01"),)]
+
+
+@pytest.mark.parametrize("delivery_days", [100, 15])
+def test_settled_counts_account_for_every_trip_of_unordered_files(spark, tmp_path, delivery_days):
+    trips = made_up.trips()
+    random.Random(0).shuffle(trips)
+    for part in range(4):
+        deliver(tmp_path, TRIPS, trips[part::4])
+    counts = streams.stream_settled_counts(spark, tmp_path, tmp_path, delivery_days=delivery_days)
+    assert_same_rows(counts, expected_of(streams.stream_settled_counts, tmp_path))
+
+    set_aside = SettledCounts(Workspace(spark, tmp_path), MONTHS).late_trips.read().count()
+    taken = requests_in(TRIPS.read(spark, tmp_path), MONTHS.onward()).count()
+    assert set_aside > 0 and counts.agg(F.sum("demand")).first()[0] + set_aside == taken
 
 
 def test_the_closed_grid_resumes_and_accounts_for_every_trip(spark, awkward_dir, tmp_path):
@@ -141,13 +156,15 @@ def test_features_do_not_depend_on_the_batches(spark, awkward_dir, tmp_path):
     assert_same_rows(features, expected_of(streams.stream_features, awkward_dir))
 
 
-def test_feature_state_holds_one_week_and_rows_that_come_again_are_skipped(spark, tmp_path):
-    job, rows = LiveFeatures(Workspace(spark, tmp_path), FeatureSpec()), series(1, "2025-01-01", range(2_000))
+def test_feature_state_holds_one_week_across_new_year_and_rows_that_come_again_are_set_aside(spark, tmp_path):
+    job, rows = LiveFeatures(Workspace(spark, tmp_path), FeatureSpec()), series(1, "2024-12-22", range(2_000))
     for part in (rows[:1_500], rows[1_400:] + rows[-1:], rows[:5]):
         features = job.catch_up(ZONE_DEMAND.stream(spark, deliver(tmp_path, ZONE_DEMAND, part)))
     assert rows_of(features, *ZONE_DEMAND.types) == rows
+    assert rows_of(job.skipped.read()) == rows[:5] + rows[1_400:1_500] + rows[-1:]
 
-    state = spark.read.format("statestore").load(job.home.path("checkpoint")).select("value.groupState.history").first()
+    states = spark.read.format("statestore").load(job.home.path("checkpoint"))
+    [state] = states.select("value.groupState.history").collect()
     assert np.frombuffer(state.history, np.int64).reshape(2, -1)[1].tolist() == list(range(2_000 - 672, 2_000))
 
 
@@ -197,3 +214,12 @@ def test_a_change_table_needs_only_the_batches_since_its_last_full_one(spark, tm
     # A batch whose write has begun but not ended.
     (tmp_path / "latest" / "batch_id=5").mkdir()
     assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch_id=3", "batch_id=4"}
+
+
+def test_a_change_table_removes_only_the_superseded_batches_that_it_wrote_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "FULL_EVERY", 2)
+    for run in (range(1), range(1, 7)):
+        table = ChangeTable(Workspace(spark, tmp_path), "latest", ZONE_DEMAND.schema, ["zone_id"])
+        for batch_id in run:
+            table.put(frame(spark, ZONE_DEMAND, [(batch_id, at("2025-01-01"), 1)]), batch_id)
+    assert table.batch_ids() == [0, 4, 5, 6] and table.read().count() == 7

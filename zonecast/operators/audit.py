@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.metrics import non_negative
 from zonecast.functions.rounding import hundredths
-from zonecast.operators.skew import never_broadcast
+from zonecast.operators.skew import never_broadcast, thinned_to
+from zonecast.settings import Calendar
 
 HORIZON = "15min"
 OUTCOME_SCHEMA = (
@@ -69,6 +70,11 @@ def outcomes(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def horizon_in(month: str, calendar: Calendar) -> str | None:
+    """The horizon that a month's audit records carry. It is logged during development only."""
+    return HORIZON if month < calendar.production_month else None
+
+
 def audit_records(forecasts: DataFrame, version: str, horizon: str | None = HORIZON) -> DataFrame:
     """The :func:`outcomes` of a model version, as complete audit records."""
     labels = {"model_version": F.lit(version), "prediction_horizon": F.lit(horizon).cast("string")}
@@ -108,10 +114,11 @@ def with_actual_state(audit: DataFrame) -> DataFrame:
 
 
 def fill_actuals(audit: DataFrame, grid: DataFrame) -> DataFrame:
-    """Give waiting rows the grid's demand and mark them ``filled``. The other rows are not shuffled."""
-    waiting = F.isnull("actual_demand")
+    """Give waiting rows the grid's demand and mark them ``filled``. Only they and their cells are shuffled."""
+    waiting, cell = F.isnull("actual_demand"), ["zone_id", "prediction_timestamp"]
     actuals = grid.select("zone_id", F.col("ts").alias("prediction_timestamp"), "demand")
-    looked_up = audit.where(waiting).join(never_broadcast(actuals), ["zone_id", "prediction_timestamp"], "left")
+    actuals = thinned_to(actuals, audit.where(waiting).select(*cell), cell)
+    looked_up = audit.where(waiting).join(never_broadcast(actuals), cell, "left")
     state = F.when(F.isnull("demand"), "pending").otherwise("filled")
     filled = with_errors(looked_up.withColumns({"actual_demand": F.col("demand"), "actual_state": state}))
     return audit.where(~waiting).unionByName(filled.drop("demand"))

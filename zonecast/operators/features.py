@@ -59,7 +59,7 @@ def _total(terms: list[str]) -> str:
     return f"({_total(terms[:half])} + {_total(terms[half:])})" if half else terms[0]
 
 
-def by_year(grid: DataFrame, reach: int) -> DataFrame:
+def _by_year(grid: DataFrame, reach: int) -> DataFrame:
     """Give each row its ``_slot`` and the ``_year`` it is processed in, so that no group outgrows a year.
 
     The last ``reach`` quarter-hours of a year are also sent to the next one, as history only.
@@ -69,8 +69,8 @@ def by_year(grid: DataFrame, reach: int) -> DataFrame:
     return grid.withColumn("_slot", slot_of("ts")).withColumn("_year", F.explode(years))
 
 
-def in_own_year() -> Column:
-    """Whether a row of :func:`by_year` is the original, and not the copy that serves as history."""
+def _in_own_year() -> Column:
+    """Whether a row of :func:`_by_year` is the original, and not the copy that serves as history."""
     return F.col("_year") == year_of_slot(F.col("_slot"))
 
 
@@ -81,7 +81,7 @@ def add_features(
 
     Only the history that these rows need is read. A series must not have a quarter-hour twice.
     """
-    rows = by_year(grid.where(period.with_history(spec.reach).contains("ts")), spec.reach)
+    rows = _by_year(grid.where(period.with_history(spec.reach).contains("ts")), spec.reach)
     in_time = f"PARTITION BY `{series}`, _year ORDER BY _slot"
 
     looked_up, past = {}, {}
@@ -96,7 +96,7 @@ def add_features(
             frame = f"RANGE BETWEEN {offset} PRECEDING AND {offset} PRECEDING"
             looked_up[past_column(offset)] = f"double(max(`{value}`) OVER ({in_time} {frame}))"
 
-    due = rows.withColumns(_columns(looked_up)).where(in_own_year() & period.contains("ts")).withColumns(_columns(past))
+    due = rows.withColumns(_columns(looked_up)).where(_in_own_year() & period.contains("ts")).withColumns(_columns(past))
     return features_from_past(due.select(*grid.columns, *map(past_column, spec.offsets)), spec)
 
 

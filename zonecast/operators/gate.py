@@ -131,8 +131,7 @@ def decide_each_in_its_time(pairs: DataFrame, grid: DataFrame, policy: GatePolic
     holdouts = per_zone.groupBy("challenger_version").agg(
         F.min("first_ts").alias("holdout_start"), F.max("last_ts").alias("holdout_end")
     )
-    # Holdouts start on quarter-hours, so the calendar bounds this list.
-    starts = holdouts.agg(F.collect_set("holdout_start")).first()[0]
+    starts = holdouts.select(F.col("holdout_start").alias("cutoff"))
     known_before = zone_totals_before(grid, starts).withColumnRenamed("cutoff", "holdout_start")
     high_zones = high_demand_zones(known_before, policy, ["holdout_start"])
 

@@ -14,59 +14,41 @@ Machado and Santos Silva, "Quantiles for counts" (2005). Validation counts are l
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import MissingInputError
 from zonecast.periods import Period
 from zonecast.session import checkpointed, literal_rows
-from zonecast.settings import Boosting, FeatureSpec
+from zonecast.settings import FeatureSpec, Settings
 
 MODEL_TYPE = "boosted trees"
 
-# A unit is between this many standard deviations of a Poisson count at the current level. At the default
-# learning rate, a tree then closes between a fifth and a little over half of the gap that it finds.
-MIN_UNIT_DEVIATIONS, MAX_UNIT_DEVIATIONS = 3.0, 9.0
-# Up to this many training rows, the unit is the smallest.
-FEW_ROWS = 10_000
-# The unit at level zero, in requests. It does not grow with the data, as idle zones need no larger steps.
+# The unit at level zero, in requests.
 IDLE_UNIT = 3
 # Below this level a zone counts as idle.
 IDLE_LEVEL = 1
 # The widest jitter, in steps of a tree. Anything above a half lets the forecast settle.
 JITTER_STEPS = 0.6
-# Pure noise gives the best of a few hundred splits a gain of about 12 / rows. A split must offer more.
-MIN_GAIN_TIMES_ROWS = 40
-# Early stopping: a tree must lower the validation error by at least this fraction.
-MIN_VALIDATION_GAIN = 1e-5
-# A fit of this share of the trees is tried first. If this many at its end found no split, more are futile.
-SHORT_FIT_SHARE, SPLITLESS_TREES = 0.3, 10
-# With more rows than this the trees go on finding splits, so a short fit would only be thrown away.
-SHORT_FIT_MAX_ROWS = 1_000_000
+# Early stopping first fits this many times its patience in trees, and then this many times more each time.
+LENGTHENING = 5
+# Beyond these digits a validation error depends on the order of summation, which must not pick the best tree.
+ERROR_DIGITS = 11
 # Every tree level is a Spark job, so a task should be neither trivial nor too large to cache.
 MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 2_000_000
 
 
-def unit_deviations(train_rows: int) -> float:
-    """The size of the unit. Larger steps need fewer passes over the data, but also carry more of a leaf's noise.
-
-    That noise falls with the root of the number of rows, so the unit may grow just as fast.
-    """
-    return min(MIN_UNIT_DEVIATIONS * math.sqrt(max(train_rows / FEW_ROWS, 1)), MAX_UNIT_DEVIATIONS)
-
-
-def _rescaling(spec: FeatureSpec, train_rows: int) -> PipelineModel:
+def _rescaling(spec: FeatureSpec, unit_deviations: float) -> PipelineModel:
     """The stages that turn features into the trees' input. A missing value sits at the level."""
     demands = [f"rolling_mean_{length}" for length in sorted(spec.rolling)]
     demands += [f"lag_{lag}" for lag in sorted(spec.lags)]
     level = f"coalesce({', '.join(demands)}, 0D)"
-    unit = f"sqrt({unit_deviations(train_rows) ** 2}D * {level} + {IDLE_UNIT**2})"
+    unit = f"sqrt({float(unit_deviations) ** 2}D * {level} + {IDLE_UNIT**2})"
 
     def rescaled(name: str) -> str:
         if name == demands[0]:
@@ -95,8 +77,8 @@ class DemandModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model, with all settings it was fitted with, in Spark ML's own format."""
-        self.pipeline.write().overwrite().save(path)
+        """Store the model at a new path, with all settings it was fitted with, in Spark ML's own format."""
+        self.pipeline.save(path)
 
     @property
     def trees(self) -> GBTRegressionModel:
@@ -106,6 +88,13 @@ class DemandModel:
     def feature_names(self) -> list[str]:
         return [name.removeprefix("_") for name in self.pipeline.stages[-2].getInputCols()]
 
+    def first_trees(self, count: int) -> DemandModel:
+        """The model that a fit of only ``count`` trees would have given. PySpark itself cannot shorten one."""
+        whole, jvm = self.trees._java_obj, SparkSession.active().sparkContext._jvm
+        trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
+        kept = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
+        return DemandModel(PipelineModel([*self.pipeline.stages[:-1], self.trees._copyValues(GBTRegressionModel(kept))]))
+
     def forecast(self, features: DataFrame, column: str = "forecast") -> DataFrame:
         """Add the forecast, never negative, to a table or a stream of features. No row is dropped."""
         demand = F.greatest(F.col("_level") + F.col("_unit") * F.col("_correction"), F.lit(0.0))
@@ -125,8 +114,9 @@ class Trainer:
     """
 
     def __init__(
-        self, examples: DataFrame, spec: FeatureSpec, fitting: Period, validation: Period | None = None
+        self, examples: DataFrame, settings: Settings, fitting: Period, validation: Period | None = None
     ) -> None:
+        self.boosting = settings.boosting
         held_out = validation.contains("ts") if validation else F.lit(False)
         rows = examples.where(fitting.contains("ts") | held_out)
         self.train_rows, self.validation_rows = rows.agg(F.count_if(~held_out), F.count_if(held_out)).first()
@@ -138,7 +128,7 @@ class Trainer:
         tasks = max(min(cores, math.ceil(total / MIN_TASK_ROWS)), math.ceil(total / MAX_TASK_ROWS))
         arranged = rows.repartition(tasks, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
 
-        self._rescaling = _rescaling(spec, self.train_rows)
+        self._rescaling = _rescaling(settings.features, self.boosting.unit_deviations)
         target = (F.col("demand") - F.col("_level")) / F.col("_unit")
         noise = F.when(held_out | (F.col("_level") >= IDLE_LEVEL), 0.0).otherwise(F.xxhash64("zone_id", "ts") / 2.0**63)
         columns = "_inputs", "_unit", target.alias("_target"), noise.alias("_noise"), held_out.alias("_held_out")
@@ -148,31 +138,19 @@ class Trainer:
         if not self.validation_rows:
             raise MissingInputError("no validation examples to measure the error on")
 
-    def fit(self, boosting: Boosting) -> DemandModel:
-        """Fit the model. Given validation rows, stop at the first tree that does not lower their error.
+    def fit(self, **changes: float) -> DemandModel:
+        """The trees up to the lowest validation error, or all of them if there are no validation rows.
 
-        Without them all trees are grown, unless a short fit shows that they have run out of splits.
+        ``changes`` override single settings of the trees, such as ``max_depth``.
         """
-        if self.validation_rows:
-            stopping = {"validationIndicatorCol": "_held_out", "validationTol": MIN_VALIDATION_GAIN}
-            return self._fitted(self._rows, boosting, **stopping)
-        for model in self._short_then_full(boosting):
-            if all(tree.depth == 0 for tree in model.trees.trees[-SPLITLESS_TREES:]):
-                break
-        return model
-
-    def grow(self, boosting: Boosting) -> DemandModel:
-        """Exactly ``max_trees`` trees on the fitting rows."""
-        return self._fitted(self._rows.where(~F.col("_held_out")), boosting)
-
-    def _short_then_full(self, boosting: Boosting) -> Iterator[DemandModel]:
-        """Spark cannot add trees to a fitted model, but a longer fit begins with the same trees."""
-        short = math.ceil(boosting.max_trees * SHORT_FIT_SHARE)
-        if short < boosting.max_trees and self.train_rows <= SHORT_FIT_MAX_ROWS:
-            yield self.grow(replace(boosting, max_trees=short))
-        yield self.grow(boosting)
+        if not self.validation_rows:
+            return self.grow(**changes)
+        model, _, best = self._grow_patiently(**changes)
+        return model.first_trees(best)
 
-    def _fitted(self, rows: DataFrame, boosting: Boosting, **stopping: str | float) -> DemandModel:
+    def grow(self, **changes: float) -> DemandModel:
+        """Exactly ``max_trees`` trees on the fitting rows."""
+        boosting = replace(self.boosting, **changes)
         learner = GBTRegressor(
             featuresCol="_inputs",
             labelCol="_target",
@@ -185,29 +163,40 @@ class Trainer:
             featureSubsetStrategy=str(float(boosting.feature_share)),
             minInstancesPerNode=boosting.min_leaf_rows,
             minWeightFractionPerNode=1 / boosting.max_leaves,
-            minInfoGain=MIN_GAIN_TIMES_ROWS / self.train_rows,
+            minInfoGain=boosting.min_split_gain,
             seed=boosting.seed,
-            **stopping,
         )
         jitter = JITTER_STEPS * boosting.learning_rate * F.col("_noise")
-        jittered = rows.withColumn("_target", F.col("_target") + jitter)
+        jittered = self._rows.where(~F.col("_held_out")).withColumn("_target", F.col("_target") + jitter)
         return DemandModel(PipelineModel([*self._rescaling.stages, learner.fit(jittered)]))
 
-    def validation_curve(self, boosting: Boosting) -> DataFrame:
+    def validation_curve(self) -> DataFrame:
         """The validation MAE after each tree, until ``patience`` trees in a row bring no new lowest."""
         self.require_validation()
-        held_out = self._rows.where("_held_out")
-        mean_unit = held_out.agg(F.avg("_unit")).first()[0]
-        for model in self._short_then_full(boosting):
-            errors = [loss * mean_unit for loss in model.trees.evaluateEachIteration(held_out, "absolute")]
-            best, last = stopping_point(errors, boosting.patience)
-            if last - best == boosting.patience:
-                break
+        _, errors, best = self._grow_patiently()
         curve = [
             {"trees": count, "val_rows": self.validation_rows, "val_mae": error, "is_best": count == best}
-            for count, error in enumerate(errors[:last], start=1)
+            for count, error in enumerate(errors, start=1)
         ]
-        return literal_rows(held_out.sparkSession, curve, "trees int, val_rows bigint, val_mae double, is_best boolean")
+        schema = "trees int, val_rows bigint, val_mae double, is_best boolean"
+        return literal_rows(self._rows.sparkSession, curve, schema)
+
+    def _grow_patiently(self, **changes: float) -> tuple[DemandModel, list[float], int]:
+        """A model that goes at least as far as patience does, its errors up to there, and the best tree count.
+
+        Spark can neither wait for a later improvement nor add trees to a model. But a longer fit begins with
+        the same trees, so the fit is lengthened for as long as patience has not run out.
+        """
+        held_out, boosting = self._rows.where("_held_out"), replace(self.boosting, **changes)
+        mean_unit, length = held_out.agg(F.avg("_unit")).first()[0], max(boosting.patience, 1)
+        while True:
+            length = min(LENGTHENING * length, boosting.max_trees)
+            model = self.grow(**(changes | {"max_trees": length}))
+            losses = model.trees.evaluateEachIteration(held_out, "absolute")
+            errors = [round(loss * mean_unit, ERROR_DIGITS) for loss in losses]
+            best, last = stopping_point(errors, boosting.patience)
+            if last - best == boosting.patience or length == boosting.max_trees:
+                return model, errors[:last], best
 
 
 def stopping_point(errors: list[float], patience: int) -> tuple[int, int]:

@@ -17,7 +17,7 @@ from zonecast.functions.metrics import METRIC_DIGITS, error_sums, merged_error_s
 from zonecast.functions.rounding import NOISE, half_even, without_noise, zero_if_tiny
 from zonecast.operators import distributions
 from zonecast.operators.series import Series
-from zonecast.operators.skew import WHOLE_KEY, Running
+from zonecast.operators.skew import WHOLE_KEY, Running, scan
 from zonecast.periods import Period
 from zonecast.session import checkpointed
 from zonecast.settings import AlertPolicy, Calendar
@@ -95,7 +95,12 @@ def _with_limit(series: Series, baseline: Column, policy: AlertPolicy) -> Series
 
 
 def with_validation_limit(series: Series, validation: Period, policy: AlertPolicy) -> Series:
-    """Add the series' ``baseline_mae`` in the validation days and the ``alert_limit`` above it."""
+    """Add the series' ``baseline_mae`` in the validation days and the ``alert_limit`` above it.
+
+    For a whole model, a baseline that the policy names comes first.
+    """
+    if policy.baseline_mae is not None and "zone_id" not in series.by:
+        return with_fixed_limit(series, policy.baseline_mae, policy)
     totals = {
         f"validation_{column}": Running(F.sum, F.when(validation.contains(TIME), F.col(column)), WHOLE_KEY)
         for column in ("abs_error_sum", "n")
@@ -228,6 +233,37 @@ def health_summary(audit: DataFrame, calendar: Calendar, policy: AlertPolicy) ->
     )
 
 
+def serving_series(intervals: DataFrame, history: DataFrame, policy: AlertPolicy) -> DataFrame:
+    """One series of those :func:`interval_errors` whose version served then, with its ``rolling_mae``.
+
+    ``history`` says which ``model_version``, or null for none, took over at each distinct ``served_from``.
+    Windows run on across a change of model.
+    """
+    takeovers = history.select(F.col("served_from").alias(TIME), F.struct("served_from", "model_version").alias("term"))
+    events = intervals.unionByName(takeovers, allowMissingColumns=True)
+    placed = scan(events, [], [TIME, F.isnull("term")], {"serving": Running(F.max, F.col("term"))})
+    served = placed.where(F.col("model_version") == F.col("serving.model_version"))
+    rows = checkpointed(served.select(*intervals.columns, "serving.served_from", F.lit(0).alias("whole")))
+    return with_rolling_errors(Series.of(rows, ["whole"], TIME), policy).rows.drop("whole")
+
+
+def health_by_stretch(series: DataFrame, history: DataFrame, baseline_mae: Column, policy: AlertPolicy) -> DataFrame:
+    """One health record per stretch of a :func:`serving_series`. Without a peak or a limit it has no status."""
+    peak, limit = F.col("peak_rolling_mae"), F.col("threshold_mae")
+    settled = F.when(F.col("position") > policy.warm_up, F.col("rolling_mae"))
+    stretches = history.unionByName(series, allowMissingColumns=True).groupBy("served_from", "model_version")
+    totals = stretches.agg(*merged_error_sums(), F.max(settled).alias("peak_rolling_mae"))
+    status = F.when(_exceeds(peak, limit), "DEGRADED").when(peak.isNotNull() & limit.isNotNull(), "HEALTHY")
+    return totals.withColumn("threshold_mae", policy.limit_factor * baseline_mae).select(
+        "served_from",
+        "model_version",
+        "n",
+        *rounded_metrics(),
+        *(half_even(F.col(name), METRIC_DIGITS).alias(name) for name in ("peak_rolling_mae", "threshold_mae")),
+        status.alias("status"),
+    )
+
+
 def daily_errors(series: Series, validation: Period, policy: AlertPolicy) -> DataFrame:
     """Each day's MAE of a model's series, and whether it is ``degraded`` against the validation days."""
     mae = F.sum("abs_error_sum") / F.sum("n")

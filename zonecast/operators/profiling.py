@@ -23,7 +23,7 @@ OPERATIONAL_COLUMNS = (
 SKETCH_BITS = 14
 
 
-def delivery_profile(trips: DataFrame) -> DataFrame:
+def delivery_profile(trips: DataFrame, stored_columns: int) -> DataFrame:
     """Size, time range, rows outside the delivery's month and number of zones."""
     outside = month_of("request_datetime") != first_day_of("source_month")
     per_zone = trips.groupBy("source_month", "pulocationid").agg(
@@ -34,7 +34,7 @@ def delivery_profile(trips: DataFrame) -> DataFrame:
     )
     return per_zone.groupBy("source_month").agg(
         F.sum("trips").alias("trip_rows"),
-        F.lit(len(trips.columns)).alias("column_count"),
+        F.lit(stored_columns).alias("column_count"),
         F.min("first").alias("first_request"),
         F.max("last").alias("last_request"),
         F.sum("outside").alias("outside_rows"),

@@ -1,16 +1,13 @@
 """Ranking zones by volume. The lower zone id wins a tie."""
 
-import math
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.functions.clock import slot_at, slot_of, wall_clock
 from zonecast.functions.metrics import percent
-from zonecast.operators.skew import WHOLE_KEY, Running, scan
+from zonecast.operators.skew import WHOLE_KEY, Running, broadcast_if_small, scan
+from zonecast.session import checkpointed
 from zonecast.settings import GatePolicy
 
 
@@ -19,27 +16,23 @@ def zone_totals(grid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grid.groupBy(*by, "zone_id").agg(F.sum("demand").alias("total_demand"))
 
 
-def zone_totals_before(grid: DataFrame, cutoffs: Sequence[datetime]) -> DataFrame:
-    """For each ``cutoff``, the ``demand`` of every zone that has rows before it, in one pass over the grid.
+def zone_totals_before(grid: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """For each ``cutoff`` of that table, the ``demand`` of every zone that has rows before it.
 
     Rows are summed per stretch between two cutoffs first, and only those sums are accumulated.
     """
-    cutoffs = sorted(set(cutoffs))
-    # The lowest split only pads the list to the three that a Bucketizer insists on.
-    edges = [-math.inf, -1.0, *map(slot_at, cutoffs), math.inf]
-    next_cutoff = Bucketizer(splits=edges, inputCol="slot", outputCol="next")
-    placed = next_cutoff.transform(grid.withColumn("slot", slot_of("ts")))
-    stretches = zone_totals(placed.withColumn("next", F.greatest(F.col("next").cast("int"), F.lit(1))), ["next"])
-
-    in_time = Window.partitionBy("zone_id").orderBy("next")
-    served = F.sequence("next", F.lead("next", default=len(cutoffs) + 1).over(in_time) - 1)
-    totals = stretches.where(F.col("next") <= len(cutoffs)).select(
-        "zone_id", F.sum("total_demand").over(in_time).alias("demand"), served.alias("served")
-    )
-    moments = F.array(*map(wall_clock, cutoffs)).cast("array<timestamp_ntz>")
-    return totals.withColumn("served", F.explode("served")).select(
-        F.element_at(moments, F.col("served")).alias("cutoff"), "zone_id", "demand"
-    )
+    marked = cutoffs.select(F.col("cutoff").alias("ts"), F.lit(1).alias("cuts"))
+    times = grid.select("ts", F.lit(0).alias("cuts")).unionByName(marked).groupBy("ts").agg(F.max("cuts").alias("cuts"))
+    counts = {"passed": Running(F.sum, F.col("cuts")), "cutoffs": Running(F.sum, F.col("cuts"), WHOLE_KEY)}
+    calendar = checkpointed(scan(times, [], ["ts"], counts))
+    calendar = broadcast_if_small(calendar) or calendar
+    stretches = zone_totals(grid.join(calendar, "ts").where(F.col("passed") < F.col("cutoffs")), ["passed", "cutoffs"])
+
+    in_time = Window.partitionBy("zone_id").orderBy("passed")
+    served = F.sequence(F.col("passed") + 1, F.coalesce(F.lead("passed").over(in_time), "cutoffs"))
+    totals = stretches.select("zone_id", F.sum("total_demand").over(in_time).alias("demand"), served.alias("served"))
+    dated = totals.withColumn("passed", F.explode("served")).join(calendar.where(F.col("cuts") == 1), "passed")
+    return dated.select(F.col("ts").alias("cutoff"), "zone_id", "demand")
 
 
 def leading_zones(totals: DataFrame, count: int, by: Sequence[str]) -> DataFrame:

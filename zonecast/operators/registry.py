@@ -8,7 +8,7 @@ registered earliest serves.
 Nothing here replays a registry event by event, so one very busy registry is spread over many tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from zonecast.operators.intervals import covering_values
@@ -22,6 +22,14 @@ _REGISTRY = ["registry_id"]
 _VERSION = ["registry_id", "model_version"]
 _ORDER = ["event_at", "event_id"]
 _DETAILS = ("model_type", "training_period", "features", "validation_metrics", "artifact_path")
+_PLACE = "event_at: timestamp_ntz, event_id: bigint"
+
+MARKED_COLUMNS = (*_VERSION, *_ORDER, "event_type", "status", "artifact_path")
+MARK_SCHEMA = (
+    "registry_id bigint, model_version string, event_count bigint, last_event_at timestamp_ntz, "
+    f"first_registered struct<{_PLACE}>, registration struct<{_PLACE}, status: string, artifact_path: string>, "
+    f"promoted struct<{_PLACE}>"
+)
 
 
 def _is(event_type: str) -> Column:
@@ -89,20 +97,43 @@ def lineage(entries: DataFrame) -> DataFrame:
     )
 
 
-def _serving(column: str) -> Column:
-    """An aggregate over a registry's entries: that column of the serving champion."""
-    return F.min_by(column, F.when(F.col("status") == CHAMPION, F.col("entry_no")))
+def registered_mae(entry: Row) -> float | None:
+    """The MAE that an entry was registered with, if any."""
+    return (entry.validation_metrics or {}).get("MAE")
+
+
+def version_marks(events: DataFrame) -> DataFrame:
+    """All that the serving model depends on, per version, from distinct events. See ``MARK_SCHEMA``."""
+    return events.groupBy(*_VERSION).agg(
+        F.count("*").alias("event_count"),
+        F.max("event_at").alias("last_event_at"),
+        F.min(_place_if(REGISTER)).alias("first_registered"),
+        F.max(F.when(_is(REGISTER), F.struct(*_ORDER, "status", "artifact_path"))).alias("registration"),
+        F.max(_place_if(PROMOTE)).alias("promoted"),
+    )
+
+
+def merged_mark(column: str) -> Column:
+    """The aggregate that merges a column of :func:`version_marks` from separate sets of events."""
+    return {"event_count": F.sum, "first_registered": F.min}.get(column, F.max)(column)
 
 
-def serving_models(events: DataFrame) -> DataFrame:
-    """Each registry's number of events, latest event, and serving version with its artifact."""
-    activity = events.groupBy(*_REGISTRY).agg(
-        F.count_distinct("event_id").alias("event_count"), F.max("event_at").alias("last_event_at")
+def serving_models(marks: DataFrame) -> DataFrame:
+    """From :func:`version_marks`: each registry's number of events, latest event, and serving version."""
+    promoted, registered = F.col("promoted"), F.struct(*(f"registration.{name}" for name in _ORDER))
+    activity = marks.groupBy(*_REGISTRY).agg(
+        F.sum("event_count").alias("event_count"),
+        F.max("last_event_at").alias("last_event_at"),
+        F.max(F.when(promoted > F.col("first_registered"), promoted)).alias("last_promotion"),
     )
-    champions = current_entries(events).groupBy(*_REGISTRY).agg(
-        _serving("model_version").alias("champion_version"), _serving("artifact_path").alias("artifact_path")
+    versions = salted_join(marks.drop("event_count", "last_event_at"), activity, _REGISTRY, spread_by="model_version")
+    crowned = (promoted > registered) | (F.col("registration.status") == CHAMPION)
+    deposed = F.coalesce(F.col("last_promotion") > F.greatest(registered, promoted), F.lit(False))
+    seniority = F.when(crowned & ~deposed, F.col("first_registered"))
+    return versions.groupBy(*_REGISTRY, "event_count", "last_event_at").agg(
+        F.min_by("model_version", seniority).alias("champion_version"),
+        F.min_by("registration.artifact_path", seniority).alias("artifact_path"),
     )
-    return activity.join(champions, _REGISTRY, "left")
 
 
 def _with_known(events: DataFrame, *columns: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import QUARTER_HOUR, SLOTS_PER_WEEK, slot_of, slot_start
 from zonecast.operators.features import features_from_past, past_column
-from zonecast.operators.skew import never_broadcast, salted_join
+from zonecast.operators.skew import salted_join, thinned_to
 from zonecast.settings import FeatureSpec
 
 OK, BAD_ZONE, BAD_TIMESTAMP = "ok", "bad_zone", "bad_timestamp"
@@ -44,15 +44,20 @@ def point_in_time(asked: DataFrame, grid: DataFrame, spec: FeatureSpec, *, ddof:
 
     Where the grid lacks a past quarter-hour, the mean of the same weekday and time in earlier weeks
     stands in, or else 0. The wanted moments are sorted in among the grid's rows of that zone and time
-    of the week, of which there are at most 53 a year, and read off a running mean.
+    of the week, of which there are at most 53 a year, and read off a running mean. Other zones and times
+    of the week, and rows after the last wanted one, are dropped before the shuffle.
     """
     cells = asked.select(*_CELL).distinct()
     wanted = cells.withColumn("offset", F.explode(F.lit(spec.offsets)))
     wanted = wanted.withColumn("slot", slot_of("ts") - F.col("offset"))
     history = grid.select("zone_id", slot_of("ts").alias("slot"), "demand")
+    week_slot = F.pmod("slot", F.lit(SLOTS_PER_WEEK))
+    needed = wanted.groupBy("zone_id", week_slot).agg(F.max("slot")).toDF("asked_zone", "asked_week_slot", "latest")
+    same_series = (F.col("zone_id") == F.col("asked_zone")) & (week_slot == F.col("asked_week_slot"))
+    history = thinned_to(history, needed, same_series & (F.col("slot") <= F.col("latest")))
     merged = wanted.unionByName(history, allowMissingColumns=True)
 
-    weekly = Window.partitionBy("zone_id", F.pmod("slot", F.lit(SLOTS_PER_WEEK))).orderBy("slot")
+    weekly = Window.partitionBy("zone_id", week_slot).orderBy("slot")
     last_slot = F.max(F.when(F.col("demand").isNotNull(), F.col("slot"))).over(weekly)
     stored = F.when(last_slot == F.col("slot"), F.last("demand", ignorenulls=True).over(weekly))
     known = merged.withColumn("value", F.coalesce(stored, F.avg("demand").over(weekly), F.lit(0.0)))
@@ -67,11 +72,16 @@ def answer(requests: DataFrame, per_cell: DataFrame) -> DataFrame:
 
 
 def next_interval(grid: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The features of the quarter-hour after each zone's latest row, and that row's ``last_demand``."""
-    upcoming = grid.groupBy("zone_id").agg(
-        (F.max("ts") + F.lit(QUARTER_HOUR)).alias("ts"), F.max_by("demand", "ts").alias("last_demand")
+    """The features of the quarter-hour after each zone's latest row, and that row's ``last_demand``.
+
+    The grid is read once, and each task forwards only its own last week of every zone.
+    """
+    latest_first = Window.partitionBy("zone_id").orderBy(F.desc("ts"))
+    recent = grid.withColumn("age", F.row_number().over(latest_first)).where(F.col("age") <= spec.reach)
+    placed = recent.withColumn("offset", F.max(slot_of("ts")).over(latest_first) - slot_of("ts") + 1)
+    upcoming = placed.groupBy("zone_id").agg(
+        (F.max("ts") + F.lit(QUARTER_HOUR)).alias("ts"),
+        F.max_by("demand", "ts").alias("last_demand"),
+        *_past_columns("demand", spec),
     )
-    wanted = upcoming.withColumn("offset", F.explode(F.lit(spec.offsets)))
-    wanted = wanted.withColumn("past_ts", F.col("ts") - F.lit(QUARTER_HOUR) * F.col("offset"))
-    found = wanted.join(never_broadcast(grid.withColumnRenamed("ts", "past_ts")), ["zone_id", "past_ts"], "left")
-    return features_from_past(found.groupBy(*upcoming.columns).agg(*_past_columns("demand", spec)), spec)
+    return features_from_past(upcoming, spec)

@@ -15,6 +15,7 @@ from zonecast.session import checkpointed
 SALTS = 1024
 BLOCK = "_block"
 _SALT = "_salt"
+_BYTES_PER_NUMBER = 8
 
 Order = Sequence[str | Column]
 
@@ -27,6 +28,22 @@ def never_broadcast(facts: DataFrame) -> DataFrame:
     return facts.hint("merge")
 
 
+def broadcast_if_small(numbers: DataFrame) -> DataFrame | None:
+    """A table of fixed-width columns, marked for broadcast if its counted size is within the session's limit."""
+    allowed = numbers.sparkSession._jconf.autoBroadcastJoinThreshold() // (_BYTES_PER_NUMBER * len(numbers.columns))
+    return F.broadcast(numbers) if numbers.count() <= allowed else None
+
+
+def thinned_to(facts: DataFrame, wanted: DataFrame, on: Sequence[str] | Column) -> DataFrame:
+    """Spare a coming shuffle the facts that match no ``wanted`` row, whose columns are numbers or times.
+
+    With too many wanted rows to broadcast, thinning would take a shuffle of its own, and all facts stay.
+    The caller's result must therefore not depend on it.
+    """
+    small = broadcast_if_small(checkpointed(wanted))
+    return facts if small is None else facts.join(small, on, "left_semi")
+
+
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:

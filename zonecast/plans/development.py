@@ -5,8 +5,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.challenge import Challenge
 from zonecast.functions.metrics import METRIC_LABELS
-from zonecast.operators import accuracy, gate, registry
+from zonecast.operators import accuracy, registry
 from zonecast.operators.audit import unrounded_records
 from zonecast.operators.baselines import BASELINES, add_baselines, fit_seasonal
 from zonecast.operators.features import drop_burn_in
@@ -14,7 +15,7 @@ from zonecast.operators.model import DemandModel, Trainer
 from zonecast.operators.ranking import high_demand_zones
 from zonecast.periods import Period
 from zonecast.plans.inputs import features_of
-from zonecast.session import checkpointed
+from zonecast.session import checkpointed, side_by_side
 from zonecast.settings import Settings
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.tables import ZONE_DEMAND
@@ -27,39 +28,6 @@ def registry_metrics(audit: DataFrame) -> dict[str, float | None]:
     return {label: metrics[name] for name, label in METRIC_LABELS.items()}
 
 
-class Challenge:
-    """A challenger that is fitted on the examples of a training period, without early stopping."""
-
-    def __init__(
-        self, version: str, examples: DataFrame, grid: DataFrame, training: Period, settings: Settings
-    ) -> None:
-        self.version = version
-        self.training = training
-        self.policy = settings.gate
-        trainer = Trainer(examples, settings.features, training)
-        self.train_rows = trainer.train_rows
-        self.model = trainer.fit(settings.boosting)
-        self.high_zones = high_demand_zones(grid.where(training.contains("ts")), self.policy)
-
-    def beside(self, champion: DemandModel, holdout: DataFrame) -> DataFrame:
-        """The holdout rows with a ``champion`` and a ``challenger`` forecast."""
-        return self.model.forecast(champion.forecast(holdout, "champion"), "challenger")
-
-    def settle(self, forecasts: DataFrame, models: ModelRegistry, occasion: str) -> DataFrame:
-        """Gate both models' forecasts, store the verdict, and enter it in the registry and its lineage."""
-        verdict = gate.decide_one(forecasts, self.version, self.high_zones, self.policy).withColumns(
-            {
-                "train_rows": F.lit(self.train_rows).cast("long"),
-                "holdout_rows": F.col("n"),
-                "high_zones": self.high_zones.agg(F.count("*")).scalar(),
-            }
-        )
-        stored = models.workspace.write(f"gate_verdicts/{self.version}", verdict.drop("n"))
-        models.record_verdict(stored.first(), self.model, self.training, occasion)
-        models.write_lineage()
-        return stored
-
-
 class Development:
     """The models of the first month. Their examples are built once, and each is fitted when it is needed."""
 
@@ -77,11 +45,11 @@ class Development:
 
     @cached_property
     def trainer(self) -> Trainer:
-        return Trainer(self.examples, self.settings.features, self.calendar.fit, self.calendar.validation)
+        return Trainer(self.examples, self.settings, self.calendar.fit, self.calendar.validation)
 
     @cached_property
     def champion(self) -> DemandModel:
-        return self.trainer.fit(self.settings.boosting)
+        return self.trainer.fit()
 
     @cached_property
     def challenge(self) -> Challenge:
@@ -101,6 +69,10 @@ class Development:
         models.register(self.settings.versions.champion, model, fit, metrics, registry.CHAMPION, reason)
         return metrics
 
+    def fit_both(self, models: ModelRegistry) -> None:
+        """Crown the champion while the challenger is being fitted."""
+        side_by_side(self.grid.sparkSession, lambda: self.crown(self.champion, models), lambda: self.challenge)
+
     def gate_challenger(self, champion: DemandModel, models: ModelRegistry) -> DataFrame:
         """Test the challenger against a champion on days that neither has seen; returns the stored verdict."""
         holdout = self.calendar.retrain_holdout

@@ -7,6 +7,7 @@ from zonecast.operators import gate
 from zonecast.operators.audit import scored_forecasts
 from zonecast.operators.backtest import walk_forward
 from zonecast.operators.ranking import high_demand_zones
+from zonecast.operators.skew import thinned_to
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
@@ -25,7 +26,9 @@ def governance_summary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Decide on every challenger that ever ran beside the champion, and store each decision's reason."""
-    pairs = gate.logged_pairs(scored_forecasts(PREDICTION_LOG.read(spark, data_dir)), settings.versions.champion)
+    log, champion = PREDICTION_LOG.read(spark, data_dir), settings.versions.champion
+    contested = log.where(F.col("model_version") != champion).select("prediction_timestamp").distinct()
+    pairs = gate.logged_pairs(scored_forecasts(thinned_to(log, contested, contested.columns)), champion)
     verdicts = gate.decide_each_in_its_time(pairs, ZONE_DEMAND.read(spark, data_dir), settings.gate)
     stored = Workspace(spark, output_dir).write("governance_decisions", verdicts)
     return stored.select(

@@ -7,21 +7,46 @@ from zonecast.errors import MissingInputError
 from zonecast.operators import grid, profiling
 from zonecast.periods import Period
 from zonecast.settings import DEFAULTS, Settings
+from zonecast.sources.footers import file_footers
 from zonecast.sources.stores import DeliveredCounts, stored_grid
 from zonecast.sources.tables import DELIVERED_TRIPS, PROVIDERS, RECEIVED_TRIPS, TRIPS, ZONE_DEMAND
 from zonecast.sources.workspace import MonthlyTable, Workspace
 
 
+def raw_file_metadata(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, path: str | None = None
+) -> DataFrame:
+    """Describe the raw trip files from their footers alone: columns, types, rows and row groups.
+
+    ``path`` names another Parquet file or folder than the data folder's trips. Each file's figures are stored.
+    """
+    path = path or TRIPS.path(data_dir)
+    files = Workspace(spark, output_dir).write("raw_files", file_footers(spark, path))
+    totals = files.agg(F.sum("file_rows"), F.count("*"), F.sum("row_groups")).first()
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    return profiling.column_profile(stored).select(
+        "column_name",
+        F.col("position").alias("column_no"),
+        F.col("column_type").alias("data_type"),
+        F.lit(len(stored.columns)).alias("column_count"),
+        *(
+            F.lit(total or 0).cast("long").alias(name)
+            for name, total in zip(("trip_rows", "files", "row_groups"), totals, strict=True)
+        ),
+    )
+
+
 def raw_trip_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each monthly delivery before use: size, time range, rows outside the month and zones.
 
     The files, the columns, the missing values and the provider shares are stored as reports.
     """
     trips = DELIVERED_TRIPS.read_as_stored(spark, data_dir)
+    files = spark.read.parquet(TRIPS.path(data_dir))
     reports = Workspace(spark, output_dir).write_all(
-        trip_profile=profiling.delivery_profile(trips),
-        trip_files=profiling.file_profile(trips),
-        trip_columns=profiling.column_profile(trips),
+        trip_profile=profiling.delivery_profile(trips, len(files.columns)),
+        trip_files=profiling.file_profile(files),
+        trip_columns=profiling.column_profile(files),
         trip_missing_values=trip_null_profile(spark, data_dir),
         provider_shares=provider_share(spark, data_dir),
     )

@@ -1,14 +1,16 @@
-"""The two end-to-end runs: developing a model on the first month, and running it through the next."""
+"""The end-to-end runs: developing a model on the first month, running it through the next, and both at once."""
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.challenge import Challenge
 from zonecast.operators import accuracy, drift, gate, monitoring, playback
-from zonecast.operators.audit import audit_records
+from zonecast.operators.audit import audit_records, horizon_in
 from zonecast.operators.series import Series
-from zonecast.plans.development import Challenge, Development, registry_metrics
+from zonecast.plans.development import Development, registry_metrics
+from zonecast.plans.ingest import build_demand_grid, build_next_month_grid
 from zonecast.plans.inputs import features_of
 from zonecast.session import side_by_side
 from zonecast.settings import DEFAULTS, AlertPolicy, Settings
@@ -76,9 +78,10 @@ class _ProductionMonth:
 
     def serve(self) -> DataFrame:
         """Merge the month's forecasts into the audit, and return them as stored."""
-        records = audit_records(self.model.forecast(self.month), self.entry.model_version, horizon=None)
-        self.audit.replace_from(self.calendar.production_month, records)
-        return self.audit.records(self.calendar.production_month)
+        month, forecasts = self.calendar.production_month, self.model.forecast(self.month)
+        records = audit_records(forecasts, self.entry.model_version, horizon_in(month, self.calendar))
+        self.audit.replace_from(month, records)
+        return self.audit.records(month)
 
     def monitor(self, audit: DataFrame) -> None:
         """Store the month's errors, drift and alerts. Without an alert, record that the champion stays."""
@@ -130,3 +133,40 @@ def run_production_month(
     challenge, _ = side_by_side(spark, month.retrain, lambda: month.monitor(audit))
     month.decide(challenge)
     return audit
+
+
+def _beats(comparison: DataFrame, *rivals: str) -> DataFrame:
+    """One row on whether the learned model has a lower MAE and a lower RMSE than each rival, and than all."""
+
+    def score(model: str, metric: str) -> Column:
+        return F.max(F.when(F.col("model") == model, F.col(metric)))
+
+    wins = {
+        f"beats_{rival}": (score("learned", "mae") < score(rival, "mae"))
+        & (score("learned", "rmse") < score(rival, "rmse"))
+        for rival in rivals
+    }
+    verdicts = comparison.agg(*(win.alias(name) for name, win in wins.items()))
+    return verdicts.withColumn("beats_all", F.expr(" AND ".join(wins)))
+
+
+def trips_to_production(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Go from two months of raw trips to a deployed, audited and monitored model, and return its whole audit.
+
+    Grids, model, registry and audit go to the output folder, the comparison with the baselines to
+    ``experiment`` inside it, and the second month's errors, drift and alerts to ``production``.
+    """
+    workspace = Workspace(spark, output_dir)
+    build_demand_grid(spark, data_dir, workspace.root, settings=settings)
+    build_next_month_grid(spark, data_dir, workspace.root, settings=settings)
+
+    development, reports = Development(spark, workspace.root, settings), workspace.folder("experiment")
+    _deploy(development, workspace)
+    comparison = reports.write("model_comparison", development.against_baselines())
+    reports.write("baseline_verdict", _beats(comparison, "naive", "seasonal"))
+
+    month = _ProductionMonth(workspace, workspace.root, settings)
+    month.monitor(month.serve())
+    return AuditTable(workspace).records()

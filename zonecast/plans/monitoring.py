@@ -1,65 +1,148 @@
-"""Jobs that follow the champion's logged error over time and say when it has degraded."""
+"""Jobs that follow the champion's logged error over time and say when it has degraded.
+
+They watch the version that the settings name. Given a ``registry_dir``, they watch whichever version serves
+according to the registry in that folder, and hold it against the MAE that it was registered with.
+"""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from zonecast.errors import MissingInputError
 from zonecast.operators import monitoring
+from zonecast.operators.audit import scored_forecasts
+from zonecast.operators.registry import registered_mae
 from zonecast.plans.inputs import champion_audit
+from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import DEFAULTS, Settings
+from zonecast.sources.model_registry import ModelRegistry
+from zonecast.sources.tables import PREDICTION_LOG
 from zonecast.sources.workspace import Workspace
 
 
+def _following(spark: SparkSession, data_dir: str, registry_dir: str | None, settings: Settings) -> Settings:
+    """The settings for watching the registry's champion. One that has logged nothing must not look healthy."""
+    if registry_dir is None:
+        return settings
+    champion = ModelRegistry(Workspace(spark, registry_dir)).champion()
+    settings = settings.watching(champion.model_version, registered_mae(champion))
+    if champion_audit(spark, data_dir, settings).isEmpty():
+        raise MissingInputError(f"the champion {champion.model_version} has logged no forecasts in {data_dir}")
+    return settings
+
+
 def _validation_and_production(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return champion_audit(spark, data_dir, settings, settings.calendar.validation, settings.calendar.live)
 
 
-def rolling_performance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_performance(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track the champion's system-wide error through production, over the last 24 hours and 3 days."""
+    settings = _following(spark, data_dir, registry_dir, settings)
     series = monitoring.model_series(champion_audit(spark, data_dir, settings, settings.calendar.live))
     return monitoring.performance_series(series, settings.alerts)
 
 
-def zone_rolling_performance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def zone_rolling_performance(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track the champion's rolling 24-hour error through production, separately for every zone."""
+    settings = _following(spark, data_dir, registry_dir, settings)
     series = monitoring.zone_series(champion_audit(spark, data_dir, settings, settings.calendar.live))
     rolled = monitoring.with_rolling_errors(series, settings.alerts)
     return rolled.rows.select("zone_id", "prediction_timestamp", "rolling_mae", "rolling_rmse", "rolling_bias")
 
 
-def sustained_degradation(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def sustained_degradation(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """List the times at which the rolling error has been too high for long enough to trigger retraining."""
+    settings = _following(spark, data_dir, registry_dir, settings)
     series = monitoring.model_series(_validation_and_production(spark, data_dir, settings))
     return monitoring.alerts_only(monitoring.watch_production(series, settings.calendar, settings.alerts))
 
 
-def peak_rolling_error(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def peak_rolling_error(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find the champion's worst 24 hours in production and compare them with the alert limit."""
+    settings = _following(spark, data_dir, registry_dir, settings)
     series = monitoring.model_series(_validation_and_production(spark, data_dir, settings))
     return monitoring.worst_window(series, settings.calendar, settings.alerts)
 
 
-def zone_degradation_episodes(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def zone_degradation_episodes(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Find, zone by zone, the stretches in which the error stayed well above the zone's validation error."""
+    settings = _following(spark, data_dir, registry_dir, settings)
     series = monitoring.zone_series(_validation_and_production(spark, data_dir, settings))
     watched = monitoring.watch_production(series, settings.calendar, settings.alerts)
     return monitoring.zone_episodes(watched, settings.alerts)
 
 
-def monitoring_summary(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+def monitoring_summary(
+    spark: SparkSession, data_dir: str, *, registry_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Give one health record for the champion: accuracy, latest and peak rolling error, and status."""
+    settings = _following(spark, data_dir, registry_dir, settings)
     return monitoring.health_summary(champion_audit(spark, data_dir, settings), settings.calendar, settings.alerts)
 
 
 def performance_review(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Review the whole audit against a limit from its own typical error, and say if retraining is due.
 
     This needs no validation period and skips no warm-up. The rolling series is stored.
     """
+    settings = _following(spark, data_dir, registry_dir, settings)
     policy = replace(settings.alerts, warm_up=0)
     series = monitoring.model_series(champion_audit(spark, data_dir, settings))
     watched = monitoring.with_alerts(monitoring.with_median_limit(series, policy), policy)
     stored = Workspace(spark, output_dir).write("review_series", monitoring.alert_series(watched))
     return monitoring.alert_summary(stored)
+
+
+def _serving_history(spark: SparkSession, registry_dir: str | None, settings: Settings) -> DataFrame:
+    """The ``model_version`` that took over at each ``served_from``; null where the registry was left without one."""
+    if registry_dir is None:
+        history = [{"served_from": start, "model_version": version} for start, version in settings.versions.history]
+        return literal_rows(spark, history, "served_from timestamp_ntz, model_version string")
+    stretches = checkpointed(ModelRegistry(Workspace(spark, registry_dir)).past_champions())
+    if stretches.isEmpty():
+        raise MissingInputError(f"the registry in {registry_dir} has never named a champion")
+    starts = stretches.select(F.col("started_at").alias("served_from"), "model_version", "start_event_id")
+    ends = stretches.select(F.col("ended_at").alias("served_from")).dropna()
+    changes = starts.unionByName(ends, allowMissingColumns=True).groupBy("served_from")
+    return changes.agg(F.max_by("model_version", "start_event_id").alias("model_version"))
+
+
+def serving_model_health(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    registry_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Give one health record for each stretch in which a model served, across promotions and rollbacks.
+
+    The stretches come from the registry, or else from the settings. All are held against the limit of the
+    first champion's validation days. The rolling series is stored, with the version that served at each time.
+    """
+    history, policy = _serving_history(spark, registry_dir, settings), settings.alerts
+    intervals = checkpointed(monitoring.interval_errors(scored_forecasts(PREDICTION_LOG.read(spark, data_dir))))
+    series = Workspace(spark, output_dir).write("serving_series", monitoring.serving_series(intervals, history, policy))
+
+    first_champion = intervals.where(F.col("model_version") == settings.versions.champion)
+    validation = first_champion.where(settings.calendar.validation.contains(monitoring.TIME))
+    baseline = F.coalesce(F.lit(policy.baseline_mae), validation.agg(F.sum("abs_error_sum") / F.sum("n")).scalar())
+    return monitoring.health_by_stretch(series, history.dropna(), baseline, policy)

@@ -1,6 +1,6 @@
 """What the monitoring jobs return, in DuckDB's SQL."""
 
-from zonecast.plans.shared_sql import CHAMPION_SCORED, VALIDATION_MAE, days, half_even, metrics
+from zonecast.plans.shared_sql import CHAMPION_SCORED, SCORED, VALIDATION_MAE, days, half_even, metrics
 
 _PRODUCTION = f"(SELECT * FROM {CHAMPION_SCORED} WHERE prediction_timestamp >= '2025-02-01')"
 
@@ -115,3 +115,23 @@ SELECT count(*) AS intervals, max(baseline) AS baseline_mae, 1.15 * baseline_mae
        min(prediction_timestamp) FILTER (alert) AS first_alert
 FROM alerts
 """
+
+SERVING_MODEL_HEALTH = f"""
+WITH stretches AS (
+    SELECT *, lead(served_from, 1, TIMESTAMP '9999-01-01') OVER (ORDER BY served_from) AS served_until
+    FROM (VALUES (TIMESTAMP '2025-02-01', 'model_v1'), (TIMESTAMP '2025-02-17', 'model_v3'),
+                 (TIMESTAMP '2025-02-21', 'model_v2'), (TIMESTAMP '2025-02-22', 'model_v1')) t(served_from, model_version)
+),
+served AS (
+    SELECT *, predicted_demand - actual_demand AS error FROM {SCORED} JOIN stretches USING (model_version)
+    WHERE prediction_timestamp >= served_from AND prediction_timestamp < served_until
+),
+figures AS (
+    SELECT served_from, count(*) AS n, {metrics()}, max(rolling_mae) FILTER (place > 96) AS peak
+    FROM served JOIN {_rolling_series("served")} USING (prediction_timestamp) GROUP BY served_from
+)
+SELECT served_from, model_version, coalesce(n, 0) AS n, mae, rmse, bias, wape,
+       {half_even("peak", 4)} AS peak_rolling_mae, {half_even("threshold", 4)} AS threshold_mae,
+       CASE peak > threshold + 1e-9 WHEN true THEN 'DEGRADED' WHEN false THEN 'HEALTHY' END AS status
+FROM (SELECT *, 1.15 * {VALIDATION_MAE} AS threshold FROM stretches) LEFT JOIN figures USING (served_from)
+"""

@@ -5,16 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from zonecast.challenge import Challenge
+from zonecast.errors import MissingInputError
 from zonecast.operators import gate, registry
 from zonecast.operators.audit import as_cells
 from zonecast.operators.features import add_features, grid_with
-from zonecast.plans.development import Challenge, Development, registry_metrics
+from zonecast.plans.development import Development, registry_metrics
 from zonecast.plans.inputs import champion_audit
 from zonecast.plans.monitoring import sustained_degradation
-from zonecast.session import literal_rows, side_by_side
+from zonecast.session import literal_rows
 from zonecast.settings import DEFAULTS, Settings
 from zonecast.sources.model_registry import ModelRegistry
-from zonecast.sources.tables import ZONE_DEMAND
+from zonecast.sources.tables import PREDICTION_LOG, ZONE_DEMAND
 from zonecast.sources.workspace import Workspace, staged
 
 _TRIGGER_OUTCOME = (
@@ -32,7 +34,7 @@ def retrain_and_gate(
     """
     models, development = ModelRegistry(Workspace(spark, output_dir)), Development(spark, data_dir, settings)
     if output_dir is None:
-        side_by_side(spark, lambda: development.crown(development.champion, models), lambda: development.challenge)
+        development.fit_both(models)
     champion = models.load(models.reinstate_rival_of(settings.versions.challenger))
     return development.gate_challenger(champion, models).select(
         "train_rows",
@@ -52,14 +54,17 @@ def _answer_trigger(
     spark: SparkSession, data_dir: str, trigger: datetime, models: ModelRegistry, settings: Settings
 ) -> Row:
     """Train a challenger on the days before the trigger and gate it against the logged forecasts after it."""
+    version = settings.versions.after_trigger(trigger)
+    rival = models.reinstate_rival_of(version).model_version
+    if rival != settings.versions.champion:
+        raise MissingInputError(f"the champion {rival} has logged no forecasts that a challenger could be held against")
+
     training, holdout = gate.windows_around(trigger, settings.gate)
     both = training.through(holdout)
     grid = ZONE_DEMAND.read(spark, data_dir, both.with_history(settings.features.reach))
     series = grid_with(grid, as_cells(champion_audit(spark, data_dir, settings, holdout)))
     features = staged(add_features(series, settings.features, both))
 
-    version = settings.versions.after_trigger(trigger)
-    models.reinstate_rival_of(version)
     challenge = Challenge(version, features, grid, training, settings)
     logged = features.where(F.col("actual_demand").isNotNull())
     tested = logged.withColumns({"champion": F.col("predicted_demand"), "demand": F.col("actual_demand")})
@@ -67,13 +72,22 @@ def _answer_trigger(
     return challenge.settle(challenge.model.forecast(tested, "challenger"), models, occasion).first()
 
 
+def _last_logged_champion(log: DataFrame, models: ModelRegistry) -> Row:
+    """The entry of the latest champion that has scored forecasts in the log, or else of the present one."""
+    logged = log.where(F.col("actual_demand").isNotNull()).select("model_version").distinct()
+    served = models.past_champions().join(logged, "model_version", "left_semi")
+    version = served.agg(F.max_by("model_version", "start_event_id")).first()[0]
+    return models.entry(version) if version else models.champion()
+
+
 def triggered_retraining(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Retrain only if the audit shows sustained degradation, and gate the challenger on the days after.
 
-    The champion is judged by its logged forecasts, so its model need not be at hand. The challenger is
-    named after the trigger, which makes a rerun replace its entry instead of adding one.
+    The registry's champion is judged by its logged forecasts, so its model need not be at hand; without any,
+    it cannot be challenged. The challenger is named after the trigger, which makes a rerun replace its entry
+    instead of adding one.
     """
     champion, calendar = settings.versions.champion, settings.calendar
     models = ModelRegistry(Workspace(spark, output_dir))
@@ -81,9 +95,12 @@ def triggered_retraining(
         metrics = registry_metrics(champion_audit(spark, data_dir, settings, calendar.validation))
         models.register(champion, None, calendar.fit, metrics, registry.CHAMPION, "deployed; known from its audit")
 
+    watched = _last_logged_champion(PREDICTION_LOG.read(spark, data_dir), models)
+    if watched.model_version != champion:
+        settings = settings.watching(watched.model_version, registry.registered_mae(watched))
     trigger = sustained_degradation(spark, data_dir, settings=settings).agg(F.min("prediction_timestamp")).first()[0]
     if trigger is None:
-        models.note_review(champion, f"no sustained degradation: {gate.RETAIN}")
+        models.note_review(watched.model_version, f"no sustained degradation: {gate.RETAIN}")
         models.write_lineage()
         outcome = {"decision": gate.RETAIN}
     else:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.rounding import hundredths
 from zonecast.operators import requests
-from zonecast.operators.audit import audit_records
+from zonecast.operators.audit import audit_records, horizon_in
 from zonecast.periods import Period
 from zonecast.plans.development import workspace_with_champion
 from zonecast.plans.inputs import features_of
@@ -81,14 +81,15 @@ def forecast_month(
     month: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Replay a month through the champion stored in the output folder, and make that the month's audit.
+    """Replay a month through the champion stored in the output folder, and log its forecasts.
 
-    Every quarter-hour is forecast from the demand before it. Other months of the audit stay as they are.
+    Every quarter-hour is forecast from the demand before it. They replace that version's rows of that
+    month, and the rest of the audit stays as it is.
     """
     month = month or settings.calendar.production_month
     workspace = workspace_with_champion(spark, data_dir, output_dir, settings)
     version, model = ModelRegistry(workspace).load_champion()
     forecasts = model.forecast(features_of(spark, data_dir, settings.features, Period.month(month)))
     table = AuditTable(workspace)
-    table.replace_month(month, audit_records(forecasts, version))
-    return table.records(month)
+    table.replace_month(month, version, audit_records(forecasts, version, horizon_in(month, settings.calendar)))
+    return table.records(month).where(F.col("model_version") == version)

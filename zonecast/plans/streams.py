@@ -34,12 +34,27 @@ def stream_demand_counts(
     return job.catch_up(RECEIVED_TRIPS.stream(spark, data_dir))
 
 
+def _settle(job: SettledCounts, data_dir: str, live: bool, cuts: list[datetime]) -> DataFrame:
+    """A live feed goes on, so its last quarter-hours stay open. A replay ends, and closes them."""
+    if live:
+        return job.catch_up(RECEIVED_TRIPS.stream(job.spark, data_dir))
+    job.replay(RECEIVED_TRIPS.read(job.spark, data_dir), "received_at", cuts)
+    return job.close()
+
+
 def stream_settled_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    live: bool = False,
+    delivery_days: int = 20,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Append each quarter-hour's final request counts once the feed has moved an hour past it."""
-    job = SettledCounts(Workspace(spark, output_dir), settings.calendar.all_months.onward())
-    return job.catch_up(RECEIVED_TRIPS.stream(spark, data_dir))
+    """Append each quarter-hour's final request counts an hour after it, and set aside trips that come later."""
+    months = settings.calendar.all_months
+    job = SettledCounts(Workspace(spark, output_dir), months.onward())
+    return _settle(job, data_dir, live, _cuts(months, delivery_days))
 
 
 def stream_closed_grid(
@@ -53,11 +68,7 @@ def stream_closed_grid(
 ) -> DataFrame:
     """Publish each quarter-hour of the trip feed once, zeros included, and set aside trips that come too late."""
     months = settings.calendar.all_months
-    job = ClosedGrid(Workspace(spark, output_dir), months)
-    if live:
-        return job.catch_up(RECEIVED_TRIPS.stream(spark, data_dir))
-    job.replay(RECEIVED_TRIPS.read(spark, data_dir), "received_at", _cuts(months, delivery_days))
-    return job.close()
+    return _settle(ClosedGrid(Workspace(spark, output_dir), months), data_dir, live, _cuts(months, delivery_days))
 
 
 def stream_trips_to_forecasts(

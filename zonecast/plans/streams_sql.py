@@ -24,9 +24,8 @@ STREAM_SETTLED_COUNTS = f"""
 SELECT pulocationid AS zone_id, {quarter_hour("request_datetime")} AS ts, CAST(count(*) AS INTEGER) AS demand
 FROM trips
 WHERE pulocationid IS NOT NULL AND request_datetime >= '2025-01-01'
-      AND date_diff('second', received_at, request_datetime) <= 3600
+      AND received_at BETWEEN request_datetime - INTERVAL 1 HOUR AND ts + INTERVAL 75 MINUTE
 GROUP BY zone_id, ts
-QUALIFY ts + INTERVAL 75 MINUTE <= max(max(request_datetime)) OVER ()
 """
 
 STREAM_CLOSED_GRID = f"""

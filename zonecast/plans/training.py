@@ -1,6 +1,5 @@
 """Jobs that train the champion and examine it."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +49,7 @@ def feature_importance(spark: SparkSession, data_dir: str, *, settings: Settings
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Follow the validation error tree by tree and find where training should stop."""
-    return Development(spark, data_dir, settings).trainer.validation_curve(settings.boosting)
+    return Development(spark, data_dir, settings).trainer.validation_curve()
 
 
 def tune_champion(
@@ -60,7 +59,7 @@ def tune_champion(
     development = Development(spark, data_dir, settings)
     trainer, depths = development.trainer, sorted(settings.boosting.candidate_depths)
     trainer.require_validation()
-    fits = (partial(trainer.fit, replace(settings.boosting, max_depth=depth)) for depth in depths)
+    fits = (partial(trainer.fit, max_depth=depth) for depth in depths)
     candidates = dict(zip(depths, side_by_side(spark, *fits), strict=True))
 
     forecasts = development.examples_of(settings.calendar.validation).withColumn("naive", F.col("lag_1"))

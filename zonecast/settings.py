@@ -106,7 +106,7 @@ class FeatureSpec:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the boosted trees."""
+    """Settings of the boosted trees. Champion and challengers share them, whatever the size of their data."""
 
     max_trees: int = 250
     max_depth: int = 8
@@ -114,6 +114,11 @@ class Boosting:
     feature_share: float = 0.8
     max_leaves: int = 63
     min_leaf_rows: int = 20
+    # The trees learn in a unit of this many standard deviations of a Poisson count at the recent level, so
+    # one tree moves a forecast by at most learning_rate times that many deviations.
+    unit_deviations: float = 6.0
+    # A split must explain this share of the variance of the errors' signs in its node.
+    min_split_gain: float = 0.002
     seed: int = 42
     patience: int = 20
     candidate_depths: tuple[int, ...] = (4, 6, 8)
@@ -129,6 +134,8 @@ class AlertPolicy:
     warm_up: int = SLOTS_PER_DAY
     limit_factor: float = 1.15
     consecutive: int = 4
+    # A model's usual MAE. By default it is taken from the model's logged validation days.
+    baseline_mae: float | None = None
 
 
 @dataclass(frozen=True)
@@ -166,6 +173,13 @@ class Versions:
     champion: str = "model_v1"
     challenger: str = "model_v2"
     production_challenger: str = "model_v3"
+    # From when each version served, for deployments that keep no registry.
+    history: tuple[tuple[str, str], ...] = (
+        ("2025-02-01", "model_v1"),
+        ("2025-02-17", "model_v3"),
+        ("2025-02-21", "model_v2"),
+        ("2025-02-22", "model_v1"),
+    )
 
     @staticmethod
     def after_trigger(trigger: datetime) -> str:
@@ -185,6 +199,11 @@ class Settings:
     gate: GatePolicy = GatePolicy()
     versions: Versions = Versions()
 
+    def watching(self, version: str, registered_mae: float | None) -> Settings:
+        """The same settings for monitoring another version, against the MAE that it was registered with."""
+        alerts = replace(self.alerts, baseline_mae=registered_mae)
+        return replace(self, alerts=alerts, versions=replace(self.versions, champion=version))
+
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """The defaults, overridden by a TOML text. A period is a list of its first and last day."""

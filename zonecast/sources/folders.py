@@ -44,3 +44,15 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
     finally:
         stream.close()
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder. This is only for folders that the caller has made itself in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Like :func:`remove`, but only when the application ends."""
+    file_system, location = _resolve(spark, path)
+    file_system.deleteOnExit(location)

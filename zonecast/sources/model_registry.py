@@ -1,9 +1,12 @@
 """A deployment's own models and their registry, kept in its workspace."""
 
+import uuid
 from collections.abc import Mapping
 from datetime import UTC, datetime
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -55,7 +58,14 @@ class ModelRegistry:
         """The stored model of an entry."""
         if not entry.artifact_path or not folders.exists(self.workspace.spark, entry.artifact_path):
             raise MissingInputError(f"no stored model for {entry.model_version} at {entry.artifact_path}")
-        return DemandModel.load(entry.artifact_path)
+        try:
+            return DemandModel.load(entry.artifact_path)
+        except (Py4JJavaError, PySparkException, LookupError, TypeError, ValueError) as error:
+            raise MissingInputError(f"the model {entry.model_version} at {entry.artifact_path} is unreadable") from error
+
+    def past_champions(self) -> DataFrame:
+        """Every stretch in which one version served, as in :func:`registry.champion_history`."""
+        return registry.champion_history(self.events())
 
     def load_champion(self) -> tuple[str, DemandModel]:
         """The version that serves, and its model."""
@@ -73,7 +83,8 @@ class ModelRegistry:
     ) -> None:
         """Store a model and add or replace its entry. Pass no ``model`` for one that is kept elsewhere.
 
-        A new champion is promoted in the same step, so there is never more than one.
+        A new champion is promoted in the same step, so there is never more than one. The model goes to a
+        path of its own before its entry names it, so a stop leaves the registry pointing at whole models only.
         """
         crowned = status == registry.CHAMPION
         entry = {
@@ -83,8 +94,9 @@ class ModelRegistry:
             "status": registry.CANDIDATE if crowned else status,
         }
         if model:
-            entry |= {"features": model.feature_names, "artifact_path": self.workspace.path(f"models/{version}")}
-            model.save(entry["artifact_path"])
+            path = self.workspace.path(f"models/{version}/{uuid.uuid4().hex}")
+            model.save(path)
+            entry |= {"features": model.feature_names, "artifact_path": path}
         events = [{"event_type": registry.REGISTER, **entry}]
         if crowned:
             events.append({"event_type": registry.PROMOTE})
@@ -109,7 +121,7 @@ class ModelRegistry:
         champion = self.champion()
         if champion.model_version != challenger:
             return champion
-        served = registry.champion_history(self.events()).where(F.col("model_version") != challenger)
+        served = self.past_champions().where(F.col("model_version") != challenger)
         rival = served.agg(F.max_by("model_version", "start_event_id")).first()[0]
         if rival is None:
             raise MissingInputError(f"{challenger} is the only champion so far and cannot challenge itself")

@@ -66,10 +66,11 @@ class AuditTable:
         """Make ``records`` the whole audit."""
         self._table.replace_months(self._completed(records), *self._table.months())
 
-    def replace_month(self, month: str, records: DataFrame) -> None:
-        """Put the records of one month in place of its stored rows."""
+    def replace_month(self, month: str, version: str, records: DataFrame) -> None:
+        """Put a version's records of one month in place of its stored ones. Other versions keep their rows."""
         rerun = records.where(Period.month(month).contains("prediction_timestamp"))
-        self._table.replace_months(self._completed(rerun), month)
+        others = self.read(month).where(F.col("model_version") != version)
+        self._table.replace_months(self._completed(rerun).unionByName(others, allowMissingColumns=True), month)
 
     def replace_from(self, month: str, records: DataFrame) -> None:
         """Keep all rows before ``month``, and put the records from then on in place of the rest."""

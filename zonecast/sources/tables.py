@@ -15,10 +15,15 @@ from zonecast.errors import MissingInputError
 from zonecast.functions.clock import first_day_of
 from zonecast.periods import Period, in_any
 from zonecast.sources import folders
+from zonecast.sources.footers import data_files
 
 _MONTH_IN_FILE_NAME = r"([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet$"
 
 
+def _all_named_by_month(spark: SparkSession, path: str) -> bool:
+    return data_files(spark, path).where(~F.col("file_name").rlike(_MONTH_IN_FILE_NAME)).isEmpty()
+
+
 @dataclass(frozen=True)
 class Table:
     """An input table: its name, the type of each column, and the column that says when a row happened."""
@@ -49,7 +54,7 @@ class Table:
         stored = spark.read.parquet(path)
         missing = set(self.types) - {column.lower() for column in stored.columns}
         # Monthly deliveries may name their month in the file instead, like rides_2025-01.parquet.
-        if "source_month" in missing and all(re.search(_MONTH_IN_FILE_NAME, file) for file in stored.inputFiles()):
+        if "source_month" in missing and _all_named_by_month(spark, path):
             stored = stored.withColumn("source_month", F.regexp_extract("_metadata.file_name", _MONTH_IN_FILE_NAME, 1))
             missing.remove("source_month")
         if missing:

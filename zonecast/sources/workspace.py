@@ -76,8 +76,14 @@ class Workspace:
 
 
 def staged(frame: DataFrame) -> DataFrame:
-    """Compute a large frame once into the shared folder. Unlike a checkpoint, Parquet is compact and prunable."""
-    return Workspace(frame.sparkSession).write("staged", frame)
+    """Compute a large frame once into a new folder inside the shared one, which goes when the application ends.
+
+    Unlike a checkpoint, Parquet is compact and prunable.
+    """
+    scratch = Workspace(frame.sparkSession)
+    stored = scratch.write("staged", frame)
+    folders.remove_at_exit(scratch.spark, scratch.root)
+    return stored
 
 
 class MonthlyTable:
@@ -167,7 +173,8 @@ class ChangeTable(BatchTable):
 
     ``combine`` is the aggregate that makes one value of a key's changes; by default the newest wins.
     Every ``FULL_EVERY``-th batch stores the whole table. However long the stream has run, a reader
-    opens no more folders than that, and the folders before the last full one are no longer read.
+    opens no more folders than that. Once two newer full ones exist, a stream removes the folders that it
+    has written since it was started; those of earlier runs are left alone.
     """
 
     FULL_EVERY = 64
@@ -183,13 +190,19 @@ class ChangeTable(BatchTable):
         super().__init__(workspace, name, schema)
         self.keys = keys
         self.combine = combine
+        self._made: set[int] = set()
 
     def put(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        if not self.workspace.has(self._folder(batch_id)):
+            self._made.add(batch_id)
         if batch_id == 0 or batch_id % self.FULL_EVERY:
             return super().put(rows, batch_id)
         rows = checkpointed(rows)
         changes = self.changes_through(batch_id - 1).unionByName(rows.withColumn("batch_id", F.lit(batch_id)))
-        super().put(self._combined(changes), batch_id)
+        super().put(self.combined(changes), batch_id)
+        for superseded in [number for number in self._made if number < batch_id - self.FULL_EVERY]:
+            folders.remove(self.workspace.spark, self.workspace.path(self._folder(superseded)))
+            self._made.remove(superseded)
         return rows
 
     def changes_through(self, batch_id: int) -> DataFrame:
@@ -205,13 +218,14 @@ class ChangeTable(BatchTable):
         """The table after that batch; empty before the first."""
         if batch_id < 0 or batch_id % self.FULL_EVERY == 0:
             return self.get(batch_id)
-        return self._combined(self.changes_through(batch_id))
+        return self.combined(self.changes_through(batch_id))
 
     def read(self) -> DataFrame:
         """The table after the last batch that was written to the end."""
         return self.as_of(next(filter(self.is_complete, reversed(self.batch_ids())), -1))
 
-    def _combined(self, changes: DataFrame) -> DataFrame:
+    def combined(self, changes: DataFrame) -> DataFrame:
+        """One row per key from rows of :meth:`changes_through`."""
         types = dict(changes.drop("batch_id").dtypes)
         values = (self.combine(name).cast(kind).alias(name) for name, kind in types.items() if name not in self.keys)
         return changes.groupBy(*self.keys).agg(*values).select(*types)

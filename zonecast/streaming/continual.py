@@ -5,27 +5,22 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from zonecast.challenge import Challenge
 from zonecast.functions.clock import QUARTER_HOUR
 from zonecast.operators import gate, monitoring
 from zonecast.operators.audit import RECORD_SCHEMA, audit_records
-from zonecast.operators.model import DemandModel, Trainer
-from zonecast.operators.ranking import high_demand_zones
+from zonecast.operators.model import DemandModel
+from zonecast.operators.registry import registered_mae
 from zonecast.operators.series import Series
 from zonecast.periods import Period
-from zonecast.session import literal_rows
-from zonecast.settings import CALENDAR_FEATURES, Settings
+from zonecast.session import checkpointed, literal_rows
+from zonecast.settings import Settings
 from zonecast.sources.model_registry import ModelRegistry
-from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import BatchTable, Workspace
-from zonecast.streaming.features import add_stream_features
-from zonecast.streaming.job import StreamJob
+from zonecast.streaming.features import FeatureJob, feature_schema
 from zonecast.streaming.monitors import ErrorTotals
 
-# The stream waits while a challenger is trained, so training stops early by the window's last day.
-STOPPING_DAYS = timedelta(days=1)
-
 
 @dataclass(frozen=True)
 class LoopState:
@@ -40,12 +35,13 @@ class LoopState:
     SCHEMA = "serving string, baseline_mae double, watched_from timestamp_ntz, trigger timestamp_ntz"
 
 
-class ContinualLearning(StreamJob):
+class ContinualLearning(FeatureJob):
     """Serve production from a stream of grid rows, and replace the model when it has degraded.
 
     Every batch is forecast by the serving model and logged. A sustained alert opens a trial. Once the
     holdout days after it have arrived, a challenger is trained on the days before it and gated. The
-    winner serves from the next batch on and is watched afresh against its holdout MAE.
+    winner serves from the end of the holdout on, even in mid-batch, and is watched afresh. As long as the
+    feed is in time order, it therefore does not matter how it is cut into batches.
 
     A batch depends only on its rows and on the state that the previous batch stored, and challengers
     are named after their alert. Running a batch again after a stop therefore repeats the same steps.
@@ -54,70 +50,74 @@ class ContinualLearning(StreamJob):
     _BEFORE_FIRST_BATCH = -1
 
     def __init__(self, workspace: Workspace, settings: Settings) -> None:
-        super().__init__(workspace, "continual_learning")
+        trainable = Period(settings.calendar.live.start - timedelta(days=settings.gate.training_days))
+        super().__init__(workspace, "continual_learning", settings.features, trainable)
         self.settings = settings
         self.production = settings.calendar.live
         self.models = ModelRegistry(workspace)
-        columns = [f"{name} int" for name in CALENDAR_FEATURES]
-        columns += [f"{name} double" for name in settings.features.history_names]
-        self.features = BatchTable(self.home, "features", ", ".join([ZONE_DEMAND.schema, *columns]))
+        self.features = BatchTable(self.home, "features", feature_schema(self.spec))
         self.audit = BatchTable(self.home, "audit", RECORD_SCHEMA)
         self._errors = ErrorTotals(self.home)
         self._states = BatchTable(self.home, "states", LoopState.SCHEMA)
         self._loaded: dict[str, DemandModel] = {}
         if not self._states.is_complete(self._BEFORE_FIRST_BATCH):
             champion = self.models.champion()
-            first = LoopState(champion.model_version, champion.validation_metrics.get("MAE"), self.production.start)
+            first = LoopState(champion.model_version, registered_mae(champion), self.production.start)
             self._store(first, self._BEFORE_FIRST_BATCH)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        trainable = Period(self.production.start - timedelta(days=self.settings.gate.training_days))
-        return add_stream_features(stream, self.settings.features, trainable).writeStream.foreachBatch(self._step)
-
     def result(self) -> DataFrame:
         return self.audit.read()
 
-    def _step(self, batch: DataFrame, batch_id: int) -> None:
+    def take(self, features: DataFrame, batch_id: int) -> None:
         state = LoopState(**self._states.get(batch_id - 1).first().asDict())
-        due = self.features.put(batch, batch_id).where(self.production.contains("ts"))
-        logged = self.audit.put(audit_records(self._model(state.serving).forecast(due), state.serving), batch_id)
-        errors = self._errors.add(logged, batch_id)
+        due = self.features.put(features, batch_id).where(self.production.contains("ts"))
         clock = due.agg(F.max("ts")).first()[0]
-        if clock is not None:
-            state = self._react(state, errors, known_until=clock + QUARTER_HOUR)
+        records = self._served_by(state.serving, due)
+        while True:
+            errors, serving = self._errors.add(records, batch_id), state.serving
+            if clock is not None:
+                state = self._react(state, errors, known_until=clock + QUARTER_HOUR)
+            if state.serving == serving:
+                break
+            reign = Period(state.watched_from)
+            taken_over = self._served_by(state.serving, due.where(reign.contains("ts")))
+            records = records.where(~reign.contains(monitoring.TIME)).unionByName(taken_over)
+        self.audit.put(records, batch_id)
         self._store(state, batch_id)
 
+    def _served_by(self, version: str, features: DataFrame) -> DataFrame:
+        return checkpointed(audit_records(self._model(version).forecast(features), version))
+
     def _react(self, state: LoopState, errors: Series, known_until: datetime) -> LoopState:
-        """Open a trial on an alert, and decide every trial whose holdout is complete."""
-        while True:
+        """Open a trial on an alert, and decide those whose holdout is complete until one changes the model."""
+        serving = state.serving
+        while state.serving == serving:
             state = replace(state, trigger=state.trigger or self._first_alert(state, errors))
             if state.trigger is None:
-                return state
+                break
             training, holdout = gate.windows_around(state.trigger, self.settings.gate)
             if known_until < holdout.end:
-                return state
-            state = self._decide(state, training, holdout, known_until)
+                break
+            state = self._decide(state, training, holdout)
+        return state
 
     def _first_alert(self, state: LoopState, errors: Series) -> datetime | None:
         series = errors.where(Period(state.watched_from).contains(monitoring.TIME))
         limited = monitoring.with_fixed_limit(series, state.baseline_mae, self.settings.alerts)
         return monitoring.alert_summary(monitoring.with_alerts(limited, self.settings.alerts)).first().first_alert
 
-    def _decide(self, state: LoopState, training: Period, holdout: Period, known_until: datetime) -> LoopState:
-        features, policy = self.features.read(), self.settings.gate
-        last_day = Period(training.end - STOPPING_DAYS, training.end)
-        trainer = Trainer(features, self.settings.features, Period(training.start, last_day.start), last_day)
-        version, challenger = self.settings.versions.after_trigger(state.trigger), trainer.fit(self.settings.boosting)
-
-        tested = self._model(state.serving).forecast(features.where(holdout.contains("ts")), "champion")
-        high_zones = high_demand_zones(features.where(training.contains("ts")), policy)
-        verdict = gate.decide_one(challenger.forecast(tested, "challenger"), version, high_zones, policy).first()
+    def _decide(self, state: LoopState, training: Period, holdout: Period) -> LoopState:
+        features, version = self.features.read(), self.settings.versions.after_trigger(state.trigger)
+        challenge = Challenge(version, features, features, training, self.settings)
+        forecasts = challenge.beside(self._model(state.serving), features.where(holdout.contains("ts")))
         occasion = f"triggered at {state.trigger} and tested on {holdout}"
-        self.models.record_verdict(verdict, challenger, training, occasion)
+        verdict = challenge.settle(forecasts, self.models, occasion).first()
         if not verdict.promoted:
             return LoopState(state.serving, state.baseline_mae, watched_from=holdout.end)
-        self._loaded = {version: challenger}
-        return LoopState(version, verdict.challenger_mae, watched_from=known_until)
+        self._loaded = {version: challenge.model}
+        # A challenger has hardly seen what raised the alert. If its error became the norm, a slight win would
+        # end all further retraining, so the limit can only fall.
+        return LoopState(version, min(state.baseline_mae, verdict.challenger_mae), watched_from=holdout.end)
 
     def _model(self, version: str) -> DemandModel:
         if version not in self._loaded:

@@ -1,5 +1,6 @@
 """Features and forecasts from a stream of grid rows in which each zone's rows come in time order."""
 
+from abc import abstractmethod
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,86 +10,116 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from zonecast.functions.clock import slot_start
-from zonecast.operators.audit import audit_records
-from zonecast.operators.features import by_year, drop_burn_in, features_from_past, in_own_year, past_column
+from zonecast.functions.clock import slot_of, slot_start
+from zonecast.operators.audit import RECORD_SCHEMA, audit_records
+from zonecast.operators.features import drop_burn_in, features_from_past, past_column
 from zonecast.periods import ALL_TIME, Period
-from zonecast.settings import FeatureSpec
+from zonecast.settings import CALENDAR_FEATURES, FeatureSpec
 from zonecast.sources.model_registry import ModelRegistry
-from zonecast.sources.workspace import Workspace
+from zonecast.sources.tables import ZONE_DEMAND
+from zonecast.sources.workspace import BatchTable, Workspace
 from zonecast.streaming.job import StreamJob
 
 
-def add_stream_features(grid: DataFrame, spec: FeatureSpec, period: Period = ALL_TIME) -> DataFrame:
-    """The stream's rows in ``period`` with the same features that a batch job would give them.
+def feature_schema(spec: FeatureSpec) -> str:
+    """The columns of a grid row with its features."""
+    features = [f"{name} int" for name in CALENDAR_FEATURES] + [f"{name} double" for name in spec.history_names]
+    return ", ".join([ZONE_DEMAND.schema, *features])
 
-    A zone's state is only the demand that the longest lag can still reach. Python just looks up past
-    values in it; the features are then computed by the expressions that batch jobs use. As there, a
-    backlog of several years is split by year. A row that is not newer than its zone's last one has
-    been published already, or could only revise what has been, and is skipped.
+
+def with_past_demand(grid: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """The stream's rows with the past demand that their features need, or else marked as ``skipped``.
+
+    A zone has one entry of state: the demand that the longest lag can still reach. A row that is not newer
+    than its zone's last one has been published already, or could only revise what has been, and is skipped.
     """
     offsets = {past_column(offset): offset for offset in spec.offsets}
     reach = spec.reach
 
-    def look_back(key: tuple[int, int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def look_back(key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         kept_slots, kept_demand = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(2, -1)
-        arrived = pd.concat(chunks)
-        new_slots, first_rows = np.unique(arrived["_slot"].to_numpy(), return_index=True)
-        fresh = slice(np.searchsorted(new_slots, kept_slots[-1], side="right") if len(kept_slots) else 0, None)
-        new_slots, new_demand = new_slots[fresh], arrived["demand"].to_numpy()[first_rows[fresh]]
+        arrived = pd.concat(chunks).sort_values(["_slot", "demand"])
+        new_slots = arrived["_slot"].to_numpy()
+        fresh = (np.diff(new_slots, prepend=-1) > 0) & (new_slots > kept_slots.max(initial=-1))
 
-        slots, demand = np.concatenate([kept_slots, new_slots]), np.concatenate([kept_demand, new_demand])
+        slots = np.concatenate([kept_slots, new_slots[fresh]])
+        demand = np.concatenate([kept_demand, arrived["demand"].to_numpy()[fresh]])
         reachable = slots > slots[-1] - reach
         state.update((np.stack([slots[reachable], demand[reachable]]).tobytes(),))
 
-        rows = {"zone_id": key[0], "_year": key[1], "_slot": new_slots, "demand": new_demand}
+        past = {}
         for name, offset in offsets.items():
             at = np.searchsorted(slots, new_slots - offset)
-            rows[name] = np.where(slots[at] == new_slots - offset, demand[at], np.nan)
-        yield pd.DataFrame(rows)
+            past[name] = np.where(slots[at] == new_slots - offset, demand[at], np.nan)
+        yield arrived.assign(skipped=~fresh, **past)
 
-    needed = by_year(grid.where(period.with_history(reach).contains("ts")), reach)
-    groups = needed.select("zone_id", "_year", "_slot", "demand").groupBy("zone_id", "_year")
-    columns = ["zone_id bigint", "_year int", "_slot bigint", "demand int", *(f"{name} double" for name in offsets)]
-    past = groups.applyInPandasWithState(
+    columns = ["zone_id bigint, _slot bigint, demand int, skipped boolean", *(f"{name} double" for name in offsets)]
+    zones = grid.select("zone_id", slot_of("ts").alias("_slot"), "demand").groupBy("zone_id")
+    past = zones.applyInPandasWithState(
         look_back,
         outputStructType=", ".join(columns),
         stateStructType="history binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    timed = past.where(in_own_year()).select("zone_id", slot_start(F.col("_slot")).alias("ts"), "demand", *offsets)
-    return features_from_past(timed.where(period.contains("ts")), spec)
+    return past.select("zone_id", slot_start(F.col("_slot")).alias("ts"), "demand", "skipped", *offsets)
 
 
-class LiveFeatures(StreamJob):
-    """A feature table that every arriving quarter-hour is appended to."""
+class FeatureJob(StreamJob):
+    """A job on a grid stream's rows in ``period``, with the same features that a batch job would give them.
 
-    def __init__(self, workspace: Workspace, spec: FeatureSpec) -> None:
-        super().__init__(workspace, "live_features")
+    Python only looks up past values; the features come from the expressions that batch jobs use. Rows that
+    come again or out of order are kept in the table ``skipped``.
+    """
+
+    def __init__(self, workspace: Workspace, name: str, spec: FeatureSpec, period: Period = ALL_TIME) -> None:
+        super().__init__(workspace, name)
         self.spec = spec
+        self.period = period
+        self.skipped = BatchTable(self.home, "skipped", ZONE_DEMAND.schema)
+
+    @abstractmethod
+    def take(self, features: DataFrame, batch_id: int) -> None:
+        """Work off one batch. After a stop it is called again with the same rows."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        features = add_stream_features(stream, self.spec)
-        return features.writeStream.format("parquet").option("path", self.home.path("features"))
+        needed = stream.where(self.period.with_history(self.spec.reach).contains("ts"))
+        return with_past_demand(needed, self.spec).writeStream.foreachBatch(self._sort_out)
+
+    def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            self.skipped.put(batch.where("skipped").select(*ZONE_DEMAND.types), batch_id)
+            due = batch.where(~F.col("skipped") & self.period.contains("ts")).drop("skipped")
+            self.take(features_from_past(due, self.spec), batch_id)
+        finally:
+            batch.unpersist()
+
+
+class LiveFeatures(FeatureJob):
+    """A feature table that every arriving quarter-hour is appended to."""
+
+    def __init__(self, workspace: Workspace, spec: FeatureSpec) -> None:
+        super().__init__(workspace, "live_features", spec)
+        self.features = BatchTable(self.home, "features", feature_schema(spec))
+
+    def take(self, features: DataFrame, batch_id: int) -> None:
+        self.features.put(features, batch_id)
 
     def result(self) -> DataFrame:
-        return self.home.read("features")
+        return self.features.read()
 
 
-class LiveForecastAudit(StreamJob):
+class LiveForecastAudit(FeatureJob):
     """The stored champion's forecast of each quarter-hour in a period, logged when its actual arrives."""
 
     def __init__(self, workspace: Workspace, spec: FeatureSpec, period: Period) -> None:
-        super().__init__(workspace, "live_forecasts")
-        self.spec = spec
-        self.period = period
+        super().__init__(workspace, "live_forecasts", spec, period)
         self.version, self.model = ModelRegistry(workspace).load_champion()
+        self.audit = BatchTable(self.home, "audit", RECORD_SCHEMA)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        examples = drop_burn_in(add_stream_features(stream, self.spec, self.period), self.spec)
-        records = audit_records(self.model.forecast(examples), self.version)
-        return records.writeStream.format("parquet").option("path", self.home.path("audit"))
+    def take(self, features: DataFrame, batch_id: int) -> None:
+        self.audit.put(audit_records(self.model.forecast(drop_burn_in(features, self.spec)), self.version), batch_id)
 
     def result(self) -> DataFrame:
-        return self.home.read("audit")
+        return self.audit.read()

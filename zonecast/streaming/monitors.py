@@ -12,7 +12,6 @@ from zonecast.operators.skew import salted_join
 from zonecast.periods import Period, in_any
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import DriftPolicy, Settings
-from zonecast.sources.tables import REGISTRY_EVENTS
 from zonecast.sources.workspace import ChangeTable, Workspace
 from zonecast.streaming.job import StreamJob
 
@@ -120,13 +119,16 @@ class DailyDrift(StreamJob):
 class ServingModels(StreamJob):
     """Each registry's serving model, kept current from a stream of registry events.
 
-    A late event can change what later ones did, so events are stored, and each batch works out the
-    registries that it touches from all their events.
+    A late event can change what later ones did, but only by moving a version's first or last registration
+    or its last promotion. The stream's state drops repeated events, each batch stores these marks for its
+    new ones, and the registries that it touches are worked out from the merged marks. No event is read twice.
     """
 
     def __init__(self, workspace: Workspace) -> None:
         super().__init__(workspace, "serving_models")
-        self.events = ChangeTable(self.home, "events", REGISTRY_EVENTS.schema, ["event_id"])
+        self._marks = ChangeTable(
+            self.home, "marks", registry.MARK_SCHEMA, ["registry_id", "model_version"], registry.merged_mark
+        )
         self.champions = ChangeTable(
             self.home,
             "champions",
@@ -136,12 +138,13 @@ class ServingModels(StreamJob):
         )
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._update)
+        new_events = first_arrivals(stream.select(*registry.MARKED_COLUMNS))
+        return new_events.writeStream.outputMode("update").foreachBatch(self._update)
 
     def result(self) -> DataFrame:
         return self.champions.read()
 
-    def _update(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.events.put(batch.dropDuplicates(["event_id"]), batch_id).select("registry_id").distinct()
-        history = salted_join(self.events.changes_through(batch_id), touched, ["registry_id"], spread_by="event_id")
-        self.champions.put(registry.serving_models(checkpointed(history)), batch_id)
+    def _update(self, new_events: DataFrame, batch_id: int) -> None:
+        touched = self._marks.put(registry.version_marks(new_events), batch_id).select("registry_id").distinct()
+        marks = salted_join(self._marks.changes_through(batch_id), touched, ["registry_id"], spread_by="model_version")
+        self.champions.put(registry.serving_models(checkpointed(self._marks.combined(marks))), batch_id)

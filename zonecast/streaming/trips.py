@@ -37,47 +37,25 @@ class LiveCounts(StreamJob):
 
 
 class SettledCounts(StreamJob):
-    """Final request counts from a feed without end, with state that a watermark keeps small.
+    """Final request counts from a feed that may have no end, each quarter-hour published once.
 
-    A quarter-hour is appended once a request ``delay`` past its end has been seen; trips that come
-    after that are dropped. A request cannot be made after it was received, and one that claims so by
-    more than the delay is left out, because it would push the watermark past all honest ones.
-    """
-
-    def __init__(self, workspace: Workspace, period: Period, delay: timedelta = timedelta(hours=1)) -> None:
-        super().__init__(workspace, "settled_counts")
-        self.period = period
-        self.delay = delay
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        asked, received = F.unix_timestamp("request_datetime"), F.unix_timestamp("received_at")
-        seconds = int(self.delay.total_seconds())
-        plausible = requests_in(stream.where(asked <= received + seconds), self.period)
-        # A watermark needs instants. Reading the wall clock as UTC gives them without daylight-saving jumps.
-        timed = plausible.withColumn("instant", F.timestamp_seconds(asked))
-        counts = count_requests(timed.withWatermark("instant", f"{seconds} seconds"), F.window("instant", "15 minutes"))
-        return counts.drop("window").writeStream.format("parquet").option("path", self.home.path("counts"))
-
-    def result(self) -> DataFrame:
-        return self.home.read_or_empty("counts", ZONE_DEMAND.schema)
+    The feed must come in order of ``received_at``, which is the job's clock. A quarter-hour is published when
+    its ``grace`` time is over, and only the counts from the *frontier*, the first one still open, are carried on.
 
-
-class ClosedGrid(StreamJob):
-    """The grid with its zeros, each quarter-hour published once when its grace time is over.
-
-    The feed must come in order of ``received_at``, which is the job's clock. The *frontier* is the
-    first quarter-hour that is still open. Each batch takes over the counts from the frontier on, and
-    a row at the frontier for every zone seen before it, so that silent zones get their zeros.
+    Every trip is either counted or set aside in ``late_trips``. Its own times decide, so batches do not
+    matter: it is set aside if it came after the grace time, or more than that before it was asked for.
     """
 
+    NAME, TABLE = "settled_counts", "settled"
     # The id under which the quarter-hours that were open at the end of the input are published.
     _CLOSING = -1
 
     def __init__(self, workspace: Workspace, period: Period, grace: timedelta = timedelta(hours=1)) -> None:
-        super().__init__(workspace, "closed_grid")
+        super().__init__(workspace, self.NAME)
         self.period = period
+        self.grace = grace
         self.open_for = QUARTER_HOUR + grace
-        self.grid = BatchTable(self.home, "grid", ZONE_DEMAND.schema)
+        self.published = BatchTable(self.home, self.TABLE, ZONE_DEMAND.schema)
         self.late_trips = BatchTable(self.home, "late_trips", RECEIVED_TRIPS.schema)
         self._counts = BatchTable(self.home, "counts", ZONE_DEMAND.schema)
         self._frontiers = BatchTable(self.home, "frontiers", "frontier timestamp_ntz")
@@ -86,25 +64,37 @@ class ClosedGrid(StreamJob):
         return requests_in(stream, self.period).writeStream.foreachBatch(self._advance)
 
     def result(self) -> DataFrame:
-        return self.grid.read()
+        return self.published.read()
 
     def close(self) -> DataFrame:
         """Publish the rest of the period once the input has ended. Any trip after that is late."""
         if not self._is_closed():
             _, open_counts = self._left_open_by(max(self._frontiers.batch_ids(), default=0))
-            self.grid.put(fill_grid(_summed(open_counts), Period(end=self.period.end)), self._CLOSING)
+            self.published.put(self._final(_summed(open_counts), self.period.end), self._CLOSING)
         return self.result()
 
+    def _is_untimely(self) -> Column:
+        return self._is_overdue() | (F.col("request_datetime") > F.col("received_at") + F.lit(self.grace))
+
+    def _final(self, counts: DataFrame, frontier: datetime | None) -> DataFrame:
+        """What is published of the counts when the frontier has moved there."""
+        return counts.where(Period(end=frontier).contains("ts"))
+
+    def _carried(self, counts: DataFrame, frontier: datetime) -> DataFrame:
+        """What the next batch needs of the counts."""
+        return counts.where(Period(frontier).contains("ts"))
+
+    def _is_overdue(self) -> Column:
+        return F.col("received_at") > F.col("ts") + F.lit(self.open_for)
+
     def _is_closed(self) -> bool:
-        return self.grid.is_complete(self._CLOSING)
+        return self.published.is_complete(self._CLOSING)
 
     def _left_open_by(self, batch_id: int) -> tuple[datetime, DataFrame]:
         """The frontier after a batch, and the counts that the next one starts from."""
         stored = self._frontiers.get(batch_id).first()
         frontier = stored.frontier if stored else self.period.start
-        edge = wall_clock(frontier)
-        moved = {"ts": F.greatest("ts", edge), "demand": F.when(F.col("ts") >= edge, F.col("demand")).otherwise(0)}
-        return frontier, self._counts.get(batch_id).withColumns(moved)
+        return frontier, self._carried(self._counts.get(batch_id), frontier)
 
     def _advance(self, requests: DataFrame, batch_id: int) -> None:
         if self._is_closed():
@@ -113,16 +103,38 @@ class ClosedGrid(StreamJob):
 
         published, open_counts = self._left_open_by(batch_id - 1)
         clock = requests.agg(F.max("received_at")).first()[0] or published
-        frontier = round_up(min(max(clock, published + self.open_for) - self.open_for, self.period.end))
+        due = max(clock, published + self.open_for) - self.open_for
+        frontier = round_up(min(due, self.period.end or due))
 
         # The second test matters only if the feed is out of order; it keeps such a trip from vanishing.
-        late = (F.col("received_at") > F.col("ts") + F.lit(self.open_for)) | (F.col("ts") < wall_clock(published))
+        late = self._is_untimely() | (F.col("ts") < wall_clock(published))
         self.late_trips.put(requests.where(late).select(*RECEIVED_TRIPS.types), batch_id)
         counts = self._counts.put(_summed(count_requests(requests.where(~late)).unionByName(open_counts)), batch_id)
-        self.grid.put(fill_grid(counts, Period(end=frontier)), batch_id)
+        self.published.put(self._final(counts, frontier), batch_id)
         self._frontiers.put(literal_rows(self.spark, [{"frontier": frontier}], self._frontiers.schema), batch_id)
 
 
+class ClosedGrid(SettledCounts):
+    """The settled counts of a bounded period as a grid with its zeros. Only overdue trips are set aside.
+
+    Each batch also takes over a row at the frontier for every zone seen before it, so that silent zones
+    get their zeros.
+    """
+
+    NAME, TABLE = "closed_grid", "grid"
+
+    def _is_untimely(self) -> Column:
+        return self._is_overdue()
+
+    def _final(self, counts: DataFrame, frontier: datetime | None) -> DataFrame:
+        return fill_grid(counts, Period(end=frontier))
+
+    def _carried(self, counts: DataFrame, frontier: datetime) -> DataFrame:
+        edge = wall_clock(frontier)
+        moved = {"ts": F.greatest("ts", edge), "demand": F.when(F.col("ts") >= edge, F.col("demand")).otherwise(0)}
+        return counts.withColumns(moved)
+
+
 def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("zone_id", "ts").agg(F.sum("demand").cast("int").alias("demand"))
 
