@@ -32,7 +32,7 @@ def test_only_clear_labels_are_learnt_from(spark):
 
 
 def test_words_are_split_and_normalised_like_plain_strings():
-    texts = ["skipped", "  Don't STOP—ﬁne café!\n", "", " ", "...", "x"]
+    texts = ["skipped", "  Don't STOP—ﬁne\u00a0café!\n", "", " ", "...", "x"]
     words = Words.of(pa.array(texts).slice(1))
     assert [words.of_text(number) for number in range(5)] == [text.split() for text in texts[1:]]
     plain = [words.normalised().of_text(number) for number in range(5)]

@@ -11,7 +11,7 @@ from zonecast.llm.licences import LicenceScanner
 HELD_OUT = {
     "Our code is released under the MIT licence, so enjoy.": "MIT",
     "// Permission is hereby granted, free of charge, to any person obtaining a copy\n// of this software and "
-    "associated documentation files, to deal in the Software\n// without restriction, including the right to use": "MIT",
+    "associated documentation files, to deal in the Software\n// without restriction, including the rights": "MIT",
     "Copyright 2031 Ada Example. Licensed under the Apache License 2.0": "Apache",
     "This package is distributed under the terms of the GNU General Public License version 3 or later.": "GPL",
     "It is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "

@@ -25,7 +25,8 @@ def test_excess_is_shared_again_and_copies_follow_the_rates(spark, at_scale):
     documents = table(spark, [(number, "word", source) for number, source in enumerate(sources)], SCHEMA)
     mix = Mix(documents, {"a": 5, "b": 2, "c": 1, None: 1, "absent": 9}, seeds=1)
     # Source a is capped at once, and b only by what a passes on.
-    assert {row.source: row.target for row in mix.sources().collect()} == {"a": 300, "b": 2_700, "c": 3_500, None: 3_500}
+    targets = {row.source: row.target for row in mix.sources().collect()}
+    assert targets == {"a": 300, "b": 2_700, "c": 3_500, None: 3_500}
 
     mixed = mix.apply(documents, copy_column="copy")
     emitted = rows_of(mixed, "doc_id", "copy")
@@ -39,7 +40,7 @@ def test_excess_is_shared_again_and_copies_follow_the_rates(spark, at_scale):
 
 
 def test_odd_rows(spark):
-    tripled = [(None, "a b c", "x"), (1, "a", "x"), (1, "a", "x"), (2, None, "x")]
+    tripled = [(None, "a\u00a0b c", "x"), (1, "a", "x"), (1, "a", "x"), (2, None, "x")]
     rows = [*tripled, (3, "w " * 200_000, "unweighted"), (4, " \t", "blank")]
     documents = table(spark, rows, SCHEMA)
     mix = Mix(documents, {"x": 1, "blank": 1})

@@ -39,7 +39,9 @@ def all_links(prints, distance):
     return np.argwhere(np.bitwise_count(values[:, None] ^ values) <= distance).tolist()
 
 
-@pytest.mark.parametrize("text", ["", " \t", "One", "ÉA b", "a b\x1cc\x0bd e", "a b a b a b A B", prose(1, 70_000)], ids=len)
+@pytest.mark.parametrize(
+    "text", ["", " \t", "One", "ÉA b", "a\u00a0b\x1cc\x0bd e", "a b a b a b A B", prose(1, 70_000)], ids=len
+)
 def test_fingerprints(text):
     assert fingerprint(text.encode(), 3) % 2**64 == plain_fingerprint(text)
 

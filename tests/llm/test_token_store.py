@@ -19,7 +19,7 @@ from zonecast.llm.encoding import Encoder, tokenizer_file, worker_encoder
 from zonecast.llm.perfect_hash import PerfectHash
 from zonecast.llm.token_store import TokenStore
 
-AWKWARD = st.sampled_from([" ", "  ", "\n", "\t", "'s", "é", " ", " ", "\x85", "語", "😀", "<|endoftext|>"])
+AWKWARD = st.sampled_from([" ", "  ", "\n", "\t", "'s", "é", "\u00a0", "\u2003", "\x85", "語", "😀", "<|endoftext|>"])
 TEXTS = st.lists(st.lists(AWKWARD | st.text(max_size=4), max_size=12).map("".join), min_size=1, max_size=5)
 
 

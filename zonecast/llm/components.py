@@ -1,8 +1,8 @@
 """Connected components by repeated contraction.
 
-In each round every node takes the name of its highest-ranking neighbour, itself included, and nodes with
-the same name merge. Ranks are hashes that change every other round, which takes a logarithmic number of
-rounds on any graph (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
+In each contraction every node takes the name of its highest-ranking neighbour, itself included, and nodes with
+the same name merge. Ranks are hashes that change every other time, which takes a logarithmic number of
+steps on any graph (Łącki, Mirrokni and Włodarczyk, "Connected components at scale via local
 contractions", 2018). The graph shrinks as it goes, and no task ever holds a whole component.
 """
 
@@ -29,19 +29,19 @@ def _new_names(edges: DataFrame, seed: int) -> Lookup:
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that a link from ``a`` to ``b`` joins to another one, with a node that names its ``component``."""
-    edges, rounds = _simple(links), []
+    edges, steps = _simple(links), []
     while not edges.isEmpty():
-        names = _new_names(edges, seed=len(rounds) // 2)
+        names = _new_names(edges, seed=len(steps) // 2)
         renamed = names.onto(edges, ["a"], spread_by="b", names=["a", "new_a"])
         renamed = names.onto(renamed, ["b"], spread_by="a", names=["b", "new_b"])
         edges = _simple(renamed.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-        rounds.append(names)
-    if not rounds:
+        steps.append(names)
+    if not steps:
         return edges.toDF("node", "component")
 
-    # Later rounds have fewer nodes, so the names are resolved from the last round back.
-    final = rounds.pop()
-    for earlier in reversed(rounds):
+    # Later steps have fewer nodes, so the names are resolved from the last one back.
+    final = steps.pop()
+    for earlier in reversed(steps):
         followed = final.onto(earlier.rows, ["component"], spread_by="node", names=["component", "final"])
         final = Lookup(followed.select("node", F.coalesce("final", "component").alias("component")))
     return final.rows

@@ -135,8 +135,8 @@ class LicenceScanner:
         Each has its document's ``row``, its ``paragraph`` number from 0, the ``family``, the calibrated
         ``confidence``, and as ``similarity`` the largest share of a template's n-grams that it holds.
         """
-        paragraphs = documents.select(row_key(id_column, text_column).alias("row"), or_empty(text_column).alias("whole"))
-        paragraphs = paragraphs.select("row", F.posexplode(F.split("whole", PARAGRAPH_BREAK)).alias("paragraph", "text"))
+        texts = documents.select(row_key(id_column, text_column).alias("row"), or_empty(text_column).alias("whole"))
+        paragraphs = texts.select("row", F.posexplode(F.split("whole", PARAGRAPH_BREAK)).alias("paragraph", "text"))
         seen = _ngrams(paragraphs, "row", "paragraph").join(F.broadcast(self.weights), "gram", "left_semi")
         bags = seen.groupBy("row", "paragraph").agg(F.sort_array(F.collect_set("gram")).alias("grams"))
         features = bags.select("row", "paragraph", F.explode("grams").alias("gram"))

@@ -54,9 +54,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, outcomes, URL_RULES)
 
 
-def stored_token_digests(documents: DataFrame) -> DataFrame:
+def stored_token_digests(documents: DataFrame, root: str | None = None) -> DataFrame:
     """Write the documents as a token store, and describe each as it is read back through the index."""
-    store = TokenStore.write(documents, tokenizer_file(TOKENIZER), END_ID)
+    store = TokenStore.write(documents, tokenizer_file(TOKENIZER), END_ID, root)
     stored = store.read(store.keys(), packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "copy")
 

@@ -145,7 +145,9 @@ class ToxicityModel:
         features = checkpointed(measured.repartition(tasks, "key").coalesce(tasks).sortWithinPartitions("key"))
 
         can_calibrate = len(sizes) == 4
-        learner = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=3, seed=42)
+        learner = GBTClassifier(
+            maxIter=trees, maxDepth=depth, stepSize=0.2, maxBins=128, minInstancesPerNode=3, seed=42
+        )
         stages = [learner.fit(features.where(~spared) if can_calibrate else features)]
         if can_calibrate:
             calibration = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="calibrated")
