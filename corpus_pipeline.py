@@ -31,9 +31,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mix(docs, cyclic_weights(docs, queries.WEIGHT_CYCLE)).apply(docs)
 
 
-def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write every row, copies included, to a token store in the shared folder, and describe it from the files."""
-    return queries.stored_token_digests(docs)
+def store_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, root: str | None = None) -> DataFrame:
+    """Write every row, copies included, to a token store, and describe it from the files."""
+    return queries.stored_token_digests(docs, root)
 
 
 STAGES = [
@@ -45,9 +45,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` of a data folder, and return the last one's result.
+
+    The token store goes to ``store_dir``, or like the stages' tables to a new folder in the shared one.
+    """
     workspace, docs = Workspace(spark), queries.DOCUMENTS.read_as_stored(spark, sf_dir)
     for name, stage in STAGES:
-        docs = workspace.write(name, stage(spark, docs, sf_dir))
+        options = {"root": store_dir} if stage is store_token_ids else {}
+        docs = workspace.write(name, stage(spark, docs, sf_dir, **options))
     return docs
