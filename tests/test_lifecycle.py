@@ -157,7 +157,7 @@ def test_a_trigger_after_a_promotion_challenges_the_model_that_serves(spark, cha
     assert models.champion().model_version == "model_v2"
 
     misses = {"model_v1": 50.0, "model_v2": 9.0}
-    log = [(ts, zone, version, None, demand + miss, demand) for zone, ts, demand in rows for version, miss in misses.items()]
+    log = [(ts, zone, name, None, demand + miss, demand) for zone, ts, demand in rows for name, miss in misses.items()]
     deliver(tmp_path, PREDICTION_LOG, log)
     data_dir = deliver(tmp_path, ZONE_DEMAND, rows)
     outcome = retraining.triggered_retraining(spark, data_dir, models.workspace.root, settings=SETTINGS).first()
@@ -180,7 +180,8 @@ def test_a_stop_while_a_champion_is_replaced_leaves_the_old_one_whole(spark, cha
 
 
 def test_from_raw_trips_to_a_monitored_model(spark, sample_dir, tmp_path):
-    one_month = deliver(tmp_path / "in", TRIPS, [("A", at("2025-01-02"), None, 1, 1.0, 1.0, "2025-01", at("2025-01-02"))])
+    trip = ("A", at("2025-01-02"), None, 1, 1.0, 1.0, "2025-01", at("2025-01-02"))
+    one_month = deliver(tmp_path / "in", TRIPS, [trip])
     with pytest.raises(MissingInputError, match="no delivery for 2025-02"):
         lifecycle.trips_to_production(spark, one_month)
 

@@ -96,7 +96,8 @@ def add_features(
             frame = f"RANGE BETWEEN {offset} PRECEDING AND {offset} PRECEDING"
             looked_up[past_column(offset)] = f"double(max(`{value}`) OVER ({in_time} {frame}))"
 
-    due = rows.withColumns(_columns(looked_up)).where(_in_own_year() & period.contains("ts")).withColumns(_columns(past))
+    due = rows.withColumns(_columns(looked_up)).where(_in_own_year() & period.contains("ts"))
+    due = due.withColumns(_columns(past))
     return features_from_past(due.select(*grid.columns, *map(past_column, spec.offsets)), spec)
 
 

@@ -93,7 +93,8 @@ class DemandModel:
         whole, jvm = self.trees._java_obj, SparkSession.active().sparkContext._jvm
         trees, weights = whole.trees()[:count], whole.treeWeights()[:count]
         kept = jvm.org.apache.spark.ml.regression.GBTRegressionModel(whole.uid(), trees, weights, whole.numFeatures())
-        return DemandModel(PipelineModel([*self.pipeline.stages[:-1], self.trees._copyValues(GBTRegressionModel(kept))]))
+        with_settings = self.trees._copyValues(GBTRegressionModel(kept))
+        return DemandModel(PipelineModel([*self.pipeline.stages[:-1], with_settings]))
 
     def forecast(self, features: DataFrame, column: str = "forecast") -> DataFrame:
         """Add the forecast, never negative, to a table or a stream of features. No row is dropped."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from zonecast.operators.accuracy import compare_models
 from zonecast.operators.baselines import BASELINE_FEATURES, BASELINES, add_baselines, fit_seasonal
 from zonecast.operators.features import add_features, drop_burn_in
-from zonecast.operators.grid import demand_grid, split_by_time
+from zonecast.operators.grid import count_requests, fill_grid, requests_in, split_by_time
 from zonecast.periods import Period
 from zonecast.plans.inputs import features_of
 from zonecast.session import checkpointed
@@ -47,6 +47,7 @@ def trips_to_baseline_scores(spark: SparkSession, data_dir: str, *, settings: Se
     """Go from a month of raw trips to the answer in one run: which baseline is best on the test days?"""
     calendar = settings.calendar
     trips = DELIVERED_TRIPS.read(spark, data_dir).where(F.col("source_month") == calendar.first_month)
-    grid = checkpointed(demand_grid(trips, Period.month(calendar.first_month)))
-    lookup = checkpointed(fit_seasonal(grid.where(calendar.fit.contains("ts"))))
+    counts = checkpointed(count_requests(requests_in(trips, Period.month(calendar.first_month))))
+    lookup = checkpointed(fit_seasonal(fill_grid(counts, calendar.fit, zones=counts)))
+    grid = fill_grid(counts, calendar.test.with_history(BASELINE_FEATURES.reach), zones=counts)
     return compare_models(add_baselines(add_features(grid, BASELINE_FEATURES, calendar.test), lookup), BASELINES)

@@ -120,7 +120,8 @@ SERVING_MODEL_HEALTH = f"""
 WITH stretches AS (
     SELECT *, lead(served_from, 1, TIMESTAMP '9999-01-01') OVER (ORDER BY served_from) AS served_until
     FROM (VALUES (TIMESTAMP '2025-02-01', 'model_v1'), (TIMESTAMP '2025-02-17', 'model_v3'),
-                 (TIMESTAMP '2025-02-21', 'model_v2'), (TIMESTAMP '2025-02-22', 'model_v1')) t(served_from, model_version)
+                 (TIMESTAMP '2025-02-21', 'model_v2'), (TIMESTAMP '2025-02-22', 'model_v1')
+    ) t(served_from, model_version)
 ),
 served AS (
     SELECT *, predicted_demand - actual_demand AS error FROM {SCORED} JOIN stretches USING (model_version)

@@ -61,7 +61,7 @@ class ModelRegistry:
         try:
             return DemandModel.load(entry.artifact_path)
         except (Py4JJavaError, PySparkException, LookupError, TypeError, ValueError) as error:
-            raise MissingInputError(f"the model {entry.model_version} at {entry.artifact_path} is unreadable") from error
+            raise MissingInputError(f"model {entry.model_version} at {entry.artifact_path} is unreadable") from error
 
     def past_champions(self) -> DataFrame:
         """Every stretch in which one version served, as in :func:`registry.champion_history`."""
