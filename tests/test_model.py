@@ -1,6 +1,7 @@
 """The learned model, judged by held-out accuracy, exact round trips and what it must not depend on."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +16,15 @@ from zonecast.operators.model import Trainer, stopping_point
 from zonecast.plans import baselines_sql, serving, streams, training
 from zonecast.plans.development import Development
 from zonecast.plans.features import feature_table
-from zonecast.settings import DEFAULTS
+from zonecast.settings import DEFAULTS, Boosting
 from zonecast.sources.model_registry import ModelRegistry
 from zonecast.sources.stores import AuditTable
 from zonecast.sources.tables import ZONE_DEMAND
 from zonecast.sources.workspace import Workspace
 
+# The made-up grid is so small that its best tree comes early, and every later one only fits noise.
+SMALL_GRID = replace(DEFAULTS, boosting=Boosting(max_trees=30))
+
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, tmp_path_factory):
@@ -57,7 +61,7 @@ def test_later_demand_and_row_order_do_not_affect_the_model(spark, awkward_dir,
     for half in (changed[::-2], changed[-2::-2]):
         deliver(tmp_path / "in", ZONE_DEMAND, half)
     first, second = (
-        training.train_champion(spark, data_dir, tmp_path / "out").where("split = 'val'")
+        training.train_champion(spark, data_dir, tmp_path / "out", settings=SMALL_GRID).where("split = 'val'")
         for data_dir in (awkward_dir, tmp_path / "in")
     )
     assert_same_rows(first, second)
@@ -71,7 +75,8 @@ def test_training_without_examples_fails_clearly(spark, empty_dir):
 
 
 def test_subgroups_add_up_to_the_whole(spark, awkward_dir):
-    groups = {row.subgroup: row for row in training.model_subgroup_metrics(spark, awkward_dir).collect()}
+    metrics = training.model_subgroup_metrics(spark, awkward_dir, settings=SMALL_GRID)
+    groups = {row.subgroup: row for row in metrics.collect()}
     overall = groups["Overall"]
     for pair in (("High-Demand Zones", "Low-Demand Zones"), ("Peak Hours", "Off-Peak Hours")):
         parts = [groups[name] for name in pair]
@@ -133,7 +138,7 @@ def test_the_forecast_of_mostly_idle_zones_settles_near_zero(spark, tmp_path):
 
 
 def test_tuning_stores_the_depth_with_the_lowest_validation_error(spark, awkward_dir, tmp_path):
-    trials = training.tune_champion(spark, awkward_dir, tmp_path).collect()
+    trials = training.tune_champion(spark, awkward_dir, tmp_path, settings=SMALL_GRID).collect()
     best = min(trials, key=lambda trial: (trial.val_mae, trial.max_depth))
     assert sorted(trial.max_depth for trial in trials) == [4, 6, 8]
     assert [trial for trial in trials if trial.chosen] == [best] and best.val_mae < best.naive_mae
