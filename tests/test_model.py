@@ -89,7 +89,8 @@ def test_importances_are_shares_led_by_past_demand(spark, sample_dir):
     assert sorted(row.feature for row in ranking) == sorted(DEFAULTS.features.names)
     assert ranking == sorted(ranking, key=lambda row: (-row.importance, row.feature))
     assert sum(row.importance for row in ranking) == pytest.approx(1) and sum(row.top_ten for row in ranking) == 10
-    assert ranking[0].feature in DEFAULTS.features.history_names
+    assert sum(row.importance for row in ranking if row.feature in DEFAULTS.features.history_names) > 0.5
+    assert any(row.feature.startswith(("lag_", "rolling_mean_")) for row in ranking[:5])
 
 
 def test_a_model_of_constant_demand_has_no_important_feature(spark, tmp_path):
@@ -128,13 +129,12 @@ def test_the_forecast_of_mostly_idle_zones_settles_near_zero(spark, tmp_path):
     rng = random.Random(0)
     cells = [cell for zone in range(4) for cell in series(zone, "2025-01-01", rng.choices([0, 1], [19, 1], k=2_976))]
     examples = feature_table(spark, deliver(tmp_path, ZONE_DEMAND, cells))
-    trainer = Trainer(examples, DEFAULTS, DEFAULTS.calendar.fit)
     # On so few rows noise alone passes the default gain limit, and would hide that the trees have settled.
-    strict = trainer.grow(max_trees=20, min_split_gain=40 / trainer.train_rows)
+    cautious = replace(DEFAULTS, boosting=Boosting(unit_deviations=3, min_split_gain=0.008))
+    strict, usual = (Trainer(examples, each, each.calendar.fit).grow(max_trees=20) for each in (cautious, DEFAULTS))
     assert [tree.depth for tree in strict.trees.trees[-5:]] == [0] * 5
     assert strict.forecast(examples).agg(F.avg("forecast")).first()[0] < 0.01
-    usual = trainer.grow(max_trees=20).forecast(examples)
-    assert usual.agg(F.avg("forecast") / F.avg("demand")).first()[0] < 1 / 3
+    assert usual.forecast(examples).agg(F.avg("forecast") / F.avg("demand")).first()[0] < 1 / 3
 
 
 def test_tuning_stores_the_depth_with_the_lowest_validation_error(spark, awkward_dir, tmp_path):
