@@ -9,6 +9,7 @@ import pytest
 from tests.llm.made_up import prose, table
 from zonecast.llm import queries
 from zonecast.llm.decontamination import ContainmentSearch
+from zonecast.llm.workers import CHUNK_BYTES
 
 ITEMS = "item_id bigint, text string"
 
@@ -47,6 +48,20 @@ def test_whole_altered_and_scattered_items_of_every_size(spark, at_scale, thresh
     expected = brute_force(documents, items, threshold)
     assert 150 < len(expected) < 400
     assert pairs_of(search.report(table(spark, documents), table(spark, items, ITEMS))) == expected
+    kept = search.decontaminate(table(spark, documents), table(spark, items, ITEMS))
+    assert {row.doc_id for row in kept.collect()} == set(range(400)) - {document for document, _, _ in expected}
+
+
+def test_documents_are_dropped_where_they_are_read(spark, at_scale, tmp_path):
+    item, filler = prose(1, 20), prose(2, 100_000)
+    documents = [(number, f"{filler} {item}" if number % 3 else filler) for number in range(12)]
+    assert len(documents) * len(filler) > 2 * CHUNK_BYTES
+    table(spark, documents).coalesce(1).write.parquet(str(tmp_path / "documents"))
+
+    stored = spark.read.parquet(str(tmp_path / "documents"))
+    kept = ContainmentSearch().decontaminate(stored, table(spark, [(1, item)], ITEMS))
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 3, 6, 9]
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_odd_rows(spark):

@@ -99,11 +99,11 @@ def test_a_failed_attempt_leaves_no_file_and_a_second_success_changes_nothing(tm
     with pytest.raises(RuntimeError), token_files.new_file(target.as_uri()) as stream:
         stream.write(b"ha")
         raise RuntimeError("the executor was lost")
-    assert not target.exists()
+    assert not list(tmp_path.iterdir())
     for _ in range(2):
         with token_files.new_file(target.as_uri()) as stream:
             stream.write(b"whole")
-    assert target.read_bytes() == b"whole"
+    assert list(tmp_path.iterdir()) == [target] and target.read_bytes() == b"whole"
 
 
 def test_digests_of_the_sample_match_plain_encoding(spark, sample_dir, plain_ids):

@@ -7,9 +7,12 @@ import pytest
 
 from tests.comparing import assert_same_rows, sql_result
 from zonecast.cli import jobs
+from zonecast.operators import series
 
 JOBS = jobs()
 NEED_A_DELIVERY = {"build_demand_grid", "build_next_month_grid"}
+# Short enough for the awkward series to be cut into blocks, with windows and gaps across their borders.
+SHORT_BLOCK_ROWS = 250
 
 
 def sql_of(name: str) -> str | None:
@@ -26,7 +29,8 @@ def test_on_sample_tables(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_spread_over_many_tasks(spark, spread_out, awkward_dir, name):
+def test_on_awkward_tables_spread_over_many_tasks(spark, spread_out, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(series, "BLOCK_ROWS", SHORT_BLOCK_ROWS)
     expected = sql_result(sql_of(name), awkward_dir)
     assert expected.num_rows > 0
     assert_same_rows(JOBS[name](spark, awkward_dir), expected)

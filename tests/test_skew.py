@@ -1,13 +1,14 @@
 """The helpers for hot keys give what plain joins and windows give, while keeping the rows spread out."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from tests.helpers import frame, rows_of, series
+from tests.helpers import at, frame, rows_of, series
 from zonecast.operators import intervals
 from zonecast.operators import series as series_module
 from zonecast.operators.series import Series
@@ -82,6 +83,15 @@ def test_moving_means_cross_block_borders(spark, monkeypatch, length):
         assert rows_of(result.where(F.col("zone_id") == zone), "position", "mean") == expected
 
 
+def test_only_many_days_make_a_series_long(spark):
+    def is_long(days):
+        cells = [(1, at("2025-01-01") + timedelta(days=day), 0) for day in days]
+        return Series.of(frame(spark, ZONE_DEMAND, cells), ["zone_id"], "ts").is_long
+
+    assert not is_long([]) and not is_long([-4_000, *range(364), 4_000])
+    assert is_long([-4_000, *range(365), 4_000])
+
+
 @pytest.mark.parametrize("top_level", [2, intervals.TOP_LEVEL])
 def test_covering_values_find_each_steps_minimum_with_few_rows(spark, monkeypatch, top_level):
     monkeypatch.setattr(intervals, "TOP_LEVEL", top_level)

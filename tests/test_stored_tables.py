@@ -88,7 +88,9 @@ def test_monthly_files_may_name_their_month_instead_of_holding_it(spark, tmp_pat
 
     assert rows_of(ingest.sparse_demand_counts(spark, tmp_path)) == [(7, at("2025-01-31"), 1), (7, at("2025-02-01"), 2)]
     assert ingest.build_demand_grid(spark, tmp_path, month="2025-02").agg(F.sum("demand")).first()[0] == 2
-    profile = ingest.raw_trip_profile(spark, tmp_path)
+    profile = ingest.raw_trip_profile(spark, tmp_path, tmp_path / "reports")
+    listed = rows_of(Workspace(spark, tmp_path / "reports").read("trip_files"), "file_name", "file_size")
+    assert listed == sorted((file.name, file.stat().st_size) for file in (tmp_path / "trips.parquet").iterdir())
     assert rows_of(profile, "source_month", "outside_rows", "column_count") == [("2025-01", 2, 6), ("2025-02", 1, 6)]
     with pytest.raises(MissingInputError, match="lacks source_month"):
         ingest.sparse_demand_counts(spark, deliver(tmp_path, raw, trips, name="undated"))

@@ -7,7 +7,7 @@ partition a document is cut into windows of about that size. The bound says how
 for an item to share one with some window, wherever in the document its shingles lie. Every such candidate
 is verified on the words themselves.
 
-The documents are never shuffled: the index goes to them.
+The search shuffles no document: the index goes to them.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from zonecast.llm.workers import (
     Batches,
     as_lists,
     as_matrix,
+    drop_texts,
     map_batches,
     map_texts,
     ranges,
@@ -174,7 +176,7 @@ class ContainmentSearch:
         A match is an item's id with its containment. A clean document has none, and a containment of 0.
         """
         ids = items.select(F.xxhash64(or_empty(self.item_text_column)).alias("item"), self.item_id_column)
-        named = self._matches(documents, items).join(ids.toDF("item", "id").distinct(), "item")
+        named = self._matches(documents, self._parts(items)).join(ids.toDF("item", "id").distinct(), "item")
         match = F.struct(F.col("id").alias(self.item_id_column), "containment")
         found = Lookup(named.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches")))
         rows = documents.select(row_key(self.id_column, self.text_column).alias("row"))
@@ -186,9 +188,22 @@ class ContainmentSearch:
         )
 
     def decontaminate(self, documents: DataFrame, items: DataFrame) -> DataFrame:
-        """The documents that hold no item, with all their columns."""
-        contaminated = Lookup(self._matches(documents, items).select("row").distinct())
-        return contaminated.remove_from(documents, row_key(self.id_column, self.text_column))
+        """The documents that hold no item, with all their columns.
+
+        If the items make one part, documents are dropped where they are read, however many are contaminated. The
+        search then runs whenever the result is read, so store a result that is needed twice.
+        """
+        parts = self._parts(items)
+        if len(parts) > 1:
+            contaminated = Lookup(self._matches(documents, parts).select("row").distinct())
+            return contaminated.remove_from(documents, row_key(self.id_column, self.text_column))
+        if (index := self._shared_index(parts[0])) is None:
+            return documents
+
+        def contaminated_places(texts: pa.Array) -> list[int]:
+            return [place for place, _, _ in index.value.matches(texts)]
+
+        return drop_texts(documents, or_empty(self.text_column), contaminated_places)
 
     def _sketch(self, texts: pa.Array) -> list[pa.Array | np.ndarray]:
         """Each item's normalised words, number of distinct shingles and MinHash signature."""
@@ -202,26 +217,32 @@ class ContainmentSearch:
         sizes = np.array([len(shingles(item, self.shingle_words)) for item in spelled], np.int64)
         return [pa.array(map(" ".join, spelled), pa.string()), sizes, as_lists(signatures.T.astype(np.int32))]
 
-    def _matches(self, documents: DataFrame, items: DataFrame) -> DataFrame:
-        """Each ``row`` of the documents and ``item`` that it holds, once, with the ``containment``."""
+    def _parts(self, items: DataFrame) -> list[DataFrame]:
+        """The sketches of the distinct items, in parts whose index measures about ``index_bytes`` at most."""
         distinct = items.select(or_empty(self.item_text_column).alias("text")).distinct()
         keyed = distinct.withColumn("item", F.xxhash64("text"))
         sketches = map_texts(keyed, self._sketch, "words string, size bigint, signature array<int>")
         sketches = checkpointed(sketches.where(F.col("size") > 0))
         size = sketches.agg(F.sum(F.octet_length("words") + _BYTES_PER_HASH * F.size("signature"))).first()[0]
         parts = math.ceil((size or 1) / self.index_bytes)
+        return [sketches.where(F.pmod("item", F.lit(parts)) == part) for part in range(parts)]
+
+    def _shared_index(self, part: DataFrame) -> Broadcast[_Index] | None:
+        """The index of one part on every executor; None if the part is empty."""
+        items = part.toArrow()
+        return part.sparkSession.sparkContext.broadcast(_Index(items, self)) if len(items) else None
 
+    def _matches(self, documents: DataFrame, parts: list[DataFrame]) -> DataFrame:
+        """Each ``row`` of the documents and ``item`` that it holds, once, with the ``containment``."""
         key = row_key(self.id_column, self.text_column)
         texts = documents.select(key.alias("row"), or_empty(self.text_column).alias("text"))
-        found = [self._scan(texts, sketches.where(F.pmod("item", F.lit(parts)) == part)) for part in range(parts)]
-        return reduce(DataFrame.unionByName, found).distinct()
+        return reduce(DataFrame.unionByName, [self._scan(texts, part) for part in parts]).distinct()
 
-    def _scan(self, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    def _scan(self, texts: DataFrame, part: DataFrame) -> DataFrame:
         """One pass over the texts with one part of the items, whose index is let go afterwards."""
-        items, schema = sketches.toArrow(), schema_of(texts, ["row"], "item bigint, containment double")
-        if not len(items):
+        schema = schema_of(texts, ["row"], "item bigint, containment double")
+        if (index := self._shared_index(part)) is None:
             return texts.limit(0).to(schema)
-        index = texts.sparkSession.sparkContext.broadcast(_Index(items, self))
 
         def search(batches: Batches) -> Batches:
             for chunk in text_chunks(batches):

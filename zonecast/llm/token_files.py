@@ -38,12 +38,14 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
     file_system, path = fs.FileSystem.from_uri(uri)
     folder, draft = path.rpartition("/")[0], f"{path}.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        yield stream
-    if file_system.get_file_info(path).is_file:
-        file_system.delete_file(draft)
-    else:
-        file_system.move(draft, path)
+    try:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        if not file_system.get_file_info(path).is_file:
+            file_system.move(draft, path)
+    finally:
+        if file_system.get_file_info(draft).is_file:
+            file_system.delete_file(draft)
 
 
 def write_index(uri: str, keys: np.ndarray, places: pa.Table) -> None:

@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonecast.session import shared_folder
@@ -78,6 +79,24 @@ def map_texts(frame: DataFrame, measure: Callable[[pa.Array], Sequence], added:
     return map_batches(frame, work, schema)
 
 
+def drop_texts(frame: DataFrame, text: Column, rejects: Callable[[pa.Array], Sequence[int]]) -> DataFrame:
+    """The frame without the rows at the places that ``rejects`` names in a chunk of ``text``, which has no nulls.
+
+    Only the text goes to Python, and nothing is shuffled.
+    """
+    _ship_package(frame.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        kept, start = np.ones(len(texts), bool), 0
+        for chunk in text_chunks(pa.table({"text": texts}).to_batches()):
+            kept[start + np.array(rejects(chunk["text"]), np.int64)] = False
+            start += len(chunk)
+        return pa.array(kept)
+
+    return frame.where(passes(text))
+
+
 def as_lists(matrix: np.ndarray) -> pa.ListArray:
     """Each row of a matrix as a list."""
     rows, width = matrix.shape

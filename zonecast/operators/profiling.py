@@ -10,8 +10,9 @@ from zonecast.functions.metrics import percent
 from zonecast.operators.skew import WHOLE_KEY, Running, scan
 from zonecast.session import literal_rows
 
+PROVIDER_CODE = "hvfhs_license_num"
 OPERATIONAL_COLUMNS = (
-    "hvfhs_license_num",
+    PROVIDER_CODE,
     "request_datetime",
     "pickup_datetime",
     "pulocationid",
@@ -23,32 +24,35 @@ OPERATIONAL_COLUMNS = (
 SKETCH_BITS = 14
 
 
-def delivery_profile(trips: DataFrame, stored_columns: int) -> DataFrame:
-    """Size, time range, rows outside the delivery's month and number of zones."""
+def trip_tallies(trips: DataFrame) -> DataFrame:
+    """All that the reports on a delivery need, from one pass: a row per month, zone and provider code.
+
+    It has the ``trips``, their ``first`` and ``last`` request, those ``outside`` the month, and in the struct
+    ``missing`` a count for each operational column.
+    """
     outside = month_of("request_datetime") != first_day_of("source_month")
-    per_zone = trips.groupBy("source_month", "pulocationid").agg(
+    return trips.groupBy("source_month", "pulocationid", PROVIDER_CODE).agg(
         F.count("*").alias("trips"),
         F.min("request_datetime").alias("first"),
         F.max("request_datetime").alias("last"),
         F.count_if(outside).alias("outside"),
+        F.struct(*_missing_counts(trips, OPERATIONAL_COLUMNS)).alias("missing"),
     )
-    return per_zone.groupBy("source_month").agg(
+
+
+def delivery_profile(tallies: DataFrame, stored_columns: int) -> DataFrame:
+    """From :func:`trip_tallies`: size, time range, rows outside the delivery's month and number of zones."""
+    return tallies.groupBy("source_month").agg(
         F.sum("trips").alias("trip_rows"),
         F.lit(stored_columns).alias("column_count"),
         F.min("first").alias("first_request"),
         F.max("last").alias("last_request"),
         F.sum("outside").alias("outside_rows"),
         percent(F.sum("outside"), F.sum("trips")).alias("outside_pct"),
-        F.count("pulocationid").alias("zones"),
+        F.count_distinct("pulocationid").alias("zones"),
     )
 
 
-def file_profile(stored: DataFrame) -> DataFrame:
-    """The size and number of rows of each file behind a frame that was read straight from files."""
-    files = stored.groupBy(F.col("_metadata.file_path"), F.col("_metadata.file_size"))
-    return files.agg(F.count("*").alias("file_rows"))
-
-
 def column_profile(stored: DataFrame) -> DataFrame:
     """The position, name and type of each column."""
     columns = [
@@ -58,17 +62,17 @@ def column_profile(stored: DataFrame) -> DataFrame:
     return literal_rows(stored.sparkSession, columns, "position int, column_name string, column_type string")
 
 
-def missing_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """How many values of each column are null or NaN, in one pass."""
+def _missing_counts(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     types = {name.lower(): kind for name, kind in rows.dtypes}
 
     def is_missing(column: str) -> Column:
         floating = types[column] in ("float", "double")
         return F.isnull(column) | F.isnan(column) if floating else F.isnull(column)
 
-    counts = rows.groupBy(*by).agg(
-        F.count("*").alias("all_rows"), *(F.count_if(is_missing(column)).alias(column) for column in columns)
-    )
+    return [F.count_if(is_missing(column)).alias(column) for column in columns]
+
+
+def _missing_report(counts: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     return (
         counts.unpivot([*by, "all_rows"], list(columns), "column_name", "missing_count")
         .withColumn("missing_pct", percent(F.col("missing_count"), F.col("all_rows")))
@@ -76,17 +80,29 @@ def missing_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] =
     )
 
 
-def provider_shares(trips: DataFrame, providers: DataFrame) -> DataFrame:
+def missing_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How many values of each column are null or NaN, in one pass."""
+    counts = rows.groupBy(*by).agg(F.count("*").alias("all_rows"), *_missing_counts(rows, columns))
+    return _missing_report(counts, columns, by)
+
+
+def tallied_missing_values(tallies: DataFrame) -> DataFrame:
+    """The :func:`missing_values` of each delivery, from :func:`trip_tallies`."""
+    sums = (F.sum(F.col("missing")[column]).alias(column) for column in OPERATIONAL_COLUMNS)
+    counts = tallies.groupBy("source_month").agg(F.sum("trips").alias("all_rows"), *sums)
+    return _missing_report(counts, OPERATIONAL_COLUMNS, ["source_month"])
+
+
+def provider_shares(rows: DataFrame, providers: DataFrame, trips_per_row: Column) -> DataFrame:
     """Trips and market share of each provider code. Trips without a code count only in the total."""
-    code = "hvfhs_license_num"
-    counts = trips.groupBy("source_month", code).agg(F.count("*").alias("trip_count"))
+    counts = rows.groupBy("source_month", PROVIDER_CODE).agg(F.sum(trips_per_row).alias("trip_count"))
     return (
-        scan(counts, ["source_month"], [code], {"all_trips": Running(F.sum, F.col("trip_count"), WHOLE_KEY)})
-        .where(F.col(code).isNotNull())
-        .join(providers, code, "left")
+        scan(counts, ["source_month"], [PROVIDER_CODE], {"all_trips": Running(F.sum, F.col("trip_count"), WHOLE_KEY)})
+        .where(F.col(PROVIDER_CODE).isNotNull())
+        .join(providers, PROVIDER_CODE, "left")
         .select(
             "source_month",
-            code,
+            PROVIDER_CODE,
             "provider_name",
             "trip_count",
             percent(F.col("trip_count"), F.col("all_trips")).alias("share_pct"),

@@ -21,8 +21,8 @@ Layer = Callable[[WindowSpec], Mapping[str, Column]]
 class Series:
     """Time series with at most one row for each key ``by`` and quarter-hour ``time``.
 
-    If all rows lie within a year, the calendar proves that no series is large, and plain windows
-    share one shuffle. Otherwise any series might be, and every operation works block by block.
+    If the rows fall on no more days than a year has, the calendar proves that no series is large, and plain
+    windows share one shuffle. Otherwise any series might be, and every operation works block by block.
     """
 
     rows: DataFrame
@@ -33,7 +33,11 @@ class Series:
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], time: str) -> Series:
         first, last = rows.agg(F.min(time), F.max(time)).first()
-        return cls(rows, by, time, is_long=first is not None and last - first >= BLOCK_ROWS * QUARTER_HOUR)
+        if first is None or last - first < BLOCK_ROWS * QUARTER_HOUR:
+            return cls(rows, by, time, is_long=False)
+        # A few stray times stretch the range without making any series long.
+        days = rows.select(F.to_date(time)).distinct().count()
+        return cls(rows, by, time, is_long=days * SLOTS_PER_DAY > BLOCK_ROWS)
 
     def where(self, condition: Column) -> Series:
         return replace(self, rows=self.rows.where(condition))

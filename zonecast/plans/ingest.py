@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from zonecast.errors import MissingInputError
 from zonecast.operators import grid, profiling
 from zonecast.periods import Period
+from zonecast.session import checkpointed
 from zonecast.settings import DEFAULTS, Settings
-from zonecast.sources.footers import file_footers
+from zonecast.sources.footers import data_files, file_footers
 from zonecast.sources.stores import DeliveredCounts, stored_grid
 from zonecast.sources.tables import DELIVERED_TRIPS, PROVIDERS, RECEIVED_TRIPS, TRIPS, ZONE_DEMAND
 from zonecast.sources.workspace import MonthlyTable, Workspace
@@ -39,16 +40,17 @@ def raw_file_metadata(
 def raw_trip_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile each monthly delivery before use: size, time range, rows outside the month and zones.
 
-    The files, the columns, the missing values and the provider shares are stored as reports.
+    The files, the columns, the missing values and the provider shares are stored as reports. One pass over
+    the trips serves them all.
     """
-    trips = DELIVERED_TRIPS.read_as_stored(spark, data_dir)
-    files = spark.read.parquet(TRIPS.path(data_dir))
+    trips = TRIPS.only("source_month", *profiling.OPERATIONAL_COLUMNS).read(spark, data_dir)
+    tallies, stored = checkpointed(profiling.trip_tallies(trips)), spark.read.parquet(TRIPS.path(data_dir))
     reports = Workspace(spark, output_dir).write_all(
-        trip_profile=profiling.delivery_profile(trips, len(files.columns)),
-        trip_files=profiling.file_profile(files),
-        trip_columns=profiling.column_profile(files),
-        trip_missing_values=trip_null_profile(spark, data_dir),
-        provider_shares=provider_share(spark, data_dir),
+        trip_profile=profiling.delivery_profile(tallies, len(stored.columns)),
+        trip_files=data_files(spark, TRIPS.path(data_dir)),
+        trip_columns=profiling.column_profile(stored),
+        trip_missing_values=profiling.tallied_missing_values(tallies),
+        provider_shares=profiling.provider_shares(tallies, PROVIDERS.read(spark, data_dir), F.col("trips")),
     )
     return reports["trip_profile"]
 
@@ -62,7 +64,7 @@ def trip_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the trips and market share of each provider per monthly delivery."""
     trips = TRIPS.only("source_month", "hvfhs_license_num").read(spark, data_dir)
-    return profiling.provider_shares(trips, PROVIDERS.read(spark, data_dir))
+    return profiling.provider_shares(trips, PROVIDERS.read(spark, data_dir), F.lit(1))
 
 
 def approx_trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
