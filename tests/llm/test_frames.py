@@ -1,9 +1,10 @@
 """The steps that the corpus operators share."""
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of
+from tests.helpers import configured, rows_of
 from tests.llm.made_up import table
 from zonecast.llm import frames
 from zonecast.llm.words import Words
@@ -19,6 +20,34 @@ def test_a_lookup_is_judged_by_its_bytes_and_joins_alike_either_way(spark, sprea
         assert rows_of(joined.groupBy("key").agg(F.count("value").alias("n"))) == [(0, 100), (1, 100), (2, 0)]
 
 
+@pytest.mark.parametrize(("step", "expected"), [("remove_from", 19_999), ("select_from", 10_001)])
+def test_filtering_by_a_large_table_splits_a_hot_key(spark, at_scale, step, expected):
+    facts = spark.range(0, 30_000, 1, 8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    small_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    with configured(spark, small_tasks):
+        kept = getattr(frames.Lookup(spark.range(2)), step)(facts, key)
+        assert len(kept.collect()) == expected
+        assert "skew=true" in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_rows_of_repeated_keys_are_shuffled_to_keep_one_of_each(spark, spread_out, monkeypatch):
+    rows = spark.range(0, 1_000, 1, 4).select(F.greatest("id", F.lit(9)).alias("key"), F.col("id").alias("a.b"))
+    kept = frames.one_per_key(rows, F.col("key"), rows.select("key"))
+    single, merged = kept._jdf.queryExecution().executedPlan().toString().split("Aggregate", 1)
+    assert "LeftAnti" in single and "hashpartitioning" not in single
+    assert merged.index("hashpartitioning") < merged.index("LeftSemi")
+
+    result = sorted(kept.collect())
+    assert kept.columns == rows.columns and [row.key for row in result] == list(range(9, 1_000))
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    assert sorted(frames.one_per_key(rows, F.col("key"), rows.select("key")).collect()) == result
+
+
 def test_a_bounded_sample_ignores_partitioning(spark):
     first, second = (rows_of(frames.bounded_sample(spark.range(0, 5_000, 1, parts), "id", 100)) for parts in (1, 7))
     assert len(first) == 100 and first == second

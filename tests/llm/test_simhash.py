@@ -65,7 +65,9 @@ def test_components_of_a_long_chain_a_star_and_loops(spark):
     assert len(found) == 424 and len({row.component for row in found}) == 3 and groups_of(found) == groups_of(edges)
 
 
-def test_one_row_of_each_group_stays_whatever_its_id(spark, at_scale):
+@pytest.mark.parametrize("size", ["spread_out", "at_scale"])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, request, size):
+    request.getfixturevalue(size)
     long, copied = prose(1, 30_000), prose(2, 50)
     kept = [(7, long), (100, copied), (7, prose(3, 50)), (None, prose(4, 50)), (1, None), (50, "twice")]
     gone = [(8, f"{long} more"), (None, long), (2, ""), (3, " \n"), (50, "twice"), (51, "TWICE")]

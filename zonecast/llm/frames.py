@@ -77,22 +77,38 @@ class Lookup:
 
     def remove_from(self, facts: DataFrame, key: Column) -> DataFrame:
         """The facts whose ``key`` is not in this one-column table, with their columns unchanged."""
-        name = unused_name(facts, "key")
-        unwanted = (F.broadcast if self.is_small else never_broadcast)(self.rows.toDF(name))
-        return facts.withColumn(name, key).join(unwanted, name, "left_anti").drop(name)
+        return self._filter(facts, key, "left_anti")
 
+    def select_from(self, facts: DataFrame, key: Column) -> DataFrame:
+        """The facts whose ``key`` is in this one-column table, with their columns unchanged."""
+        return self._filter(facts, key, "left_semi")
 
-def has_repeats(rows: DataFrame, key: str) -> bool:
-    return not rows.groupBy(key).agg((F.count("*") > 1).alias("repeats")).where("repeats").isEmpty()
+    def _filter(self, facts: DataFrame, key: Column, how: str) -> DataFrame:
+        """Rows with one key may be alike in all else, so no salt could part them. Spark's skew join does."""
+        name = unused_name(facts, "key")
+        listed = (F.broadcast if self.is_small else never_broadcast)(self.rows.toDF(name))
+        return facts.withColumn(name, key).join(listed, name, how).drop(name)
 
 
-def one_per_key(rows: DataFrame, key: Column) -> DataFrame:
-    """One row of each key, chosen by a hash of its content. Copies merge before they are shuffled."""
+def _merged(rows: DataFrame, key: Column) -> DataFrame:
     whole = F.struct("*")
     chosen = F.min_by(whole, F.xxhash64(F.to_json(whole))).alias("chosen")
     return rows.groupBy(key.alias("key")).agg(chosen).select("chosen.*")
 
 
+def one_per_key(rows: DataFrame, key: Column, all_keys: DataFrame) -> DataFrame:
+    """One row of each key, chosen by a hash of its content. ``all_keys`` has each row's key, and perhaps more.
+
+    While the repeated keys can be broadcast, only their rows are shuffled. Copies merge before any shuffle.
+    """
+    repeated = Lookup(all_keys.toDF("key").groupBy("key").count().where(F.col("count") > 1).select("key"))
+    if not repeated.count:
+        return rows
+    if not repeated.is_small:
+        return _merged(rows, key)
+    return repeated.remove_from(rows, key).union(_merged(repeated.select_from(rows, key), key))
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """All rows, or the ``limit`` rows whose keys have the smallest hashes if there are more."""
     total, draw = rows.count(), uniform(F.lit("sample"), key)

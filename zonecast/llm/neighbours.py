@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonecast.llm.frames import bounded_sample, has_repeats, one_per_key, shuffle_partitions
+from zonecast.llm.frames import bounded_sample, one_per_key, shuffle_partitions
 from zonecast.llm.kmeans_tree import KMeansTree
 from zonecast.llm.workers import Batches, as_matrix, map_batches, slices
 from zonecast.session import checkpointed
@@ -38,7 +38,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = vectors.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda value: value != 0))
-    return one_per_key(usable, F.col("id")) if has_repeats(vectors, "id") else usable
+    return one_per_key(usable, F.col("id"), vectors.select("id"))
 
 
 def _scaled(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
-from zonecast.llm.frames import Lookup, has_repeats, one_per_key, or_empty, row_key
+from zonecast.llm.frames import Lookup, one_per_key, or_empty, row_key
 from zonecast.llm.workers import Batches, map_batches, map_texts, ranges, slices
 from zonecast.session import checkpointed
 
@@ -141,8 +141,8 @@ class SimHash:
         """Exactly one row of each group, that with the smallest id, with all its columns."""
         prints, key = self._fingerprints(documents), row_key(self.id_column, self.text_column)
         followers = self._with_leaders(prints).where(F.col("row") != F.col("leader"))
-        leaders = Lookup(followers.select("row")).remove_from(documents, key)
-        return one_per_key(leaders, key) if has_repeats(prints, "row") else leaders
+        leaders = Lookup(followers.select("row").distinct()).remove_from(documents, key)
+        return one_per_key(leaders, key, prints.select("row"))
 
     def links(self, prints: DataFrame) -> DataFrame:
         """Edges ``a``, ``b`` that connect distinct values of ``print`` exactly as all their links do.
