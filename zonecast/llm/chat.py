@@ -61,7 +61,7 @@ def _with_prefix_sums(turns: DataFrame, long_turns: int) -> DataFrame:
     long = Lookup(turns.groupBy(key.alias("key")).count().where(F.col("count") > long_turns).select("key"))
     if not long.count:
         return turns.withColumns(plain)
-    spread = scan(turns.withColumn("key", key).join(long.rows, "key", "left_semi"), ["key"], _ORDER, sums)
+    spread = scan(long.select_from(turns, key).withColumn("key", key), ["key"], _ORDER, sums)
     return long.remove_from(turns, key).withColumns(plain).unionByName(spread.drop("key"))
 
 
