@@ -55,6 +55,15 @@ def test_no_documents(spark):
     assert Mix(documents, cyclic_weights(documents, (1,))).apply(documents).count() == 0
 
 
+def test_repeated_rows_are_reported_apart_and_each_stays_within_its_cap(spark, tmp_path):
+    rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", "x"), (None, "c", "x"), (2, None, "x"), (3, "w " * 90, "y")]
+    documents = table(spark, [(n, text, None, source, None) for n, text, source in rows], queries.DOCUMENTS.schema)
+    documents.write.parquet(queries.DOCUMENTS.path(tmp_path))
+    capped = queries.source_mix(spark, str(tmp_path)).where("source_size = 6")
+    expected = {(1, 2, 6, 18.0, 6): 2, (None, 1, 6, 18.0, 3): 2, (2, 0, 6, 18.0, 0): 1}
+    assert Counter(map(tuple, capped.collect())) == expected
+
+
 def test_every_source_of_the_sample_comes_near_its_target(spark, sample_dir):
     result = queries.source_mix(spark, sample_dir).cache()
     expected = sql_result(queries_sql.DOCUMENT_AND_SOURCE_SIZES, sample_dir)

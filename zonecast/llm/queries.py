@@ -84,16 +84,20 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources to their weights, and count how many words the mix takes of each document."""
+    """Mix the sources to their weights, and count how many words the mix takes of each document.
+
+    Every row of the table gives one row of the result, also if it is repeated or its id is null.
+    """
     documents = DOCUMENTS.only("doc_id", "text", "source").read(spark, data_dir)
     measures = F.xxhash64("doc_id", "text").alias("key"), word_count("text").alias("size")
-    sized = checkpointed(documents.select("doc_id", "source", *measures))
+    # The checkpoint fixes the row numbers, so a task that is run again later sees the same ones.
+    sized = checkpointed(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", *measures))
     mix = Mix(sized, cyclic_weights(sized, WEIGHT_CYCLE), size=F.col("size"), key=F.col("key"))
 
     rows = sized.withColumn("taken", F.lit(0)).unionByName(mix.apply(sized).withColumn("taken", F.col("size")))
-    taken = rows.groupBy("doc_id", "key", "size", F.struct("source").alias("origin")).agg(F.sum("taken").alias("taken"))
+    taken = rows.groupBy("row", "doc_id", "size", F.struct("source").alias("origin")).agg(F.sum("taken").alias("taken"))
     sources = Lookup(mix.sources().select(F.struct("source").alias("origin"), "source_size", "target"))
-    return sources.onto(taken, ["origin"], spread_by="key").select("doc_id", "size", "source_size", "target", "taken")
+    return sources.onto(taken, ["origin"], spread_by="row").select("doc_id", "size", "source_size", "target", "taken")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
