@@ -74,6 +74,18 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, once the block has ended, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def failing_after_put(table_name: str, batch_id: int):
     """Make a stream fail at the worst moment: after it has written a batch but before Spark commits it."""
     put = BatchTable.put

@@ -1,4 +1,4 @@
-"""The demand model: Spark ML's gradient-boosted trees, minimising absolute error.
+"""The demand model: gradient-boosted trees that minimise absolute error, kept as a Spark ML pipeline.
 
 With absolute loss each tree moves a forecast by at most the learning rate, far too little for a zone
 with hundreds of requests and too much for an empty one. So the trees do not learn demand itself but
@@ -14,15 +14,19 @@ Machado and Santos Silva, "Quantiles for counts" (2005). Validation counts are l
 from __future__ import annotations
 
 import math
+from contextlib import closing
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import MissingInputError
+from zonecast.operators import spark_trees
+from zonecast.operators.boosting import Booster, Steps, binned, error_totals
 from zonecast.periods import Period
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import FeatureSpec, Settings
@@ -35,8 +39,6 @@ IDLE_UNIT = 3
 IDLE_LEVEL = 1
 # The widest jitter, in steps of a tree. Anything above a half lets the forecast settle.
 JITTER_STEPS = 0.6
-# Early stopping first fits this many times its patience in trees, and then this many times more each time.
-LENGTHENING = 5
 # Beyond these digits a validation error depends on the order of summation, which must not pick the best tree.
 ERROR_DIGITS = 11
 # Every tree level is a Spark job, so a task should be neither trivial nor too large to cache.
@@ -107,11 +109,30 @@ class DemandModel:
         return sorted(shares, key=lambda share: (-share[1], share[0]))
 
 
+def _learner(boosting: Boosting) -> GBTRegressor:
+    """The settings in Spark ML's terms, as a model is stored with them."""
+    return GBTRegressor(
+        featuresCol="_inputs",
+        labelCol="_target",
+        weightCol="_unit",
+        predictionCol="_correction",
+        lossType="absolute",
+        maxIter=boosting.max_trees,
+        maxDepth=boosting.max_depth,
+        stepSize=boosting.learning_rate,
+        featureSubsetStrategy=str(float(boosting.feature_share)),
+        minInstancesPerNode=boosting.min_leaf_rows,
+        minWeightFractionPerNode=1 / boosting.max_leaves,
+        minInfoGain=boosting.min_split_gain,
+        seed=boosting.seed,
+    )
+
+
 class Trainer:
     """The examples of a fitting and an optional validation period, prepared once for any number of fits.
 
-    The rows are laid out by their own keys and checkpointed. A model therefore depends on nothing
-    outside the two periods, and the hundreds of jobs of a fit survive the loss of an executor.
+    The rows are laid out by their own keys, binned and checkpointed. A model therefore depends on nothing
+    outside the two periods, and the many jobs of a fit survive the loss of an executor.
     """
 
     def __init__(
@@ -130,15 +151,22 @@ class Trainer:
         arranged = rows.repartition(tasks, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
 
         self._rescaling = _rescaling(settings.features, self.boosting.unit_deviations)
-        target = (F.col("demand") - F.col("_level")) / F.col("_unit")
-        noise = F.when(held_out | (F.col("_level") >= IDLE_LEVEL), 0.0).otherwise(F.xxhash64("zone_id", "ts") / 2.0**63)
-        columns = "_inputs", "_unit", target.alias("_target"), noise.alias("_noise"), held_out.alias("_held_out")
-        self._rows = checkpointed(self._rescaling.transform(arranged).select(*columns))
+        formulas, assembler = self._rescaling.stages
+        self._inputs = assembler.getInputCols()
+        self._rows = formulas.transform(arranged).withColumn("_held_out", held_out)
+        self._prepared = self._prepare(self.boosting)
 
     def require_validation(self) -> None:
         if not self.validation_rows:
             raise MissingInputError("no validation examples to measure the error on")
 
+    def labelled(self, boosting: Boosting) -> DataFrame:
+        """The examples as the trees see them, with their ``_inputs``, jittered ``_target`` and ``_unit``."""
+        exact = F.col("_held_out") | (F.col("_level") >= IDLE_LEVEL)
+        noise = F.when(exact, 0.0).otherwise(F.xxhash64("zone_id", "ts") / 2.0**63)
+        target = (F.col("demand") - F.col("_level")) / F.col("_unit") + JITTER_STEPS * boosting.learning_rate * noise
+        return self._rows.withColumns({"_inputs": array_to_vector(F.array(*self._inputs)), "_target": target})
+
     def fit(self, **changes: float) -> DemandModel:
         """The trees up to the lowest validation error, or all of them if there are no validation rows.
 
@@ -152,24 +180,9 @@ class Trainer:
     def grow(self, **changes: float) -> DemandModel:
         """Exactly ``max_trees`` trees on the fitting rows."""
         boosting = replace(self.boosting, **changes)
-        learner = GBTRegressor(
-            featuresCol="_inputs",
-            labelCol="_target",
-            weightCol="_unit",
-            predictionCol="_correction",
-            lossType="absolute",
-            maxIter=boosting.max_trees,
-            maxDepth=boosting.max_depth,
-            stepSize=boosting.learning_rate,
-            featureSubsetStrategy=str(float(boosting.feature_share)),
-            minInstancesPerNode=boosting.min_leaf_rows,
-            minWeightFractionPerNode=1 / boosting.max_leaves,
-            minInfoGain=boosting.min_split_gain,
-            seed=boosting.seed,
-        )
-        jitter = JITTER_STEPS * boosting.learning_rate * F.col("_noise")
-        jittered = self._rows.where(~F.col("_held_out")).withColumn("_target", F.col("_target") + jitter)
-        return DemandModel(PipelineModel([*self._rescaling.stages, learner.fit(jittered)]))
+        edges, blocks = self._prepared_for(boosting)
+        with closing(self._booster(edges, blocks, boosting)) as booster:
+            return self._model(booster.grow_to(boosting.max_trees), edges, boosting)
 
     def validation_curve(self) -> DataFrame:
         """The validation MAE after each tree, until ``patience`` trees in a row bring no new lowest."""
@@ -183,21 +196,41 @@ class Trainer:
         return literal_rows(self._rows.sparkSession, curve, schema)
 
     def _grow_patiently(self, **changes: float) -> tuple[DemandModel, list[float], int]:
-        """A model that goes at least as far as patience does, its errors up to there, and the best tree count.
+        """A model that goes as far as patience does, its errors up to there, and the best tree count.
 
-        Spark can neither wait for a later improvement nor add trees to a model. But a longer fit begins with
-        the same trees, so the fit is lengthened for as long as patience has not run out.
+        The fit goes on to where patience would run out, and further each time that brings a new lowest error.
         """
-        held_out, boosting = self._rows.where("_held_out"), replace(self.boosting, **changes)
-        mean_unit, length = held_out.agg(F.avg("_unit")).first()[0], max(boosting.patience, 1)
-        while True:
-            length = min(LENGTHENING * length, boosting.max_trees)
-            model = self.grow(**(changes | {"max_trees": length}))
-            losses = model.trees.evaluateEachIteration(held_out, "absolute")
-            errors = [round(loss * mean_unit, ERROR_DIGITS) for loss in losses]
-            best, last = stopping_point(errors, boosting.patience)
-            if last - best == boosting.patience or length == boosting.max_trees:
-                return model, errors[:last], best
+        boosting, best = replace(self.boosting, **changes), 1
+        edges, blocks = self._prepared_for(boosting)
+        held_out = blocks.where("held_out")
+        with closing(self._booster(edges, blocks, boosting)) as booster:
+            while True:
+                length = best + boosting.patience if boosting.patience >= 0 else boosting.max_trees
+                steps = booster.grow_to(min(length, boosting.max_trees))
+                errors = [round(total / self.validation_rows, ERROR_DIGITS) for total in error_totals(held_out, steps)]
+                best, last = stopping_point(errors, boosting.patience)
+                if last - best == boosting.patience or last == boosting.max_trees:
+                    return self._model(steps, edges, boosting), errors, best
+
+    def _prepare(self, boosting: Boosting) -> tuple[list[list[float]], DataFrame]:
+        """Each feature's bin edges, taken from the fitting rows, and all rows in binned blocks."""
+        rows = self.labelled(boosting)
+        edges = spark_trees.bin_edges(_learner(boosting), rows.where(~F.col("_held_out")))
+        features = (F.col(name).cast("double") for name in self._inputs)
+        return edges, checkpointed(binned(rows.select("_held_out", "_unit", "_target", *features), edges))
+
+    def _prepared_for(self, boosting: Boosting) -> tuple[list[list[float]], DataFrame]:
+        """The edges depend on the seed and the jitter on the learning rate; other changes share the blocks."""
+        shared = (boosting.seed, boosting.learning_rate) == (self.boosting.seed, self.boosting.learning_rate)
+        return self._prepared if shared else self._prepare(boosting)
+
+    def _booster(self, edges: list[list[float]], blocks: DataFrame, boosting: Boosting) -> Booster:
+        draws = spark_trees.feature_draws(blocks.sparkSession, len(self._inputs), boosting.feature_share)
+        return Booster(blocks.where(~F.col("held_out")), self.train_rows, 1 + max(map(len, edges)), boosting, draws)
+
+    def _model(self, steps: Steps, edges: list[list[float]], boosting: Boosting) -> DemandModel:
+        trees = spark_trees.as_model(self._rows.sparkSession, _learner(boosting), steps, edges)
+        return DemandModel(PipelineModel([*self._rescaling.stages, trees]))
 
 
 def stopping_point(errors: list[float], patience: int) -> tuple[int, int]:
