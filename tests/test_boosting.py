@@ -47,3 +47,10 @@ def test_trees_without_a_split_share_their_passes(spark, development):
     with jobs_of(spark) as jobs:
         model = trainer.grow(min_split_gain=0.02)
     assert model.trees.getNumTrees == 250 and len(jobs) < 50
+
+
+def test_a_forecast_visits_one_leaf_for_all_trees_without_a_split(development):
+    model = development.trainer.grow(min_split_gain=0.02)
+    assert model._serving.stages[-1].getNumTrees == 1 + sum(tree.depth > 0 for tree in model.trees.trees) < 20
+    both = model.pipeline.transform(model.forecast(development.examples))
+    assert both.agg(F.expr("max(abs(greatest(_level + _unit * _correction, 0) - forecast))")).first()[0] < 1e-12

@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from contextlib import closing
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -98,10 +99,15 @@ class DemandModel:
         with_settings = self.trees._copyValues(GBTRegressionModel(kept))
         return DemandModel(PipelineModel([*self.pipeline.stages[:-1], with_settings]))
 
+    @cached_property
+    def _serving(self) -> PipelineModel:
+        """The pipeline with the same forecasts, in which a row does not visit each tree that has no split."""
+        return PipelineModel([*self.pipeline.stages[:-1], spark_trees.condensed(SparkSession.active(), self.trees)])
+
     def forecast(self, features: DataFrame, column: str = "forecast") -> DataFrame:
         """Add the forecast, never negative, to a table or a stream of features. No row is dropped."""
         demand = F.greatest(F.col("_level") + F.col("_unit") * F.col("_correction"), F.lit(0.0))
-        return self.pipeline.transform(features).select(*features.columns, demand.alias(column))
+        return self._serving.transform(features).select(*features.columns, demand.alias(column))
 
     def importances(self) -> list[tuple[str, float]]:
         """Each feature's share of the gain of all splits, the largest first and alphabetical on ties."""

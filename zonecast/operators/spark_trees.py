@@ -76,3 +76,19 @@ def as_model(
     factors = array([float(factor) for _, factor in steps], double)
     model = GBTRegressionModel(ml.regression.GBTRegressionModel(learner.uid, trees, factors, len(edges)))
     return learner._copyValues(model)
+
+
+def condensed(spark: SparkSession, model: GBTRegressionModel) -> GBTRegressionModel:
+    """A model with the same predictions, in which one leaf stands for all trees without a split."""
+    jvm, whole = spark.sparkContext._jvm, model._java_obj
+    ml, kept, constant = jvm.org.apache.spark.ml, [], 0.0
+    for tree, factor in zip(whole.trees(), whole.treeWeights(), strict=True):
+        if tree.depth():
+            kept.append((tree, factor))
+        else:
+            constant += factor * tree.rootNode().prediction()
+    tree_model = ml.regression.DecisionTreeRegressionModel
+    kept.append((tree_model(ml.tree.LeafNode(constant, 0.0, None), whole.numFeatures()), 1.0))
+    trees, factors = map(model._new_java_array, zip(*kept, strict=True), (tree_model, jvm.double))
+    shorter = ml.regression.GBTRegressionModel(whole.uid(), trees, factors, whole.numFeatures())
+    return model._copyValues(GBTRegressionModel(shorter))
