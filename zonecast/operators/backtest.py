@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from zonecast.functions.clock import SLOTS_PER_WEEK, slot_of
 from zonecast.operators import gate
 from zonecast.operators.ranking import flag_high_demand, high_demand_zones
+from zonecast.operators.skew import spread
 from zonecast.periods import Period
 from zonecast.session import literal_rows
 from zonecast.settings import GatePolicy
@@ -47,12 +48,12 @@ def schedule(first_training: Period, policy: GatePolicy) -> list[Trial]:
 def _errors_of_all_models(grid: DataFrame, trainings: list[Period], trials: list[Trial]) -> DataFrame:
     """Per zone and holdout, the summed absolute ``errors`` of the model of each training period."""
     seen = [F.avg(F.when(period.contains("ts"), F.col("demand"))) for period in trainings]
-    overall = grid.agg(F.array(*seen)).first()[0]
+    overall, count = grid.agg(F.array(*seen), F.count("*")).first()
     same_zone = Window.partitionBy("zone_id")
     same_season = Window.partitionBy("zone_id", "week_slot")
 
     # The schedule's days bound a zone's rows, so both windows can share one shuffle by zone.
-    rows = grid.repartition("zone_id").withColumn("week_slot", slot_of("ts") % SLOTS_PER_WEEK)
+    rows = spread(grid, count, "zone_id").withColumn("week_slot", slot_of("ts") % SLOTS_PER_WEEK)
     forecasts = {
         f"forecast_{model}": F.coalesce(mean.over(same_season), mean.over(same_zone), F.lit(overall[model] or 0.0))
         for model, mean in enumerate(seen)

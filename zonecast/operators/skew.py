@@ -4,10 +4,11 @@ A plain join or window sends every row of a key to one task. The helpers here sp
 pieces, let one small row per piece meet in that task, and leave the rows themselves spread out.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from zonecast.session import checkpointed
@@ -16,10 +17,26 @@ SALTS = 1024
 BLOCK = "_block"
 _SALT = "_salt"
 _BYTES_PER_NUMBER = 8
+# A task should be neither trivial nor too large to sort or group in memory.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 500_000
 
 Order = Sequence[str | Column]
 
 
+def task_count(spark: SparkSession, rows: int, most: int) -> int:
+    """The tasks that share ``rows`` so that none has more than ``most``: whole waves of the cores, or fewer."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(rows / min(MIN_TASK_ROWS, most)), cores * math.ceil(rows / (cores * most))))
+
+
+def spread(facts: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into as many tasks as the work on that many ``rows`` needs.
+
+    Spark would size the tasks by compressed bytes, and never make more than the session's shuffle partitions.
+    """
+    return facts.repartition(task_count(facts.sparkSession, rows, MAX_TASK_ROWS), *keys)
+
+
 def never_broadcast(facts: DataFrame) -> DataFrame:
     """Mark a join side that has a row per zone and quarter-hour.
 
