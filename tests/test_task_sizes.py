@@ -3,10 +3,10 @@
 import pytest
 
 from tests.comparing import assert_same_rows, sql_result
-from tests.helpers import deliver, jobs_of, series
+from tests.helpers import at, deliver, jobs_of, series
 from zonecast.operators import skew
-from zonecast.plans import governance, governance_sql
-from zonecast.sources.tables import ZONE_DEMAND
+from zonecast.plans import governance, governance_sql, streams, streams_sql
+from zonecast.sources.tables import RECEIVED_TRIPS, ZONE_DEMAND
 
 TASK_ROWS = 2_000
 ZONES, JANUARY = 20, 31 * 96
@@ -34,3 +34,11 @@ def test_the_backtest_spreads_its_zones_by_their_rows(spark, grid_dir):
         decisions = governance.walk_forward_promotions(spark, grid_dir)
     assert most_tasks(spark, jobs) >= ZONES * JANUARY / TASK_ROWS
     assert_same_rows(decisions, sql_result(governance_sql.WALK_FORWARD_PROMOTIONS, grid_dir))
+
+
+def test_the_live_audit_spreads_its_zones_by_the_slots_that_they_grow_by(spark, tmp_path):
+    zones, days = 200, 4
+    trips = [(at(time), zone, at(time)) for zone in range(zones) for time in ("2025-01-01", f"2025-01-0{1 + days}")]
+    audit = streams.stream_trips_to_forecasts(spark, deliver(tmp_path, RECEIVED_TRIPS, trips), tmp_path)
+    assert len(audit.inputFiles()) >= 0.9 * zones * days * 96 / TASK_ROWS
+    assert_same_rows(audit, sql_result(streams_sql.STREAM_TRIPS_TO_FORECASTS, tmp_path))

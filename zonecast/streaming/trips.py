@@ -10,6 +10,7 @@ from zonecast.functions.clock import QUARTER_HOUR, SLOTS_PER_DAY, round_up, slot
 from zonecast.operators.audit import OUTCOME_SCHEMA, outcomes
 from zonecast.operators.baselines import MOVING_AVERAGE_LENGTH
 from zonecast.operators.grid import count_requests, fill_grid, requests_in
+from zonecast.operators.skew import spread
 from zonecast.periods import Period
 from zonecast.session import literal_rows
 from zonecast.sources.tables import RECEIVED_TRIPS, ZONE_DEMAND
@@ -200,6 +201,12 @@ class MovingAverageAudit(StreamJob):
         earlier = self._counts.changes_through(batch_id - 1).where(recent)
         return earlier.withColumn("day", day(0)).join(days.distinct(), ["zone_id", "day"], "left_semi")
 
+    def _slots_at_most(self, new_counts: DataFrame, spans: DataFrame) -> int:
+        """About how many slots a batch sums up at most: the new ones and the days around its counts, or else all."""
+        length, old_length = F.col("last") - F.col("first") + 1, F.col("old_last") - F.col("old_first")
+        around = F.lit(new_counts.count() * 2 * (SLOTS_PER_DAY + self.length))
+        return spans.agg(F.least(F.sum(length - old_length) + around, F.sum(length))).first()[0] or 0
+
     def _affected_sums(self, new_counts: DataFrame, spans: DataFrame, batch_id: int) -> DataFrame:
         """For each slot that the batch affects, its ``demand`` and the sum of the ``previous`` counts."""
 
@@ -208,12 +215,15 @@ class MovingAverageAudit(StreamJob):
             return F.when(F.col(start) < F.col(end), F.sequence(start, F.col(end) + self.length)).otherwise(F.array())
 
         new_slots = F.concat(added("first", "old_first"), added("old_last", "last"))
-        grown = spans.select("zone_id", F.explode(new_slots).alias("slot"), F.lit(0).alias("demand"))
+        slots = self._slots_at_most(new_counts, spans)
+        # Spans are few, but each may grow into all slots of the period.
+        zones = spread(spans, slots, "zone_id")
+        grown = zones.select("zone_id", F.explode(new_slots).alias("slot"), F.lit(0).alias("demand"))
         changes = new_counts.unionByName(grown).withColumn("changed", F.lit(True))
         rows = changes.unionByName(self._earlier_counts_near(changes, batch_id), allowMissingColumns=True)
 
         ahead, reach = F.col("ahead"), F.when(F.col("demand") > 0, self.length).otherwise(0)
-        reached = rows.withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
+        reached = spread(rows, slots, "zone_id").withColumn("ahead", F.explode(F.sequence(F.lit(0), reach)))
         sums = reached.groupBy("zone_id", (F.col("slot") + ahead).alias("slot")).agg(
             F.sum(F.when(ahead == 0, F.col("demand")).otherwise(0)).cast("int").alias("demand"),
             F.sum(F.when(ahead > 0, F.col("demand")).otherwise(0)).alias("previous"),
