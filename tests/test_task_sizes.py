@@ -6,6 +6,8 @@ from tests.comparing import assert_same_rows, sql_result
 from tests.helpers import at, deliver, jobs_of, series
 from zonecast.operators import skew
 from zonecast.plans import governance, governance_sql, streams, streams_sql
+from zonecast.plans.development import Development
+from zonecast.settings import DEFAULTS
 from zonecast.sources.tables import RECEIVED_TRIPS, ZONE_DEMAND
 
 TASK_ROWS = 2_000
@@ -42,3 +44,14 @@ def test_the_live_audit_spreads_its_zones_by_the_slots_that_they_grow_by(spark,
     audit = streams.stream_trips_to_forecasts(spark, deliver(tmp_path, RECEIVED_TRIPS, trips), tmp_path)
     assert len(audit.inputFiles()) >= 0.9 * zones * days * 96 / TASK_ROWS
     assert_same_rows(audit, sql_result(streams_sql.STREAM_TRIPS_TO_FORECASTS, tmp_path))
+
+
+def test_training_examples_are_spread_by_their_number(spark, grid_dir):
+    development = Development(spark, grid_dir, DEFAULTS)
+    with jobs_of(spark) as jobs:
+        trainer = development.trainer
+    assert most_tasks(spark, jobs) >= (trainer.train_rows + trainer.validation_rows) / TASK_ROWS
+    [tree] = trainer.grow(max_trees=1, max_depth=0).trees.trees
+    rows = trainer.labelled(DEFAULTS.boosting).where("NOT _held_out")
+    mean = rows.selectExpr("sum(_unit * _target) / sum(_unit)").first()[0]
+    assert tree.predict(rows.first()._inputs) == pytest.approx(mean)

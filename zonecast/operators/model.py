@@ -13,7 +13,6 @@ Machado and Santos Silva, "Quantiles for counts" (2005). Validation counts are l
 
 from __future__ import annotations
 
-import math
 from contextlib import closing
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -28,6 +27,7 @@ from pyspark.sql import functions as F
 from zonecast.errors import MissingInputError
 from zonecast.operators import spark_trees
 from zonecast.operators.boosting import Booster, Steps, binned, error_totals
+from zonecast.operators.skew import spread, task_count
 from zonecast.periods import Period
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import FeatureSpec, Settings
@@ -42,8 +42,8 @@ IDLE_LEVEL = 1
 JITTER_STEPS = 0.6
 # Beyond these digits a validation error depends on the order of summation, which must not pick the best tree.
 ERROR_DIGITS = 11
-# Every tree level is a Spark job, so a task should be neither trivial nor too large to cache.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 25_000, 2_000_000
+# Every tree level is a Spark job, so a task takes many binned examples; these are about 80 MB.
+BINNED_TASK_ROWS = 2_000_000
 
 
 def _rescaling(spec: FeatureSpec, unit_deviations: float) -> PipelineModel:
@@ -152,9 +152,8 @@ class Trainer:
             raise MissingInputError(f"no examples to train on in {fitting}")
 
         total = self.train_rows + self.validation_rows
-        cores = examples.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, math.ceil(total / MIN_TASK_ROWS)), math.ceil(total / MAX_TASK_ROWS))
-        arranged = rows.repartition(tasks, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
+        arranged = spread(rows, total, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
+        self._tasks = task_count(examples.sparkSession, total, BINNED_TASK_ROWS)
 
         self._rescaling = _rescaling(settings.features, self.boosting.unit_deviations)
         formulas, assembler = self._rescaling.stages
@@ -223,7 +222,8 @@ class Trainer:
         rows = self.labelled(boosting)
         edges = spark_trees.bin_edges(_learner(boosting), rows.where(~F.col("_held_out")))
         features = (F.col(name).cast("double") for name in self._inputs)
-        return edges, checkpointed(binned(rows.select("_held_out", "_unit", "_target", *features), edges))
+        blocks = checkpointed(binned(rows.select("_held_out", "_unit", "_target", *features), edges))
+        return edges, blocks.coalesce(self._tasks)
 
     def _prepared_for(self, boosting: Boosting) -> tuple[list[list[float]], DataFrame]:
         """The edges depend on the seed and the jitter on the learning rate; other changes share the blocks."""
