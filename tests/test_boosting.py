@@ -54,3 +54,8 @@ def test_a_forecast_visits_one_leaf_for_all_trees_without_a_split(development):
     assert model._serving.stages[-1].getNumTrees == 1 + sum(tree.depth > 0 for tree in model.trees.trees) < 20
     both = model.pipeline.transform(model.forecast(development.examples))
     assert both.agg(F.expr("max(abs(greatest(_level + _unit * _correction, 0) - forecast))")).first()[0] < 1e-12
+
+
+def test_early_stopping_grows_no_tree_beyond_its_patience(development):
+    model, errors, best = development.trainer._grow_patiently(max_depth=4, patience=3)
+    assert model.trees.getNumTrees == len(errors) == best + 3
