@@ -86,6 +86,14 @@ def jobs_of(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def stage_total(spark: SparkSession, jobs: list[int], metric: str) -> int:
+    """The sum of a metric, such as ``shuffleWriteRecords``, over the stages of finished jobs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
+
+
 def failing_after_put(table_name: str, batch_id: int):
     """Make a stream fail at the worst moment: after it has written a batch but before Spark commits it."""
     put = BatchTable.put

@@ -3,12 +3,13 @@
 import random
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import deliver, jobs_of, series
-from zonecast.operators import boosting
-from zonecast.operators.model import _learner
+from tests.helpers import deliver, jobs_of, series, stage_total
+from zonecast.operators import boosting, skew, spark_trees
+from zonecast.operators.model import Trainer, _learner
 from zonecast.plans.development import Development
 from zonecast.settings import DEFAULTS
 from zonecast.sources.tables import ZONE_DEMAND
@@ -59,3 +60,20 @@ def test_a_forecast_visits_one_leaf_for_all_trees_without_a_split(development):
 def test_early_stopping_grows_no_tree_beyond_its_patience(development):
     model, errors, best = development.trainer._grow_patiently(max_depth=4, patience=3)
     assert model.trees.getNumTrees == len(errors) == best + 3
+
+
+def test_examples_are_shuffled_in_parcels_and_arrive_in_the_order_of_their_keys(spark, development, monkeypatch):
+    edges, _ = development.trainer._prepared
+    monkeypatch.setattr(spark_trees, "bin_edges", lambda *_: edges)
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 2_000)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 500)
+    with jobs_of(spark) as jobs:
+        trainer = Trainer(development.examples, DEFAULTS, DEFAULTS.calendar.fit)
+    assert stage_total(spark, jobs, "shuffleWriteRecords") < trainer.train_rows / 10
+
+    bins, weights, targets, _ = zip(*map(boosting._unpacked, trainer._prepared[1].collect()), strict=True)
+    rows = trainer.labelled(DEFAULTS.boosting).collect()
+    assert np.concatenate(weights).tolist() == [row._unit for row in rows]
+    assert np.concatenate(targets).tolist() == [row._target for row in rows]
+    features = np.transpose([row._inputs.toArray() for row in rows])
+    assert np.array_equal(np.hstack(bins), [np.searchsorted(*pair) for pair in zip(edges, features, strict=True)])

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from zonecast.settings import Boosting
 
@@ -66,29 +67,57 @@ class Node:
 Steps = Sequence[tuple[Node, float]]
 
 
-def binned(examples: DataFrame, edges: Sequence[Sequence[float]]) -> DataFrame:
-    """Blocks from rows whose columns are, in this order: held out or not, weight, target, and the features."""
+def binned(examples: DataFrame, edges: Sequence[Sequence[float]], tasks: int) -> DataFrame:
+    """Blocks from rows whose columns are, in this order: series, time, held out or not, weight, target, features.
+
+    The rows are dealt to ``tasks`` by a hash of series and time, and sorted by both, so the blocks do not depend
+    on how they were stored. They are binned where they are read, and shuffled in parcels instead of one by one.
+    """
     bin_type = np.min_scalar_type(max(map(len, edges))).name
+    fields = {"series": "i8", "time": "i8", "held_out": "?", "weights": "f8", "targets": "f8"}
+    example = np.dtype([*fields.items(), ("bins", bin_type, (len(edges),))])
     types = {"held_out": "boolean", "bin_type": "string", "bins": "binary", "weights": "binary", "targets": "binary"}
 
-    def packed(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held_out, weights, targets, *features = (column.to_numpy() for column in pa.Table.from_batches(batches))
-        bins = np.array([np.searchsorted(*pair) for pair in zip(edges, features, strict=True)], bin_type)
-        for part in np.unique(held_out):
-            parts = (values[..., held_out == part].tobytes() for values in (bins, weights, targets))
-            yield pa.record_batch([[value] for value in (part, bin_type, *parts)], list(types))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= BLOCK_ROWS:
-                yield from packed(waiting)
-                waiting = []
-        if waiting:
-            yield from packed(waiting)
-
-    return examples.mapInArrow(pack, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+    def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task, series, time, held_out, numbers in _tables(batches):
+            rows, task = np.empty(len(task), example), task.to_numpy()
+            weights, targets, *features = numbers.combine_chunks().flatten().to_numpy(False).reshape(len(task), -1).T
+            keys = (key.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy() for key in (series, time))
+            for name, column in zip(fields, (*keys, held_out.to_numpy(), weights, targets), strict=True):
+                rows[name] = column
+            rows["bins"] = np.array([np.searchsorted(*pair) for pair in zip(edges, features, strict=True)], bin_type).T
+            order = np.argsort(task.astype(np.min_scalar_type(tasks)), kind="stable")
+            receivers, starts = np.unique(task[order], return_index=True)
+            contents = [part.tobytes() for part in np.split(rows.take(order), starts[1:])]
+            yield pa.record_batch([receivers, contents], ["task", "examples"])
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = np.frombuffer(b"".join(part for batch in batches for part in batch["examples"].to_pylist()), example)
+        order = np.lexsort((rows["time"], rows["series"]))
+        for start in range(0, len(rows), BLOCK_ROWS):
+            both = rows.take(order[start : start + BLOCK_ROWS])
+            for held_out in np.unique(both["held_out"]):
+                block = both.compress(both["held_out"] == held_out)
+                parts = (np.ascontiguousarray(block[name].T).tobytes() for name in ("bins", "weights", "targets"))
+                yield pa.record_batch([[value] for value in (held_out, bin_type, *parts)], list(types))
+
+    # One array reaches Python faster than a column for each of its numbers.
+    series, time, held_out, *numbers = examples.columns
+    addressed = examples.select(F.pmod(F.hash(series, time), F.lit(tasks)), series, time, held_out, F.array(*numbers))
+    received = addressed.mapInArrow(parcels, "task int, examples binary").repartitionById(tasks, F.col("task"))
+    return received.mapInArrow(blocks, ", ".join(f"{name} {kind}" for name, kind in types.items()))
+
+
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches, joined into tables of about a block's rows."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= BLOCK_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
 
 
 def _unpacked(row: Row) -> Block:

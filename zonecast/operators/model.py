@@ -25,9 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.errors import MissingInputError
-from zonecast.operators import spark_trees
+from zonecast.operators import skew, spark_trees
 from zonecast.operators.boosting import Booster, Steps, binned, error_totals
-from zonecast.operators.skew import spread, task_count
 from zonecast.periods import Period
 from zonecast.session import checkpointed, literal_rows
 from zonecast.settings import FeatureSpec, Settings
@@ -44,6 +43,7 @@ JITTER_STEPS = 0.6
 ERROR_DIGITS = 11
 # Every tree level is a Spark job, so a task takes many binned examples; these are about 80 MB.
 BINNED_TASK_ROWS = 2_000_000
+_KEY = ("zone_id", "ts")
 
 
 def _rescaling(spec: FeatureSpec, unit_deviations: float) -> PipelineModel:
@@ -152,13 +152,13 @@ class Trainer:
             raise MissingInputError(f"no examples to train on in {fitting}")
 
         total = self.train_rows + self.validation_rows
-        arranged = spread(rows, total, "zone_id", "ts").sortWithinPartitions("zone_id", "ts")
-        self._tasks = task_count(examples.sparkSession, total, BINNED_TASK_ROWS)
+        self._sorting_tasks = skew.task_count(examples.sparkSession, total, skew.MAX_TASK_ROWS)
+        self._tasks = skew.task_count(examples.sparkSession, total, BINNED_TASK_ROWS)
 
         self._rescaling = _rescaling(settings.features, self.boosting.unit_deviations)
         formulas, assembler = self._rescaling.stages
         self._inputs = assembler.getInputCols()
-        self._rows = formulas.transform(arranged).withColumn("_held_out", held_out)
+        self._rows = formulas.transform(rows).withColumn("_held_out", held_out)
         self._prepared = self._prepare(self.boosting)
 
     def require_validation(self) -> None:
@@ -167,6 +167,10 @@ class Trainer:
 
     def labelled(self, boosting: Boosting) -> DataFrame:
         """The examples as the trees see them, with their ``_inputs``, jittered ``_target`` and ``_unit``."""
+        return self._with_targets(boosting).repartition(self._sorting_tasks, *_KEY).sortWithinPartitions(*_KEY)
+
+    def _with_targets(self, boosting: Boosting) -> DataFrame:
+        """The :meth:`labelled` rows in the order in which they are stored, which takes no shuffle."""
         exact = F.col("_held_out") | (F.col("_level") >= IDLE_LEVEL)
         noise = F.when(exact, 0.0).otherwise(F.xxhash64("zone_id", "ts") / 2.0**63)
         target = (F.col("demand") - F.col("_level")) / F.col("_unit") + JITTER_STEPS * boosting.learning_rate * noise
@@ -219,11 +223,11 @@ class Trainer:
 
     def _prepare(self, boosting: Boosting) -> tuple[list[list[float]], DataFrame]:
         """Each feature's bin edges, taken from the fitting rows, and all rows in binned blocks."""
-        rows = self.labelled(boosting)
-        edges = spark_trees.bin_edges(_learner(boosting), rows.where(~F.col("_held_out")))
+        rows = self._with_targets(boosting)
+        edges = spark_trees.bin_edges(_learner(boosting), self.labelled(boosting).where(~F.col("_held_out")))
         features = (F.col(name).cast("double") for name in self._inputs)
-        blocks = checkpointed(binned(rows.select("_held_out", "_unit", "_target", *features), edges))
-        return edges, blocks.coalesce(self._tasks)
+        blocks = binned(rows.select(*_KEY, "_held_out", "_unit", "_target", *features), edges, self._sorting_tasks)
+        return edges, checkpointed(blocks).coalesce(self._tasks)
 
     def _prepared_for(self, boosting: Boosting) -> tuple[list[list[float]], DataFrame]:
         """The edges depend on the seed and the jitter on the learning rate; other changes share the blocks."""
