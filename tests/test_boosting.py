@@ -77,3 +77,15 @@ def test_examples_are_shuffled_in_parcels_and_arrive_in_the_order_of_their_keys(
     assert np.concatenate(targets).tolist() == [row._target for row in rows]
     features = np.transpose([row._inputs.toArray() for row in rows])
     assert np.array_equal(np.hstack(bins), [np.searchsorted(*pair) for pair in zip(edges, features, strict=True)])
+
+
+@pytest.mark.parametrize("zone_step", [4, 0], ids=["new zones", "copies"])
+def test_the_edges_of_many_examples_are_those_of_spark_ml_from_one_sort(spark, development, monkeypatch, zone_step):
+    monkeypatch.setattr(skew, "MAX_TASK_ROWS", 20_000)
+    copies = development.examples.withColumn("copy", F.explode(F.lit(list(range(12)))))
+    examples = copies.withColumn("zone_id", F.col("zone_id") + zone_step * F.col("copy"))
+    with jobs_of(spark) as jobs:
+        trainer = Trainer(examples, DEFAULTS, DEFAULTS.calendar.fit, DEFAULTS.calendar.validation)
+    assert stage_total(spark, jobs, "shuffleReadRecords") < 1.5 * trainer.train_rows
+    fitting = trainer.labelled(DEFAULTS.boosting).where("NOT _held_out")
+    assert trainer._prepared[0] == spark_trees.bin_edges(_learner(DEFAULTS.boosting), fitting)

@@ -167,14 +167,18 @@ class Trainer:
 
     def labelled(self, boosting: Boosting) -> DataFrame:
         """The examples as the trees see them, with their ``_inputs``, jittered ``_target`` and ``_unit``."""
-        return self._with_targets(boosting).repartition(self._sorting_tasks, *_KEY).sortWithinPartitions(*_KEY)
+        rows = self._with_targets(boosting).repartition(self._sorting_tasks, *_KEY).sortWithinPartitions(*_KEY)
+        return self._assembled(rows)
+
+    def _assembled(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_inputs", array_to_vector(F.array(*self._inputs)))
 
     def _with_targets(self, boosting: Boosting) -> DataFrame:
-        """The :meth:`labelled` rows in the order in which they are stored, which takes no shuffle."""
+        """The examples with their ``_target``, in the order in which they are stored."""
         exact = F.col("_held_out") | (F.col("_level") >= IDLE_LEVEL)
         noise = F.when(exact, 0.0).otherwise(F.xxhash64("zone_id", "ts") / 2.0**63)
         target = (F.col("demand") - F.col("_level")) / F.col("_unit") + JITTER_STEPS * boosting.learning_rate * noise
-        return self._rows.withColumns({"_inputs": array_to_vector(F.array(*self._inputs)), "_target": target})
+        return self._rows.withColumn("_target", target)
 
     def fit(self, **changes: float) -> DemandModel:
         """The trees up to the lowest validation error, or all of them if there are no validation rows.
@@ -221,10 +225,19 @@ class Trainer:
                 if last - best == boosting.patience or last == boosting.max_trees:
                     return self._model(steps, edges, boosting), errors, best
 
+    def _edges(self, boosting: Boosting) -> list[list[float]]:
+        """The bin edges that Spark ML finds in the :meth:`labelled` fitting rows."""
+        learner, share = _learner(boosting), spark_trees.EDGE_ROWS / self.train_rows
+        ordered = self.labelled(boosting).where("NOT _held_out")
+        if share >= 1:
+            return spark_trees.bin_edges(learner, ordered)
+        stored = self._with_targets(boosting).where("NOT _held_out").select(*_KEY, "_unit", "_target", *self._inputs)
+        sample = spark_trees.edge_sample(boosting.seed, ordered, stored, _KEY, share)
+        return spark_trees.bin_edges(learner, self._assembled(sample), share * stored.agg(F.sum("_unit")).first()[0])
+
     def _prepare(self, boosting: Boosting) -> tuple[list[list[float]], DataFrame]:
         """Each feature's bin edges, taken from the fitting rows, and all rows in binned blocks."""
-        rows = self._with_targets(boosting)
-        edges = spark_trees.bin_edges(_learner(boosting), self.labelled(boosting).where(~F.col("_held_out")))
+        rows, edges = self._with_targets(boosting), self._edges(boosting)
         features = (F.col(name).cast("double") for name in self._inputs)
         blocks = binned(rows.select(*_KEY, "_held_out", "_unit", "_target", *features), edges, self._sorting_tasks)
         return edges, checkpointed(blocks).coalesce(self._tasks)

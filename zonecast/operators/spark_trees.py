@@ -11,16 +11,42 @@ from collections.abc import Callable, Iterator, Sequence
 from py4j.java_gateway import JavaObject
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zonecast.operators.boosting import ROWS, Node, Steps
+from zonecast.session import checkpointed
+
+# Spark ML takes its bin edges from about this many examples, however many there are.
+EDGE_ROWS = 10_000
+# What Spark ML's description of a training set holds besides its width, length and weight.
+_TREE_SETTINGS = (
+    "numClasses maxBins featureArity unorderedFeatures numBins impurity quantileStrategy maxDepth "
+    "minInstancesPerNode minWeightFractionPerNode minInfoGain numTrees numFeaturesPerNode"
+).split()
 
 
 def _scala_object(spark: SparkSession, name: str) -> JavaObject:
     return getattr(getattr(spark.sparkContext._jvm, f"{name}$"), "MODULE$")
 
 
-def bin_edges(learner: GBTRegressor, examples: DataFrame) -> list[list[float]]:
-    """For each feature, the ascending thresholds at which the learner would try to split the examples."""
+def edge_sample(seed: int, ordered: DataFrame, stored: DataFrame, key: Sequence[str], share: float) -> DataFrame:
+    """The examples that a learner would draw from ``ordered`` for its bin edges.
+
+    It draws by position, so only the keys are put in order. Their rows come from ``stored``, in one scan.
+    """
+    spark, name = ordered.sparkSession, F.xxhash64(*key).alias("_name")
+    names = ordered.select(name)._jdf
+    sample = names.rdd().sample(False, share, spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt())
+    drawn = F.broadcast(checkpointed(DataFrame(spark._jsparkSession.createDataFrame(sample, names.schema()), spark)))
+    found = stored.select("*", name).join(drawn, "_name", "left_semi").dropDuplicates(["_name"])
+    return checkpointed(found.join(drawn, "_name").drop("_name"))
+
+
+def bin_edges(learner: GBTRegressor, examples: DataFrame, expected_weight: float | None = None) -> list[list[float]]:
+    """For each feature, the ascending thresholds at which the learner would try to split the examples.
+
+    If they are an :func:`edge_sample` already, ``expected_weight`` is that share of the weight of all examples.
+    """
     spark = examples.sparkSession
     datasets, metadata, forest, strategies = (
         _scala_object(spark, f"org.apache.spark.{name}")
@@ -35,7 +61,12 @@ def bin_edges(learner: GBTRegressor, examples: DataFrame) -> list[list[float]]:
     strategy = strategies.defaultStrategy("Regression")
     strategy.setMaxBins(learner.getMaxBins())
     instances = datasets.extractInstances(learner._java_obj, examples._jdf, _scala_object(spark, "scala.None"))
-    splits = forest.findSplits(instances, metadata.buildMetadata(instances, strategy, 1, "all"), learner.getSeed())
+    described = metadata.buildMetadata(instances, strategy, 1, "all")
+    if expected_weight is not None:
+        sizes = described.numFeatures(), EDGE_ROWS, expected_weight
+        settings = (getattr(described, name)() for name in _TREE_SETTINGS)
+        described = spark._jvm.org.apache.spark.ml.tree.impl.DecisionTreeMetadata(*sizes, *settings)
+    splits = forest.findSplits(instances, described, learner.getSeed())
     return [[split.threshold() for split in of_feature] for of_feature in splits]
 
 
