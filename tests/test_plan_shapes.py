@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.helpers import at, frame
+from tests.helpers import at, frame, rows_of
 from zonecast.cli import jobs
 from zonecast.operators import requests
 from zonecast.operators.audit import fill_actuals, scored_forecasts, with_actual_state, with_errors
+from zonecast.operators.features import add_features, grid_with
 from zonecast.operators.gate import logged_pairs
 from zonecast.plans import accuracy, exploration, features, ingest
 from zonecast.settings import FeatureSpec
@@ -75,3 +76,11 @@ def test_lookups_thin_the_grid_before_they_shuffle_it(spark, sample_dir, explain
     for result in (requests.point_in_time(asked, grid, FeatureSpec()), fill_actuals(audit, grid)):
         above_the_scan = re.split(r"FileScan parquet \[zone_id#\w+,ts#\w+,demand", explain(result))[0]
         assert re.search("BroadcastHashJoin .*LeftSemi", above_the_scan.rpartition("Exchange hash")[2])
+
+
+def test_logged_cells_and_their_features_share_one_shuffle(spark, explain):
+    grid = frame(spark, ZONE_DEMAND, [(1, at("2025-01-20"), 4)] * 2)
+    cells = frame(spark, ZONE_DEMAND, [(1, at("2025-01-20 00:15"), 7)]).withColumnRenamed("demand", "logged")
+    result = add_features(grid_with(grid, cells), FeatureSpec())
+    assert explain(result).count("Exchange ") == 1
+    assert rows_of(result, "demand", "logged", "lag_1") == [(None, 7, 4.0), (4, None, None)]

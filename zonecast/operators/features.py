@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import calendar_columns, slot_of, year_of_slot
+from zonecast.operators.skew import spread
 from zonecast.periods import ALL_TIME, Period
 from zonecast.settings import TREND_FEATURE, FeatureSpec
 
@@ -101,12 +102,15 @@ def add_features(
     return features_from_past(due.select(*grid.columns, *map(past_column, spec.offsets)), spec)
 
 
-def grid_with(grid: DataFrame, cells: DataFrame) -> DataFrame:
+def grid_with(grid: DataFrame, cells: DataFrame, rows: int | None = None) -> DataFrame:
     """The grid with the columns of other ``(zone_id, ts)`` rows, so that those get features too.
 
     A cell that the grid lacks is added with unknown demand, and is therefore no history to any other.
+    The rows are shuffled by zone, so :func:`add_features` need not shuffle them again. Given the grid's number
+    of ``rows``, more of them make more tasks instead of larger ones.
     """
     both = grid.unionByName(cells, allowMissingColumns=True)
+    both = spread(both, rows, "zone_id") if rows else both.repartition("zone_id")
     values = both.drop("zone_id", "ts").columns
     return both.groupBy("zone_id", "ts").agg(*(F.max(column).alias(column) for column in values))
 

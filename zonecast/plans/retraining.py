@@ -62,7 +62,7 @@ def _answer_trigger(
     training, holdout = gate.windows_around(trigger, settings.gate)
     both = training.through(holdout)
     grid = ZONE_DEMAND.read(spark, data_dir, both.with_history(settings.features.reach))
-    series = grid_with(grid, as_cells(champion_audit(spark, data_dir, settings, holdout)))
+    series = grid_with(grid, as_cells(champion_audit(spark, data_dir, settings, holdout)), grid.count())
     features = staged(add_features(series, settings.features, both))
 
     challenge = Challenge(version, features, grid, training, settings)
