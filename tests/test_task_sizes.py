@@ -3,8 +3,8 @@
 import pytest
 
 from tests.comparing import assert_same_rows, sql_result
-from tests.helpers import at, deliver, jobs_of, series
-from zonecast.operators import skew
+from tests.helpers import at, deliver, jobs_of, rows_of, series
+from zonecast.operators import requests, skew
 from zonecast.plans import governance, governance_sql, streams, streams_sql
 from zonecast.plans.development import Development
 from zonecast.settings import DEFAULTS
@@ -55,3 +55,12 @@ def test_training_examples_are_spread_by_their_number(spark, grid_dir):
     rows = trainer.labelled(DEFAULTS.boosting).where("NOT _held_out")
     mean = rows.selectExpr("sum(_unit * _target) / sum(_unit)").first()[0]
     assert tree.predict(rows.first()._inputs) == pytest.approx(mean)
+
+
+def test_the_history_of_requests_is_spread_by_its_rows(spark, grid_dir):
+    grid = ZONE_DEMAND.read(spark, grid_dir)
+    with jobs_of(spark) as jobs:
+        features = requests.point_in_time(grid.where("ts = '2025-01-09'"), grid, DEFAULTS.features)
+        found = rows_of(features, "zone_id", "lag_1", "lag_672")
+    assert most_tasks(spark, jobs) >= ZONES * JANUARY / TASK_ROWS
+    assert found == [(zone, zone + (8 * 96 - 1) % 11, zone + 96 % 11) for zone in range(ZONES)]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from zonecast.functions.clock import QUARTER_HOUR, SLOTS_PER_WEEK, slot_of, slot_start
 from zonecast.operators.features import features_from_past, past_column
-from zonecast.operators.skew import salted_join, thinned_to
+from zonecast.operators.skew import salted_join, spread, thinned_to
 from zonecast.settings import FeatureSpec
 
 OK, BAD_ZONE, BAD_TIMESTAMP = "ok", "bad_zone", "bad_timestamp"
@@ -55,9 +55,12 @@ def point_in_time(asked: DataFrame, grid: DataFrame, spec: FeatureSpec, *, ddof:
     needed = wanted.groupBy("zone_id", week_slot).agg(F.max("slot")).toDF("asked_zone", "asked_week_slot", "latest")
     same_series = (F.col("zone_id") == F.col("asked_zone")) & (week_slot == F.col("asked_week_slot"))
     history = thinned_to(history, needed, same_series & (F.col("slot") <= F.col("latest")))
-    merged = wanted.unionByName(history, allowMissingColumns=True)
+    merged = wanted.unionByName(history, allowMissingColumns=True).withColumn("week_slot", week_slot)
+    merged = spread(merged, grid.count() + asked.count() * len(spec.offsets), "zone_id", "week_slot")
 
-    weekly = Window.partitionBy("zone_id", week_slot).orderBy("slot")
+    # Spark sorts fastest if the first key tells most rows apart, which the zone alone does not.
+    merged = merged.withColumn("series", F.xxhash64("zone_id", "week_slot"))
+    weekly = Window.partitionBy("series", "zone_id", "week_slot").orderBy("slot")
     last_slot = F.max(F.when(F.col("demand").isNotNull(), F.col("slot"))).over(weekly)
     stored = F.when(last_slot == F.col("slot"), F.last("demand", ignorenulls=True).over(weekly))
     known = merged.withColumn("value", F.coalesce(stored, F.avg("demand").over(weekly), F.lit(0.0)))
