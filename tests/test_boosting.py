@@ -1,6 +1,7 @@
 """Boosting grows the trees of Spark ML's learner, in far fewer passes over the examples."""
 
 import random
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -89,3 +90,25 @@ def test_the_edges_of_many_examples_are_those_of_spark_ml_from_one_sort(spark, d
     assert stage_total(spark, jobs, "shuffleReadRecords") < 1.5 * trainer.train_rows
     fitting = trainer.labelled(DEFAULTS.boosting).where("NOT _held_out")
     assert trainer._prepared[0] == spark_trees.bin_edges(_learner(DEFAULTS.boosting), fitting)
+
+
+@pytest.mark.parametrize("leaves", [2, 256, 300])
+def test_examples_find_their_leaves_without_a_search_per_leaf(leaves):
+    def tree_over(first: int, last: int) -> boosting.Node:
+        if first == last:
+            return boosting.Node(np.array([1.0, first, first**2, 1.0]))
+        middle = (2 * first + last) // 3
+        return boosting.Node(last_bin=middle, children=[tree_over(first, middle), tree_over(middle + 1, last)])
+
+    tree, bins = tree_over(0, leaves - 1), np.random.default_rng(0).integers(leaves, size=(1, 5_000), dtype=np.uint16)
+    assert np.array_equal(boosting._leaf_numbers(tree, bins), bins[0])
+    *_, predictions = boosting._after((bins, np.ones(5_000), np.zeros(5_000), 1.0), [(tree, 0.5)])
+    assert np.array_equal(predictions, 1 + bins[0] / 2)
+
+
+def test_a_pass_need_not_decompress_the_examples(development):
+    trainer = development.trainer
+    with closing(trainer._booster(*trainer._prepared, DEFAULTS.boosting)) as booster:
+        for trees in (1, boosting.REFRESH_TREES + 2):
+            booster.grow_to(trees)
+            assert booster._blocks.getStorageLevel().deserialized

@@ -35,6 +35,8 @@ REFRESH_TREES = 4
 CHECKPOINT_REFRESHES = 8
 # The most examples that a plateau follows one by one, in number and as a share of all.
 BORDERLINE_ROWS, BORDERLINE_SHARE = 100_000, 1 / 16
+# Every pass reads all cached blocks, so they are kept as they are sent, without compression.
+CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 # The most task results that are merged in one place.
 FAN_IN = 128
 
@@ -133,14 +135,21 @@ def _variance(sums: np.ndarray) -> np.ndarray:
     return (sums[SQUARES] - sums[TOTAL] * sums[TOTAL] / sums[WEIGHT]) / sums[WEIGHT]
 
 
-def _leaves(node: Node, bins: np.ndarray, inside: np.ndarray | bool = True) -> Iterator[tuple[Node, Any]]:
-    """Each leaf below a node, with an index of the examples that reach it."""
-    if node.children:
-        first = bins[node.feature] <= node.last_bin
-        for child, side in zip(node.children, (first, ~first), strict=True):
-            yield from _leaves(child, bins, inside & side)
-    else:
-        yield node, slice(None) if inside is True else np.flatnonzero(inside)
+def _leaves(node: Node) -> list[Node]:
+    return [leaf for child in node.children for leaf in _leaves(child)] or [node]
+
+
+def _leaf_numbers(tree: Node, bins: np.ndarray) -> np.ndarray:
+    """Which of the :func:`_leaves` each example reaches: going right, it passes all leaves on the left."""
+    numbers = np.zeros(bins.shape[1], np.min_scalar_type(len(_leaves(tree))))
+    ahead = [(tree, np.ones(len(numbers), bool))]
+    while ahead:
+        node, inside = ahead.pop()
+        if node.children:
+            right = inside & (bins[node.feature] > node.last_bin)
+            numbers += right.view(np.uint8) * numbers.dtype.type(len(_leaves(node.children[0])))
+            ahead += zip(node.children, (inside ^ right, right), strict=True)
+    return numbers
 
 
 def _after(block: Block, steps: Steps) -> Block:
@@ -148,8 +157,8 @@ def _after(block: Block, steps: Steps) -> Block:
     bins, weights, targets, so_far = block
     predictions = np.full(len(targets), so_far)
     for tree, factor in steps:
-        for leaf, rows in _leaves(tree, bins):
-            predictions[rows] += leaf.value * factor
+        moves = np.array([leaf.value * factor for leaf in _leaves(tree)])
+        predictions += moves.take(_leaf_numbers(tree, bins)) if tree.children else moves[0]
     return bins, weights, targets, predictions
 
 
@@ -182,10 +191,15 @@ def _level_histograms(block: Block, tree: Node, is_first: bool, width: int) -> n
     """A histogram for each waiting leaf. The first tree learns the targets, and the others the signs."""
     bins, weights, targets, _ = block
     labels = targets if is_first else _signs(block)
+    leaves, members = _leaves(tree), [slice(None)]
+    if tree.children:
+        numbers = _leaf_numbers(tree, bins)
+        order = np.argsort(numbers, kind="stable")
+        members = np.split(order, np.bincount(numbers, minlength=len(leaves)).cumsum()[:-1])
     return np.array(
         [
             _histogram([bins[feature][rows] for feature in leaf.candidates], weights[rows], labels[rows], width)
-            for leaf, rows in _leaves(tree, bins)
+            for leaf, rows in zip(leaves, members, strict=True)
             if leaf.candidates
         ]
     )
@@ -256,7 +270,7 @@ class Booster:
         self._draws = draws
         self._width = width
         self._share = min(BORDERLINE_SHARE, BORDERLINE_ROWS / rows)
-        self._blocks = blocks.rdd.map(_unpacked).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = blocks.rdd.map(_unpacked).persist(CACHE)
         self._applied = self._refreshes = 0
         self._min_weight = 0.0
         self._plateau: _Plateau | None = None
@@ -329,7 +343,7 @@ class Booster:
         current = cached.map(lambda block: _after(block, recent))
         if sum(bool(tree.children) for tree, _ in recent) < REFRESH_TREES:
             return _summed(current.map(task), merge)
-        self._blocks, self._applied = current.persist(StorageLevel.MEMORY_AND_DISK), len(self.steps)
+        self._blocks, self._applied = current.persist(CACHE), len(self.steps)
         self._refreshes += 1
         if self._refreshes % CHECKPOINT_REFRESHES == 0:
             current.checkpoint()
