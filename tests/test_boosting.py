@@ -112,3 +112,15 @@ def test_a_pass_need_not_decompress_the_examples(development):
         for trees in (1, boosting.REFRESH_TREES + 2):
             booster.grow_to(trees)
             assert booster._blocks.getStorageLevel().deserialized
+
+
+def test_early_stopping_measures_each_tree_once(development, monkeypatch):
+    passes = []
+
+    def recorded(blocks, steps, **options):
+        passes.append((boosting.error_totals(blocks, steps, **options), boosting.error_totals(blocks, steps)))
+        return passes[-1][0]
+
+    monkeypatch.setattr("zonecast.operators.model.error_totals", recorded)
+    development.trainer.fit(max_depth=4, patience=3)
+    assert len(passes) > 1 and [total for totals, _ in passes for total in totals] == passes[-1][1]

@@ -205,12 +205,12 @@ def _level_histograms(block: Block, tree: Node, is_first: bool, width: int) -> n
     )
 
 
-def error_totals(blocks: DataFrame, steps: Steps) -> list[float]:
-    """The summed weighted absolute error of the blocks after each tree, from one pass."""
+def error_totals(blocks: DataFrame, steps: Steps, known: int = 0) -> list[float]:
+    """The summed weighted absolute error of the blocks after each tree beyond the first ``known``, from one pass."""
 
     def totals(row: Row) -> np.ndarray:
-        block, errors = _unpacked(row), []
-        for step in steps:
+        block, errors = _after(_unpacked(row), steps[:known]), []
+        for step in steps[known:]:
             block = _, weights, targets, predictions = _after(block, [step])
             errors.append((weights * np.abs(targets - predictions)).sum())
         return np.array(errors)

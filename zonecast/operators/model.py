@@ -213,14 +213,15 @@ class Trainer:
 
         The fit goes on to where patience would run out, and further each time that brings a new lowest error.
         """
-        boosting, best = replace(self.boosting, **changes), 1
+        boosting, best, errors = replace(self.boosting, **changes), 1, []
         edges, blocks = self._prepared_for(boosting)
         held_out = blocks.where("held_out")
         with closing(self._booster(edges, blocks, boosting)) as booster:
             while True:
                 length = best + boosting.patience if boosting.patience >= 0 else boosting.max_trees
                 steps = booster.grow_to(min(length, boosting.max_trees))
-                errors = [round(total / self.validation_rows, ERROR_DIGITS) for total in error_totals(held_out, steps)]
+                totals = error_totals(held_out, steps, known=len(errors))
+                errors += [round(total / self.validation_rows, ERROR_DIGITS) for total in totals]
                 best, last = stopping_point(errors, boosting.patience)
                 if last - best == boosting.patience or last == boosting.max_trees:
                     return self._model(steps, edges, boosting), errors, best
