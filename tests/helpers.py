@@ -94,6 +94,16 @@ def stage_total(spark: SparkSession, jobs: list[int], metric: str) -> int:
     return sum(getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in stages)
 
 
+def largest_shuffle_read(spark: SparkSession, jobs: list[int]) -> int:
+    """The most rows that one task of finished jobs took from a shuffle."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds} - {None}
+    lists = (context.statusStore().taskList(stage.stageId, stage.currentAttemptId, stage.numTasks) for stage in stages)
+    metrics = (tasks.apply(number).taskMetrics().get() for tasks in lists for number in range(tasks.size()))
+    return max(task.shuffleReadMetrics().recordsRead() for task in metrics)
+
+
 def failing_after_put(table_name: str, batch_id: int):
     """Make a stream fail at the worst moment: after it has written a batch but before Spark commits it."""
     put = BatchTable.put

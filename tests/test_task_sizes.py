@@ -1,17 +1,24 @@
 """More rows make more tasks instead of larger ones, whatever the session's number of shuffle partitions."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.comparing import assert_same_rows, sql_result
-from tests.helpers import at, deliver, jobs_of, rows_of, series
+from tests.helpers import at, configured, deliver, jobs_of, largest_shuffle_read, rows_of, series
 from zonecast.operators import requests, skew
-from zonecast.plans import governance, governance_sql, streams, streams_sql
+from zonecast.plans import governance, governance_sql, streams, streams_sql, training
 from zonecast.plans.development import Development
-from zonecast.settings import DEFAULTS
+from zonecast.settings import DEFAULTS, Boosting, FeatureSpec
 from zonecast.sources.tables import RECEIVED_TRIPS, ZONE_DEMAND
 
 TASK_ROWS = 2_000
 ZONES, JANUARY = 20, 31 * 96
+# Short zones report eight quarter-hours a day. With these settings the last four of them are examples.
+SHORT_ZONES, DAILY_EXAMPLES = 100, 4
+SHORT_SIGHTED = replace(
+    DEFAULTS, features=FeatureSpec(lags=(1, 2, 4), rolling=(4,)), boosting=Boosting(max_trees=2, max_depth=2)
+)
 
 
 @pytest.fixture(autouse=True)
@@ -25,6 +32,21 @@ def grid_dir(tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("grid"), ZONE_DEMAND, [cell for zone in zones for cell in zone])
 
 
+@pytest.fixture(scope="module")
+def short_zones_dir(tmp_path_factory):
+    days = [f"2025-{month:02}-{day:02}" for month, length in ((1, 31), (2, 28)) for day in range(1, length + 1)]
+    nights = (series(zone, day, [zone * step for step in range(8)]) for zone in range(SHORT_ZONES) for day in days)
+    return deliver(tmp_path_factory.mktemp("short"), ZONE_DEMAND, [cell for night in nights for cell in night])
+
+
+def in_small_tasks(spark, job, data_dir: str) -> list:
+    """The rows of a job, which must keep its tasks small although the session asks for a single one."""
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}), jobs_of(spark) as jobs:
+        rows = job(spark, data_dir, settings=SHORT_SIGHTED).collect()
+    assert largest_shuffle_read(spark, jobs) <= 2 * TASK_ROWS
+    return rows
+
+
 def most_tasks(spark, jobs: list[int]) -> int:
     tracker = spark.sparkContext.statusTracker()
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in tracker.getJobInfo(job).stageIds)
@@ -64,3 +86,9 @@ def test_the_history_of_requests_is_spread_by_its_rows(spark, grid_dir):
         found = rows_of(features, "zone_id", "lag_1", "lag_672")
     assert most_tasks(spark, jobs) >= ZONES * JANUARY / TASK_ROWS
     assert found == [(zone, zone + (8 * 96 - 1) % 11, zone + 96 % 11) for zone in range(ZONES)]
+
+
+def test_the_champion_meets_the_baselines_in_small_tasks(spark, spread_out, short_zones_dir):
+    scores = {score.model: score for score in in_small_tasks(spark, training.model_vs_baselines, short_zones_dir)}
+    assert [score.n for score in scores.values()] == [SHORT_ZONES * 6 * DAILY_EXAMPLES] * 4
+    assert [scores[model].mae for model in ("naive", "moving_average", "seasonal")] == [49.5, 2.5 * 49.5, 0]

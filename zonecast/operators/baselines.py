@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonecast.functions.clock import SLOTS_PER_DAY, SLOTS_PER_WEEK, calendar_columns, slot_of
+from zonecast.operators.skew import spread
 from zonecast.settings import FeatureSpec
 
 BASELINES = ("naive", "moving_average", "seasonal")
@@ -34,11 +35,12 @@ def fit_seasonal(training: DataFrame) -> DataFrame:
     )
 
 
-def add_seasonal(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def add_seasonal(rows: DataFrame, lookup: DataFrame, *, count: int | None = None) -> DataFrame:
     """Add the ``seasonal`` forecast of :func:`fit_seasonal`, and the ``seasonal_source`` it came from.
 
     The times of the week that a zone lacks are filled with its mean first. The rows then need only
     one join, which spreads a zone over 672 keys. Pass a lookup that is stored or checkpointed.
+    Given the ``count`` of the rows, more rows or zones make more tasks instead of larger ones.
     """
     week_slot = (F.col("dayofweek") * SLOTS_PER_DAY + F.col("time_slot_of_day")).alias("week_slot")
     by_slot = lookup.select("zone_id", week_slot, F.col("slot_mean").alias("mean"), F.lit("slot").alias("source"))
@@ -47,14 +49,20 @@ def add_seasonal(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     overall = lookup.agg(F.max("global_mean")).scalar()
 
     timed = rows.withColumn("week_slot", (slot_of("ts") % SLOTS_PER_WEEK).cast("int"))
-    return timed.join(by_slot.union(by_zone), ["zone_id", "week_slot"], "left").select(
+    means, keys = by_slot.union(by_zone), ["zone_id", "week_slot"]
+    if count:
+        both = count + lookup.select("zone_id").distinct().count() * SLOTS_PER_WEEK
+        timed, means = spread(timed, both, *keys), spread(means, both, *keys)
+    return timed.join(means, keys, "left").select(
         *rows.columns,
         F.coalesce("mean", overall, F.lit(0.0)).alias("seasonal"),
         F.coalesce("source", F.lit("global")).alias("seasonal_source"),
     )
 
 
-def add_baselines(features: DataFrame, lookup: DataFrame, length: int = MOVING_AVERAGE_LENGTH) -> DataFrame:
+def add_baselines(
+    features: DataFrame, lookup: DataFrame, length: int = MOVING_AVERAGE_LENGTH, *, count: int | None = None
+) -> DataFrame:
     """Add all three baselines to rows that have ``lag_1`` and the rolling mean of that ``length``."""
     recent = {"naive": F.col("lag_1"), "moving_average": F.col(f"rolling_mean_{length}")}
-    return add_seasonal(features.withColumns(recent), lookup)
+    return add_seasonal(features.withColumns(recent), lookup, count=count)

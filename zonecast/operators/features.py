@@ -76,13 +76,22 @@ def _in_own_year() -> Column:
 
 
 def add_features(
-    grid: DataFrame, spec: FeatureSpec, period: Period = ALL_TIME, *, series: str = "zone_id", value: str = "demand"
+    grid: DataFrame,
+    spec: FeatureSpec,
+    period: Period = ALL_TIME,
+    *,
+    series: str = "zone_id",
+    value: str = "demand",
+    count: int | None = None,
 ) -> DataFrame:
     """The grid's rows in ``period`` with their features, from one shuffle and one sort.
 
     Only the history that these rows need is read. A series must not have a quarter-hour twice.
+    Given the ``count`` of the grid's rows, more of them make more tasks instead of larger ones.
     """
     rows = _by_year(grid.where(period.with_history(spec.reach).contains("ts")), spec.reach)
+    if count:
+        rows = spread(rows, count, series, "_year")
     in_time = f"PARTITION BY `{series}`, _year ORDER BY _slot"
 
     looked_up, past = {}, {}

@@ -13,6 +13,7 @@ from zonecast.operators.baselines import BASELINES, add_baselines, fit_seasonal
 from zonecast.operators.features import drop_burn_in
 from zonecast.operators.model import DemandModel, Trainer
 from zonecast.operators.ranking import high_demand_zones
+from zonecast.operators.skew import spread
 from zonecast.periods import Period
 from zonecast.plans.inputs import features_of
 from zonecast.session import checkpointed, side_by_side
@@ -81,9 +82,10 @@ class Development:
 
     def against_baselines(self) -> DataFrame:
         """The champion and the baselines on the test examples that all of them can forecast."""
-        lookup = checkpointed(fit_seasonal(self.examples_of(self.calendar.fit)))
+        training = spread(self.examples_of(self.calendar.fit), self.trainer.train_rows, "zone_id")
+        lookup = checkpointed(fit_seasonal(training))
         tested = self.examples_of(self.calendar.test).where(F.col("lag_1").isNotNull())
-        forecasts = add_baselines(self.champion.forecast(tested, "learned"), lookup)
+        forecasts = add_baselines(self.champion.forecast(tested, "learned"), lookup, count=tested.count())
         return accuracy.compare_models(forecasts, [*BASELINES, "learned"])
 
     def by_subgroup(self) -> DataFrame:

@@ -17,4 +17,4 @@ def champion_audit(spark: SparkSession, data_dir: str, settings: Settings, *peri
 def features_of(spark: SparkSession, data_dir: str, spec: FeatureSpec, *periods: Period) -> DataFrame:
     """The grid rows of some periods with their features. The time between the periods is not shuffled."""
     grid = ZONE_DEMAND.read(spark, data_dir, *(period.with_history(spec.reach) for period in periods))
-    return add_features(grid, spec).where(in_any(periods, "ts"))
+    return add_features(grid, spec, count=grid.count()).where(in_any(periods, "ts"))
