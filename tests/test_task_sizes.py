@@ -92,3 +92,9 @@ def test_the_champion_meets_the_baselines_in_small_tasks(spark, spread_out, shor
     scores = {score.model: score for score in in_small_tasks(spark, training.model_vs_baselines, short_zones_dir)}
     assert [score.n for score in scores.values()] == [SHORT_ZONES * 6 * DAILY_EXAMPLES] * 4
     assert [scores[model].mae for model in ("naive", "moving_average", "seasonal")] == [49.5, 2.5 * 49.5, 0]
+
+
+def test_the_importances_come_from_small_tasks(spark, short_zones_dir):
+    ranking = in_small_tasks(spark, training.feature_importance, short_zones_dir)
+    assert sorted(row.feature for row in ranking) == sorted(SHORT_SIGHTED.features.names)
+    assert sum(row.importance for row in ranking) == pytest.approx(1)
