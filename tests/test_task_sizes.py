@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import assert_same_rows, sql_result
 from tests.helpers import at, configured, deliver, jobs_of, largest_shuffle_read, rows_of, series
 from zonecast.operators import requests, skew
-from zonecast.plans import governance, governance_sql, streams, streams_sql, training
+from zonecast.plans import governance, governance_sql, serving, streams, streams_sql, training
 from zonecast.plans.development import Development
 from zonecast.settings import DEFAULTS, Boosting, FeatureSpec
 from zonecast.sources.tables import RECEIVED_TRIPS, ZONE_DEMAND
@@ -98,3 +98,8 @@ def test_the_importances_come_from_small_tasks(spark, short_zones_dir):
     ranking = in_small_tasks(spark, training.feature_importance, short_zones_dir)
     assert sorted(row.feature for row in ranking) == sorted(SHORT_SIGHTED.features.names)
     assert sum(row.importance for row in ranking) == pytest.approx(1)
+
+
+def test_a_month_is_forecast_in_small_tasks(spark, short_zones_dir):
+    audit = in_small_tasks(spark, serving.forecast_month, short_zones_dir)
+    assert len(audit) == len({(row.zone_id, row.prediction_timestamp) for row in audit}) == SHORT_ZONES * 28 * 8
