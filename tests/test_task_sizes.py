@@ -103,3 +103,9 @@ def test_the_importances_come_from_small_tasks(spark, short_zones_dir):
 def test_a_month_is_forecast_in_small_tasks(spark, short_zones_dir):
     audit = in_small_tasks(spark, serving.forecast_month, short_zones_dir)
     assert len(audit) == len({(row.zone_id, row.prediction_timestamp) for row in audit}) == SHORT_ZONES * 28 * 8
+
+
+def test_the_champion_for_the_next_interval_is_trained_in_small_tasks(spark, short_zones_dir):
+    forecasts = in_small_tasks(spark, serving.forecast_next_interval, short_zones_dir)
+    found = sorted((row.zone_id, row.ts, row.last_demand) for row in forecasts)
+    assert found == [(zone, at("2025-02-28 02:00"), zone * 7) for zone in range(SHORT_ZONES)]
