@@ -11,6 +11,7 @@ from zonecast.plans import governance, governance_sql, serving, streams, streams
 from zonecast.plans.development import Development
 from zonecast.settings import DEFAULTS, Boosting, FeatureSpec
 from zonecast.sources.tables import RECEIVED_TRIPS, ZONE_DEMAND
+from zonecast.streaming.features import FeatureJob
 
 TASK_ROWS = 2_000
 ZONES, JANUARY = 20, 31 * 96
@@ -109,3 +110,20 @@ def test_the_champion_for_the_next_interval_is_trained_in_small_tasks(spark, sho
     forecasts = in_small_tasks(spark, serving.forecast_next_interval, short_zones_dir)
     found = sorted((row.zone_id, row.ts, row.last_demand) for row in forecasts)
     assert found == [(zone, at("2025-02-28 02:00"), zone * 7) for zone in range(SHORT_ZONES)]
+
+
+def test_the_live_forecasts_do_not_cache_rows_that_are_only_history(spark, short_zones_dir, tmp_path, monkeypatch):
+    cached, sort_out = [], FeatureJob._sort_out
+
+    def counting(job, batch, batch_id):
+        cached.append(batch.persist().count())
+        sort_out(job, batch, batch_id)
+
+    monkeypatch.setattr(FeatureJob, "_sort_out", counting)
+    training.train_champion(spark, short_zones_dir, tmp_path, settings=SHORT_SIGHTED)
+    cells = series(1, "2025-01-25 23:00", range(6))
+    feed = deliver(tmp_path / "feed", ZONE_DEMAND, [*cells, cells[0]])
+    audit = streams.stream_forecast_audit(spark, feed, tmp_path, live=True, settings=SHORT_SIGHTED)
+    assert rows_of(audit, "zone_id", "prediction_timestamp", "actual_demand") == cells[4:]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/live_forecasts/skipped"), *ZONE_DEMAND.types) == cells[:1]
+    assert cached == [3]

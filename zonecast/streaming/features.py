@@ -84,13 +84,15 @@ class FeatureJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         needed = stream.where(self.period.with_history(self.spec.reach).contains("ts"))
-        return with_past_demand(needed, self.spec).writeStream.foreachBatch(self._sort_out)
+        # Rows before the period only fill the state, so they are not cached with the batch.
+        kept = with_past_demand(needed, self.spec).where(F.col("skipped") | self.period.contains("ts"))
+        return kept.writeStream.foreachBatch(self._sort_out)
 
     def _sort_out(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             self.skipped.put(batch.where("skipped").select(*ZONE_DEMAND.types), batch_id)
-            due = batch.where(~F.col("skipped") & self.period.contains("ts")).drop("skipped")
+            due = batch.where(~F.col("skipped")).drop("skipped")
             self.take(features_from_past(due, self.spec), batch_id)
         finally:
             batch.unpersist()
