@@ -95,6 +95,12 @@ def test_the_champion_meets_the_baselines_in_small_tasks(spark, spread_out, shor
     assert [scores[model].mae for model in ("naive", "moving_average", "seasonal")] == [49.5, 2.5 * 49.5, 0]
 
 
+def test_the_validation_curve_comes_from_small_tasks(spark, short_zones_dir):
+    curve = in_small_tasks(spark, training.early_stopping_curve, short_zones_dir)
+    examples = SHORT_ZONES * 5 * DAILY_EXAMPLES
+    assert [(point.trees, point.val_rows) for point in curve] == [(1, examples), (2, examples)]
+
+
 def test_the_importances_come_from_small_tasks(spark, short_zones_dir):
     ranking = in_small_tasks(spark, training.feature_importance, short_zones_dir)
     assert sorted(row.feature for row in ranking) == sorted(SHORT_SIGHTED.features.names)
