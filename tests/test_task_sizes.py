@@ -133,3 +133,8 @@ def test_the_live_forecasts_do_not_cache_rows_that_are_only_history(spark, short
     assert rows_of(audit, "zone_id", "prediction_timestamp", "actual_demand") == cells[4:]
     assert rows_of(spark.read.parquet(f"{tmp_path}/live_forecasts/skipped"), *ZONE_DEMAND.types) == cells[:1]
     assert cached == [3]
+
+
+def test_the_champion_is_trained_and_applied_in_small_tasks(spark, short_zones_dir):
+    splits = [row.split for row in in_small_tasks(spark, training.train_champion, short_zones_dir)]
+    assert [splits.count(name) for name in ("val", "test")] == [SHORT_ZONES * days * DAILY_EXAMPLES for days in (5, 6)]
