@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from tests.comparing import assert_same_rows, sql_result
-from tests.helpers import at, configured, deliver, jobs_of, largest_shuffle_read, rows_of, series
+from tests.helpers import at, configured, deliver, frame, jobs_of, largest_shuffle_read, rows_of, series
 from zonecast.operators import requests, skew
 from zonecast.plans import governance, governance_sql, serving, streams, streams_sql, training
 from zonecast.plans.development import Development
@@ -118,6 +118,28 @@ def test_the_champion_for_the_next_interval_is_trained_in_small_tasks(spark, sho
     assert found == [(zone, at("2025-02-28 02:00"), zone * 7) for zone in range(SHORT_ZONES)]
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_next_interval_is_forecast_in_small_tasks(spark, grid_dir, tmp_path, broadcast_limit):
+    training.train_champion(spark, grid_dir, tmp_path, settings=replace(DEFAULTS, boosting=SHORT_SIGHTED.boosting))
+    cells = [cell for zone in range(SHORT_ZONES) for cell in series(zone, "2025-02-01", range(zone, zone + 96))]
+    feed = deliver(tmp_path / "feed", ZONE_DEMAND, cells)
+    session = {"spark.sql.shuffle.partitions": "1", "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}
+    with configured(spark, session), jobs_of(spark) as jobs:
+        forecasts = serving.forecast_next_interval(spark, feed, tmp_path)
+    assert largest_shuffle_read(spark, jobs) <= 2 * TASK_ROWS
+    found = rows_of(forecasts, "zone_id", "ts", "last_demand")
+    assert found == [(zone, at("2025-02-02"), zone + 95) for zone in range(SHORT_ZONES)]
+
+
+def test_the_recent_history_holds_all_that_the_next_interval_needs(spark):
+    spec, retired = SHORT_SIGHTED.features, series(2, "2024-06-01", [9, 9, 1, None, 2, 3])
+    odd = [*series(None, "2025-01-01", range(6)), (3, None, 5), *series(4, "2025-01-01", range(6)) * 2]
+    grid = frame(spark, ZONE_DEMAND, [*series(1, "2025-01-01", range(96)), *retired, *odd])
+    recent = requests.recent_history(grid, spec)
+    assert rows_of(recent.where("zone_id <= 2"), "demand") == [(1,), (2,), (3,), (92,), (93,), (94,), (95,)]
+    assert rows_of(requests.next_interval(recent, spec)) == rows_of(requests.next_interval(grid, spec))
+
+
 def test_the_live_forecasts_do_not_cache_rows_that_are_only_history(spark, short_zones_dir, tmp_path, monkeypatch):
     cached, sort_out = [], FeatureJob._sort_out
 

@@ -74,6 +74,18 @@ def answer(requests: DataFrame, per_cell: DataFrame) -> DataFrame:
     return salted_join(requests, per_cell, _CELL, spread_by="request_id")
 
 
+def recent_history(grid: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """At least the rows that :func:`next_interval` needs, shuffled by zone so that it need not shuffle them again.
+
+    More rows make more tasks instead of larger ones, whether the grid is stored by zone or by time.
+    """
+    latest = grid.groupBy("zone_id").agg(F.max("ts").alias("ts"))
+    cutoffs = latest.select(F.col("zone_id").alias("known_zone"), (slot_of("ts") - spec.reach).alias("too_old"))
+    in_reach = F.isnull("ts") | (slot_of("ts") > F.col("too_old"))
+    recent = thinned_to(grid, cutoffs, F.col("zone_id").eqNullSafe(F.col("known_zone")) & in_reach)
+    return spread(recent, recent.count(), "zone_id")
+
+
 def next_interval(grid: DataFrame, spec: FeatureSpec) -> DataFrame:
     """The features of the quarter-hour after each zone's latest row, and that row's ``last_demand``.
 

@@ -69,7 +69,8 @@ def forecast_next_interval(
     """Forecast every zone's coming quarter-hour with the champion stored in the output folder."""
     workspace = workspace_with_champion(spark, data_dir, output_dir, settings)
     version, model = ModelRegistry(workspace).load_champion()
-    forecasts = model.forecast(requests.next_interval(ZONE_DEMAND.read(spark, data_dir), settings.features))
+    history = requests.recent_history(ZONE_DEMAND.read(spark, data_dir), settings.features)
+    forecasts = model.forecast(requests.next_interval(history, settings.features))
     return workspace.write("next_forecasts", _published(forecasts, version, "zone_id", "ts", "last_demand"))
 
 
